@@ -3,7 +3,7 @@
 Every vertex learns the least label ``above`` it (among its ancestors) and ``below`` it. Where the
 two agree, the vertex lies on a cycle with that label's owner and is done. Members of a component
 share both labels, so arcs between differently labelled vertices are dropped and the rest, now in
-many small pieces, is labelled afresh.
+many small pieces, starts over.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,14 @@ _STEPS_PER_QUERY = 4
 _LEAST_LONG = -(2**63)
 
 
+def _labelling(first: int) -> str:
+    """SQL that maps ids to random labels one to one, giving the least label to ``first``.
+
+    If that is the busiest vertex, the giant component is settled in the first and largest pass.
+    """
+    return f"xxhash64(id) ^ xxhash64({first}L) ^ {_LEAST_LONG}L"
+
+
 def _least_labels(adjacency: Adjacency, start: DataFrame) -> ScratchTable:
     """Spread ``id, above, below`` until nothing changes. Only changed labels are sent on."""
     received = [
@@ -51,7 +59,7 @@ def strongly_connected_components(graph: SignedGraph) -> DataFrame:
     """``id, component, component_size`` of listed vertices and endpoints. Signs are ignored."""
     members = graph.listing.selectExpr("id", "id AS label").limit(0)
     remaining = ScratchTable(distinct_arcs(graph.edges), "open-arcs")
-    seed = 0
+    label = None
     while remaining.count:
         through = F.least("in_degree", "out_degree")
         passable = ScratchTable(
@@ -67,11 +75,7 @@ def strongly_connected_components(graph: SignedGraph) -> DataFrame:
             "inline(array(struct(src, dst, true AS forwards), "
             "struct(dst AS src, src AS dst, false AS forwards)))"
         )
-        # This hash maps ids to labels one to one. The busiest vertex gets the least label of all,
-        # so the giant component is settled in the first pass.
-        seed += 1
-        busiest = passable.metrics["busiest"]
-        label = f"xxhash64({seed}, id) ^ xxhash64({seed}, {busiest}L) ^ {_LEAST_LONG}L"
+        label = label or _labelling(first=passable.metrics["busiest"])
         with Adjacency(with_self_arcs(two_way, ids)) as adjacency:
             start = ids.selectExpr("id", f"{label} AS above", f"{label} AS below")
             labels = _least_labels(adjacency, start).rows.drop("changed")

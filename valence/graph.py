@@ -11,6 +11,11 @@ def as_vertices(table: DataFrame, vertex: Column | str = "id") -> DataFrame:
     return table.select(vertex).toDF("id").select(F.col("id").cast("long")).where("id IS NOT NULL")
 
 
+def nulls_as_foe(edges: DataFrame) -> DataFrame:
+    """Turn null signs into foe. Unlike ``coalesce``, this lets filters by sign reach the scan."""
+    return edges.withColumn("is_friend", F.col("is_friend").eqNullSafe(True))
+
+
 def as_edges(
     table: DataFrame,
     src: Column | str = "src",
@@ -18,16 +23,9 @@ def as_edges(
     is_friend: Column | str = "is_friend",
 ) -> DataFrame:
     """Map any table to ``src, dst, is_friend``. A null sign is foe; a null end is no edge."""
-    return (
-        table.select(src, dst, is_friend)
-        .toDF("src", "dst", "is_friend")
-        .select(
-            F.col("src").cast("long"),
-            F.col("dst").cast("long"),
-            F.coalesce("is_friend", F.lit(False)).alias("is_friend"),
-        )
-        .where("src IS NOT NULL AND dst IS NOT NULL")
-    )
+    named = table.select(src, dst, is_friend).toDF("src", "dst", "is_friend")
+    typed = named.withColumns({end: F.col(end).cast("long") for end in ("src", "dst")})
+    return nulls_as_foe(typed).where("src IS NOT NULL AND dst IS NOT NULL")
 
 
 def friend_edges(edges: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression dominates planning time in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of a loop then share one compiled class instead of compiling the same code anew.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -105,7 +105,7 @@ class KeyedTable:
             return
         if applied and batch < applied[-1]:
             raise ValueError(f"Batch {batch} cannot follow batch {applied[-1]}")
-        deleted = F.lit(False) if delete is None else delete
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         self._updates.append(batch, rows.withColumn("deleted", deleted))
         if len(self._layers(None)[1]) >= self._compact_after:
             self._snapshots.append(batch, self.read())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valence.graph import SignedGraph, as_edges
+from valence.graph import SignedGraph, nulls_as_foe
 
 VERTEX_SCHEMA = "id long"
 EDGE_SCHEMA = "src long, dst long, is_friend boolean"
@@ -43,15 +43,13 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
 
 
 def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored edges, with null signs turned into foe."""
-    return as_edges(read_table(spark, data_dir, "signed_edges"))
+    """The stored edges, whose ends are never null, with null signs turned into foe."""
+    return nulls_as_foe(read_table(spark, data_dir, "signed_edges"))
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> SignedGraph:
     """The graph held by the tables ``vertex_list`` and ``signed_edges``."""
-    return SignedGraph.from_tables(
-        read_table(spark, data_dir, "vertex_list"), read_table(spark, data_dir, "signed_edges")
-    )
+    return SignedGraph(read_table(spark, data_dir, "vertex_list"), read_edges(spark, data_dir))
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
