@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import accumulate
+from statistics import fmean
 
 import numpy as np
 
@@ -133,6 +134,20 @@ def hubs_and_authorities(arcs, iterations):
     return [(vertex, hub[vertex], authority[vertex]) for vertex in hub]
 
 
+def fairness_and_goodness(pairs):
+    """Both scores of each vertex, after enough updates for them to stand still."""
+    given, received = defaultdict(dict), defaultdict(dict)
+    for (src, dst), is_friend in pairs.items():
+        given[src][dst] = received[dst][src] = 1 if is_friend else -1
+    fair, good = dict.fromkeys(given, 1.0), {}
+    for _ in range(50):
+        for vertex, signs in received.items():
+            good[vertex] = fmean(fair[other] * sign for other, sign in signs.items())
+        for vertex, signs in given.items():
+            fair[vertex] = 1 - fmean(abs(sign - good[other]) for other, sign in signs.items()) / 2
+    return {vertex: (fair.get(vertex), good.get(vertex)) for vertex in {*given, *received}}
+
+
 def core_numbers(around):
     """Peel off the vertices with too few neighbours, one level after another."""
     degree = {vertex: len(others) for vertex, others in around.items()}

@@ -9,7 +9,7 @@ from tests import networks
 from tests.support import Outcome, graph_of
 from valence.operators.skew import SLICE_ROWS_SETTING
 from valence.plans.catalog import JOBS
-from valence.session import create_session
+from valence.session import create_session, derived_session
 
 # Small data then takes the paths that large data would: salted shuffle joins and sliced windows.
 # The time zone changes its clocks during the made-up feed, which no result may depend on.
@@ -20,19 +20,14 @@ _STRAINED_SETTINGS = {
 }
 
 
-def _session_with(spark, settings):
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
@@ -45,7 +40,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def strained(spark):
-    return _session_with(spark, _STRAINED_SETTINGS)
+    return derived_session(spark, _STRAINED_SETTINGS)
 
 
 @pytest.fixture
@@ -60,7 +55,8 @@ def data_dirs(tmp_path_factory):
         name: networks.write_tables(tmp_path_factory.mktemp(name), tables)
         for name, tables in built.items()
     }
-    return folders | {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01")}
+    supplied = os.environ["TEST_DATA_DIR"]
+    return folders | {name: f"{supplied}/{name}" for name in ("sf0.001", "sf0.01")}
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -68,8 +64,10 @@ def job_runs(request, spark, data_dirs):
     """Start the jobs that the selected tests need. On tiny data one job leaves most cores idle."""
 
     def run(job, dataset):
-        session = _session_with(spark, _STRAINED_SETTINGS if dataset == "awkward" else {})
-        return Outcome(job, data_dirs[dataset], JOBS[job](session, data_dirs[dataset]).toArrow())
+        session = derived_session(spark, _STRAINED_SETTINGS if dataset == "awkward" else {})
+        result = JOBS[job](session, data_dirs[dataset])
+        assert result.sparkSession is session
+        return Outcome(job, data_dirs[dataset], result.toArrow())
 
     wanted = dict.fromkeys(
         item.callspec.params["outcome"]

@@ -115,8 +115,9 @@ def _awkward_edges(draw, members):
     edges += [(broker, member, True) for member in members[::3]]
     edges += [(member, broker, True) for member in members[::2]]
     edges += [(members[5], members[6], True)] * 150
-    edges += [(copier, foe, False) for copier in (200, 201, 202) for foe in members[: copier - 196]]
-    edges += [(copier, pal, True) for copier in (200, 201, 202) for pal in members[9 : copier - 184]]
+    copiers = (200, 201, 202)
+    edges += [(copier, foe, False) for copier in copiers for foe in members[: copier - 196]]
+    edges += [(copier, pal, True) for copier in copiers for pal in members[9 : copier - 184]]
     edges += [(a, b, True) for a, b in pairwise([members[7], *range(300, 312)])]
     edges += [(a, b, True) for a, b in pairwise([*range(400, 409), 400, 410, 411, 410])]
     edges += [(a, b, (a + b) % 2 == 0) for a, b in combinations(range(500, 505), 2)]
@@ -139,7 +140,7 @@ def _awkward_changes(draw, members, edges):
         )
         for _ in range(260)
     ]
-    crowd = [(member, members[0], "foe", 300 * index, 1) for index, member in enumerate(members[:9])]
+    crowd = [(members[index], members[0], "foe", 300 * index, 1) for index in range(9)]
     on_the_limits = [
         (20, 21, "foe", 0.5, 60 * day),
         *((21, 20, "foe", seconds, 1) for seconds in (0.5, 1.4, day + 0.5, day + 0.500001)),
@@ -162,6 +163,7 @@ def awkward_tables():
     visits = [(draw.choice(members), draw.choice([*members, 1, 1, 9_999])) for _ in range(90)]
     visits += [(5, 1)] * 30 + [(1, 5), (4, 4), (9_999, 9_999)]
     lines = [(name, line) for name in FILE_NAMES for line in EDGE_LINES] + [("blank", "")]
+    sales = [(1, 2, "R"), (1, 2, "N"), (1, None, "A"), (2, 2, None), (9, 1, "r"), (3, 9, "A")]
     return {
         "vertex_list": [(vertex,) for vertex in [*members[:3], *members[4:], 1, 1, 700, 800, 801]],
         "signed_edges": edges,
@@ -172,7 +174,7 @@ def awkward_tables():
         "candidate_pairs": [(number, *visit) for number, visit in enumerate(visits)],
         "watched_vertices": [(1,), (1,), (2,), (300,), (400,), (700,), (SMALLEST_ID,), (9_999,)],
         "orders": [(key,) for key in range(1, 6)],
-        "lineitem": [(1, 2, "R"), (1, 2, "N"), (1, None, "A"), (2, 2, None), (9, 1, "r"), (3, 9, "A")],
+        "lineitem": sales,
     }
 
 

@@ -9,7 +9,8 @@ from tests import brute_force
 from tests.support import assert_rows, graph_of, rows_of, runs
 from valence.algorithms.communities import find_communities
 from valence.algorithms.components import connected_components
-from valence.algorithms.ranks import hubs_and_authorities, pagerank
+from valence.algorithms.mutual_scores import hubs_and_authorities
+from valence.algorithms.ranks import pagerank
 
 BUILT = ("awkward", "loops", "empty")
 
@@ -35,7 +36,8 @@ def test_a_long_chain_is_one_component(spark):
 def test_pagerank(outcome):
     vertices = brute_force.everyone(outcome.listed, outcome.edges)
     pairs = dict.fromkeys(brute_force.friend_arcs(outcome.edges), True)
-    assert_rows(outcome.rows, [row[:2] for row in brute_force.signed_rank(vertices, pairs)], rel=1e-7)
+    expected = [row[:2] for row in brute_force.signed_rank(vertices, pairs)]
+    assert_rows(outcome.rows, expected, rel=1e-7)
 
 
 @runs("signed_rank", "awkward", "loops")
@@ -51,6 +53,13 @@ def test_hubs_and_authorities(outcome):
     assert_rows(outcome.rows, expected)
 
 
+@runs("fairness_goodness_scores", "sf0.001", *BUILT)
+def test_fairness_and_goodness_are_near_their_fixed_point(outcome):
+    expected = brute_force.fairness_and_goodness(brute_force.signed_pairs(outcome.edges))
+    assert [row[0] for row in outcome.rows] == sorted(expected)
+    assert all(row[1:] == pytest.approx(expected[row[0]], abs=2**-11) for row in outcome.rows)
+
+
 def test_rank_arguments_are_checked(small_graph):
     with pytest.raises(ValueError, match="damping"):
         pagerank(small_graph, damping=1)
@@ -109,7 +118,8 @@ def test_communities_are_modular(outcome):
 
 
 def test_cliques_on_a_ring_are_found(spark):
-    cliques = [(a, b, True) for first in (0, 10, 20) for a, b in combinations(range(first, first + 6), 2)]
+    groups = [range(first, first + 6) for first in (0, 10, 20)]
+    cliques = [(a, b, True) for group in groups for a, b in combinations(group, 2)]
     edges = graph_of(spark, [], [*cliques, (0, 11, True), (10, 21, True), (20, 1, True)]).edges
     found = rows_of(find_communities(edges))
     assert all((community, size) == (vertex // 10 * 10, 6) for vertex, community, size in found)

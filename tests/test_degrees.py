@@ -26,7 +26,8 @@ SMALL_DEGREES = {
 
 def test_any_tables_can_be_viewed_as_a_graph(spark):
     people = frame(spark, [(1,), (1,), (None,)], "person long")
-    votes = frame(spark, [(1, 2, 5), (1, 3, None), (None, 1, 5)], "voter long, about long, stars long")
+    ballots = [(1, 2, 5), (1, 3, None), (None, 1, 5)]
+    votes = frame(spark, ballots, "voter long, about long, stars long")
     graph = SignedGraph.from_tables(
         people, votes, vertex="person", src="voter", dst="about", is_friend=F.col("stars") > 3
     )
@@ -35,7 +36,8 @@ def test_any_tables_can_be_viewed_as_a_graph(spark):
 
 
 def test_signed_subgraphs_keep_all_vertices(small_graph):
-    for subgraph, sign in ((small_graph.friend_subgraph(), True), (small_graph.foe_subgraph(), False)):
+    subgraphs = {True: small_graph.friend_subgraph(), False: small_graph.foe_subgraph()}
+    for sign, subgraph in subgraphs.items():
         assert subgraph.vertex_count() == 8
         assert_rows(subgraph.edges, [edge for edge in SMALL_EDGES if edge[2] == sign])
 
@@ -48,7 +50,8 @@ def test_a_graph_stored_by_sign_reads_back_whole(spark, small_graph, tmp_path):
 
 @pytest.mark.parametrize("kind", SMALL_DEGREES)
 def test_each_kind_of_degree_on_its_own(small_graph, kind):
-    assert_rows(degrees.vertex_degrees(small_graph, [kind]), zip(SMALL_VERTICES, SMALL_DEGREES[kind]))
+    expected = zip(SMALL_VERTICES, SMALL_DEGREES[kind])
+    assert_rows(degrees.vertex_degrees(small_graph, [kind]), expected)
 
 
 def test_the_average_ratio_is_a_mean_over_mixed_sources(small_graph):
@@ -73,10 +76,11 @@ def test_equal_degrees_have_no_spread_and_no_inequality(spark):
 
 
 _IDS = st.integers(-2, 6)
+_EDGES = st.tuples(_IDS, _IDS, st.none() | st.booleans())
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(_IDS), st.lists(st.tuples(_IDS, _IDS, st.none() | st.booleans())), st.integers(1, 5))
+@given(st.lists(_IDS), st.lists(_EDGES), st.integers(1, 5))
 def test_histograms_of_random_multigraphs(spark, listed, edges, partitions):
     graph = graph_of(spark, listed, edges)
     shuffled = SignedGraph(graph.listing, graph.edges.repartition(partitions))

@@ -34,7 +34,9 @@ def test_active_vertices(outcome):
 
 @runs("approx_degree_percentiles", "sf0.01", *BUILT)
 def test_degree_percentiles(outcome):
-    shares = outcome.select(f"WITH {STORED_GRAPH} SELECT kind, degree, probability FROM distribution")
+    shares = outcome.select(
+        f"WITH {STORED_GRAPH} SELECT kind, degree, probability FROM distribution"
+    )
     assert len(outcome.rows) == (30 if outcome.listed else 0)
     for kind, percentile, degree in outcome.rows:
         share_of = {value: share for own, value, share in shares if own == kind}
@@ -47,7 +49,8 @@ def _check_heavy_targets(rows, edges):
     total = Counter(sign for sign, _ in received.elements())
     reported = {(sign, vertex): count for sign, vertex, count in rows}
     assert len(reported) == len(rows)
-    assert {key for key, count in received.items() if count >= 0.005 * total[key[0]]} <= set(reported)
+    heavy = {key for key, count in received.items() if count >= 0.005 * total[key[0]]}
+    assert heavy <= set(reported)
     for key, count in reported.items():
         assert received[key] >= 0.004 * total[key[0]]
         assert abs(count - received[key]) <= 0.001 * total[key[0]]
@@ -67,7 +70,8 @@ def test_heavy_targets_among_more_targets_than_a_sketch_holds(spark):
 @runs("approx_two_hop_reach", "sf0.001", *BUILT)
 def test_two_hop_reach(outcome):
     around = _around(outcome)
-    assert [row[:2] for row in outcome.rows] == sorted((v, len(around.get(v, ()))) for v in outcome.listed)
+    degrees = sorted((vertex, len(around.get(vertex, ()))) for vertex in outcome.listed)
+    assert [row[:2] for row in outcome.rows] == degrees
     for vertex, neighbours, reach in outcome.rows:
         assert reach >= neighbours
         assert reach == pytest.approx(brute_force.two_hop_reach(vertex, around), rel=0.1)

@@ -11,9 +11,10 @@ from valence.graph import endpoints
 from valence.incremental.degree_table import DegreeTable
 from valence.incremental.edge_table import EdgeTable
 from valence.incremental.vertex_table import VertexTable
+from valence.operators.sieve import sift
 from valence.plans.changes_sql import INCREMENTAL_DEGREE_REFRESH_SQL, MERGE_EDGE_CHANGES_SQL
 from valence.sources.store import BatchLog, KeyedTable
-from valence.sources.tables import CHANGE_SCHEMA, read_graph
+from valence.sources.tables import CHANGE_SCHEMA, EDGE_SCHEMA, read_graph
 
 SCHEMA = "key long, value long"
 
@@ -42,6 +43,14 @@ def test_upserts_and_deletes_with_and_without_compaction(spark, tmp_path, compac
     assert_rows(table.read(before=2, among=frame(spark, [(2,), (4,)], "key long")), [(4, 40)])
 
 
+def test_sifting_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(200_000).selectExpr("id AS src", "id % 7 AS dst", "id % 100 = 0 AS wanted")
+    kept = sift(rows, rows.where("wanted").select("src", "dst"), few_keys=10)
+    counts = dict(kept.groupBy("wanted").count().collect())
+    assert counts[True] == 2_000
+    assert counts[False] < 0.015 * 200_000
+
+
 def test_batch_numbers_must_ascend(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(5, frame(spark, [(1, 1)], SCHEMA))
@@ -75,7 +84,7 @@ def test_a_late_older_change_neither_overrides_nor_revives(spark, tmp_path):
 def test_a_batch_rewrites_only_the_vertices_it_touches(spark, small_graph, tmp_path):
     table = DegreeTable(spark, str(tmp_path))
     table.create(small_graph)
-    table.adjust(0, frame(spark, [(7, 99, True, 2)], "src long, dst long, is_friend boolean, weight long"))
+    table.adjust(0, frame(spark, [(7, 99, True, 2)], f"{EDGE_SCHEMA}, weight long"))
     assert_rows(table.turnover(0), [(7, 0, 0, 0, 0, 0, -1), (7, 0, 2, 2, 2, 0, 1)])
 
 
@@ -85,8 +94,10 @@ def test_shuffled_replayed_and_repeated_batches_give_the_recount(spark, data_dir
     graph = read_graph(spark, data_dirs["awkward"])
 
     # Batch 0 first stops between the two tables; batch 1 is repeated and overlaps batch 0.
-    for batch, rows, stops in [(0, feed[:200], True), (0, feed[:200], False), *[(1, feed[90:], False)] * 2]:
-        edges, degrees = EdgeTable(spark, f"{tmp_path}/edges"), DegreeTable(spark, f"{tmp_path}/degrees")
+    attempts = [(0, feed[:200], True), (0, feed[:200], False), *[(1, feed[90:], False)] * 2]
+    for batch, rows, stops in attempts:
+        edges = EdgeTable(spark, f"{tmp_path}/edges")
+        degrees = DegreeTable(spark, f"{tmp_path}/degrees")
         edges.create(graph.edges)
         degrees.create(graph)
         edges.merge(batch, frame(spark, rows, CHANGE_SCHEMA))

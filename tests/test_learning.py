@@ -52,7 +52,8 @@ def test_troll_detection_scores_every_listed_vertex(outcome):
 
 @runs("troll_detection", "sf0.01")
 def test_troll_detection_accuracy(outcome):
-    judged = [(troll, score) for _, troll, held, score in outcome.rows if held and troll is not None]
+    held_out = [(troll, score) for _, troll, held, score in outcome.rows if held]
+    judged = [(troll, score) for troll, score in held_out if troll is not None]
     assert area_under_curve(judged) >= 0.75
 
 
@@ -67,7 +68,8 @@ def test_held_out_verdicts_do_not_leak(spark, outcome):
 def test_link_prediction_scores_the_open_visits(outcome):
     expected = outcome.select("""
         SELECT DISTINCT src, dst,
-               EXISTS (FROM edge_changes c WHERE c.src = p.src AND c.dst = p.dst AND mark = 'friend'),
+               EXISTS (FROM edge_changes c
+                       WHERE c.src = p.src AND c.dst = p.dst AND mark = 'friend'),
                (src::HUGEINT + dst) % 5 = 0
         FROM candidate_pairs p ANTI JOIN signed_edges USING (src, dst) WHERE src <> dst""")
     assert_rows([row[:4] for row in outcome.rows], expected)
@@ -98,7 +100,8 @@ def test_a_single_class_gives_its_smoothed_rate(spark):
 def _check_roles(rows, edges):
     ends = Counter((edge[end], end, bool(edge[2])) for edge in edges for end in (0, 1))
     ids, roles, distances = zip(*rows)
-    points = np.log1p([[ends[v, end, sign] for end in (0, 1) for sign in (True, False)] for v in ids])
+    axes = [(end, sign) for end in (0, 1) for sign in (True, False)]
+    points = np.log1p([[ends[vertex, end, sign] for end, sign in axes] for vertex in ids])
     distinct = set(map(tuple, points))
     used = range(min(6, len(distinct)))
     means = np.array([points[np.equal(roles, role)].mean(axis=0) for role in used])
@@ -137,10 +140,12 @@ def test_embeddings_are_unit_vectors_or_zeros(outcome):
 def test_embeddings_tell_the_signs_of_links_they_never_saw(spark, data_dirs):
     graph = read_graph(spark, data_dirs["sf0.01"])
     hidden = is_held_out("src", "dst")
-    vectors = dict(rows_of(signed_embeddings(SignedGraph(graph.listing, graph.edges.where(~hidden)))))
+    visible = SignedGraph(graph.listing, graph.edges.where(~hidden))
+    vectors = dict(rows_of(signed_embeddings(visible)))
+    unseen = brute_force.signed_links(graph.edges.where(hidden).collect())
     scored = [
         (is_friend, np.dot(vectors[a], vectors[b]))
-        for (a, b), is_friend in brute_force.signed_links(graph.edges.where(hidden).collect()).items()
+        for (a, b), is_friend in unseen.items()
         if a in vectors and b in vectors
     ]
     assert area_under_curve(scored) >= 0.65

@@ -1,14 +1,16 @@
 """The plans have the shape that large inputs need."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from valence import scratch
 from valence.algorithms.adjacency import Adjacency
 from valence.operators import degrees, distributions, rankings
-from valence.session import partitions_for, session_settings
+from valence.session import loop_session, partitions_for, session_settings
 from valence.sources.tables import read_graph
 
 
@@ -30,7 +32,7 @@ def plan_of(capsys):
 def test_all_degrees_take_one_scan_one_shuffle_and_no_join(graph, plan_of):
     plan = plan_of(degrees.vertex_degrees(graph, list(degrees.KINDS)))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 1, 0)
-    assert "partial_sum" in plan
+    assert plan.count("partial_sum") == 4
 
 
 def test_in_degrees_read_only_the_target_column(spark, data_dirs, plan_of):
@@ -66,6 +68,23 @@ def test_scratch_tables_live_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in table.rows.inputFiles())
 
 
+def test_a_scratch_session_removes_its_own_tables_and_no_others(spark):
+    kept = scratch.ScratchTable(spark.range(3), "numbers")
+    with scratch.scratch_session(spark) as session:
+        made = scratch.ScratchTable(loop_session(session, 3).range(3), "numbers")
+        files = [Path(urlparse(name).path) for name in made.rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.rows.count() == 3
+
+
+def test_a_loop_inherits_the_callers_settings_and_leaves_them_alone(strained):
+    before = strained.conf.getAll
+    loop = loop_session(strained, 10)
+    assert loop.conf.get("spark.sql.session.timeZone") == before["spark.sql.session.timeZone"]
+    assert strained.conf.getAll == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -74,7 +93,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_partitions_follow_the_size_of_the_data(strained):
     with session_settings(strained, {"spark.sql.shuffle.partitions": "5000"}):
-        assert partitions_for(strained, 1_000) == strained.sparkContext.defaultParallelism
+        cores = strained.sparkContext.defaultParallelism
+        assert partitions_for(strained, 1_000) == 2
+        assert partitions_for(strained, 100_000 * cores) == max(2, cores)
         assert partitions_for(strained, 10**10) == 5_000
         assert partitions_for(strained, 10**12) > 100_000
     assert strained.conf.get("spark.sql.shuffle.partitions") == "8"

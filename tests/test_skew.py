@@ -12,6 +12,7 @@ from valence.operators.ordering import with_adjacent, with_position
 from valence.operators.similarity import similar_lists
 from valence.operators.skew import SLICE, HotKeys, grid_join
 from valence.operators.suggestions import suggest_friends
+from valence.operators.views import both_directions
 from valence.plans.structure_sql import FRIEND_SUGGESTIONS_SQL
 from valence.sources.tables import read_edges
 
@@ -30,6 +31,11 @@ def test_hot_keys_get_slices_in_proportion_to_their_rows(skewed):
     assert largest.first()[0] <= 24
 
 
+def test_the_copies_of_partner_rows_do_not_grow_with_the_data(strained):
+    loads = frame(strained, [(1, 3 * 10**12), (2, 10**12)], "id long, degree long")
+    assert HotKeys.by_load(loads, "degree").slices == {1: 48, 2: 16}
+
+
 def test_identical_rows_are_spread_by_their_input_split(strained):
     copies = strained.range(0, 600, 1, 30).selectExpr("7L AS key")
     dealt = HotKeys.of_groups(copies, "key").deal(copies, ["key"], copies=True)
@@ -38,14 +44,15 @@ def test_identical_rows_are_spread_by_their_input_split(strained):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_join(strained, skewed, how):
-    lookup = frame(strained, [(SMALLEST_ID, 1), (SMALLEST_ID, 2), (3, 3), (99, 4)], "key long, x long")
+    partners = [(SMALLEST_ID, 1), (SMALLEST_ID, 2), (3, 3), (99, 4)]
+    lookup = frame(strained, partners, "key long, x long")
     salted = HotKeys.of_groups(skewed, "key").join(skewed, lookup, "key", how)
     assert_rows(salted, skewed.join(lookup, "key", how))
 
 
 def test_a_grid_join_equals_the_plain_join(skewed):
     other = skewed.toDF("key", "other").where("other < 500")
-    joined = grid_join(skewed, other, "key", *(HotKeys.of_groups(s, "key") for s in (skewed, other)))
+    joined = grid_join(skewed, other, "key", other.groupBy("key").count())
     assert_rows(joined, skewed.join(other, "key"))
 
 
@@ -58,21 +65,32 @@ def test_sliced_positions_equal_row_numbers(skewed):
 @pytest.mark.parametrize(("following", "shift"), [(False, F.lag), (True, F.lead)])
 def test_sliced_neighbours_equal_lag_and_lead(skewed, following, shift):
     hot = HotKeys.of_groups(skewed, "key")
-    found = with_adjacent(skewed, ["key"], ["value"], hot, value="value", name="x", following=following)
+    found = with_adjacent(
+        skewed, ["key"], ["value"], hot, value="value", name="x", following=following
+    )
     expected = shift("value").over(Window.partitionBy("key").orderBy("value"))
     assert_rows(found, skewed.withColumn("x", expected))
 
 
-@pytest.mark.parametrize(("broker_degree", "spare"), [(20, 15), (4, 1)])
-def test_suggestions_through_brokers_are_exact(strained, data_dirs, broker_degree, spare):
+@pytest.mark.parametrize(
+    ("brokers", "spare"), [([1, 2], 15), ([SMALLEST_ID, LARGEST_ID, *range(61)], 1)]
+)
+def test_suggestions_through_brokers_are_exact(strained, data_dirs, brokers, spare):
     edges = read_edges(strained, data_dirs["awkward"])
-    suggested = suggest_friends(edges, broker_degree=broker_degree, spare=spare)
+    suggested = suggest_friends(edges, brokers=brokers, spare=spare)
     assert_rows(suggested, query(data_dirs["awkward"], FRIEND_SUGGESTIONS_SQL))
 
 
+def test_suggestions_do_not_follow_the_ten_billion_paths_through_a_star(spark):
+    spokes = spark.range(1, 100_001).selectExpr("0L AS src", "id AS dst", "true AS is_friend")
+    suggested = suggest_friends(both_directions(spokes))
+    is_right = "mutual_friends = 1 AND suggested_id = position + IF(id <= position, 1, 0)"
+    assert_rows(suggested.groupBy(F.expr(is_right)).count(), [(True, 500_000)])
+
+
 def test_lists_that_meet_only_in_popular_targets_are_still_compared(strained):
     lists = {member: [-1, -2, -3, *range(10 * member, 10 * member + 4)] for member in range(1, 40)}
     lists |= {50: [-1, -2, -3, 500], 51: [-1, -2, -3, 510, 511], 52: [-1, -2]}
     arcs = [(member, target) for member, targets in lists.items() for target in targets]
-    found = similar_lists(frame(strained, arcs, "src long, dst long"), min_jaccard=0.5, min_shared=3)
-    assert_rows(found, [(50, 51, 3, 0.5)])
+    table = frame(strained, arcs, "src long, dst long")
+    assert_rows(similar_lists(table, min_jaccard=0.5, min_shared=3), [(50, 51, 3, 0.5)])

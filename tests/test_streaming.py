@@ -64,7 +64,9 @@ def crashing(job):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_crash_and_any_order_leave_the_result_exact(spark, data_dirs, tmp_path, job_type, table, sql):
+def test_a_crash_and_any_order_leave_the_result_exact(
+    spark, data_dirs, tmp_path, job_type, table, sql
+):
     rows = awkward_tables()[table]
     random.Random(2).shuffle(rows)
     new_job = partial(job_type, spark, str(tmp_path))
@@ -110,7 +112,8 @@ def test_a_late_change_joins_two_published_sessions(spark, tmp_path):
 
 def test_a_source_whose_marks_are_all_removed_loses_its_row(spark, tmp_path):
     job, inbox = LiveRatios(spark, str(tmp_path)), Inbox(tmp_path)
-    inbox.run(job, [change(1, 1, 2, "friend", 0), change(2, 1, 3, "foe", 0), change(3, 5, 1, "foe", 0)])
+    marks = [change(1, 1, 2, "friend", 0), change(2, 1, 3, "foe", 0), change(3, 5, 1, "foe", 0)]
+    inbox.run(job, marks)
     assert_rows(job.result(), [(1, 1, 1, 1.0), (5, 0, 1, None)])
 
     inbox.run(job, [change(4, 5, 1, "remove", 9), change(5, 1, 3, "friend", 9)])

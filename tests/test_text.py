@@ -39,7 +39,8 @@ def test_vertex_lines_are_loaded_or_quarantined(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("load", "good", "bad"), [(text.load_edges, "1 2 +1", "1, 2, +1"), (text.load_vertices, "7", " 7")]
+    ("load", "good", "bad"),
+    [(text.load_edges, "1 2 +1", "1, 2, +1"), (text.load_vertices, "7", " 7")],
 )
 def test_a_strict_load_quotes_the_bad_line(spark, tmp_path, load, good, bad):
     assert load(spark, _write(tmp_path / "good", [good])).count() == 1
@@ -59,7 +60,7 @@ def test_unpacking_restores_every_archived_line(spark):
     names = ["_x", "a b%2F+:*.gz", "__HIVE_DEFAULT_PARTITION__"]
     lines = [(name, line) for name in names for line in ["1 2 +1", "", " ", "\x00"]]
     path = unpack(frame(spark, lines, "file_name string, line string"))
-    assert_rows(text.read_lines(spark, path), lines)
+    assert_rows(text.with_file_name(text.read_lines(spark, path)), lines)
 
 
 def test_an_exported_graph_loads_back_unchanged(spark, data_dirs, small_graph, tmp_path):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from valence.graph import endpoints
 from valence.operators.skew import SLICE, HotKeys
 from valence.scratch import ScratchTable
-from valence.session import partitions_for
+from valence.session import loop_session
 
 
 def with_self_arcs(arcs: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
@@ -25,19 +25,20 @@ class Adjacency:
     Sending shuffles only the state and never the arcs. The cache is backed by a scratch table, from
     which the partitions of a lost executor are rebuilt. Use it in a ``with`` block, and write down
     what you need before the block ends.
+
+    Queries that start from ``arcs`` or :meth:`send` run in ``session``, which is tuned for loops.
+    Hand their results back with :meth:`ScratchTable.read_in`.
     """
 
     def __init__(self, arcs: DataFrame):
         self._stored = ScratchTable(arcs, "arcs")
-        self.arcs = self._stored.rows
         self.arc_count = self._stored.count
-        self.hubs = HotKeys.of_table(self._stored, "src")
+        self.session = loop_session(arcs.sparkSession, self.arc_count)
+        self.arcs = self._stored.read_in(self.session)
+        self.hubs = HotKeys.of_groups(self.arcs, "src", at_most=self.arc_count)
         self._keys = ["src", SLICE] if self.hubs else ["src"]
-        self._partitions = partitions_for(arcs.sparkSession, self._stored.count)
         dealt = self.hubs.deal(self.arcs, ["src"]) if self.hubs else self.arcs
-        self._cached = dealt.repartition(self._partitions, *self._keys).persist()
-        # The planner trusts the partitioning of a cache only once it has been filled.
-        self._cached.write.format("noop").mode("overwrite").save()
+        self._cached = dealt.repartition(*self._keys).persist()
 
     def __enter__(self) -> "Adjacency":
         return self
@@ -51,5 +52,4 @@ class Adjacency:
         senders = state.withColumnRenamed("id", "src")
         if self.hubs:
             senders = self.hubs.copy(senders, ["src"])
-        placed = senders.repartition(self._partitions, *self._keys).hint("shuffle_hash")
-        return self._cached.join(placed, self._keys)
+        return self._cached.join(senders.hint("shuffle_hash"), self._keys)

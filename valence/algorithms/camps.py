@@ -67,4 +67,4 @@ def two_camps(edges: DataFrame, restless_share: float = 0.001) -> DataFrame:
         standing = _assess(adjacency, together)
         while standing.metrics["restless"] > restless_share * standing.count:
             standing = standing.replace_with(_assess(adjacency, _switch(adjacency, standing.rows)))
-    return standing.rows
+    return standing.read_in(edges.sparkSession)

@@ -17,7 +17,7 @@ from valence.operators.skew import HotKeys
 from valence.operators.views import distinct_arcs
 from valence.scratch import ScratchTable
 
-_STEPS_PER_QUERY = 4
+_STEPS_PER_QUERY = 6
 _LEAST_LONG = -(2**63)
 
 
@@ -37,6 +37,7 @@ def _least_labels(adjacency: Adjacency, start: DataFrame) -> ScratchTable:
         F.expr("min(IF(src = dst, above, NULL)) AS own_above"),
         F.expr("min(IF(src = dst, below, NULL)) AS own_below"),
     ]
+    lowered = "above < own_above OR below < own_below"
     saved, labels = None, start.withColumn("changed", F.lit(True))
     while saved is None or saved.metrics["changed"]:
         for _ in range(_STEPS_PER_QUERY):
@@ -45,9 +46,7 @@ def _least_labels(adjacency: Adjacency, start: DataFrame) -> ScratchTable:
                 .where("changed OR src = dst")
                 .groupBy("dst")
                 .agg(*received)
-                .selectExpr(
-                    "dst AS id", "above", "below", "above < own_above OR below < own_below AS changed"
-                )
+                .selectExpr("dst AS id", "above", "below", f"{lowered} AS changed")
             )
         latest = ScratchTable(labels, "labels", changed=F.count_if("changed"))
         saved = saved.replace_with(latest) if saved else latest

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from valence import report
 from valence.plans.catalog import JOBS
+from valence.scratch import scratch_session
 from valence.session import create_session
 from valence.sources import text
 from valence.sources.tables import write_graph, write_table
@@ -73,7 +74,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         _list_jobs()
         return 0
     try:
-        args.action(create_session(master=args.master), args)
+        with scratch_session(create_session(master=args.master)) as spark:
+            args.action(spark, args)
     except text.MalformedLineError as error:
         print(f"valence: {error}", file=sys.stderr)
         return 1

@@ -9,8 +9,12 @@ COMMENT_PREFIX = "%"
 FRIEND_TOKEN = "+1"
 FOE_TOKEN = "-1"
 
+_GAP, _TEXT = f"[{SEPARATORS}]", f"[^{SEPARATORS}]"
 # A cast alone would accept padding, and "$" would accept a trailing Unicode line separator.
 _ID_PATTERN = r"\A[+-]?[0-9]+\z"
+# Eighteen digits always fit into 64 bits.
+_PLAIN_EDGE_PATTERN = rf"\A[0-9]{{1,18}}{_GAP}[0-9]{{1,18}}{_GAP}{_TEXT}"
+_SIGN_FIELD_PATTERN = rf"\A{_TEXT}*{_GAP}{_TEXT}*{_GAP}+{_TEXT}"
 
 
 def parse_id(text: Column) -> Column:
@@ -23,15 +27,26 @@ def is_comment(line: Column) -> Column:
     return line.startswith(COMMENT_PREFIX)
 
 
-def split_edge_line(line: Column) -> Column:
-    """Up to three tokens followed by the rest of the line. Adjacent separators are not merged."""
-    return F.split(line, f"[{SEPARATORS}]", 4)
+def is_plain_edge(line: Column) -> Column:
+    """A quick test that nearly all well-formed edge lines pass, and no malformed one does."""
+    return line.rlike(_PLAIN_EDGE_PATTERN)
 
 
-def has_sign_field(tokens: Column) -> Column:
-    """Whether a line split by :func:`split_edge_line` has a non-empty token after the second."""
-    found = (F.get(tokens, 2) != "") | F.get(tokens, 3).rlike(f"[^{SEPARATORS}]")
-    return F.coalesce(found, F.lit(False))
+def has_sign_field(line: Column) -> Column:
+    """Whether an edge line has a non-empty token somewhere after the second."""
+    return line.rlike(_SIGN_FIELD_PATTERN)
+
+
+def leading_tokens(line: Column, count: int) -> list[Column]:
+    """The first tokens of a line that has at least ``count``. Adjacent separators are not merged.
+
+    This works on the bytes of the line, whereas ``split`` would compile its pattern for every row.
+    """
+    gap, *other_gaps = SEPARATORS
+    for other in other_gaps:
+        line = F.replace(line, F.lit(other), F.lit(gap))
+    heads = (F.substring_index(line, gap, length) for length in range(1, count + 1))
+    return [F.substring_index(head, gap, -1) for head in heads]
 
 
 def decode_sign(token: Column) -> Column:

@@ -1,7 +1,6 @@
 """A stored table of degrees that is adjusted instead of recounted."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from valence.graph import SignedGraph
 from valence.operators.degrees import REPORT_KINDS, degree_columns, endpoint_degrees, vertex_degrees
@@ -26,7 +25,7 @@ class DegreeTable:
         """Add ``src, dst, is_friend, weight`` to the degrees. Only touched vertices are written."""
         if self._table.has_applied(batch):
             return
-        shifts = ScratchTable(endpoint_degrees(deltas, REPORT_KINDS, F.col("weight")), "shifts")
+        shifts = ScratchTable(endpoint_degrees(deltas, REPORT_KINDS, "weight"), "shifts")
         current = self._table.read(among=shifts.rows.select("id"))
         renamed = shifts.rows.toDF("id", *(f"{name}_shift" for name in _COLUMNS))
         sums = [f"{name} + {name}_shift AS {name}" for name in _COLUMNS]
@@ -41,4 +40,4 @@ class DegreeTable:
         """The rows that a batch wrote, with ``weight`` 1, and those it replaced, with -1."""
         written = self._table.upserted_in(batch)
         replaced = self._table.read(before=batch, among=written.select("id"))
-        return written.withColumn("weight", F.lit(1)).union(replaced.withColumn("weight", F.lit(-1)))
+        return written.selectExpr("*", "1 AS weight").union(replaced.selectExpr("*", "-1"))

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from valence.graph import SignedGraph
 from valence.learning.classifier import is_held_out, log_odds, train_and_score
 from valence.operators.changes import FRIEND, PAIR, usable_changes
-from valence.operators.degrees import SIGNED_KINDS, endpoint_degrees, per_listed_vertex
+from valence.operators.degrees import (
+    SIGNED_KINDS,
+    degree_sums,
+    edge_ends,
+    endpoint_degrees,
+    per_listed_vertex,
+)
 from valence.operators.neighbourhoods import overlap_scores
 from valence.operators.skew import HotKeys
 from valence.operators.views import answered_pairs, distinct_arcs, reversed_edges, signed_pairs
@@ -21,9 +27,10 @@ def predict_signs(edges: DataFrame) -> DataFrame:
     anything is counted, and a training pair's own sign is taken out of its features.
     """
     pairs = materialize(answered_pairs(edges).withColumn("held_out", is_held_out(*PAIR)), "pairs")
-    visible = pairs.withColumn("is_friend", F.when(~F.col("held_out"), F.col("is_friend")))
-    degrees = materialize(endpoint_degrees(visible, [*SIGNED_KINDS, "total"]), "degrees")
-    rows = HotKeys.by_load(degrees, "total_degree").join_ends(pairs, degrees)
+    visible = degree_sums(SIGNED_KINDS, weight="IF(held_out, 0, 1)")
+    counts = edge_ends(pairs, SIGNED_KINDS).groupBy("id").agg(*visible, F.count("*").alias("pairs"))
+    degrees, hubs = HotKeys.with_table(counts, "pairs")
+    rows = hubs.join_ends(pairs, degrees)
 
     def others(end: str, sign: str, direction: str) -> Column:
         count = F.col(f"{end}_{sign}_{direction}")
@@ -82,7 +89,8 @@ def predict_friendships(visits: DataFrame, edges: DataFrame, changes: DataFrame)
         .withColumn("held_out", is_held_out(*PAIR)),
         "open-visits",
     )
-    rows = HotKeys.of_ends(open_visits).join_ends(overlap_scores(open_visits, pairs), degrees, "left")
+    overlaps = overlap_scores(open_visits, pairs)
+    rows = HotKeys.of_ends(open_visits).join_ends(overlaps, degrees, "left")
 
     features = {
         "any_common": F.col("common_neighbours") > 0,

@@ -8,7 +8,10 @@ change is an exact copy of its row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valence.functions.dates import seconds_between
+from valence.functions.numeric import share_of_group
 from valence.operators.ordering import with_adjacent
+from valence.operators.sieve import sift
 from valence.operators.skew import HotKeys
 
 FRIEND, FOE, REMOVE = "friend", "foe", "remove"
@@ -23,9 +26,10 @@ def usable_changes(changes: DataFrame, marks: tuple[str, ...] = MARKS) -> DataFr
 
 
 def last_changes(changes: DataFrame, *within: str) -> DataFrame:
-    """``changed_at, change_id, mark`` of each pair's last usable change, per value of ``within``."""
+    """``changed_at, change_id, mark`` of the last usable change per pair and ``within``."""
     last = F.max(F.struct(*CHANGE_ORDER, "mark")).alias("last")
-    return usable_changes(changes).groupBy(*PAIR, *within).agg(last).select(*PAIR, *within, "last.*")
+    keys = [*PAIR, *within]
+    return usable_changes(changes).groupBy(keys).agg(last).select(*keys, "last.*")
 
 
 def edge_deltas(transitions: DataFrame, stored_edges: DataFrame, *kept: str) -> DataFrame:
@@ -45,33 +49,56 @@ def edge_deltas(transitions: DataFrame, stored_edges: DataFrame, *kept: str) ->
         .select(*PAIR, *kept, (F.col("mark") == FRIEND).alias("is_friend"), "weight")
     )
     first_touched = transitions.where(F.isnull("previous_mark")).select(*PAIR, *kept)
+    return from_marks.unionByName(_displaced(stored_edges, first_touched))
+
+
+def _displaced(stored_edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``is_friend`` and, as a negative ``weight``, each pair's stored edges of that sign."""
+    by_sign = F.expr("stack(2, true, -friends, false, -foes) AS (is_friend, weight)")
     # Spark moves a semi join with few pairs below the aggregate, which spares the large shuffle.
-    displaced = (
-        stored_edges.groupBy(*PAIR, "is_friend")
-        .agg((-F.count("*")).alias("weight"))
-        .join(first_touched, list(PAIR), "left_semi")
+    return (
+        sift(stored_edges, pairs.select(*PAIR))
+        .groupBy(*PAIR)
+        .agg(F.expr("count_if(is_friend) AS friends"), F.expr("count_if(NOT is_friend) AS foes"))
+        .join(pairs, list(PAIR), "left_semi")
+        .join(pairs, list(PAIR))
+        .select(*pairs.columns, by_sign)
+        .where("weight < 0")
     )
-    if kept:
-        displaced = displaced.join(first_touched, list(PAIR))
-    return from_marks.unionByName(displaced)
 
 
-def relation_periods(changes: DataFrame) -> DataFrame:
-    """The periods during which a pair stood as friend or foe; an open one has no ``valid_to``."""
+def _spells(changes: DataFrame) -> DataFrame:
+    """The changes that alter their pair's mark, each with the ``next`` such change or null."""
     distinct = usable_changes(changes).select(*PAIR, *CHANGE_ORDER, "mark").distinct()
     hot = HotKeys.of_groups(usable_changes(changes), *PAIR)
-    turns = with_adjacent(distinct, PAIR, CHANGE_ORDER, hot, value="mark", name="before").where(
-        ~F.col("mark").eqNullSafe(F.col("before"))
-    )
-    periods = with_adjacent(
-        turns, PAIR, CHANGE_ORDER, hot, value="changed_at", name="valid_to", following=True
+    turns = (
+        with_adjacent(distinct, PAIR, CHANGE_ORDER, hot, value="mark", name="before")
+        .where(~F.col("mark").eqNullSafe(F.col("before")))
+        .withColumn("turn", F.struct("changed_at", "mark"))
     )
-    return periods.where(F.col("mark") != REMOVE).select(
+    return with_adjacent(turns, PAIR, CHANGE_ORDER, hot, value="turn", name="next", following=True)
+
+
+def relation_periods(changes: DataFrame) -> DataFrame:
+    """The periods during which a pair stood as friend or foe; an open one has no ``valid_to``."""
+    standing = _spells(changes).where(F.col("mark") != REMOVE)
+    return standing.select(
         "change_id",
         *PAIR,
         (F.col("mark") == FRIEND).alias("is_friend"),
         F.col("changed_at").alias("valid_from"),
-        "valid_to",
+        F.col("next.changed_at").alias("valid_to"),
+    )
+
+
+def transition_counts(changes: DataFrame) -> DataFrame:
+    """How often each ``mark`` gives way to each ``next_mark``, or to ``none``, and how soon."""
+    lasted = seconds_between("changed_at", "next.changed_at")
+    return (
+        _spells(changes)
+        .groupBy("mark", F.coalesce("next.mark", F.lit("none")).alias("next_mark"))
+        .agg(F.count("*").alias("change_count"), F.avg(lasted).alias("mean_seconds"))
+        .withColumn("share", share_of_group("change_count", "mark"))
     )
 
 

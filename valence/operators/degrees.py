@@ -11,13 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valence.functions.numeric import sum_or_zero
 from valence.functions.signs import sign_name
-from valence.graph import SignedGraph
+from valence.graph import SignedGraph, endpoints
 
 
 class DegreeKind(NamedTuple):
-    """Which edges a kind of degree counts: at which of their ends, and of which sign if only one."""
+    """Which edges a kind of degree counts: at which ends, and of which sign if only one."""
 
     column: str
     ends: tuple[str, ...]
@@ -42,24 +41,34 @@ def degree_columns(kinds: Sequence[str]) -> list[str]:
     return [KINDS[kind].column for kind in kinds]
 
 
-def edge_ends(edges: DataFrame, kinds: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """One row per relevant end of an edge: the edge, its end ``id`` and its part in each degree."""
-    ends = sorted({end for kind in kinds for end in KINDS[kind].ends})
-    at_source = F.explode(F.lit([True, False])) if len(ends) == 2 else F.lit(ends == ["src"])
-    amount = F.lit(1) if weight is None else weight
+def edge_ends(edges: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Each edge once per end that ``kinds`` look at, with that end's ``id`` and ``at_source``."""
+    ends = {end for kind in kinds for end in KINDS[kind].ends}
+    at_source = F.explode(F.lit([True, False])) if len(ends) == 2 else F.lit("src" in ends)
+    located = edges.withColumn("at_source", at_source)
+    return located.withColumn("id", F.expr("IF(at_source, src, dst)"))
 
-    def part(kind: DegreeKind) -> Column:
-        counts = F.col("at_source").isin([end == "src" for end in kind.ends])
-        if kind.is_friend is not None:
-            counts &= F.col("is_friend") == kind.is_friend
-        return F.when(counts, amount).otherwise(0)
 
-    return edges.withColumn("at_source", at_source).withColumns(
-        {
-            "id": F.when(F.col("at_source"), F.col("src")).otherwise(F.col("dst")),
-            **{KINDS[kind].column: part(KINDS[kind]) for kind in kinds},
-        }
-    )
+def degree_sum(kind: str, weight: str = "1") -> Column:
+    """The aggregate that turns :func:`edge_ends` into a degree; ``weight`` is SQL for one edge.
+
+    All kinds are put together from the same few sums, which Spark computes and shuffles only once.
+    """
+
+    def count(condition: str) -> str:
+        return f"coalesce(sum(IF({condition}, {weight}, 0)), 0)"
+
+    def at(end: str) -> str:
+        here = "at_source" if end == "src" else "NOT at_source"
+        both, friends = count(here), count(f"{here} AND is_friend")
+        return {None: both, True: friends, False: f"{both} - {friends}"}[KINDS[kind].is_friend]
+
+    return F.expr(" + ".join(map(at, KINDS[kind].ends)))
+
+
+def degree_sums(kinds: Sequence[str], weight: str = "1") -> list[Column]:
+    """:func:`degree_sum` for each kind, under the name of its column."""
+    return [degree_sum(kind, weight).alias(KINDS[kind].column) for kind in kinds]
 
 
 def append_listing(rows: DataFrame, listing: DataFrame) -> DataFrame:
@@ -80,21 +89,14 @@ def per_listed_vertex(rows: DataFrame, listing: DataFrame, *aggregates: Column)
     )
 
 
-def degree_sums(kinds: Sequence[str]) -> list[Column]:
-    """The aggregates that turn :func:`edge_ends` into degrees."""
-    return [sum_or_zero(column).alias(column) for column in degree_columns(kinds)]
-
-
-def endpoint_degrees(
-    edges: DataFrame, kinds: Sequence[str], weight: Column | None = None
-) -> DataFrame:
+def endpoint_degrees(edges: DataFrame, kinds: Sequence[str], weight: str = "1") -> DataFrame:
     """``id`` and degrees of the vertices at the ends that ``kinds`` look at, listed or not."""
-    return edge_ends(edges, kinds, weight).groupBy("id").agg(*degree_sums(kinds))
+    return edge_ends(edges, kinds).groupBy("id").agg(*degree_sums(kinds, weight))
 
 
 def link_degrees(links: DataFrame) -> DataFrame:
     """``id, degree``: the number of links of every vertex that has one."""
-    return endpoint_degrees(links, ["total"]).toDF("id", "degree")
+    return endpoints(links).groupBy("id").agg(F.count("*").alias("degree"))
 
 
 def all_degrees(graph: SignedGraph, kinds: Sequence[str] = REPORT_KINDS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valence.functions.dates import utc_month
-from valence.functions.numeric import power_of_two_floor, sum_if, sum_or_zero
+from valence.functions.numeric import power_of_two_floor
 from valence.functions.signs import friend_foe_ratio
 from valence.graph import SignedGraph
 from valence.operators.changes import (
@@ -21,10 +21,10 @@ from valence.operators.changes import (
     usable_changes,
 )
 from valence.operators.degrees import (
-    KINDS,
     REPORT_KINDS,
     append_listing,
     degree_columns,
+    degree_sum,
     degree_sums,
     edge_ends,
     per_listed_vertex,
@@ -53,9 +53,9 @@ def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
     )
     vertex_history = Window.partitionBy("id").orderBy("month")
     states = (
-        append_listing(edge_ends(weighted, kinds, F.col("weight")), graph.listing)
+        append_listing(edge_ends(weighted, kinds), graph.listing)
         .groupBy("id", "month")
-        .agg(F.bool_or("listed").alias("listed"), *degree_sums(kinds))
+        .agg(F.bool_or("listed").alias("listed"), *degree_sums(kinds, "weight"))
         .select(
             F.col("month").alias("since"),
             F.lead("month").over(vertex_history).alias("until"),
@@ -75,6 +75,7 @@ def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
         F.count(ratio).alias("mixed_sources"),
         F.sum(ratio).alias("ratio_sum"),
     )
+    every_month = transitions.rows.selectExpr("month AS month_start").distinct()
     return (
         spans.withColumn("month_start", F.explode(months))
         .where("(since IS NULL OR since <= month_start) AND (until IS NULL OR month_start < until)")
@@ -86,7 +87,7 @@ def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
             F.max("max_degree").alias("max_degree"),
             F.try_divide(F.sum("ratio_sum"), F.sum("mixed_sources")).alias("avg_ratio"),
         )
-        .join(transitions.rows.selectExpr("month AS month_start").distinct(), "month_start", "right")
+        .join(every_month, "month_start", "right")
         .fillna(0, ["friend_edges", "foe_edges"])
     )
 
@@ -94,21 +95,19 @@ def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
 def degree_drift(graph: SignedGraph, changes: DataFrame) -> DataFrame:
     """Per kind of degree: its mean before and after the changes, and how far it has moved."""
     transitions = materialize(last_changes(changes).select(*PAIR, "mark"), "transitions")
-    deltas = edge_deltas(transitions.withColumn("previous_mark", F.expr("string(NULL)")), graph.edges)
-    edges = graph.edges.unionByName(deltas, allowMissingColumns=True)
+    from_stored = transitions.withColumn("previous_mark", F.lit(None).cast("string"))
+    edges = graph.edges.unionByName(edge_deltas(from_stored, graph.edges), allowMissingColumns=True)
     movements = [
         F.struct(
             F.lit(kind).alias("kind"),
-            sum_if(F.isnull("weight"), KINDS[kind].column).alias("before"),
-            sum_or_zero(KINDS[kind].column).alias("after"),
+            degree_sum(kind, "IF(weight IS NULL, 1, 0)").alias("before"),
+            degree_sum(kind, "coalesce(weight, 1)").alias("after"),
         )
         for kind in REPORT_KINDS
     ]
-    sides = F.expr(
-        "inline(array(struct(before AS degree, true AS was), struct(after AS degree, false AS was)))"
-    )
+    sides = F.expr("stack(2, before, true, after, false) AS (degree, was)")
     was = F.col("was")
-    ends = edge_ends(edges, REPORT_KINDS, F.coalesce("weight", F.lit(1)))
+    ends = edge_ends(edges, REPORT_KINDS)
     histograms = (
         per_listed_vertex(ends, graph.listing, F.array(*movements).alias("movements"))
         .select(F.inline("movements"))

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valence.functions.numeric import share_of_group
+from valence.functions.numeric import power_of_two_floor, share_of_group
 from valence.functions.signs import sign_name
 from valence.graph import SignedGraph
 from valence.operators.degrees import all_degrees, endpoint_degrees, link_degrees
@@ -13,7 +13,7 @@ from valence.operators.distributions import count_degrees
 from valence.operators.ordering import with_position
 from valence.operators.skew import HotKeys
 from valence.operators.statistics import in_top_percent, with_running_counts
-from valence.operators.views import answered_pairs
+from valence.operators.views import answered_pairs, both_directions
 from valence.scratch import materialize
 
 
@@ -26,8 +26,8 @@ def _correlation(first: str, second: str) -> Column:
 def assortativity(edges: DataFrame) -> DataFrame:
     """Per sign, the correlation over edges of the source's and the target's in- or out-degree."""
     kinds = ("in", "out")
-    degrees = materialize(endpoint_degrees(edges, kinds), "degrees")
-    hubs = HotKeys.by_load(degrees, F.greatest("in_degree", "out_degree"))
+    busier_end = F.greatest("in_degree", "out_degree")
+    degrees, hubs = HotKeys.with_table(endpoint_degrees(edges, kinds), busier_end)
     correlations = [
         F.struct(
             F.lit(src_kind).alias("src_kind"),
@@ -52,13 +52,11 @@ def rich_club(links: DataFrame) -> DataFrame:
     sums over one histogram.
     """
     links = materialize(links, "links")
-    degrees = materialize(link_degrees(links), "degrees")
-    joining_links = (
-        HotKeys.by_load(degrees, "degree")
-        .join_ends(links, degrees)
-        .select(F.least("src_degree", "dst_degree").alias("min_degree"), F.lit(True).alias("link"))
+    degrees, hubs = HotKeys.with_table(link_degrees(links), "degree")
+    joining_links = hubs.join_ends(links, degrees).selectExpr(
+        "least(src_degree, dst_degree) AS min_degree", "true AS link"
     )
-    joining_vertices = degrees.select(F.col("degree").alias("min_degree"), F.lit(False).alias("link"))
+    joining_vertices = degrees.selectExpr("degree AS min_degree", "false AS link")
     club = Window.orderBy(F.desc("min_degree"))
     size = F.col("club_vertices").cast("double")
     return (
@@ -74,6 +72,27 @@ def rich_club(links: DataFrame) -> DataFrame:
     )
 
 
+def neighbour_degrees(links: DataFrame) -> DataFrame:
+    """Per power-of-two band of degree: how well connected its vertices' neighbours are.
+
+    ``outdone_share`` is the share of the band whose average neighbour has more links than they do.
+    """
+    links = materialize(links, "links")
+    degrees, hubs = HotKeys.with_table(link_degrees(links), "degree")
+    return (
+        hubs.join(both_directions(links), degrees.toDF("dst", "degree"), "dst")
+        .groupBy("src")
+        .agg(F.count("*").alias("own"), (F.sum("degree") / F.count("*")).alias("around"))
+        .groupBy(power_of_two_floor(F.col("own")).alias("band_low"))
+        .agg(
+            F.count("*").alias("vertex_count"),
+            F.avg("own").alias("mean_degree"),
+            F.avg("around").alias("mean_neighbour_degree"),
+            F.expr("count_if(around > own) / count(*) AS outdone_share"),
+        )
+    )
+
+
 def reciprocity(edges: DataFrame) -> DataFrame:
     """Count ordered pairs by their sign and by the ``answer`` of the reverse pair."""
     return (
@@ -95,7 +114,7 @@ def without_hubs(graph: SignedGraph, percent: int = 1) -> SignedGraph:
     The histogram gives the degree at which removal stops. Only the vertices of exactly that degree
     have to be put in order, smallest id first.
     """
-    degrees = materialize(all_degrees(graph, ["total"]), "degrees")
+    degrees, hubs = HotKeys.with_table(all_degrees(graph, ["total"]), "total_degree")
     listed = degrees.where("listed")
     quotas = materialize(
         with_running_counts(count_degrees(listed, ["total"]))
@@ -118,7 +137,6 @@ def without_hubs(graph: SignedGraph, percent: int = 1) -> SignedGraph:
         .unionByName(tied.where(F.col("position") <= cut.quota).select("id")),
         "removed",
     )
-    hubs = HotKeys.by_load(degrees, degree)
     return SignedGraph(
         listed.select("id").join(removed, "id", "left_anti"),
         hubs.join_ends(graph.edges, removed, "left_anti", copies=True).select(graph.edges.columns),

@@ -11,21 +11,24 @@ from valence.scratch import materialize
 OVERLAP_SCORES = ("common_neighbours", "jaccard", "adamic_adar")
 
 
-def shared_targets(pairs: DataFrame, arcs: DataFrame, hubs: HotKeys) -> DataFrame:
+def shared_targets(
+    pairs: DataFrame, arcs: DataFrame, list_sizes: DataFrame, popular: HotKeys
+) -> DataFrame:
     """One row per pair and ``target`` that both its vertices have an arc to.
 
     Only the list of ``src`` is walked; each entry is looked up in the list of ``dst``. Pass the
     vertex with fewer arcs as ``src``, and pairing with a hub costs no more than any other pair.
 
     Args:
-        pairs: Distinct ``src, dst``; further columns are kept. Read twice.
+        pairs: Distinct ``src, dst``; further columns are kept. Read several times.
         arcs: Distinct ``src, dst``. Read twice.
-        hubs: The vertices with many arcs, incoming or outgoing.
+        list_sizes: Each vertex and its number of outgoing arcs.
+        popular: The vertices with many incoming arcs.
     """
-    much_paired = HotKeys.of_ends(pairs)
-    walked = grid_join(pairs, arcs.toDF("src", "target"), "src", much_paired, hubs)
-    lookup = arcs.toDF("dst", "target")
-    return (much_paired | hubs).join(walked, lookup, ["dst", "target"], "left_semi")
+    walked = grid_join(pairs, arcs.toDF("src", "target"), "src", list_sizes)
+    # The same lookup is frequent only for a popular target and a vertex that is in many pairs.
+    frequent = popular | HotKeys.of_groups(pairs, "dst") if popular else HotKeys()
+    return frequent.join(walked, arcs.toDF("dst", "target"), ["dst", "target"], "left_semi")
 
 
 def overlap_scores(requests: DataFrame, edges: DataFrame) -> DataFrame:
@@ -34,8 +37,7 @@ def overlap_scores(requests: DataFrame, edges: DataFrame) -> DataFrame:
     Direction and sign are ignored. The scores are null where both ids are the same.
     """
     links = materialize(distinct_links(edges), "links")
-    degrees = materialize(link_degrees(links), "degrees")
-    hubs = HotKeys.by_load(degrees, "degree")
+    degrees, hubs = HotKeys.with_table(link_degrees(links), "degree")
     much_requested = HotKeys.of_ends(requests)
 
     swap = F.col("dst_degree") < F.col("src_degree")
@@ -44,7 +46,7 @@ def overlap_scores(requests: DataFrame, edges: DataFrame) -> DataFrame:
         F.when(swap, F.col("src")).otherwise(F.col("dst")).alias("dst"),
         (F.col("src_degree") + F.col("dst_degree")).alias("degree_sum"),
     )
-    common = shared_targets(materialize(pairs, "pairs"), both_directions(links), hubs)
+    common = shared_targets(materialize(pairs, "pairs"), both_directions(links), degrees, hubs)
     scores = (
         undirected(hubs.join(common, degrees.toDF("target", "degree"), "target"))
         .groupBy(F.col("src").alias("low"), F.col("dst").alias("high"))
@@ -65,22 +67,16 @@ def overlap_scores(requests: DataFrame, edges: DataFrame) -> DataFrame:
 def ego_networks(centres: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``id`` of ``centres``: its neighbours, the links among them and the ring beyond."""
     links = materialize(signed_links(edges), "links")
-    hubs = HotKeys.of_ends(links)
+    degrees, hubs = HotKeys.with_table(link_degrees(links), "degree")
     arcs = both_directions(links)
     centres = centres.select("id").distinct()
 
-    spokes = materialize(
-        hubs.join(arcs, centres.toDF("src"), "src").toDF("id", "member", "spoke_is_friend"), "spokes"
-    )
-    onward = grid_join(
-        spokes.select("id", F.col("member").alias("src")),
-        arcs,
-        "src",
-        HotKeys.of_groups(spokes, "member"),
-        hubs,
-    ).where(F.col("dst") != F.col("id"))
+    from_centres = hubs.join(arcs, centres.toDF("src"), "src")
+    spokes = materialize(from_centres.toDF("id", "member", "spoke_is_friend"), "spokes")
     members = (
-        onward.select("id", F.col("dst").alias("member"), "is_friend")
+        grid_join(spokes.selectExpr("id", "member AS src"), arcs, "src", degrees)
+        .where(F.col("dst") != F.col("id"))
+        .select("id", F.col("dst").alias("member"), "is_friend")
         .unionByName(spokes, allowMissingColumns=True)
         .groupBy("id", "member")
         .agg(

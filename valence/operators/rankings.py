@@ -24,7 +24,7 @@ def leaders(counts: DataFrame, groups: Sequence[str], count: str) -> DataFrame:
 
 
 def busiest_markers(marks: DataFrame) -> DataFrame:
-    """``sign, id, edge_count``: who marks most friends and most foes, from ``id, friends, foes``."""
+    """``sign, id, edge_count`` of whoever gives each sign most, from ``id, friends, foes``."""
     # Keeping one id per count is a hash aggregation and leaves few rows for the sort-based maximum.
     smallest_ids = (
         marks.withColumnsRenamed({"friends": "friend", "foes": "foe"})
@@ -65,12 +65,8 @@ def reputation_ranks(graph: SignedGraph) -> DataFrame:
     )
     at_most = F.sum("count").over(Window.orderBy("score"))
     everyone = F.sum("count").over(Window.partitionBy())
-    ranks = materialize(
-        scores.groupBy("score")
-        .count()
-        .withColumns({"score_rank": everyone - at_most + 1, "percentile": at_most / everyone}),
-        "score-ranks",
-    )
-    common_scores = HotKeys.by_load(ranks, "count", ["score"])
+    places = {"score_rank": everyone - at_most + 1, "percentile": at_most / everyone}
+    histogram = scores.groupBy("score").count().withColumns(places)
+    ranks, common_scores = HotKeys.with_table(histogram, "count", "score")
     ranked = common_scores.join(scores, ranks, "score")
     return ranked.select(*scores.columns, "score_rank", "percentile")

@@ -1,6 +1,6 @@
 """How members balance the friends and the foes that they mark."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valence.functions.numeric import power_of_two_floor, share_of_group, sum_if
@@ -19,15 +19,11 @@ def mixed_source_ratios(marks: DataFrame) -> DataFrame:
     return marks.withColumn("ratio", friend_foe_ratio("friends", "foes")).dropna(subset="ratio")
 
 
-def average_ratio(marks: DataFrame, sources_per_row: Column | None = None) -> DataFrame:
+def average_ratio(marks: DataFrame) -> DataFrame:
     """``mixed_sources, avg_ratio``: the mean of the ratios, or no row if nobody has one."""
-    weight = F.lit(1) if sources_per_row is None else sources_per_row
     return (
         mixed_source_ratios(marks)
-        .agg(
-            F.sum(weight).alias("mixed_sources"),
-            (F.sum(F.col("ratio") * weight) / F.sum(weight)).alias("avg_ratio"),
-        )
+        .agg(F.count("*").alias("mixed_sources"), F.avg("ratio").alias("avg_ratio"))
         .where(F.col("mixed_sources") > 0)
     )
 

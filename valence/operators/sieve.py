@@ -1,0 +1,30 @@
+"""Looking up a batch of keys in a far larger table without shuffling that table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Spark broadcasts this many keys by itself.
+_FEW_KEYS = 250_000
+# The filter has at most this many 64-bit words, however many keys go into it.
+_MOST_WORDS = 2**22
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 3
+
+
+def sift(rows: DataFrame, keys: DataFrame, few_keys: int = _FEW_KEYS) -> DataFrame:
+    """Drop most of the ``rows`` that match no row of ``keys``, while they are being scanned.
+
+    Every match is kept, and so are some other rows, so an exact join must follow. The keys are
+    broadcast as a Bloom filter of bounded size. It passes about 1% of the other rows up to 16
+    million keys and gradually more beyond. Up to ``few_keys``, no filter is needed.
+    """
+    count = keys.count()
+    if count <= few_keys:
+        return rows
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    word = f"pmod(shiftright({digest}, 32), {min(_MOST_WORDS, 1 + count // _KEYS_PER_WORD)})"
+    places = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    bloom = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    may_match = F.expr(f"_word = {word} AND (({bits}) & ~_set) = 0")
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")

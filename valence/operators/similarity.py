@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from valence.operators.degrees import endpoint_degrees
 from valence.operators.neighbourhoods import shared_targets
 from valence.operators.ordering import with_position
-from valence.operators.skew import HotKeys
+from valence.operators.skew import HotKeys, grid_join
 from valence.scratch import materialize
 
 
@@ -29,15 +29,11 @@ def _candidates(prefixes: DataFrame, min_jaccard: Fraction) -> DataFrame:
     overlap_share = min_jaccard / (1 + min_jaccard)
     # Against a list that is at least as long, an even shorter prefix is enough.
     leads = _at_least(F.col("remaining"), overlap_share, 2 * F.col("size"))
-    meetings = prefixes.groupBy("target").agg(
-        (F.count("*").cast("double") * F.greatest(F.count_if(leads), F.lit(1))).alias("pairs")
-    )
     shorter = prefixes.where(leads).toDF("src", "target", "src_size", "src_remaining")
     longer = prefixes.toDF("dst", "target", "dst_size", "dst_remaining")
     size_sum = F.col("src_size") + F.col("dst_size")
     return (
-        HotKeys.by_load(meetings, "pairs", ["target"])
-        .join(longer, shorter, "target")
+        grid_join(longer, shorter, "target", shorter.groupBy("target").count())
         .where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
         .where(_at_least(F.least("src_remaining", "dst_remaining"), overlap_share, size_sum))
         .select("src", "dst", size_sum.alias("size_sum"))
@@ -74,12 +70,12 @@ def similar_lists(
         .where(F.col("popularity") > 1)
         .select("src", F.col("dst").alias("target"), "size", remaining.alias("remaining"))
     )
-    candidates = materialize(_candidates(materialize(prefixes, "prefixes"), threshold), "candidates")
+    candidates = _candidates(materialize(prefixes, "prefixes"), threshold)
 
     shared = F.col("shared")
     union = F.col("size_sum") - shared
     return (
-        shared_targets(candidates, arcs, long_lists | popular)
+        shared_targets(materialize(candidates, "candidates"), arcs, sizes, popular)
         .groupBy("src", "dst", "size_sum")
         .agg(F.count("*").alias("shared"))
         .where((shared >= min_shared) & _at_least(shared, threshold, union))

@@ -7,7 +7,7 @@ Adaptive skew handling still applies, but it gives up when a join side is cached
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from math import ceil, inf
+from math import ceil, inf, isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,9 @@ _DEFAULT_SLICE_ROWS = 50_000
 
 # Together these bound what is collected and how many copies of partner rows are made.
 _MOST_KEYS = 1_000
-_MOST_SLICES = 10_000
+_SLICES_PER_PARTITION = 8
+# Producing a match costs far less than shuffling a row, so a slice may yield this many per row.
+_MATCHES_PER_ROW = 100
 
 SLICE = "_slice"
 
@@ -30,6 +32,12 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
+def _most_slices(spark: SparkSession) -> int:
+    """The number of slices that fills all partitions of a shuffle evenly; more would not help."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return _SLICES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hottest values of an integer key, each with the number of slices it needs.
@@ -57,21 +65,28 @@ class HotKeys:
         if at_most <= limit:
             return cls()
         counted = loads.select(load, *keys).toDF("load", *keys).where(F.col("load") > limit)
-        slices: dict[int, int] = {}
-        for rows, *values in counted.orderBy(F.desc("load")).limit(_MOST_KEYS).collect():
-            for value in values:
-                slices.setdefault(value, min(ceil(rows / limit), _MOST_SLICES))
-        return cls(slices)
+        hottest = counted.orderBy(F.desc("load")).head(_MOST_KEYS)
+        size = max(limit, sum(row.load for row in hottest) / _most_slices(loads.sparkSession))
+        # A value that is part of several keys ends up with the slices of the hottest.
+        return cls({value: ceil(rows / size) for rows, *key in reversed(hottest) for value in key})
 
     @classmethod
-    def of_groups(cls, rows: DataFrame, *keys: str) -> "HotKeys":
+    def with_table(
+        cls, loads: DataFrame, load: Column | str, key: str = "id"
+    ) -> tuple[DataFrame, "HotKeys"]:
+        """Materialize a table of loads and pick its hot keys, reading it only if it has any."""
+        table = ScratchTable(loads, "loads", peak=F.max(load))
+        return table.rows, cls.by_load(table.rows, load, [key], at_most=table.metrics["peak"] or 0)
+
+    @classmethod
+    def of_groups(cls, rows: DataFrame, *keys: str, at_most: float = inf) -> "HotKeys":
         """Count the rows of each combination of ``keys`` and pick the hot ones."""
-        return cls.by_load(rows.groupBy(*keys).count(), "count", keys)
+        return cls.by_load(rows.groupBy(*keys).count(), "count", keys, at_most=at_most)
 
     @classmethod
     def of_table(cls, table: ScratchTable, *keys: str) -> "HotKeys":
         """Like :meth:`of_groups`, but a table too short to hold a hot key is not read."""
-        return cls.by_load(table.rows.groupBy(*keys).count(), "count", keys, at_most=table.count)
+        return cls.of_groups(table.rows, *keys, at_most=table.count)
 
     @classmethod
     def of_ends(cls, pairs: DataFrame) -> "HotKeys":
@@ -131,26 +146,46 @@ class HotKeys:
     def join_ends(
         self, edges: DataFrame, vertices: DataFrame, how: str = "inner", *, copies: bool = False
     ) -> DataFrame:
-        """Join a per-vertex table to both ends of edges; its columns become ``src_*``, ``dst_*``."""
+        """Join a per-vertex table to both ends of edges, as columns ``src_*`` and ``dst_*``."""
         for end in ("src", "dst"):
             names = [end if name == "id" else f"{end}_{name}" for name in vertices.columns]
             edges = self.join(edges, vertices.toDF(*names), end, how, copies=copies)
         return edges
 
 
-def grid_join(
-    left: DataFrame, right: DataFrame, on: str, left_hot: HotKeys, right_hot: HotKeys
-) -> DataFrame:
-    """Inner join for a key that may be hot on either side or both.
+def _grid(sizes: DataFrame) -> tuple[HotKeys, HotKeys]:
+    """The slices of both sides of a join, from the ``left`` and ``right`` rows of each ``key``.
+
+    A cell is limited both in its rows and in its matches. Square cells need the fewest copies.
+    """
+    limit, most = slice_rows(sizes.sparkSession), _most_slices(sizes.sparkSession)
+    square_side = isqrt(limit * _MATCHES_PER_ROW)
+
+    def slices(own: str, other: str) -> Column:
+        cost = F.greatest(F.least(other, F.lit(square_side)) / _MATCHES_PER_ROW, F.lit(1))
+        return F.least(F.ceil(F.col(own) * cost / limit), F.lit(most)).alias(own)
+
+    cells = F.col("left") * F.col("right")
+    sliced = sizes.select("key", slices("left", "right"), slices("right", "left"))
+    hot = sliced.where(cells > 1).orderBy(cells.desc()).head(_MOST_KEYS)
+    return (
+        HotKeys({row.key: row.left for row in hot if row.left > 1}),
+        HotKeys({row.key: row.right for row in hot if row.right > 1}),
+    )
+
+
+def grid_join(left: DataFrame, right: DataFrame, on: str, right_sizes: DataFrame) -> DataFrame:
+    """Inner join for a key that may have many rows on either side or both. Reads ``left`` twice.
 
     Each side is dealt into its own slices and copied to those of the other, so the matches of one
-    key are spread over a grid of cells.
+    key are spread over a grid of cells. ``right_sizes`` holds each key and its rows in ``right``.
     """
-    if right_hot:
-        left = right_hot.copy(left, [on], "_right_slice")
-        right = right_hot.deal(right, [on], "_right_slice")
-    if left_hot:
-        left = left_hot.deal(left, [on], "_left_slice")
-        right = left_hot.copy(right, [on], "_left_slice")
-    cell = [name for name in ("_left_slice", "_right_slice") if name in left.columns]
-    return left.join(right, [on, *cell]).drop(*cell)
+    sizes = left.groupBy(on).count().toDF("key", "left")
+    left_hot, right_hot = _grid(sizes.join(right_sizes.toDF("key", "right"), "key"))
+    if not left_hot and not right_hot:
+        return left.join(right, on)
+    cell = row, column = "_grid_row", "_grid_column"
+    left = right_hot.copy(left_hot.deal(left, [on], row), [on], column)
+    right = left_hot.copy(right_hot.deal(right, [on], column), [on], row)
+    # Spark's size estimates overlook the copies, so it must not choose to broadcast them.
+    return left.join(right.hint("merge"), [on, *cell]).drop(*cell)

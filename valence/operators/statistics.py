@@ -32,9 +32,9 @@ def in_top_percent(percent: int) -> Column:
 
 
 def mean_and_max(histogram: DataFrame) -> DataFrame:
-    """``kind, mean_degree, max_degree``; no row without vertices."""
+    """``kind, avg_degree, max_degree``; no row without vertices."""
     return histogram.groupBy("kind").agg(
-        (F.sum(_edge_ends()) / F.sum("vertex_count")).alias("mean_degree"),
+        (F.sum(_edge_ends()) / F.sum("vertex_count")).alias("avg_degree"),
         F.max("degree").alias("max_degree"),
     )
 
@@ -62,7 +62,7 @@ def summary(histogram: DataFrame) -> DataFrame:
 
 def inequality(histogram: DataFrame) -> DataFrame:
     """Gini coefficient, edge share of the top 1% of vertices, and entropy of each kind."""
-    # In the sum of all differences, a degree is added once per smaller one and taken off per larger.
+    # Over all differences, a degree is added once per smaller one and taken off per larger.
     lead = (F.col("below") - F.col("above")) / F.col("vertices")
     share = F.col("vertex_count") / F.col("vertices")
     degree_sum = F.sum(_edge_ends())

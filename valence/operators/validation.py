@@ -69,5 +69,5 @@ def subgraph_sizes(graph: SignedGraph) -> DataFrame:
             F.count_if(F.col("listed") & is_isolated).alias("isolated_count"),
         )
 
-    sizes = all_degrees(graph, SIGNED_KINDS).agg(F.array(size("friend"), size("foe")).alias("sizes"))
-    return sizes.select(F.inline("sizes"))
+    sizes = F.array(size("friend"), size("foe")).alias("sizes")
+    return all_degrees(graph, SIGNED_KINDS).agg(sizes).select(F.inline("sizes"))

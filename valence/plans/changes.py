@@ -40,6 +40,11 @@ def relation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.relation_periods(read_changes(spark, data_dir))
 
 
+def mark_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often friendships sour, feuds end and marks are withdrawn, and how long they last."""
+    return changes.transition_counts(read_changes(spark, data_dir))
+
+
 def monthly_network_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's headline figures at the end of each month."""
     return evolution.monthly_figures(read_graph(spark, data_dir), read_changes(spark, data_dir))

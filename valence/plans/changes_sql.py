@@ -16,14 +16,25 @@ INCREMENTAL_DEGREE_REFRESH_SQL = f"""
 WITH {_MERGED_GRAPH}
 SELECT id, in_degree, friend_out, foe_out, total_degree FROM profile"""
 
-RELATION_HISTORY_SQL = f"""
-WITH {CHANGES},
+_SPELLS = f"""{CHANGES},
 turns AS (
     SELECT * FROM changes
-    QUALIFY mark IS DISTINCT FROM lag(mark) OVER (PARTITION BY src, dst ORDER BY utc, change_id))
-SELECT change_id, src, dst, mark = 'friend' AS is_friend, utc AS valid_from,
-       lead(utc) OVER (PARTITION BY src, dst ORDER BY utc, change_id) AS valid_to
-FROM turns QUALIFY mark <> 'remove'"""
+    QUALIFY mark IS DISTINCT FROM lag(mark) OVER (PARTITION BY src, dst ORDER BY utc, change_id)),
+spells AS (
+    SELECT *, lead(utc) OVER pair AS ended, lead(mark, 1, 'none') OVER pair AS next_mark
+    FROM turns WINDOW pair AS (PARTITION BY src, dst ORDER BY utc, change_id))"""
+
+RELATION_HISTORY_SQL = f"""
+WITH {_SPELLS}
+SELECT change_id, src, dst, mark = 'friend' AS is_friend, utc AS valid_from, ended AS valid_to
+FROM spells WHERE mark <> 'remove'"""
+
+MARK_TRANSITIONS_SQL = f"""
+WITH {_SPELLS}
+SELECT mark, next_mark, count(*) AS change_count,
+       avg(epoch_us(ended) - epoch_us(utc)) / 1e6 AS mean_seconds,
+       count(*) / sum(count(*)) OVER (PARTITION BY mark) AS share
+FROM spells GROUP BY mark, next_mark"""
 
 MONTHLY_NETWORK_SNAPSHOTS_SQL = f"""
 WITH {VERTICES}, {EDGES}, {CHANGES},
@@ -56,7 +67,9 @@ degree_figures AS (
     FROM degrees GROUP BY month_start)
 SELECT month_start, coalesce(friends, 0)::BIGINT AS friend_edges,
        coalesce(foes, 0)::BIGINT AS foe_edges, avg_degree, max_degree, avg_ratio
-FROM months LEFT JOIN edge_figures USING (month_start) LEFT JOIN degree_figures USING (month_start)"""
+FROM months
+LEFT JOIN edge_figures USING (month_start)
+LEFT JOIN degree_figures USING (month_start)"""
 
 DEGREE_DISTRIBUTION_DRIFT_SQL = f"""
 WITH earlier AS (WITH {STORED_GRAPH} SELECT id, kind, degree AS was FROM degrees),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valence import report
-from valence.operators import distributions, rankings, ratios
+from valence.operators import distributions, rankings, ratios, statistics
 from valence.scratch import materialize, new_folder
+from valence.session import side_by_side
 from valence.sources.archive import unpack
 from valence.sources.results import read_results, write_results
 from valence.sources.tables import read_edges, read_graph, read_table
@@ -17,13 +18,13 @@ def network_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write the ten-result report for the archived text lists of a crawl."""
-    return report.report_from_files(
+    vertex_path, edge_path = side_by_side(
         spark,
-        unpack(read_table(spark, data_dir, "vertex_lines")),
-        unpack(read_table(spark, data_dir, "edge_lines")),
-        output_dir or new_folder(spark, "report"),
-        strict,
+        lambda: unpack(read_table(spark, data_dir, "vertex_lines")),
+        lambda: unpack(read_table(spark, data_dir, "edge_lines")),
     )
+    folder = output_dir or new_folder(spark, "report")
+    return report.report_from_files(spark, vertex_path, edge_path, folder, strict)
 
 
 def stored_graph_report(
@@ -82,9 +83,9 @@ def average_and_max_degree(
     """Save the average and the maximum total degree as labelled values."""
     folder = output_dir or new_folder(spark, "report")
     histogram = distributions.degree_histogram(read_graph(spark, data_dir), ["total"])
-    names = ["avg_degree", "max_degree"]
-    write_results(report.total_degree_lines(histogram), folder, names)
-    return read_results(spark, folder, names).drop("result")
+    results = report.scalar_results(materialize(statistics.mean_and_max(histogram), "figures"))
+    write_results(spark, results, folder)
+    return read_results(spark, folder, results).drop("result")
 
 
 def most_friends_and_foes(
@@ -94,7 +95,7 @@ def most_friends_and_foes(
     folder = output_dir or new_folder(spark, "report")
     marks = ratios.marks_given(read_edges(spark, data_dir))
     markers = materialize(rankings.busiest_markers(marks), "markers")
-    write_results(report.marker_lines(markers), folder, report.MARKER_RESULTS.values())
+    write_results(spark, report.marker_results(markers), folder)
     return markers
 
 
@@ -105,5 +106,5 @@ def average_friend_foe_ratio(
     folder = output_dir or new_folder(spark, "report")
     marks = ratios.marks_given(read_edges(spark, data_dir))
     average = materialize(ratios.average_ratio(marks), "average-ratio")
-    write_results(report.scalar_lines(average, avg_ratio="avg_ratio"), folder, ["avg_ratio"])
+    write_results(spark, report.scalar_results(average), folder)
     return average

@@ -22,7 +22,8 @@ UNION ALL SELECT 'avg_ratio', '0', avg(friends / foes) FROM given
 NETWORK_REPORT_SQL = f"""
 WITH {PARSED_LINES},
 vertices AS (SELECT DISTINCT id FROM parsed_vertices WHERE id IS NOT NULL),
-edges AS (SELECT src, dst, sign_token = '+1' AS is_friend FROM parsed_edges WHERE outcome = 'loaded'),
+edges AS (
+    SELECT src, dst, sign_token = '+1' AS is_friend FROM parsed_edges WHERE outcome = 'loaded'),
 {DEGREES}
 {_REPORT_LINES}"""
 

@@ -9,10 +9,12 @@ vertices AS (SELECT DISTINCT id FROM vertex_list)"""
 # Needs the subqueries "vertices" and "edges".
 DEGREES = """
 given AS (
-    SELECT src AS id, count(*) FILTER (is_friend) AS friends, count(*) FILTER (NOT is_friend) AS foes
+    SELECT src AS id,
+           count(*) FILTER (is_friend) AS friends, count(*) FILTER (NOT is_friend) AS foes
     FROM edges GROUP BY src),
 received AS (
-    SELECT dst AS id, count(*) FILTER (is_friend) AS friends, count(*) FILTER (NOT is_friend) AS foes
+    SELECT dst AS id,
+           count(*) FILTER (is_friend) AS friends, count(*) FILTER (NOT is_friend) AS foes
     FROM edges GROUP BY dst),
 profile AS (
     SELECT id,

@@ -34,6 +34,18 @@ clubs AS (
     FROM (SELECT DISTINCT degree AS min_degree FROM degrees))
 SELECT *, 2 * club_links / nullif(club_vertices * (club_vertices - 1), 0) AS density FROM clubs"""
 
+FRIENDSHIP_PARADOX_SQL = f"""
+WITH {SIMPLE_GRAPHS},
+friends AS (SELECT src AS id, dst AS other FROM friend_arcs UNION SELECT dst, src FROM friend_arcs),
+degrees AS (SELECT id AS other, count(*) AS degree FROM friends GROUP BY id),
+members AS (
+    SELECT count(*) AS own, sum(degree) AS theirs
+    FROM friends JOIN degrees USING (other) GROUP BY id)
+SELECT (2 ** floor(log2(own)))::BIGINT AS band_low, count(*) AS vertex_count,
+       avg(own) AS mean_degree, avg(theirs / own) AS mean_neighbour_degree,
+       avg((theirs > own * own)::INT) AS outdone_share
+FROM members GROUP BY 1"""
+
 HUB_REMOVAL_DISTRIBUTION_SQL = f"""
 WITH {STORED_GRAPH},
 removed AS (
@@ -104,6 +116,20 @@ JOIN pairs y ON y.src = x.dst AND y.dst <> x.src
 LEFT JOIN pairs z ON z.src = x.src AND z.dst = y.dst
 GROUP BY 1, 2"""
 
+BALANCE_VERSUS_STATUS_SQL = f"""
+WITH {SIMPLE_GRAPHS},
+signed AS (SELECT *, if(is_friend, 'friend', 'foe') AS sign, if(is_friend, 1, -1) AS up FROM pairs),
+legs AS (
+    SELECT src, dst, sign, 'along' AS direction, up FROM signed
+    UNION ALL SELECT dst, src, sign, 'against', -up FROM signed)
+SELECT x.sign AS first_sign, x.direction AS first_direction,
+       y.sign AS second_sign, y.direction AS second_direction,
+       if(x.sign = y.sign, 'friend', 'foe') AS balance_expects,
+       CASE x.up + y.up WHEN 2 THEN 'friend' WHEN -2 THEN 'foe' END AS status_expects,
+       count(*) AS triad_count, avg(p.is_friend::INT) AS friend_share
+FROM pairs p JOIN legs x ON x.src = p.src JOIN legs y ON y.src = x.dst AND y.dst = p.dst
+GROUP BY ALL"""
+
 FRIEND_SUGGESTIONS_SQL = f"""
 WITH {SIMPLE_GRAPHS},
 candidates AS (

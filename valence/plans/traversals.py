@@ -8,6 +8,7 @@ from valence.algorithms import (
     components,
     cores,
     distances,
+    mutual_scores,
     ranks,
     strong_components,
 )
@@ -43,7 +44,13 @@ def signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_authority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members as good choosers of friends, and as friends chosen by good choosers."""
-    return ranks.hubs_and_authorities(friend_edges(read_edges(spark, data_dir)), iterations=10)
+    friends = friend_edges(read_edges(spark, data_dir))
+    return mutual_scores.hubs_and_authorities(friends, iterations=10)
+
+
+def fairness_goodness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well liked each member is by fair judges, and how fair a judge of others they are."""
+    return mutual_scores.fairness_and_goodness(read_edges(spark, data_dir))
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,26 @@
 """The network report: ten small CSV results that describe a signed graph.
 
-Each ``*_lines`` function lays a result out as ``result, position, label, value`` for
+Each ``*_results`` function lays figures out as named two-column tables for
 :func:`valence.sources.results.write_results`.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valence.functions.signs import friend_foe_ratio
 from valence.graph import SignedGraph
-from valence.operators.degrees import REPORT_KINDS, all_degrees, degree_columns
-from valence.operators.distributions import count_degrees, with_probability
-from valence.operators.rankings import busiest_markers
-from valence.operators.ratios import average_ratio
+from valence.operators.degrees import REPORT_KINDS, all_degrees, by_kind
+from valence.operators.distributions import with_probability
+from valence.operators.rankings import leaders
 from valence.operators.statistics import mean_and_max
-from valence.scratch import materialize
+from valence.scratch import ScratchTable
 from valence.sources.results import read_results, write_results
 from valence.sources.text import load_graph
 
+Results = dict[str, DataFrame]
+
 # The names of the ten results, and the fixed first field of the three one-line averages and maxima.
 DISTRIBUTION_RESULTS = {
     "total": "degree_dist",
@@ -33,80 +34,81 @@ SCALAR_LABELS = {"avg_degree": "Average degree", "max_degree": "Maximum Degree",
 RESULTS = (*DISTRIBUTION_RESULTS.values(), *MARKER_RESULTS.values(), *SCALAR_LABELS)
 
 
-def _translate(column: str, names: Mapping[str, str]) -> Column:
-    return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[F.col(column)]
-
-
-def _line(result: Column, label: Column, value: str, position: Column | None = None) -> Column:
-    return F.struct(
-        result.alias("result"),
-        (F.lit(0) if position is None else position).cast("long").alias("position"),
-        label.cast("string").alias("label"),
-        F.col(value).cast("string").alias("value"),
-    )
-
-
-def _lines(rows: DataFrame, *lines: Column) -> DataFrame:
-    return rows.select(F.inline(F.array(*lines)))
-
-
-def distribution_lines(distribution: DataFrame) -> DataFrame:
-    """``degree,probability`` lines, ascending by degree, in one result per kind."""
-    result = _translate("kind", DISTRIBUTION_RESULTS)
-    return _lines(distribution, _line(result, F.col("degree"), "probability", F.col("degree")))
+def distribution_results(distribution: DataFrame, kinds: Sequence[str]) -> Results:
+    """``degree,probability`` lines for each of the given kinds."""
+    return {
+        DISTRIBUTION_RESULTS[kind]: distribution.where(f"kind = '{kind}'")["degree", "probability"]
+        for kind in kinds
+    }
 
 
-def marker_lines(markers: DataFrame) -> DataFrame:
+def marker_results(markers: DataFrame) -> Results:
     """The ``id,count`` line of the busiest marker of each sign."""
-    return _lines(markers, _line(_translate("sign", MARKER_RESULTS), F.col("id"), "edge_count"))
+    return {
+        name: markers.where(f"sign = '{sign}'").select("id", "edge_count")
+        for sign, name in MARKER_RESULTS.items()
+    }
 
 
-def scalar_lines(row: DataFrame, **columns: str) -> DataFrame:
-    """A labelled line for each ``result=column`` of a one-row table."""
-    lines = [
-        _line(F.lit(result), F.lit(SCALAR_LABELS[result]), column)
-        for result, column in columns.items()
-    ]
-    return _lines(row, *lines)
+def scalar_results(row: DataFrame) -> Results:
+    """A labelled line for each column of a one-row table that is named after a result."""
+    return {
+        name: row.select(F.lit(label).alias("label"), name)
+        for name, label in SCALAR_LABELS.items()
+        if name in row.columns
+    }
 
 
-def total_degree_lines(histogram: DataFrame) -> DataFrame:
-    """The lines that give the average and the maximum total degree."""
-    figures = mean_and_max(histogram.where(F.col("kind") == "total"))
-    return scalar_lines(figures, avg_degree="mean_degree", max_degree="max_degree")
+def degree_summary(graph: SignedGraph) -> DataFrame:
+    """All that the report needs, from one scan of the edges and one large shuffle.
 
+    There is one row per ``kind`` and ``degree``, so the table is as short as the histograms. Its
+    ``vertex_count`` covers listed vertices. The smallest ``id``, and the number and sum of the
+    friend-to-foe ratios, cover unlisted ones too.
+    """
+    degrees = all_degrees(graph).withColumn("ratio", friend_foe_ratio("friend_out", "foe_out"))
+    return (
+        by_kind(degrees, REPORT_KINDS)
+        .groupBy("kind", "degree")
+        .agg(
+            F.count_if("listed").alias("vertex_count"),
+            F.min("id").alias("id"),
+            F.count("ratio").alias("ratio_count"),
+            F.sum("ratio").alias("ratio_sum"),
+        )
+    )
 
-def report_lines(graph: SignedGraph) -> DataFrame:
-    """The lines of all ten results, from one scan of the edges and one large shuffle.
 
-    Vertices with the same degrees are interchangeable in every result, so they are merged into
-    classes that keep their number and their smallest id. Only that small table is reused.
-    """
-    classes = materialize(
-        all_degrees(graph, REPORT_KINDS)
-        .groupBy("listed", *degree_columns(REPORT_KINDS))
-        .agg(F.min("id").alias("id"), F.count("*").alias("members")),
-        "degree-classes",
+def _all_results(summary: DataFrame) -> Results:
+    histogram = summary.where("vertex_count > 0")
+    marks = summary.where("kind IN ('friend_out', 'foe_out')").selectExpr(
+        "substring_index(kind, '_', 1) AS sign", "id", "degree AS edge_count"
+    )
+    average_ratio = (
+        summary.where("kind = 'out' AND ratio_count > 0")
+        .groupBy("kind")
+        .agg(F.expr("sum(ratio_sum) / sum(ratio_count) AS avg_ratio"))
+    )
+    return (
+        distribution_results(with_probability(histogram), REPORT_KINDS)
+        | scalar_results(mean_and_max(histogram.where("kind = 'total'")))
+        | marker_results(leaders(marks, ["sign"], "edge_count"))
+        | scalar_results(average_ratio)
     )
-    histogram = count_degrees(classes.where("listed"), REPORT_KINDS, F.col("members"))
-    marks = classes.withColumnsRenamed({"friend_out": "friends", "foe_out": "foes"})
-    parts = [
-        distribution_lines(with_probability(histogram)),
-        total_degree_lines(histogram),
-        marker_lines(busiest_markers(marks)),
-        scalar_lines(average_ratio(marks, F.col("members")), avg_ratio="avg_ratio"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
 
 
 def write_report(graph: SignedGraph, output_dir: str) -> DataFrame:
     """Write the ten results and return their lines, read back as ``result, label, value``.
 
     Every run rewrites every result, so running it again completes an interrupted report and
-    leaves nothing of an older one.
+    leaves nothing of an older one. No file is touched until the graph has been summarised.
     """
-    write_results(report_lines(graph), output_dir, RESULTS)
-    return read_results(graph.edges.sparkSession, output_dir, RESULTS)
+    spark = graph.edges.sparkSession
+    summary = ScratchTable(degree_summary(graph), "degree-summary")
+    # Each file has one writer anyway, which can then derive its lines without any shuffle.
+    write_results(spark, _all_results(summary.rows.coalesce(1)), output_dir)
+    summary.discard()
+    return read_results(spark, output_dir, RESULTS)
 
 
 def report_from_tables(vertices: DataFrame, edges: DataFrame, output_dir: str) -> DataFrame:
@@ -117,19 +119,21 @@ def report_from_tables(vertices: DataFrame, edges: DataFrame, output_dir: str) -
 def report_from_files(
     spark: SparkSession, vertex_path: str, edge_path: str, output_dir: str, strict: bool = False
 ) -> DataFrame:
-    """Write the report for text lists. Malformed lines are quarantined beside it unless ``strict``."""
+    """Write the report for text lists. Unless ``strict``, bad lines are quarantined beside it."""
     graph = load_graph(spark, vertex_path, edge_path, None if strict else output_dir)
     return write_report(graph, output_dir)
 
 
 def write_distributions(distribution: DataFrame, folder: str, kinds: Sequence[str]) -> None:
     """Save the given kinds of a ``kind, degree, probability`` table under their report names."""
-    names = [DISTRIBUTION_RESULTS[kind] for kind in kinds]
-    write_results(distribution_lines(distribution), folder, names)
+    computed = ScratchTable(distribution, "distribution")
+    write_results(distribution.sparkSession, distribution_results(computed.rows, kinds), folder)
+    computed.discard()
 
 
 def read_distributions(spark: SparkSession, folder: str, kinds: Sequence[str]) -> DataFrame:
     """Saved distributions as ``kind, degree, probability``."""
-    kind_of = {DISTRIBUTION_RESULTS[kind]: kind for kind in kinds}
-    lines = read_results(spark, folder, kind_of, "degree long, probability double")
-    return lines.select(_translate("result", kind_of).alias("kind"), "degree", "probability")
+    names = [DISTRIBUTION_RESULTS[kind] for kind in kinds]
+    lines = read_results(spark, folder, names, "degree long, probability double")
+    kind = F.map_from_arrays(F.lit(names), F.lit(list(kinds)))[F.col("result")]
+    return lines.select(kind.alias("kind"), "degree", "probability")

@@ -6,17 +6,23 @@ optimizer its true size, supports column pruning and can be removed once a loop
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from valence.session import derived_session
+
+# Set by scratch_session, so that everything made within it lies in one folder.
+_PARENT_SETTING = "spark.valence.scratchFolder"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="valence-"))
@@ -25,8 +31,34 @@ def _shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, grouped with the others of this application."""
-    root = _shared_root(spark).rstrip("/")
-    return f"{root}/valence-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_PARENT_SETTING, None)
+    parent = parent or f"{_shared_root(spark)}/valence-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+class _OwnFolder:
+    """A new scratch folder. Such folders are the only ones that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self.path = new_folder(spark, label)
+
+    def remove(self) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def scratch_session(spark: SparkSession) -> Iterator[SparkSession]:
+    """A session whose scratch data is removed when the ``with`` block ends.
+
+    Results are lazy and may rest on scratch tables, so write them out inside the block.
+    """
+    folder = _OwnFolder(spark, "run")
+    try:
+        yield derived_session(spark, {_PARENT_SETTING: folder.path})
+    finally:
+        folder.remove()
 
 
 class ScratchTable:
@@ -37,22 +69,24 @@ class ScratchTable:
     """
 
     def __init__(self, rows: DataFrame, label: str, **metrics: Column):
-        spark = rows.sparkSession
-        self._path = new_folder(spark, label)
+        self._folder = _OwnFolder(rows.sparkSession, label)
+        self._schema = rows.schema
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         observed = rows.observe(observation, F.expr("count(*) AS _count"), *named)
         writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(self._path)
+        writer.parquet(self._folder.path)
         self.metrics = observation.get
         self.count: int = self.metrics.pop("_count")
-        self.rows = spark.read.schema(rows.schema).parquet(self._path)
+        self.rows = self.read_in(rows.sparkSession)
+
+    def read_in(self, spark: SparkSession) -> DataFrame:
+        """The rows as a DataFrame of another session, whose settings then govern its queries."""
+        return ScratchTable.read_all(spark, [self])
 
     def discard(self) -> None:
         """Remove the folder that this object wrote. ``rows`` must not be used afterwards."""
-        spark = self.rows.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(self._path)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._folder.remove()
 
     def replace_with(self, successor: "ScratchTable") -> "ScratchTable":
         """Discard this table in favour of one that has been computed from it."""
@@ -60,10 +94,10 @@ class ScratchTable:
         return successor
 
     @staticmethod
-    def read_all(tables: Sequence["ScratchTable"]) -> DataFrame:
+    def read_all(spark: SparkSession, tables: Sequence["ScratchTable"]) -> DataFrame:
         """The rows of several tables with one schema, as a single scan."""
-        first = tables[0].rows
-        return first.sparkSession.read.schema(first.schema).parquet(*(t._path for t in tables))
+        paths = [table._folder.path for table in tables]
+        return spark.read.schema(tables[0]._schema).parquet(*paths)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,25 +1,44 @@
-"""Spark session set-up."""
+"""Spark sessions and partition counts."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from math import ceil
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# A partition is worth a task of its own from the first figure and is split beyond the second.
-_FEWEST_PARTITION_ROWS = 500_000
-_MOST_PARTITION_ROWS = 8_000_000
+T = TypeVar("T")
 
-_DEFAULT_SETTINGS = {
+# Rows per partition: enough to be worth an idle core, enough to be worth a task of its own when
+# all cores are busy, and the most that one task should hold.
+_ROWS_PER_IDLE_CORE = 50_000
+_ROWS_PER_TASK = 500_000
+_MOST_ROWS_PER_TASK = 8_000_000
+
+# Generated code is reused only within one class loader and under one class name.
+_SHARED_CODE_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+_DEFAULT_SETTINGS = _SHARED_CODE_SETTINGS | {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression dominates planning time in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The steps of a loop then share one compiled class instead of compiling the same code anew.
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# A loop knows its sizes and hot keys, so planning again after each of its shuffles only costs time.
+_LOOP_SETTINGS = _SHARED_CODE_SETTINGS | {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def create_session(
     app_name: str = "valence",
@@ -33,6 +52,22 @@ def create_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and some of its own. ``spark`` stays as it is."""
+    derived = spark.newSession()
+    initial = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(key) != value:
+            derived.conf.set(key, value)
+    return derived
+
+
+def loop_session(spark: SparkSession, row_count: int) -> SparkSession:
+    """A session for many like steps over about ``row_count`` rows, with a fixed partition count."""
+    partitions = {"spark.sql.shuffle.partitions": str(partitions_for(spark, row_count))}
+    return derived_session(spark, _LOOP_SETTINGS | partitions)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and restore the earlier ones afterwards."""
@@ -52,5 +87,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """Partition count for data that adaptive execution cannot resize: caches and stream state."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    useful = max(spark.sparkContext.defaultParallelism, ceil(row_count / _FEWEST_PARTITION_ROWS))
-    return max(min(configured, useful), ceil(row_count / _MOST_PARTITION_ROWS))
+    cores = min(spark.sparkContext.defaultParallelism, ceil(row_count / _ROWS_PER_IDLE_CORE))
+    useful = max(2, cores, ceil(row_count / _ROWS_PER_TASK))
+    return max(min(configured, useful), ceil(row_count / _MOST_ROWS_PER_TASK))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that one uses the cores another leaves idle."""
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+    return [future.result() for future in running]

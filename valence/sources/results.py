@@ -1,33 +1,27 @@
 """Results as headerless two-field CSV: one folder per result, holding one file."""
 
-from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.scratch import ScratchTable
+from valence.session import side_by_side
 
 
-def write_results(lines: DataFrame, folder: str, names: Collection[str]) -> None:
-    """Write each named result, replacing whatever an earlier or interrupted run left of it.
+def write_results(spark: SparkSession, results: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each two-column table under its name, ascending by its first column.
 
-    ``lines`` has ``result, position, label, value``; a result without lines becomes an empty file.
-    One task writes each file, which suits scalars and histograms but not per-vertex tables. All
-    lines are computed before the first file is touched, so a failed computation spoils nothing.
+    Whatever an earlier or interrupted run left of a result is replaced, and a table without rows
+    becomes an empty file. One task writes each file, which suits scalars and histograms but not
+    per-vertex tables. Materialize costly inputs first, so that a failure spoils no older file.
     """
-    computed = ScratchTable(lines, "result-lines")
 
-    @inheritable_thread_target(lines.sparkSession)
-    def write(name: str) -> None:
-        own = computed.rows.where(F.col("result") == name)
-        ordered = own.coalesce(1).sortWithinPartitions("position")
-        ordered.select("label", "value").write.mode("overwrite").csv(f"{folder}/{name}")
+    def write(name: str, rows: DataFrame) -> None:
+        ordered = rows.coalesce(1).sortWithinPartitions(rows.columns[0])
+        ordered.write.mode("overwrite").csv(f"{folder}/{name}")
 
-    with ThreadPoolExecutor(len(names)) as pool:
-        list(pool.map(write, names))
-    computed.discard()
+    side_by_side(spark, *(partial(write, name, rows) for name, rows in results.items()))
 
 
 def read_results(

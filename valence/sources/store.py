@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from valence.operators.sieve import sift
+
 # The number of the batch that holds a table's starting rows.
 INITIAL_BATCH = -1
 
@@ -118,15 +120,15 @@ class KeyedTable:
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those just ``before`` a batch.
 
-        ``among`` holds some key columns and selects rows ahead of any shuffle, so looking up a few
-        keys does not move the whole table.
+        ``among`` holds some key columns and selects rows ahead of any shuffle, so looking up a
+        batch of keys does not move the whole table.
         """
         snapshot, updates = self._layers(before)
         rows = self._snapshots.read_numbered(snapshot).withColumn("deleted", F.lit(False))
         if updates:
             rows = rows.unionByName(self._updates.read_numbered(updates))
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = sift(rows, among).join(among, among.columns, "left_semi")
         columns = self._snapshots.schema.names
         if updates:
             values = [name for name in (*columns, "deleted") if name not in self._keys]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from valence.graph import SignedGraph, nulls_as_foe
+from valence.session import side_by_side
 
 VERTEX_SCHEMA = "id long"
 EDGE_SCHEMA = "src long, dst long, is_friend boolean"
@@ -35,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Store ``rows`` as the table ``name``, replacing an earlier one, and return the stored rows."""
+    """Store ``rows`` as the table ``name``, replacing an earlier one, and read them back."""
     path = table_path(folder, name)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
@@ -63,7 +64,9 @@ def write_graph(graph: SignedGraph, folder: str, by_sign: bool = False) -> Signe
     With ``by_sign`` the edges are partitioned, and a subgraph of one sign reads only its own files.
     """
     partition_by = ["is_friend"] if by_sign else []
-    return SignedGraph(
-        write_table(graph.vertices, folder, "vertex_list"),
-        write_table(graph.edges, folder, "signed_edges", *partition_by),
+    listing, edges = side_by_side(
+        graph.edges.sparkSession,
+        lambda: write_table(graph.vertices, folder, "vertex_list"),
+        lambda: write_table(graph.edges, folder, "signed_edges", *partition_by),
     )
+    return SignedGraph(listing, edges)

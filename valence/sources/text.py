@@ -4,11 +4,12 @@ A vertex line is one integer. An edge line is source, target and sign, separated
 tabs or commas; further tokens are ignored and lines that start with ``%`` are comments.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valence.functions import parsing
 from valence.graph import SignedGraph
+from valence.session import side_by_side
 from valence.sources.tables import write_table
 
 BAD_ID = "bad_id"
@@ -19,29 +20,34 @@ class MalformedLineError(ValueError):
     """A strict load met a line that it cannot read."""
 
 
-def _named_lines(files: DataFrame) -> DataFrame:
-    def unescape(text):
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    # Both names come from a URI, and the folder name was escaped once more when it was written.
-    parts_folder = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1)
-    file_name = F.when(parts_folder != "", unescape(unescape(parts_folder))).otherwise(
-        unescape(F.col("_metadata.file_name"))
-    )
-    return files.select(file_name.alias("file_name"), F.col("value").alias("line"))
+def _located(files: DataFrame) -> DataFrame:
+    return files.selectExpr("_metadata.file_path AS path", "value AS line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line`` for a text file or every file below a folder.
+    """``path, line`` for a text file or every file below a folder."""
+    return _located(spark.read.text(path, recursiveFileLookup=True))
+
+
+def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The streaming form of :func:`read_lines`; ``options`` go to Spark's file source."""
+    return _located(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+
+
+def with_file_name(rows: DataFrame) -> DataFrame:
+    """Turn ``path`` into ``file_name``. This is slow per row, so filter or aggregate first.
 
     A file too large for one writer may be given as a folder ``file_name=<name>`` of parts.
     """
-    return _named_lines(spark.read.text(path, recursiveFileLookup=True))
 
+    def unescape(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The streaming form of :func:`read_lines`; ``options`` go to Spark's file source."""
-    return _named_lines(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    # Both names come from a URI, and the folder name was escaped once more when it was written.
+    parts_folder = F.regexp_extract("path", r"/file_name=([^/]+)/[^/]+\z", 1)
+    own_name = unescape(F.substring_index("path", "/", -1))
+    file_name = F.when(parts_folder != "", unescape(unescape(parts_folder))).otherwise(own_name)
+    return rows.withColumn("path", file_name).withColumnRenamed("path", "file_name")
 
 
 def parse_vertex_lines(lines: DataFrame) -> DataFrame:
@@ -51,24 +57,27 @@ def parse_vertex_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_comment, src, dst, sign_token, is_friend`` and, for malformed lines, ``reason``."""
-    # Filters are not pushed through a generator, so a line is split once however it is used later.
-    split = lines.withColumn("tokens", F.explode(F.array(parsing.split_edge_line(F.col("line")))))
-    fields = split.withColumns(
+    """Add ``is_comment``, the ``reason`` why a line is malformed, and the fields of its edge.
+
+    ``src, dst, sign_token, is_friend`` have a meaning only for :func:`loadable_edges`.
+    """
+    line = F.col("line")
+    source, target, sign = parsing.leading_tokens(line, 3)
+    reason = (
+        F.when(parsing.is_plain_edge(line) | parsing.is_comment(line), None)
+        .when(~parsing.has_sign_field(line), TOO_FEW_TOKENS)
+        .when(parsing.parse_id(source).isNull() | parsing.parse_id(target).isNull(), BAD_ID)
+    )
+    return lines.withColumns(
         {
-            "is_comment": parsing.is_comment(F.col("line")),
-            "src": parsing.parse_id(F.get("tokens", 0)),
-            "dst": parsing.parse_id(F.get("tokens", 1)),
-            "sign_token": F.get("tokens", 2),
-            "is_friend": parsing.decode_sign(F.get("tokens", 2)),
+            "is_comment": parsing.is_comment(line),
+            "reason": reason,
+            "src": source.try_cast("long"),
+            "dst": target.try_cast("long"),
+            "sign_token": sign,
+            "is_friend": parsing.decode_sign(sign),
         }
     )
-    reason = (
-        F.when(F.col("is_comment"), None)
-        .when(~parsing.has_sign_field(F.col("tokens")), TOO_FEW_TOKENS)
-        .when(F.isnull("src") | F.isnull("dst"), BAD_ID)
-    )
-    return fields.withColumn("reason", reason).drop("tokens")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def audit_sign_tokens(lines: DataFrame) -> DataFrame:
 
 
 def _screen(parsed: DataFrame, quarantine_dir: str | None, table: str) -> None:
-    malformed = rejected(parsed).select("file_name", "line", "reason")
+    malformed = with_file_name(rejected(parsed).select("path", "line", "reason"))
     if quarantine_dir is not None:
         write_table(malformed, quarantine_dir, table)
     elif bad := malformed.first():
@@ -128,14 +137,16 @@ def load_graph(
     spark: SparkSession, vertex_path: str, edge_path: str, quarantine_dir: str | None = None
 ) -> SignedGraph:
     """The graph in a vertex list and an edge list; see the two loaders for malformed lines."""
-    return SignedGraph(
-        load_vertices(spark, vertex_path, quarantine_dir),
-        load_edges(spark, edge_path, quarantine_dir),
+    listing, edges = side_by_side(
+        spark,
+        lambda: load_vertices(spark, vertex_path, quarantine_dir),
+        lambda: load_edges(spark, edge_path, quarantine_dir),
     )
+    return SignedGraph(listing, edges)
 
 
 def export_graph(graph: SignedGraph, folder: str) -> dict[str, str]:
-    """Write the lists that :func:`load_graph` reads; return the ``vertices`` and ``edges`` paths."""
+    """Write the lists that :func:`load_graph` reads, and return their paths by name."""
     edge_line = F.concat_ws(" ", "src", "dst", parsing.encode_sign(F.col("is_friend")))
     lists = {
         "vertices": graph.vertices.select(F.col("id").cast("string")),

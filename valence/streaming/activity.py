@@ -94,7 +94,8 @@ class MarkingSessions(EventTimeJob):
     ):
         super().__init__(spark, folder, max_lateness)
         self._gap_seconds = gap_seconds
-        schema = "src long, first_at timestamp, last_at timestamp, change_count long, foe_marks long"
+        counts = "change_count long, foe_marks long"
+        schema = f"src long, first_at timestamp, last_at timestamp, {counts}"
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["src", "first_at"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

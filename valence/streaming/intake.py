@@ -7,6 +7,7 @@ from valence.graph import endpoints
 from valence.operators.changes import MARKS
 from valence.operators.skew import HotKeys
 from valence.scratch import ScratchTable
+from valence.session import side_by_side
 from valence.sources import text
 from valence.sources.store import BatchLog
 from valence.sources.tables import CHANGE_SCHEMA, EDGE_SCHEMA
@@ -17,7 +18,7 @@ _LINE_COUNTS = ("comment_lines", "friend_edges", "foe_edges", "rejected_lines")
 
 
 class EdgeFileIngest(StreamJob):
-    """Loads a stream of ``file_name, line`` into ``edges`` and accounts for every line."""
+    """Loads a stream of ``path, line`` into ``edges`` and accounts for every line."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -40,9 +41,13 @@ class EdgeFileIngest(StreamJob):
             .otherwise("foe_edges")
         )
         counts = [F.count_if(outcome == name).alias(name) for name in _LINE_COUNTS]
-        self.edges.append(batch, text.loadable_edges(rows))
-        self.quarantine.append(batch, text.rejected(rows))
-        self._ledger.append(batch, rows.groupBy("file_name").agg(*counts))
+        accounts = text.with_file_name(rows.groupBy("path").agg(*counts))
+        side_by_side(
+            self.spark,
+            lambda: self.edges.append(batch, text.loadable_edges(rows)),
+            lambda: self.quarantine.append(batch, text.with_file_name(text.rejected(rows))),
+            lambda: self._ledger.append(batch, accounts),
+        )
 
     def result(self) -> DataFrame:
         """Per ``file_name``: its comments, friend edges, foe edges and rejected lines."""
@@ -59,7 +64,7 @@ def screen_changes(changes: DataFrame, listing: DataFrame) -> DataFrame:
         .when(F.isnull("mark") | ~F.col("mark").isin(*MARKS), "bad_mark")
     )
     well_formed = changes.where(faulty.isNull())
-    verdict = F.when(F.col("src_listed") & F.col("dst_listed"), ACCEPTED).otherwise("unlisted_vertex")
+    verdict = F.when(F.expr("src_listed AND dst_listed"), ACCEPTED).otherwise("unlisted_vertex")
     return (
         HotKeys.of_ends(well_formed)
         .join_ends(well_formed, known, "left")
@@ -77,7 +82,9 @@ class ChangeScreening(EventTimeJob):
         super().__init__(spark, folder, max_lateness)
         self._listing = listing
         self.accepted = BatchLog(spark, f"{folder}/accepted", CHANGE_SCHEMA)
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{CHANGE_SCHEMA}, verdict string")
+        self.quarantine = BatchLog(
+            spark, f"{folder}/quarantine", f"{CHANGE_SCHEMA}, verdict string"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self.delivered_once(stream)

@@ -16,7 +16,7 @@ from valence.streaming.job import StreamJob
 
 
 def split_evenly(rows: DataFrame, count: int, *keys: str) -> list[DataFrame]:
-    """Deal all rows of a table without arrival times into deliveries, keeping equal keys together."""
+    """Deal a whole table without arrival times into deliveries, keeping equal keys together."""
     place = unit_hash(*keys, seed=0) * count
     return [rows.where((place >= number) & (place < number + 1)) for number in range(count)]
 

@@ -53,7 +53,7 @@ class LiveDistributions(StreamJob):
 
 
 class LiveRatios(StreamJob):
-    """Keeps ``id, friends, foes, ratio`` for every source with a standing mark in the change feed."""
+    """Keeps ``id, friends, foes, ratio`` for every source with a standing mark in the feed."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -64,7 +64,7 @@ class LiveRatios(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.edges.merge(batch, rows)
-        moved = endpoint_degrees(self.edges.deltas(batch), ["friend_out", "foe_out"], F.col("weight"))
+        moved = endpoint_degrees(self.edges.deltas(batch), ["friend_out", "foe_out"], "weight")
         shifts = ScratchTable(moved.toDF("id", "friends", "foes"), "shifts")
         standing = (
             self._ratios.read(before=batch, among=shifts.rows.select("id"))
