@@ -11,6 +11,7 @@ from tests.networks import SMALL_EDGES, SMALL_VERTICES, SMALLEST_ID
 from tests.support import assert_rows, frame, graph_of, rows_of
 from valence.graph import SignedGraph
 from valence.operators import degrees, distributions, rankings, ratios, statistics, validation
+from valence.plans.loading import signed_subgraphs
 from valence.sources.tables import EDGE_SCHEMA, VERTEX_SCHEMA, read_graph, write_graph
 
 SMALL_DEGREES = {
@@ -48,6 +49,13 @@ def test_a_graph_stored_by_sign_reads_back_whole(spark, small_graph, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/signed_edges.parquet/is_friend=false").count() == 5
 
 
+def test_a_job_does_not_overwrite_the_graph_that_it_reads(spark, small_graph, tmp_path):
+    write_graph(small_graph, str(tmp_path))
+    with pytest.raises(ValueError, match="overwrite"):
+        signed_subgraphs(spark, str(tmp_path), f"{tmp_path.as_uri()}/")
+    assert_rows(read_graph(spark, str(tmp_path)).edges, SMALL_EDGES)
+
+
 @pytest.mark.parametrize("kind", SMALL_DEGREES)
 def test_each_kind_of_degree_on_its_own(small_graph, kind):
     expected = zip(SMALL_VERTICES, SMALL_DEGREES[kind])

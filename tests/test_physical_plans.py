@@ -10,7 +10,7 @@ import pytest
 from valence import scratch
 from valence.algorithms.adjacency import Adjacency
 from valence.operators import degrees, distributions, rankings
-from valence.session import loop_session, partitions_for, session_settings
+from valence.session import create_session, loop_session, partitions_for, session_settings
 from valence.sources.tables import read_graph
 
 
@@ -85,6 +85,11 @@ def test_a_loop_inherits_the_callers_settings_and_leaves_them_alone(strained):
     assert strained.conf.getAll == before
 
 
+def test_a_loop_starts_although_a_start_up_setting_came_too_late(spark):
+    session = create_session(settings={"spark.executor.memory": "3g"})
+    assert loop_session(session, 10).range(3).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.networks import START, arrow_table, awkward_tables, change
 from tests.support import assert_rows, query
-from valence.plans import streams_sql
+from valence.plans import streams, streams_sql
 from valence.sources import text
+from valence.sources.store import BatchFolders
 from valence.sources.tables import CHANGE_SCHEMA, SCHEMAS, read_graph
 from valence.streaming.activity import DailyLeaders, HourlyActivity, MarkingSessions
 from valence.streaming.conflicts import FoeBursts, FoeRetaliation
@@ -101,6 +102,33 @@ def test_text_files_are_ingested_once_across_a_crash(spark, tmp_path):
     assert_rows(job.quarantine.read(), [("a.txt", "", "too_few_tokens")])
 
 
+@pytest.mark.parametrize(
+    ("backfill", "sql"),
+    [
+        (streams.stream_edge_file_ingest, streams_sql.STREAM_EDGE_FILE_INGEST_SQL),
+        (streams.stream_degree_distributions, streams_sql.STREAM_DEGREE_DISTRIBUTIONS_SQL),
+    ],
+    ids=["text", "parquet"],
+)
+def test_a_backfill_that_died_while_delivering_can_be_rerun(
+    spark, data_dirs, tmp_path, monkeypatch, backfill, sql
+):
+    write = BatchFolders.write
+
+    def write_and_die(folders, batch, writer):
+        write(folders, batch, writer)
+        if folders.path.endswith("inbox") and batch == 1:
+            (tmp_path / "inbox" / "batch=1" / "_SUCCESS").unlink()
+            raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
+        patch.setattr(BatchFolders, "write", write_and_die)
+        backfill(spark, data_dirs["awkward"], str(tmp_path))
+    for _ in range(2):
+        result = backfill(spark, data_dirs["awkward"], str(tmp_path))
+        assert_rows(result, query(data_dirs["awkward"], sql))
+
+
 def test_a_late_change_joins_two_published_sessions(spark, tmp_path):
     job, inbox = MarkingSessions(spark, str(tmp_path)), Inbox(tmp_path)
     inbox.run(job, [change(1, 1, 2, "friend", 0), change(2, 1, 3, "foe", 3_600)])

@@ -22,7 +22,7 @@ _DEFAULT_SLICE_ROWS = 50_000
 _MOST_KEYS = 1_000
 _SLICES_PER_PARTITION = 8
 # Producing a match costs far less than shuffling a row, so a slice may yield this many per row.
-_MATCHES_PER_ROW = 100
+MATCHES_PER_ROW = 100
 
 SLICE = "_slice"
 
@@ -159,10 +159,10 @@ def _grid(sizes: DataFrame) -> tuple[HotKeys, HotKeys]:
     A cell is limited both in its rows and in its matches. Square cells need the fewest copies.
     """
     limit, most = slice_rows(sizes.sparkSession), _most_slices(sizes.sparkSession)
-    square_side = isqrt(limit * _MATCHES_PER_ROW)
+    square_side = isqrt(limit * MATCHES_PER_ROW)
 
     def slices(own: str, other: str) -> Column:
-        cost = F.greatest(F.least(other, F.lit(square_side)) / _MATCHES_PER_ROW, F.lit(1))
+        cost = F.greatest(F.least(other, F.lit(square_side)) / MATCHES_PER_ROW, F.lit(1))
         return F.least(F.ceil(F.col(own) * cost / limit), F.lit(most)).alias(own)
 
     cells = F.col("left") * F.col("right")

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from valence.folders import Folder
 from valence.session import derived_session
 
 # Set by scratch_session, so that everything made within it lies in one folder.
@@ -36,16 +37,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
-class _OwnFolder:
+class _OwnFolder(Folder):
     """A new scratch folder. Such folders are the only ones that the library ever removes."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self.path = new_folder(spark, label)
+        super().__init__(spark, new_folder(spark, label))
 
     def remove(self) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._files.delete(self._location, True)
 
 
 @contextmanager

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -55,10 +56,12 @@ def create_session(
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the settings of ``spark`` and some of its own. ``spark`` stays as it is."""
     derived = spark.newSession()
-    initial = derived.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if initial.get(key) != value:
+    for key, value in spark.conf.getAll.items() - derived.conf.getAll.items():
+        # Start-up settings that were passed to a running session are recorded but cannot be set.
+        with suppress(AnalysisException):
             derived.conf.set(key, value)
+    for key, value in settings.items():
+        derived.conf.set(key, value)
     return derived
 
 

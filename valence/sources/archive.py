@@ -1,21 +1,21 @@
 """Crawled text files that are archived as a table with one row per line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from valence.scratch import new_folder
 
 
-def write_files(lines: DataFrame, path: str) -> None:
-    """Write archived lines to ``path`` unchanged, keeping the files apart if they are named.
+def file_writer(lines: DataFrame) -> DataFrameWriter:
+    """A writer that restores archived lines unchanged, keeping the files apart if they are named.
 
     Each file becomes a folder of parts, so a huge file is not funnelled through one task.
     """
     names = [column for column in lines.columns if column == "file_name"]
-    lines.select(*names, "line").write.partitionBy(*names).text(path)
+    return lines.select(*names, "line").write.format("text").partitionBy(*names)
 
 
 def unpack(lines: DataFrame) -> str:
     """Restore archived lines as text files in a new scratch folder and return its path."""
     path = new_folder(lines.sparkSession, "unpacked")
-    write_files(lines, path)
+    file_writer(lines).save(path)
     return path

@@ -7,49 +7,55 @@ writer at a time may use a table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from valence.folders import Folder
 from valence.operators.sieve import sift
 
 # The number of the batch that holds a table's starting rows.
 INITIAL_BATCH = -1
 
 
-class BatchLog:
-    """An append-only table. Other tools can read its folder as Parquet partitioned by ``batch``."""
+class BatchFolders:
+    """A folder that takes each numbered batch of files once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str):
+        self._root = Folder(spark, path)
         self.path = path
-        self.schema = StructType.fromDDL(schema)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
+    def is_complete(self, batch: int) -> bool:
+        """Whether ``batch`` has been written to its end."""
+        return self._root.holds(f"batch={batch}/_SUCCESS")
+
     def batches(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order, optionally only those ``before`` a number."""
-        new_path = self._spark._jvm.org.apache.hadoop.fs.Path
-        root = new_path(self.path)
-        files = root.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        if not files.exists(root):
-            return []
-        names = [entry.getPath().getName() for entry in files.listStatus(root)]
-        numbers = [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
-        return sorted(
-            number
-            for number in numbers
-            if (before is None or number < before)
-            and files.exists(new_path(f"{self._folder(number)}/_SUCCESS"))
-        )
+        names = [name for name in self._root.entries() if name.startswith("batch=")]
+        numbers = sorted(int(name.removeprefix("batch=")) for name in names)
+        return [n for n in numbers if (before is None or n < before) and self.is_complete(n)]
+
+    def write(self, batch: int, writer: DataFrameWriter) -> None:
+        """Let ``writer`` save its files as ``batch``, unless that batch is already complete."""
+        if not self.is_complete(batch):
+            marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            marked.save(self._folder(batch), mode="overwrite", partitionOverwriteMode="static")
+
+
+class BatchLog(BatchFolders):
+    """An append-only table. Other tools can read its folder as Parquet partitioned by ``batch``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path)
+        self._spark = spark
+        self.schema = StructType.fromDDL(schema)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as ``batch``, unless that batch is already complete."""
-        if batch not in self.batches():
-            writer = rows.to(self.schema).write.mode("overwrite")
-            marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            marked.parquet(self._folder(batch))
+        self.write(batch, rows.to(self.schema).write.format("parquet"))
 
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given complete batches, with their ``batch``."""
@@ -95,7 +101,7 @@ class KeyedTable:
 
     def has_applied(self, batch: int) -> bool:
         """Whether ``batch`` is part of the table."""
-        return batch in self._updates.batches()
+        return self._updates.is_complete(batch)
 
     def upsert(self, batch: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Replace or insert ``rows``, one per key; keys whose row meets ``delete`` are removed.

@@ -1,17 +1,18 @@
 """Backfill: feed stored history to a streaming job in several deliveries.
 
 Each delivery lands in the job's inbox as a set of files. The job is then started, works through
-what has arrived and stops, as it would on a schedule, so every later delivery is a resumption.
+what has arrived and stops, as it would on a schedule, so every later delivery is a resumption. A
+backfill that was interrupted can simply be run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from valence.functions.numeric import unit_hash
 from valence.session import partitions_for
 from valence.sources import archive, text
-from valence.sources.store import BatchLog
+from valence.sources.store import BatchFolders, BatchLog
 from valence.streaming.job import StreamJob
 
 
@@ -21,14 +22,25 @@ def split_evenly(rows: DataFrame, count: int, *keys: str) -> list[DataFrame]:
     return [rows.where((place >= number) & (place < number + 1)) for number in range(count)]
 
 
+def _outstanding(
+    inbox: BatchFolders, deliveries: Sequence[DataFrame]
+) -> Iterator[tuple[int, DataFrame]]:
+    """The deliveries from the first incomplete one, which must be redone before the job sees it.
+
+    The last is always included, since the job may have stopped before working through it.
+    """
+    first = min(len(inbox.batches()), len(deliveries) - 1)
+    return enumerate(deliveries[first:], first)
+
+
 def replay_rows(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Run ``job`` over deliveries of Parquet files and return its result."""
     inbox = BatchLog(job.spark, f"{job.folder}/inbox", deliveries[0].schema.toNullable().toDDL())
     state_partitions = None
-    for number, delivery in enumerate(deliveries):
+    for number, delivery in _outstanding(inbox, deliveries):
         inbox.append(number, delivery)
         if state_partitions is None:
-            state_partitions = partitions_for(job.spark, inbox.read().count() * len(deliveries))
+            state_partitions = partitions_for(job.spark, inbox.read([0]).count() * len(deliveries))
         reader = job.spark.readStream.schema(inbox.schema)
         stream = reader.parquet(inbox.path, recursiveFileLookup=True)
         job.start(stream, state_partitions=state_partitions).awaitTermination()
@@ -37,8 +49,8 @@ def replay_rows(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
 
 def replay_files(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Run ``job`` over deliveries of archived text files and return its result."""
-    inbox = f"{job.folder}/inbox"
-    for number, delivery in enumerate(deliveries):
-        archive.write_files(delivery, f"{inbox}/delivery-{number}")
-        job.start(text.stream_lines(job.spark, inbox)).awaitTermination()
+    inbox = BatchFolders(job.spark, f"{job.folder}/inbox")
+    for number, delivery in _outstanding(inbox, deliveries):
+        inbox.write(number, archive.file_writer(delivery))
+        job.start(text.stream_lines(job.spark, inbox.path)).awaitTermination()
     return job.result()
