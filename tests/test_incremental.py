@@ -13,6 +13,7 @@ from valence.incremental.edge_table import EdgeTable
 from valence.incremental.vertex_table import VertexTable
 from valence.operators.sieve import sift
 from valence.plans.changes_sql import INCREMENTAL_DEGREE_REFRESH_SQL, MERGE_EDGE_CHANGES_SQL
+from valence.scratch import ScratchTable
 from valence.sources.store import BatchLog, KeyedTable
 from valence.sources.tables import CHANGE_SCHEMA, EDGE_SCHEMA, read_graph
 
@@ -40,12 +41,13 @@ def test_upserts_and_deletes_with_and_without_compaction(spark, tmp_path, compac
 
     assert_rows(table.read(), [(1, 11), (2, 22), (3, None)])
     assert_rows(table.read(before=1), [(1, 11), (2, 20), (3, 30), (4, 40)])
-    assert_rows(table.read(before=2, among=frame(spark, [(2,), (4,)], "key long")), [(4, 40)])
+    wanted = ScratchTable(frame(spark, [(2,), (4,)], "key long"), "wanted")
+    assert_rows(table.look_up(wanted, "key", before=2), [(4, 40)])
 
 
 def test_sifting_keeps_every_match_and_few_other_rows(spark):
     rows = spark.range(200_000).selectExpr("id AS src", "id % 7 AS dst", "id % 100 = 0 AS wanted")
-    kept = sift(rows, rows.where("wanted").select("src", "dst"), few_keys=10)
+    kept = sift(rows, rows.where("wanted").select("src", "dst"), count=2_000, few_keys=10)
     counts = dict(kept.groupBy("wanted").count().collect())
     assert counts[True] == 2_000
     assert counts[False] < 0.015 * 200_000

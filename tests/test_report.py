@@ -1,11 +1,13 @@
 """The files of the report, and what reruns do to them."""
 
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.networks import SMALL_EDGES, SMALL_VERTICES
-from tests.support import assert_rows, graph_of
+from tests.support import assert_rows, graph_of, runs
 from valence import report
 from valence.cli import main
 from valence.graph import SignedGraph
@@ -70,6 +72,13 @@ def test_the_command_lists_every_job(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+@runs(list(JOBS), "empty")
+def test_the_command_describes_every_column_of_a_job(outcome, capsys):
+    assert main(["jobs", outcome.job]) == 0
+    quoted = " ".join(re.findall(r"``(.+?)``", capsys.readouterr().out, re.DOTALL))
+    assert set(outcome.table.column_names) <= set(re.findall(r"\w+", quoted))
+
+
 def test_a_rerun_replaces_an_older_and_half_written_report(small_graph, tmp_path):
     # Made-up remains of an earlier report and of a run that died while writing.
     for leftover in ("degree_dist/part-7.csv", "avg_ratio/_temporary/0/task/part-0.csv"):

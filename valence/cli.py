@@ -35,10 +35,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result.show(truncate=False)
 
 
-def _list_jobs() -> None:
+def _describe_jobs(only: str | None) -> str:
+    if only:
+        return inspect.getdoc(JOBS[only])
     width = max(map(len, JOBS))
-    for name, job in JOBS.items():
-        print(f"{name:{width}}  {inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    return "\n".join(f"{name:{width}}  {purpose}" for name, purpose in purposes.items())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -63,7 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the result and whatever else the job stores")
     run.set_defaults(action=_run)
 
-    commands.add_parser("jobs", help="list the jobs")
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one and its columns")
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     return parser
 
 
@@ -71,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        _list_jobs()
+        sys.stdout.write(f"{_describe_jobs(args.job)}\n")
         return 0
     try:
         with scratch_session(create_session(master=args.master)) as spark:

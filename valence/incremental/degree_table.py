@@ -1,43 +1,61 @@
 """A stored table of degrees that is adjusted instead of recounted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valence.graph import SignedGraph
-from valence.operators.degrees import REPORT_KINDS, degree_columns, endpoint_degrees, vertex_degrees
+from valence.operators.degrees import degree_columns, endpoint_degrees, vertex_degrees
 from valence.scratch import ScratchTable
 from valence.sources.store import KeyedTable
 
-_COLUMNS = degree_columns(REPORT_KINDS)
+# Each stored degree is kept beside its latest shift, from which the row before can be told.
+_STORED_KINDS = ("in", "friend_out", "foe_out")
+_SHIFT_OF = {name: f"{name}_shift" for name in degree_columns(_STORED_KINDS)}
+
+
+def _five_degrees(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.selectExpr(
+        "id",
+        "in_degree",
+        "friend_out + foe_out AS out_degree",
+        "in_degree + friend_out + foe_out AS total_degree",
+        "friend_out",
+        "foe_out",
+        *kept,
+    )
 
 
 class DegreeTable:
     """``id`` and the five degrees of every listed vertex."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = ", ".join(f"{name} long" for name in ("id", *_COLUMNS))
+        schema = ", ".join(f"{name} long" for name in ("id", *_SHIFT_OF, *_SHIFT_OF.values()))
         self._table = KeyedTable(spark, path, schema, ["id"])
 
     def create(self, graph: SignedGraph) -> None:
         """Store the degrees of the starting graph, unless that has been done."""
-        self._table.create(vertex_degrees(graph, REPORT_KINDS))
+        no_shifts = dict.fromkeys(_SHIFT_OF.values(), F.lit(0))
+        self._table.create(vertex_degrees(graph, _STORED_KINDS).withColumns(no_shifts))
 
     def adjust(self, batch: int, deltas: DataFrame) -> None:
         """Add ``src, dst, is_friend, weight`` to the degrees. Only touched vertices are written."""
         if self._table.has_applied(batch):
             return
-        shifts = ScratchTable(endpoint_degrees(deltas, REPORT_KINDS, "weight"), "shifts")
-        current = self._table.read(among=shifts.rows.select("id"))
-        renamed = shifts.rows.toDF("id", *(f"{name}_shift" for name in _COLUMNS))
-        sums = [f"{name} + {name}_shift AS {name}" for name in _COLUMNS]
-        self._table.upsert(batch, current.join(renamed, "id").selectExpr("id", *sums))
-        shifts.discard()
+        moved = endpoint_degrees(deltas, _STORED_KINDS, "weight").withColumnsRenamed(_SHIFT_OF)
+        sums = {name: F.expr(f"{name} + {shift}") for name, shift in _SHIFT_OF.items()}
+        with ScratchTable(moved, "shifts") as shifts:
+            current = self._table.look_up(shifts, "id").select("id", *_SHIFT_OF)
+            self._table.upsert(batch, current.join(shifts.rows, "id").withColumns(sums))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current degrees, or those just ``before`` a batch."""
-        return self._table.read(before)
+        return _five_degrees(self._table.read(before))
 
     def turnover(self, batch: int) -> DataFrame:
         """The rows that a batch wrote, with ``weight`` 1, and those it replaced, with -1."""
-        written = self._table.upserted_in(batch)
-        replaced = self._table.read(before=batch, among=written.select("id"))
-        return written.selectExpr("*", "1 AS weight").union(replaced.selectExpr("*", "-1"))
+        both = self._table.upserted_in(batch).withColumn("weight", F.expr("explode(array(1, -1))"))
+        undone = {
+            name: F.expr(f"IF(weight < 0, {name} - {shift}, {name})")
+            for name, shift in _SHIFT_OF.items()
+        }
+        return _five_degrees(both.withColumns(undone), "weight")

@@ -32,13 +32,13 @@ class EdgeTable:
         """Apply those of ``changes`` that are newer than what the table holds for their pair."""
         if self._pairs.has_applied(batch):
             return
-        incoming = ScratchTable(last_changes(changes), "incoming")
-        stored = self._pairs.read(among=incoming.rows.select(*PAIR)).select(
-            *PAIR, F.struct(*CHANGE_ORDER).alias("decided"), F.col("mark").alias("previous_mark")
-        )
         is_newer = F.isnull("decided") | (F.struct(*CHANGE_ORDER) > F.col("decided"))
-        self._pairs.upsert(batch, incoming.rows.join(stored, list(PAIR), "left").where(is_newer))
-        incoming.discard()
+        with ScratchTable(last_changes(changes), "incoming") as incoming:
+            stored = self._pairs.look_up(incoming, *PAIR).select(
+                *PAIR, F.struct(*CHANGE_ORDER).alias("decided"), F.expr("mark AS previous_mark")
+            )
+            newer = incoming.rows.join(stored, list(PAIR), "left").where(is_newer)
+            self._pairs.upsert(batch, newer)
 
     def deltas(self, batch: int) -> DataFrame:
         """``src, dst, is_friend, weight``: the edges that a merged batch added and took away."""

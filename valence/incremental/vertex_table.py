@@ -20,11 +20,11 @@ class VertexTable:
 
     def insert_missing(self, ids: DataFrame) -> int:
         """Append those of ``ids`` that the table lacks and return their number."""
-        missing = ScratchTable(ids.distinct().join(self.read(), "id", "left_anti"), "missing-ids")
-        if missing.count:
-            batch = max(self._log.batches(), default=INITIAL_BATCH) + 1
-            self._log.append(batch, missing.rows.withColumn("added", F.lit(True)))
-        missing.discard()
+        absent = ids.distinct().join(self.read(), "id", "left_anti")
+        with ScratchTable(absent, "missing-ids") as missing:
+            if missing.count:
+                batch = max(self._log.batches(), default=INITIAL_BATCH) + 1
+                self._log.append(batch, missing.rows.withColumn("added", F.lit(True)))
         return missing.count
 
     def read(self) -> DataFrame:

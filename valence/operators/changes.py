@@ -57,7 +57,7 @@ def _displaced(stored_edges: DataFrame, pairs: DataFrame) -> DataFrame:
     by_sign = F.expr("stack(2, true, -friends, false, -foes) AS (is_friend, weight)")
     # Spark moves a semi join with few pairs below the aggregate, which spares the large shuffle.
     return (
-        sift(stored_edges, pairs.select(*PAIR))
+        sift(stored_edges, pairs.select(*PAIR), pairs.count())
         .groupBy(*PAIR)
         .agg(F.expr("count_if(is_friend) AS friends"), F.expr("count_if(NOT is_friend) AS foes"))
         .join(pairs, list(PAIR), "left_semi")

@@ -32,27 +32,22 @@ from valence.operators.degrees import (
 from valence.scratch import ScratchTable, materialize
 
 
-def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
-    """Edge counts, degree figures and the mean ratio at the end of each UTC month with a change."""
-    pair_history = Window.partitionBy(*PAIR).orderBy("month")
-    transitions = ScratchTable(
-        last_changes(changes.withColumn("month", utc_month("changed_at")), "month").select(
-            *PAIR, "month", "mark", F.lag("mark").over(pair_history).alias("previous_mark")
-        ),
-        "transitions",
-        months=F.collect_set(F.unix_date("month")),
-    )
-    months = F.transform(
-        F.lit(sorted(transitions.metrics["months"])).cast("array<int>"), F.date_from_unix_date
-    )
+def _monthly_transitions(changes: DataFrame) -> DataFrame:
+    """Each pair's last ``mark`` in every ``month`` that changed it, and its ``previous_mark``."""
+    previous = F.lag("mark").over(Window.partitionBy(*PAIR).orderBy("month"))
+    last = last_changes(changes.withColumn("month", utc_month("changed_at")), "month")
+    return last.select(*PAIR, "month", "mark", previous.alias("previous_mark"))
 
-    # Stored edges and the vertex list have no month, which sorts before every real one.
+
+def _degree_spans(graph: SignedGraph, transitions: DataFrame) -> DataFrame:
+    """One row per vertex and run of months, ``since`` to ``until``, in which its degrees stand."""
     kinds = ("total", "friend_out", "foe_out")
-    weighted = edge_deltas(transitions.rows, graph.edges, "month").unionByName(
+    # Stored edges and the vertex list have no month, which sorts before every real one.
+    weighted = edge_deltas(transitions, graph.edges, "month").unionByName(
         graph.edges.withColumn("weight", F.lit(1)), allowMissingColumns=True
     )
     vertex_history = Window.partitionBy("id").orderBy("month")
-    states = (
+    return (
         append_listing(edge_ends(weighted, kinds), graph.listing)
         .groupBy("id", "month")
         .agg(F.bool_or("listed").alias("listed"), *degree_sums(kinds, "weight"))
@@ -64,6 +59,19 @@ def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
         )
     )
 
+
+def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
+    """Edge counts, degree figures and the mean ratio at the end of each UTC month with a change.
+
+    Vertices are summed per run of months first, and only those few sums are repeated per month.
+    """
+    transitions = ScratchTable(
+        _monthly_transitions(changes), "transitions", months=F.collect_set(F.unix_date("month"))
+    )
+    months = F.transform(
+        F.lit(sorted(transitions.metrics["months"])).cast("array<int>"), F.date_from_unix_date
+    )
+    states = _degree_spans(graph, transitions.rows)
     degree = F.when(F.col("listed"), F.col("total_degree"))
     ratio = friend_foe_ratio("friend_out", "foe_out")
     spans = states.groupBy("since", "until").agg(
@@ -92,10 +100,11 @@ def monthly_figures(graph: SignedGraph, changes: DataFrame) -> DataFrame:
     )
 
 
-def degree_drift(graph: SignedGraph, changes: DataFrame) -> DataFrame:
-    """Per kind of degree: its mean before and after the changes, and how far it has moved."""
+def _degree_movements(graph: SignedGraph, changes: DataFrame) -> DataFrame:
+    """``kind, before, after``: every listed vertex's degrees without and with the changes."""
     transitions = materialize(last_changes(changes).select(*PAIR, "mark"), "transitions")
     from_stored = transitions.withColumn("previous_mark", F.lit(None).cast("string"))
+    # Stored edges are the ones without a weight.
     edges = graph.edges.unionByName(edge_deltas(from_stored, graph.edges), allowMissingColumns=True)
     movements = [
         F.struct(
@@ -105,13 +114,18 @@ def degree_drift(graph: SignedGraph, changes: DataFrame) -> DataFrame:
         )
         for kind in REPORT_KINDS
     ]
-    sides = F.expr("stack(2, before, true, after, false) AS (degree, was)")
-    was = F.col("was")
     ends = edge_ends(edges, REPORT_KINDS)
+    by_vertex = per_listed_vertex(ends, graph.listing, F.array(*movements).alias("movements"))
+    return by_vertex.select(F.inline("movements"))
+
+
+def degree_drift(graph: SignedGraph, changes: DataFrame) -> DataFrame:
+    """Per kind of degree: its mean before and after the changes, and how far it has moved."""
+    sides = "stack(2, before, true, after, false) AS (degree, was)"
+    was = F.col("was")
     histograms = (
-        per_listed_vertex(ends, graph.listing, F.array(*movements).alias("movements"))
-        .select(F.inline("movements"))
-        .select("kind", (F.col("before") != F.col("after")).alias("moved"), sides)
+        _degree_movements(graph, changes)
+        .selectExpr("kind", "before <> after AS moved", sides)
         .groupBy("kind", "degree")
         .agg(
             F.count_if(was).alias("before"),

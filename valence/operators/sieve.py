@@ -11,14 +11,13 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 3
 
 
-def sift(rows: DataFrame, keys: DataFrame, few_keys: int = _FEW_KEYS) -> DataFrame:
-    """Drop most of the ``rows`` that match no row of ``keys``, while they are being scanned.
+def sift(rows: DataFrame, keys: DataFrame, count: int, few_keys: int = _FEW_KEYS) -> DataFrame:
+    """Drop most ``rows`` that match none of the ``count`` rows of ``keys``, during the scan.
 
     Every match is kept, and so are some other rows, so an exact join must follow. The keys are
     broadcast as a Bloom filter of bounded size. It passes about 1% of the other rows up to 16
     million keys and gradually more beyond. Up to ``few_keys``, no filter is needed.
     """
-    count = keys.count()
     if count <= few_keys:
         return rows
     digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"

@@ -12,7 +12,11 @@ from valence.sources.tables import read_changes, read_edges, read_graph
 def merge_edge_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the feed into a stored edge table in order of arrival; a rerun resumes the work."""
+    """Merge the feed into a stored edge table in order of arrival; a rerun resumes the work.
+
+    Returns the table: ``src, dst, is_friend`` and the ``changed_at`` of the deciding change, null
+    for an untouched edge. It is the same however the feed is cut into ``batches``.
+    """
     edges = EdgeTable(spark, f"{output_dir or new_folder(spark, 'merged')}/edges")
     edges.create(read_edges(spark, data_dir))
     for number, batch in enumerate(changes.arrival_batches(read_changes(spark, data_dir), batches)):
@@ -23,7 +27,12 @@ def merge_edge_changes(
 def incremental_degree_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep a stored degree table current batch by batch; a rerun resumes the work."""
+    """Keep a stored degree table current batch by batch; a rerun resumes the work.
+
+    Only the vertices that a batch touches are written. Returns
+    ``id, in_degree, friend_out, foe_out, total_degree``, just as a recount of the final graph
+    would.
+    """
     folder = output_dir or new_folder(spark, "refreshed")
     graph = read_graph(spark, data_dir)
     edges, degrees = EdgeTable(spark, f"{folder}/edges"), DegreeTable(spark, f"{folder}/degrees")
@@ -36,25 +45,46 @@ def incremental_degree_refresh(
 
 
 def relation_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which one member held another as friend or foe."""
+    """The periods during which one member held another as friend or foe.
+
+    Returns the ``change_id`` that opened a period, ``src, dst, is_friend``, ``valid_from`` and
+    ``valid_to``, null while it lasts. Repeating a mark opens no new period.
+    """
     return changes.relation_periods(read_changes(spark, data_dir))
 
 
 def mark_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often friendships sour, feuds end and marks are withdrawn, and how long they last."""
+    """How often friendships sour, feuds end and marks are withdrawn, and how long they last.
+
+    Returns, per ``mark`` and the ``next_mark`` of its pair (``none`` if it still stands), the
+    ``change_count``, the ``mean_seconds`` between the two, and the ``share`` of that mark.
+    """
     return changes.transition_counts(read_changes(spark, data_dir))
 
 
 def monthly_network_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's headline figures at the end of each month."""
+    """The report's headline figures at the end of each month.
+
+    Returns, for each UTC month with a change, its ``month_start`` and the
+    ``friend_edges, foe_edges, avg_degree, max_degree, avg_ratio`` of the graph as it then stood.
+    """
     return evolution.monthly_figures(read_graph(spark, data_dir), read_changes(spark, data_dir))
 
 
 def degree_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the feed has moved each degree distribution."""
+    """How far the feed has moved each degree distribution.
+
+    Returns per ``kind`` the ``mean_before`` and ``mean_after``, the number of ``changed_vertices``,
+    and the ``ks_distance``, the widest gap between the two cumulative distributions.
+    """
     return evolution.degree_drift(read_graph(spark, data_dir), read_changes(spark, data_dir))
 
 
 def preferential_attachment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether members with many incoming marks attract more new ones."""
+    """Whether members with many incoming marks attract more new ones.
+
+    Vertices are banded by stored in-degree in powers of two, named by ``band_low``. A gain is a
+    pair that the feed marks and the stored graph lacks. Returns ``vertex_count``, ``friend_gains``
+    and ``foe_gains`` by their first mark, and ``gains_per_vertex``.
+    """
     return evolution.attachment_curve(read_graph(spark, data_dir), read_changes(spark, data_dir))

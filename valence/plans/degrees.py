@@ -13,42 +13,73 @@ def _histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vertex_degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The in-, out-, total, friend and foe degrees of every listed vertex."""
+    """The in-, out-, total, friend and foe degrees of every listed vertex.
+
+    Returns ``id, in_degree, out_degree, total_degree, friend_out, foe_out``, with zeros for an
+    isolated vertex.
+    """
     return degrees.vertex_degrees(read_graph(spark, data_dir))
 
 
 def edges_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of friend edges and of foe edges that leave each source."""
+    """The number of friend edges and of foe edges that leave each source.
+
+    Returns ``sign, id, edge_count``, only for the signs that a source has given.
+    """
     return degrees.edge_counts_by_sign(read_edges(spark, data_dir))
 
 
 def friend_foe_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Friends per foe of every source that marks both."""
+    """Friends per foe of every source that marks both.
+
+    Returns ``id``, its outgoing ``friends`` and ``foes``, and their ``ratio``.
+    """
     return ratios.mixed_source_ratios(ratios.marks_given(read_edges(spark, data_dir)))
 
 
 def vertex_sign_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many vertices give both signs, one or none; only the first have a ratio."""
+    """How many vertices give both signs, one or none; only the first have a ratio.
+
+    Returns ``vertex_count`` and ``share`` per ``sign_class``: ``mixed``, ``friend_only``,
+    ``foe_only``, ``target_only`` for those who only receive marks, or ``isolated``.
+    """
     return ratios.sign_classes(read_graph(spark, data_dir))
 
 
 def ratio_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the balance of friends and foes varies with the number of marks given."""
+    """How the balance of friends and foes varies with the number of marks given.
+
+    Sources are banded by powers of two, named by ``band_low``. A band has its ``source_count``, the
+    ``foe_share`` of its edges, and the ``avg_ratio`` and exact ``median_ratio`` of the
+    ``mixed_sources`` that give both signs.
+    """
     return ratios.ratios_by_activity(ratios.marks_given(read_edges(spark, data_dir)))
 
 
 def top_vertices_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred leading vertices for each of the seven kinds of degree."""
+    """The hundred leading vertices for each of the seven kinds of degree.
+
+    Returns ``kind, position, id, degree``. The five usual kinds are joined by ``friend_in`` and
+    ``foe_in``. Ties go to the smaller id, and a degree of 0 earns no place.
+    """
     return rankings.top_by_degree(read_graph(spark, data_dir), top=100)
 
 
 def vertex_reputation_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed vertex ranked by its fans minus its critics."""
+    """Every listed vertex ranked by its fans minus its critics.
+
+    Returns ``id``, the distinct other members who are its ``fans`` and ``critics``, their
+    difference ``score``, a ``score_rank`` that equal scores share, and as ``percentile`` the share
+    of vertices that score no higher.
+    """
     return rankings.reputation_ranks(read_graph(spark, data_dir))
 
 
 def signed_in_degree_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributions of friend marks received and foe marks received."""
+    """The distributions of friend marks received and foe marks received.
+
+    Returns ``sign, degree, vertex_count`` and the ``probability`` among all listed vertices.
+    """
     histogram = distributions.degree_histogram(read_graph(spark, data_dir), ["friend_in", "foe_in"])
     return distributions.with_probability(histogram).select(
         F.substring_index("kind", "_", 1).alias("sign"), "degree", "vertex_count", "probability"
@@ -56,38 +87,68 @@ def signed_in_degree_distributions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def degree_tail_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of vertices, and of edge ends, at or above each degree."""
+    """The share of vertices, and of edge ends, at or above each degree.
+
+    Returns, per ``kind`` and ``degree``, the ``tail_vertices`` from there up, their share
+    ``tail_probability``, and the ``tail_edge_share`` that they hold.
+    """
     return distributions.tail_distribution(_histogram(spark, data_dir))
 
 
 def log_binned_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distributions in power-of-two bins, which smooth a heavy tail for plotting."""
+    """The distributions in power-of-two bins, which smooth a heavy tail for plotting.
+
+    Returns ``kind``, the inclusive bounds ``bin_low`` and ``bin_high``, the ``vertex_count`` and
+    the ``density``, which is the share of vertices per degree of the bin's width.
+    """
     return distributions.log_binned(_histogram(spark, data_dir))
 
 
 def joint_degree_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-degree against out-degree, and friends marked against foes marked."""
+    """In-degree against out-degree, and friends marked against foes marked.
+
+    Returns, per ``pairing`` (``in_out`` or ``friend_foe``), ``first_degree`` and ``second_degree``:
+    the ``vertex_count``, its ``probability``, and its ``conditional_probability`` given the first
+    degree.
+    """
     pairings = {"in_out": ("in", "out"), "friend_foe": ("friend_out", "foe_out")}
     return distributions.joint_distribution(read_graph(spark, data_dir), pairings)
 
 
 def degree_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, spread, exact percentiles and maximum of each kind of degree."""
+    """Mean, spread, exact percentiles and maximum of each kind of degree.
+
+    Returns ``kind, mean_degree``, the population ``stddev_degree``, ``p50, p90, p99, p999`` and
+    ``max_degree``. A percentile is always a degree that occurs.
+    """
     return statistics.summary(_histogram(spark, data_dir))
 
 
 def degree_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unevenly each kind of degree is spread over the vertices."""
+    """How unevenly each kind of degree is spread over the vertices.
+
+    Returns per ``kind`` the ``gini`` coefficient, the ``top_percent_share`` of edge ends held by
+    the leading 1% of vertices, and the ``entropy`` of the distribution in nats.
+    """
     return statistics.inequality(_histogram(spark, data_dir))
 
 
 def power_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The power law that best fits the tail of each distribution, and where that tail starts."""
+    """The power law that best fits the tail of each distribution, and where that tail starts.
+
+    Returns per ``kind`` the tail's ``min_degree`` and ``tail_vertices``, the exponent ``alpha`` and
+    the ``ks_distance`` between fit and data. A tail needs 50 vertices and 5 different degrees; a
+    kind without one has no row.
+    """
     return power_law.fit_power_law(_histogram(spark, data_dir))
 
 
 def mapped_table_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five distributions of sales data seen as a graph: orders mark parts, returns as foe."""
+    """The five distributions of sales data seen as a graph: orders mark parts, returns as foe.
+
+    It shows how to map ordinary tables, here ``orders`` and ``lineitem``, to a graph. Returns
+    ``kind, degree, probability``.
+    """
     graph = SignedGraph.from_tables(
         read_table(spark, data_dir, "orders"),
         read_table(spark, data_dir, "lineitem"),

@@ -17,7 +17,12 @@ from valence.sources.tables import read_edges, read_graph, read_table
 def network_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write the ten-result report for the archived text lists of a crawl."""
+    """Write the ten-result report for the archived text lists of a crawl.
+
+    The archive is unpacked into text files and read like any crawl. Malformed lines are quarantined
+    beside the report, or stop the job if ``strict``. Returns every written line as its ``result``
+    and its two fields, ``label`` and ``value``.
+    """
     vertex_path, edge_path = side_by_side(
         spark,
         lambda: unpack(read_table(spark, data_dir, "vertex_lines")),
@@ -30,7 +35,10 @@ def network_report(
 def stored_graph_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ten-result report for the stored graph, over any older or unfinished report."""
+    """Write the ten-result report for the stored graph, over any older or unfinished report.
+
+    Returns every written line as its ``result`` and its two fields, ``label`` and ``value``.
+    """
     return report.report_from_tables(
         read_table(spark, data_dir, "vertex_list"),
         read_table(spark, data_dir, "signed_edges"),
@@ -50,21 +58,30 @@ def _saved_distributions(
 def total_degree_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the share of vertices with each total degree."""
+    """Save the share of vertices with each total degree.
+
+    Returns ``degree, probability`` for each degree that occurs, 0 included.
+    """
     return _saved_distributions(spark, data_dir, output_dir, ["total"]).drop("kind")
 
 
 def in_out_degree_distributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the share of vertices with each in-degree and with each out-degree."""
+    """Save the share of vertices with each in-degree and with each out-degree.
+
+    Returns ``kind, degree, probability``, where the kind is ``in`` or ``out``.
+    """
     return _saved_distributions(spark, data_dir, output_dir, ["in", "out"])
 
 
 def signed_out_degree_distributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the share of all vertices that mark each number of friends, and of foes."""
+    """Save the share of all vertices that mark each number of friends, and of foes.
+
+    Returns ``sign, degree, probability``. Whoever never gives a sign has degree 0 for it.
+    """
     saved = _saved_distributions(spark, data_dir, output_dir, ["friend_out", "foe_out"])
     return saved.select(F.substring_index("kind", "_", 1).alias("sign"), "degree", "probability")
 
@@ -72,7 +89,11 @@ def signed_out_degree_distributions(
 def distribution_plot_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save four distributions and turn the saved files into series for log-scale plots."""
+    """Save four distributions and turn the saved files into series for log-scale plots.
+
+    Returns ``kind, degree, probability, log10_probability`` up to each plot's last degree. Cutting
+    off the tail does not rescale the rest.
+    """
     kinds = list(distributions.PLOT_LIMITS)
     return distributions.plot_series(_saved_distributions(spark, data_dir, output_dir, kinds))
 
@@ -80,7 +101,10 @@ def distribution_plot_series(
 def average_and_max_degree(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the average and the maximum total degree as labelled values."""
+    """Save the average and the maximum total degree as labelled values.
+
+    Returns the two written lines as ``label, value``, or none for a graph without vertices.
+    """
     folder = output_dir or new_folder(spark, "report")
     histogram = distributions.degree_histogram(read_graph(spark, data_dir), ["total"])
     results = report.scalar_results(materialize(statistics.mean_and_max(histogram), "figures"))
@@ -91,7 +115,11 @@ def average_and_max_degree(
 def most_friends_and_foes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save who marks the most friends and who marks the most foes."""
+    """Save who marks the most friends and who marks the most foes.
+
+    Returns ``sign, id, edge_count`` for each sign in use. Only outgoing edges count, unlisted
+    sources can win, and a tie goes to the smallest id.
+    """
     folder = output_dir or new_folder(spark, "report")
     marks = ratios.marks_given(read_edges(spark, data_dir))
     markers = materialize(rankings.busiest_markers(marks), "markers")
@@ -102,7 +130,11 @@ def most_friends_and_foes(
 def average_friend_foe_ratio(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the mean friend-to-foe ratio of the members who mark both."""
+    """Save the mean friend-to-foe ratio of the members who mark both.
+
+    Returns their number, ``mixed_sources``, and ``avg_ratio``, in which each of them weighs the
+    same. There is no row if nobody gives both signs.
+    """
     folder = output_dir or new_folder(spark, "report")
     marks = ratios.marks_given(read_edges(spark, data_dir))
     average = materialize(ratios.average_ratio(marks), "average-ratio")

@@ -22,7 +22,11 @@ def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
 def stream_edge_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load edge files as they land in a folder and account for every line of each."""
+    """Load edge files as they land in a folder and account for every line of each.
+
+    Edges and malformed lines are appended to tables of their own. Returns per ``file_name`` its
+    ``comment_lines, friend_edges, foe_edges, rejected_lines``.
+    """
     job = EdgeFileIngest(spark, output_dir or new_folder(spark, "ingest"))
     lines = read_table(spark, data_dir, "edge_lines")
     return replay_files(job, split_evenly(lines, _DELIVERIES, "file_name"))
@@ -31,7 +35,10 @@ def stream_edge_file_ingest(
 def stream_degree_distributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the five degree distributions current while edges stream in."""
+    """Keep the five degree distributions current while edges stream in.
+
+    Returns ``kind, degree, probability``; the versions after earlier batches stay on file.
+    """
     graph = read_graph(spark, data_dir)
     job = LiveDistributions(spark, output_dir or new_folder(spark, "distributions"), graph.listing)
     return replay_rows(job, split_evenly(graph.edges, _DELIVERIES, "src", "dst"))
@@ -40,35 +47,55 @@ def stream_degree_distributions(
 def stream_friend_foe_ratios(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each member's standing friends, foes and ratio current under flips and removals."""
+    """Keep each member's standing friends, foes and ratio current under flips and removals.
+
+    It starts from an empty graph. Returns ``id, friends, foes`` and their ``ratio``, null unless
+    both are positive. A member whose marks are all removed loses their row.
+    """
     return _replay_feed(LiveRatios(spark, output_dir or new_folder(spark, "ratios")), data_dir)
 
 
 def stream_hourly_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count marks and removals per hour, despite redelivered and late changes."""
+    """Count marks and removals per hour, despite redelivered and late changes.
+
+    Returns per UTC ``hour_start`` the ``friend_marks, foe_marks, removals``, and as
+    ``late_changes`` how many of them took over an hour to arrive.
+    """
     return _replay_feed(HourlyActivity(spark, output_dir or new_folder(spark, "hours")), data_dir)
 
 
 def stream_daily_leaders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each day's busiest marker of friends and of foes."""
+    """Keep each day's busiest marker of friends and of foes.
+
+    Returns per UTC ``change_date`` and ``mark`` the ``id`` that gave it to the most different
+    members, and that ``target_count``. A tie goes to the smallest id.
+    """
     return _replay_feed(DailyLeaders(spark, output_dir or new_folder(spark, "leaders")), data_dir)
 
 
 def stream_foe_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert when five or more members turn on one target within an hour."""
+    """Raise an alert when five or more members turn on one target within an hour.
+
+    A new hour-long window opens every quarter hour. Returns ``dst, window_start`` and the
+    ``source_count`` of different members who marked it as foe in that window.
+    """
     return _replay_feed(FoeBursts(spark, output_dir or new_folder(spark, "bursts")), data_dir)
 
 
 def stream_marking_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group each member's changes into sittings, which exposes mass marking."""
+    """Group each member's changes into sittings, which exposes mass marking.
+
+    A pause of more than half an hour ends a sitting. Returns
+    ``src, first_at, last_at, change_count, foe_marks``, also for sittings that may still go on.
+    """
     job = MarkingSessions(spark, output_dir or new_folder(spark, "sessions"))
     return _replay_feed(job, data_dir)
 
@@ -76,7 +103,11 @@ def stream_marking_sessions(
 def stream_foe_retaliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the foe marks that their target returns within a day."""
+    """Find the foe marks that their target returns within a day.
+
+    Returns the first mark's ``change_id, src, dst`` once for each answer, with the ``answer_id``
+    and the whole ``delay_seconds`` between them.
+    """
     job = FoeRetaliation(spark, output_dir or new_folder(spark, "retaliation"))
     return _replay_feed(job, data_dir)
 
@@ -84,7 +115,11 @@ def stream_foe_retaliation(
 def stream_change_screening(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Accept each change or quarantine it for a bad field or an unlisted vertex."""
+    """Accept each change or quarantine it for a bad field or an unlisted vertex.
+
+    Returns each ``change_id`` once with its ``verdict``: the first that applies of ``no_target``,
+    ``bad_mark``, ``unlisted_vertex`` and ``accepted``.
+    """
     listing = read_graph(spark, data_dir).listing
     job = ChangeScreening(spark, output_dir or new_folder(spark, "screening"), listing)
     return _replay_feed(job, data_dir)

@@ -17,59 +17,103 @@ from valence.sources.tables import read_edges, read_graph, read_table
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected pieces of the network, ignoring direction and sign."""
+    """The connected pieces of the network, ignoring direction and sign.
+
+    Returns every listed or mentioned ``id``, its ``component``, named after the smallest id there,
+    and the ``component_size``.
+    """
     return components.connected_components(read_graph(spark, data_dir))
 
 
 def strong_friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups whose members can all reach one another along friend marks."""
+    """The groups whose members can all reach one another along friend marks.
+
+    Returns every listed or mentioned ``id``, its ``component``, named after the smallest id there,
+    and the ``component_size``, which is 1 for a member on no cycle.
+    """
     friends = read_graph(spark, data_dir).with_endpoints_listed().friend_subgraph()
     return strong_components.strongly_connected_components(friends)
 
 
 def component_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each connected piece splits into two camps, with friends inside and foes between."""
+    """Whether each connected piece splits into two camps, with friends inside and foes between.
+
+    Returns per ``component`` with a link its ``vertex_count, link_count, foe_links``, whether it
+    ``is_balanced``, and if so the size of the ``smaller_camp``.
+    """
     return components.balance_by_component(read_edges(spark, data_dir))
 
 
 def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank over friend marks."""
+    """PageRank over friend marks.
+
+    Returns every listed or mentioned ``id`` with its ``score``. The damping factor is 0.85 and the
+    scores sum to 1.
+    """
     return ranks.pagerank(read_graph(spark, data_dir).with_endpoints_listed().friend_subgraph())
 
 
 def signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trust and distrust scores that spread along friend and foe marks."""
+    """Trust and distrust scores that spread along friend and foe marks.
+
+    As in PageRank a walker follows marks, but each foe mark turns its mood. Returns every ``id``
+    with the share of time spent there in a good mood, ``trust``, and in a bad one, ``distrust``.
+    """
     return ranks.signed_pagerank(read_graph(spark, data_dir))
 
 
 def hub_authority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members as good choosers of friends, and as friends chosen by good choosers."""
+    """Members as good choosers of friends, and as friends chosen by good choosers.
+
+    Returns ``id, hub, authority`` after ten updates, for everyone at either end of a friend mark.
+    Each score sums to 1.
+    """
     friends = friend_edges(read_edges(spark, data_dir))
     return mutual_scores.hubs_and_authorities(friends, iterations=10)
 
 
 def fairness_goodness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well liked each member is by fair judges, and how fair a judge of others they are."""
+    """How well liked each member is by fair judges, and how fair a judge of others they are.
+
+    Returns ``id``, its ``fairness`` from 0 to 1 and its ``goodness`` from -1 to 1; null for someone
+    who gives, or receives, no mark.
+    """
     return mutual_scores.fairness_and_goodness(read_edges(spark, data_dir))
 
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's core number, which tells the dense centre from the fringe."""
+    """Each member's core number, which tells the dense centre from the fringe.
+
+    Returns ``id, neighbours, core_number``. A member has core number k if it survives removing,
+    again and again, everyone with fewer than k neighbours, but not k + 1.
+    """
     return cores.core_decomposition(read_graph(spark, data_dir))
 
 
 def watched_hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many friend marks lie between each watched member and everyone they reach."""
+    """How many friend marks lie between each watched member and everyone they reach.
+
+    Returns ``watched_id, id, hops``, following marks in their direction however far they lead. Each
+    watched member reaches itself in 0 hops.
+    """
     watched = read_table(spark, data_dir, "watched_vertices")
     hops = distances.hop_distances(watched, friend_edges(read_edges(spark, data_dir)))
     return hops.withColumnRenamed("origin", "watched_id")
 
 
 def two_camp_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two opposing camps that few links contradict."""
+    """Two opposing camps that few links contradict.
+
+    Returns every ``id`` with a link, its ``camp`` (0 or 1), its ``link_count``, and its
+    ``frustrated_links``: friends in the other camp and foes in its own.
+    """
     return camps.two_camps(read_edges(spark, data_dir))
 
 
 def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of members who befriend one another far more than outsiders."""
+    """Circles of members who befriend one another far more than outsiders.
+
+    Returns every ``id`` with a friend link, its ``community``, named after the smallest id there,
+    and the ``community_size``. The same graph always gives the same circles.
+    """
     return communities.find_communities(friend_edges(read_edges(spark, data_dir)))

@@ -104,10 +104,9 @@ def write_report(graph: SignedGraph, output_dir: str) -> DataFrame:
     leaves nothing of an older one. No file is touched until the graph has been summarised.
     """
     spark = graph.edges.sparkSession
-    summary = ScratchTable(degree_summary(graph), "degree-summary")
-    # Each file has one writer anyway, which can then derive its lines without any shuffle.
-    write_results(spark, _all_results(summary.rows.coalesce(1)), output_dir)
-    summary.discard()
+    with ScratchTable(degree_summary(graph), "degree-summary") as summary:
+        # Each file has one writer anyway, which can then derive its lines without any shuffle.
+        write_results(spark, _all_results(summary.rows.coalesce(1)), output_dir)
     return read_results(spark, output_dir, RESULTS)
 
 
@@ -126,9 +125,8 @@ def report_from_files(
 
 def write_distributions(distribution: DataFrame, folder: str, kinds: Sequence[str]) -> None:
     """Save the given kinds of a ``kind, degree, probability`` table under their report names."""
-    computed = ScratchTable(distribution, "distribution")
-    write_results(distribution.sparkSession, distribution_results(computed.rows, kinds), folder)
-    computed.discard()
+    with ScratchTable(distribution, "distribution") as computed:
+        write_results(distribution.sparkSession, distribution_results(computed.rows, kinds), folder)
 
 
 def read_distributions(spark: SparkSession, folder: str, kinds: Sequence[str]) -> DataFrame:

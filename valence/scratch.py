@@ -64,7 +64,8 @@ class ScratchTable:
     """The rows of a DataFrame, computed once and kept as Parquet in a folder of their own.
 
     ``count`` and the aggregates passed as keyword arguments (found in ``metrics``) are gathered
-    during the write, so a loop learns whether to stop without a second pass.
+    during the write, so a loop learns whether to stop without a second pass. In a ``with`` block
+    the table is discarded at the end.
     """
 
     def __init__(self, rows: DataFrame, label: str, **metrics: Column):
@@ -79,6 +80,12 @@ class ScratchTable:
         self.count: int = self.metrics.pop("_count")
         self.rows = self.read_in(rows.sparkSession)
 
+    def __enter__(self) -> "ScratchTable":
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.discard()
+
     def read_in(self, spark: SparkSession) -> DataFrame:
         """The rows as a DataFrame of another session, whose settings then govern its queries."""
         return ScratchTable.read_all(spark, [self])

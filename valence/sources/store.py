@@ -5,7 +5,7 @@ thus invisible and is redone on the next attempt, while a finished one is never
 writer at a time may use a table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from valence.folders import Folder
 from valence.operators.sieve import sift
+from valence.scratch import ScratchTable
 
 # The number of the batch that holds a table's starting rows.
 INITIAL_BATCH = -1
@@ -123,24 +124,36 @@ class KeyedTable:
         updates = self._updates.batches(before)
         return snapshot, [batch for batch in updates if not snapshot or batch > snapshot[0]]
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` a batch.
-
-        ``among`` holds some key columns and selects rows ahead of any shuffle, so looking up a
-        batch of keys does not move the whole table.
-        """
+    def _latest(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshot, updates = self._layers(before)
-        rows = self._snapshots.read_numbered(snapshot).withColumn("deleted", F.lit(False))
-        if updates:
-            rows = rows.unionByName(self._updates.read_numbered(updates))
-        if among is not None:
-            rows = sift(rows, among).join(among, among.columns, "left_semi")
         columns = self._snapshots.schema.names
-        if updates:
-            values = [name for name in (*columns, "deleted") if name not in self._keys]
-            latest = [F.expr(f"max_by(`{name}`, batch) AS `{name}`") for name in values]
-            rows = rows.groupBy(*self._keys).agg(*latest).where("NOT deleted")
-        return rows.select(columns)
+        rows = self._snapshots.read_numbered(snapshot).withColumn("deleted", F.lit(False))
+        if not updates:
+            return narrow(rows).select(columns)
+        values = [name for name in (*columns, "deleted") if name not in self._keys]
+        return (
+            narrow(rows.unionByName(self._updates.read_numbered(updates)))
+            .groupBy(*self._keys)
+            .agg(*(F.expr(f"max_by(`{name}`, batch) AS `{name}`") for name in values))
+            .where("NOT deleted")
+            .select(columns)
+        )
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those just ``before`` a batch."""
+        return self._latest(before, lambda rows: rows)
+
+    def look_up(self, wanted: ScratchTable, *on: str, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the rows that match ``wanted`` in the key columns ``on``.
+
+        They are picked ahead of any shuffle, so a batch of keys does not move the whole table.
+        """
+        keys = wanted.rows.select(*on)
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return sift(rows, keys, wanted.count).join(keys, list(on), "left_semi")
+
+        return self._latest(before, matching)
 
     def upserted_in(self, batch: int) -> DataFrame:
         """The rows that a finished batch replaced or inserted."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from valence.functions.dates import period_number, seconds_between, utc_date
 from valence.operators.changes import FOE, FRIEND, REMOVE, usable_changes
 from valence.operators.rankings import leaders
+from valence.scratch import ScratchTable
 from valence.sources.store import KeyedTable
 from valence.streaming.job import EventTimeJob
 
@@ -70,7 +71,8 @@ class DailyLeaders(EventTimeJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         # Counts only grow, so the new leader is the old one or a source updated in this batch.
-        holders = self._leaders.read(before=batch, among=rows.select(*self._KEYS).distinct())
+        contested = rows.select(*self._KEYS).distinct()
+        holders = self._leaders.read(before=batch).join(contested, list(self._KEYS), "left_semi")
         self._leaders.upsert(batch, leaders(holders.unionByName(rows), self._KEYS, "target_count"))
 
     def result(self) -> DataFrame:
@@ -121,11 +123,11 @@ class MarkingSessions(EventTimeJob):
         opened = spans.withColumn("opened", F.when(continues, None).otherwise(F.col("first_at")))
         return opened.withColumn("session_start", F.max("opened").over(in_time))
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        stored = self._sessions.read(before=batch, among=rows.select("src").distinct())
+    def _revisions(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
+        """The sessions that ``spans`` start or extend (``is_new``), and those that they absorb."""
         pieces = self._with_session_start(
             stored.withColumn("is_new", F.lit(False)).unionByName(
-                self._spans(rows).withColumn("is_new", F.lit(True))
+                spans.withColumn("is_new", F.lit(True))
             )
         )
         grown = (
@@ -139,7 +141,13 @@ class MarkingSessions(EventTimeJob):
             .where("is_new")
         )
         absorbed = pieces.where("NOT is_new AND first_at > session_start").select(grown.columns)
-        self._sessions.upsert(batch, grown.union(absorbed), delete=~F.col("is_new"))
+        return grown.union(absorbed)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        with ScratchTable(self._spans(rows), "spans") as spans:
+            stored = self._sessions.look_up(spans, "src", before=batch)
+            revisions = self._revisions(stored, spans.rows)
+            self._sessions.upsert(batch, revisions, delete=~F.col("is_new"))
 
     def result(self) -> DataFrame:
         return self._sessions.read()

@@ -1,10 +1,11 @@
 """Jobs that check incoming data and route it to a table or a quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.graph import endpoints
 from valence.operators.changes import MARKS
+from valence.operators.degrees import link_degrees
+from valence.operators.sieve import sift
 from valence.operators.skew import HotKeys
 from valence.scratch import ScratchTable
 from valence.session import side_by_side
@@ -20,6 +21,8 @@ _LINE_COUNTS = ("comment_lines", "friend_edges", "foe_edges", "rejected_lines")
 class EdgeFileIngest(StreamJob):
     """Loads a stream of ``path, line`` into ``edges`` and accounts for every line."""
 
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.edges = BatchLog(spark, f"{folder}/edges", EDGE_SCHEMA)
@@ -55,22 +58,22 @@ class EdgeFileIngest(StreamJob):
         return self._ledger.read().groupBy("file_name").agg(*totals)
 
 
-def screen_changes(changes: DataFrame, listing: DataFrame) -> DataFrame:
+def _field_fault() -> Column:
+    is_known = F.col("mark").isin(*MARKS).eqNullSafe(True)
+    return F.when(F.isnull("dst"), "no_target").when(~is_known, "bad_mark")
+
+
+def screen_changes(changes: DataFrame, listing: DataFrame) -> ScratchTable:
     """Add ``verdict``: the first fault of a change, or ``accepted``. Reads ``changes`` thrice."""
-    mentioned = listing.distinct().join(endpoints(changes).distinct(), "id", "left_semi")
-    known = mentioned.withColumn("listed", F.lit(True))
-    faulty = (
-        F.when(F.isnull("dst"), "no_target")
-        .when(F.isnull("mark") | ~F.col("mark").isin(*MARKS), "bad_mark")
-    )
-    well_formed = changes.where(faulty.isNull())
-    verdict = F.when(F.expr("src_listed AND dst_listed"), ACCEPTED).otherwise("unlisted_vertex")
-    return (
-        HotKeys.of_ends(well_formed)
-        .join_ends(well_formed, known, "left")
-        .select(*changes.columns, verdict.alias("verdict"))
-        .union(changes.withColumn("verdict", faulty).where(F.isnotnull("verdict")))
-    )
+    faulty = changes.withColumn("verdict", _field_fault()).where(F.isnotnull("verdict"))
+    well_formed = changes.where(_field_fault().isNull())
+    verdict = f"IF(src_listed AND dst_listed, '{ACCEPTED}', 'unlisted_vertex') AS verdict"
+    with ScratchTable(link_degrees(well_formed), "mentions", peak=F.max("degree")) as mentions:
+        ids = mentions.rows.select("id")
+        known = sift(listing, ids, mentions.count).distinct().join(ids, "id", "left_semi")
+        hubs = HotKeys.by_load(mentions.rows, "degree", at_most=mentions.metrics["peak"] or 0)
+        checked = hubs.join_ends(well_formed, known.withColumn("listed", F.lit(True)), "left")
+        return ScratchTable(checked.selectExpr(*changes.columns, verdict).union(faulty), "screened")
 
 
 class ChangeScreening(EventTimeJob):
@@ -90,10 +93,9 @@ class ChangeScreening(EventTimeJob):
         return self.delivered_once(stream)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        screened = ScratchTable(screen_changes(rows, self._listing), "screened")
-        self.accepted.append(batch, screened.rows.where(F.col("verdict") == ACCEPTED))
-        self.quarantine.append(batch, screened.rows.where(F.col("verdict") != ACCEPTED))
-        screened.discard()
+        with screen_changes(rows, self._listing) as screened:
+            self.accepted.append(batch, screened.rows.where(F.col("verdict") == ACCEPTED))
+            self.quarantine.append(batch, screened.rows.where(F.col("verdict") != ACCEPTED))
 
     def result(self) -> DataFrame:
         """``change_id, verdict`` from both tables."""

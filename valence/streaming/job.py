@@ -24,6 +24,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether a batch is computed in full and cached before write_batch sees it.
+    caches_batches = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,8 +43,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
-    def _consume(self, rows: DataFrame, batch: int) -> None:
-        # State is committed only by computing a batch, even one whose output is already stored.
+    def _write_cached(self, rows: DataFrame, batch: int) -> None:
         rows.persist()
         try:
             rows.write.format("noop").mode("overwrite").save()
@@ -72,7 +73,7 @@ class StreamJob(ABC):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self._consume)
+                .foreachBatch(self._write_cached if self.caches_batches else self.write_batch)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
                 .trigger(**trigger)
                 .start()
@@ -86,6 +87,9 @@ class EventTimeJob(StreamJob):
     such as ``"60 days"``, state expires and changes that much older than the newest are ignored.
     """
 
+    # State is committed only by computing a batch, even one whose output is already stored.
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder)
         self._max_lateness = max_lateness

@@ -65,17 +65,16 @@ class LiveRatios(StreamJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.edges.merge(batch, rows)
         moved = endpoint_degrees(self.edges.deltas(batch), ["friend_out", "foe_out"], "weight")
-        shifts = ScratchTable(moved.toDF("id", "friends", "foes"), "shifts")
-        standing = (
-            self._ratios.read(before=batch, among=shifts.rows.select("id"))
-            .drop("ratio")
-            .union(shifts.rows)
-            .groupBy("id")
-            .agg(F.sum("friends").alias("friends"), F.sum("foes").alias("foes"))
-            .withColumn("ratio", friend_foe_ratio("friends", "foes"))
-        )
-        self._ratios.upsert(batch, standing, delete=F.col("friends") + F.col("foes") == 0)
-        shifts.discard()
+        with ScratchTable(moved.toDF("id", "friends", "foes"), "shifts") as shifts:
+            standing = (
+                self._ratios.look_up(shifts, "id", before=batch)
+                .drop("ratio")
+                .union(shifts.rows)
+                .groupBy("id")
+                .agg(F.sum("friends").alias("friends"), F.sum("foes").alias("foes"))
+                .withColumn("ratio", friend_foe_ratio("friends", "foes"))
+            )
+            self._ratios.upsert(batch, standing, delete=F.col("friends") + F.col("foes") == 0)
 
     def result(self) -> DataFrame:
         return self._ratios.read()
