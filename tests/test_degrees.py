@@ -76,6 +76,13 @@ def test_plot_series_are_cut_but_not_rescaled(small_graph):
     assert_rows(series, [("in", 0, 0.5, -0.30103), ("in", 2, 0.25, -0.60206)], rel=1e-6)
 
 
+def test_a_limit_on_friends_shows_as_the_only_spike(spark):
+    counts = {degree: 10**7 // degree**2 for degree in range(1, 300)} | {200: 900, 5_000: 2}
+    rows = [("out", degree, count) for degree, count in counts.items()]
+    histogram = frame(spark, rows, "kind string, degree long, vertex_count long")
+    assert_rows(distributions.spikes(histogram).where("is_spike").select("degree"), [(200,)])
+
+
 def test_equal_degrees_have_no_spread_and_no_inequality(spark):
     ring = graph_of(spark, [1, 2, 3], [(1, 2, True), (2, 3, True), (3, 1, True)])
     histogram = distributions.degree_histogram(ring, ["in"])

@@ -5,11 +5,11 @@ take effect in order of ``changed_at``, then ``change_id``, whenever they arrive
 change is an exact copy of its row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valence.functions.dates import seconds_between
-from valence.functions.numeric import share_of_group
+from valence.functions.numeric import power_of_two_floor, share_of_group
 from valence.operators.ordering import with_adjacent
 from valence.operators.sieve import sift
 from valence.operators.skew import HotKeys
@@ -102,6 +102,20 @@ def transition_counts(changes: DataFrame) -> DataFrame:
     )
 
 
+def lateness_profile(changes: DataFrame) -> DataFrame:
+    """Count changes, usable or not, in power-of-two bands of whole seconds until they arrived."""
+    delay = F.floor(seconds_between("changed_at", "received_at"))
+    count = F.sum("change_count")
+    this_late = count.over(Window.orderBy(F.desc("delay_low"))) / count.over(Window.partitionBy())
+    return (
+        changes.groupBy("change_id", power_of_two_floor(delay).alias("delay_low"))
+        .count()
+        .groupBy("delay_low")
+        .agg(F.count("*").alias("change_count"), F.sum(F.col("count") - 1).alias("redeliveries"))
+        .withColumn("tail_share", this_late)
+    )
+
+
 def arrival_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     """Cut a stored feed into ``count`` equal spans of ``received_at``, the same on every run."""
     received = F.unix_micros("received_at")

@@ -79,6 +79,21 @@ def log_binned(histogram: DataFrame) -> DataFrame:
     )
 
 
+def spikes(histogram: DataFrame, width: int = 5, deviations: float = 5.0) -> DataFrame:
+    """Compare each degree above ``width`` with the ``width`` degrees on either side of it.
+
+    A spike has at least twice their mean count, and exceeds it by more than chance would allow.
+    """
+    nearby = Window.partitionBy("kind").orderBy("degree").rangeBetween(-width, width)
+    count, expected = F.col("vertex_count"), F.col("expected_count")
+    excess_allowed = F.greatest(expected, deviations * F.sqrt(expected + 1))
+    return (
+        histogram.withColumn("expected_count", (F.sum(count).over(nearby) - count) / (2 * width))
+        .where(F.col("degree") > width)
+        .withColumn("is_spike", count - expected >= excess_allowed)
+    )
+
+
 def joint_distribution(graph: SignedGraph, pairings: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Joint and conditional distributions for named pairs of degree kinds."""
     kinds = sorted({kind for pairing in pairings.values() for kind in pairing})

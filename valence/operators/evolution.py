@@ -29,6 +29,7 @@ from valence.operators.degrees import (
     edge_ends,
     per_listed_vertex,
 )
+from valence.operators.sieve import sift
 from valence.scratch import ScratchTable, materialize
 
 
@@ -150,12 +151,12 @@ def degree_drift(graph: SignedGraph, changes: DataFrame) -> DataFrame:
 def attachment_curve(graph: SignedGraph, changes: DataFrame) -> DataFrame:
     """New incoming pairs per listed vertex, in power-of-two bands of stored in-degree."""
     first_mark = F.min_by("mark", F.struct(*CHANGE_ORDER))
-    gains = (
-        usable_changes(changes, (FRIEND, FOE))
-        .groupBy(*PAIR)
-        .agg((first_mark == FRIEND).alias("gained_friend"))
-        .join(graph.edges.select(*PAIR).distinct(), list(PAIR), "left_anti")
-        .select(F.col("dst").alias("id"), "gained_friend")
+    by_pair = usable_changes(changes, (FRIEND, FOE)).groupBy(*PAIR)
+    marked = ScratchTable(by_pair.agg((first_mark == FRIEND).alias("gained_friend")), "marked")
+    # The larger side of this anti join would be shuffled however few the marked pairs are.
+    stored = sift(graph.edges.select(*PAIR), marked.rows.select(*PAIR), marked.count, few_keys=0)
+    gains = marked.rows.join(stored.distinct(), list(PAIR), "left_anti").selectExpr(
+        "dst AS id", "gained_friend"
     )
     rows = edge_ends(graph.edges, ["in"]).unionByName(gains, allowMissingColumns=True)
     return (

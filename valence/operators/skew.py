@@ -17,6 +17,7 @@ from valence.scratch import ScratchTable
 
 SLICE_ROWS_SETTING = "spark.valence.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
+_PROBED_PER_SLICE = 200
 
 # Together these bound what is collected and how many copies of partner rows are made.
 _MOST_KEYS = 1_000
@@ -80,8 +81,14 @@ class HotKeys:
 
     @classmethod
     def of_groups(cls, rows: DataFrame, *keys: str, at_most: float = inf) -> "HotKeys":
-        """Count the rows of each combination of ``keys`` and pick the hot ones."""
-        return cls.by_load(rows.groupBy(*keys).count(), "count", keys, at_most=at_most)
+        """Estimate the rows of each combination of ``keys`` and pick the hot ones.
+
+        A hot key stands out in a small probe, which spares a full shuffle. The estimate decides
+        only how rows are spread over tasks, never which rows take part.
+        """
+        share = min(1.0, _PROBED_PER_SLICE / slice_rows(rows.sparkSession))
+        probed = rows.select(*keys).sample(share, seed=1).groupBy(*keys).count()
+        return cls.by_load(probed, F.col("count") / share, keys, at_most=at_most)
 
     @classmethod
     def of_table(cls, table: ScratchTable, *keys: str) -> "HotKeys":
@@ -90,7 +97,7 @@ class HotKeys:
 
     @classmethod
     def of_ends(cls, pairs: DataFrame) -> "HotKeys":
-        """Count how often each vertex is ``src`` or ``dst`` and pick the hot ones."""
+        """Estimate how often each vertex is ``src`` or ``dst`` and pick the hot ones."""
         return cls.of_groups(pairs.select(F.explode(F.array("src", "dst")).alias("id")), "id")
 
     def __bool__(self) -> bool:

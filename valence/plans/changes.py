@@ -62,6 +62,15 @@ def mark_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.transition_counts(read_changes(spark, data_dir))
 
 
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late changes arrive, which tells what a stream's lateness limit would put at risk.
+
+    Delays are banded by powers of two, from ``delay_low`` seconds; band 0 includes clocks that run
+    ahead. Returns ``change_count, redeliveries`` and the ``tail_share`` that is at least this late.
+    """
+    return changes.lateness_profile(read_changes(spark, data_dir))
+
+
 def monthly_network_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's headline figures at the end of each month.
 

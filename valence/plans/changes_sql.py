@@ -36,6 +36,17 @@ SELECT mark, next_mark, count(*) AS change_count,
        count(*) / sum(count(*)) OVER (PARTITION BY mark) AS share
 FROM spells GROUP BY mark, next_mark"""
 
+FEED_LATENESS_PROFILE_SQL = """
+WITH delays AS (
+    SELECT change_id, (epoch_us(received_at) - epoch_us(changed_at)) // 1000000 AS delay
+    FROM edge_changes),
+bands AS (
+    SELECT if(delay < 1, 0, 2 ** floor(log2(greatest(delay, 1))))::BIGINT AS delay_low,
+           count(DISTINCT change_id) AS change_count, count(*) - change_count AS redeliveries
+    FROM delays GROUP BY 1)
+SELECT *, sum(change_count) OVER (ORDER BY delay_low DESC) / sum(change_count) OVER () AS tail_share
+FROM bands"""
+
 MONTHLY_NETWORK_SNAPSHOTS_SQL = f"""
 WITH {VERTICES}, {EDGES}, {CHANGES},
 months AS (SELECT DISTINCT date_trunc('month', utc)::DATE AS month_start FROM changes),

@@ -104,6 +104,15 @@ def log_binned_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.log_binned(_histogram(spark, data_dir))
 
 
+def degree_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees that are far more common than those around them, as limits and bots produce.
+
+    Returns, for every ``kind`` and ``degree`` above 5, its ``vertex_count``, the ``expected_count``
+    from the ten nearest degrees, and whether it ``is_spike``.
+    """
+    return distributions.spikes(_histogram(spark, data_dir))
+
+
 def joint_degree_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-degree against out-degree, and friends marked against foes marked.
 

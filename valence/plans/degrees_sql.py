@@ -78,6 +78,18 @@ SELECT kind, bin_low, bin_high, count(*) AS vertex_count,
        count(*) / (SELECT count(*) FROM vertices) / (bin_high - bin_low + 1) AS density
 FROM binned GROUP BY kind, bin_low, bin_high"""
 
+DEGREE_SPIKES_SQL = f"""
+WITH {STORED_GRAPH},
+compared AS (
+    SELECT kind, degree, vertex_count,
+           (SELECT coalesce(sum(vertex_count), 0) FROM distribution n
+            WHERE n.kind = d.kind AND abs(n.degree - d.degree) BETWEEN 1 AND 5
+           ) / 10 AS expected_count
+    FROM distribution d WHERE degree > 5)
+SELECT *, vertex_count >= 2 * expected_count
+          AND vertex_count - expected_count >= 5 * sqrt(expected_count + 1) AS is_spike
+FROM compared"""
+
 JOINT_DEGREE_DISTRIBUTIONS_SQL = f"""
 WITH {STORED_GRAPH}
 SELECT pairing, first_degree, second_degree, count(*) AS vertex_count,

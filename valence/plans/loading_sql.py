@@ -24,6 +24,16 @@ SELECT file_name, sign_token, count(*) AS line_count,
        sign_token = '+1' AS is_friend, sign_token IN ('+1', '-1') AS is_standard
 FROM parsed_edges WHERE outcome = 'loaded' GROUP BY file_name, sign_token"""
 
+CRAWL_FILE_OVERLAP_SQL = f"""
+WITH {PARSED_LINES},
+loaded AS (
+    SELECT file_name, concat_ws(' ', src, dst, sign_token = '+1') AS edge
+    FROM parsed_edges WHERE outcome = 'loaded'),
+spread AS (SELECT edge, count(DISTINCT file_name) AS files FROM loaded GROUP BY edge)
+SELECT file_name, count(*) AS edge_count, count(DISTINCT edge) AS distinct_edges,
+       count(DISTINCT edge) FILTER (files > 1) AS shared_edges
+FROM loaded JOIN spread USING (edge) GROUP BY file_name"""
+
 ASSEMBLE_GRAPH_SQL = f"""
 WITH {VERTICES},
 unlisted AS (

@@ -4,7 +4,9 @@ A vertex line is one integer. An edge line is source, target and sign, separated
 tabs or commas; further tokens are ignored and lines that start with ``%`` are comments.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valence.functions import parsing
@@ -103,6 +105,23 @@ def audit_sign_tokens(lines: DataFrame) -> DataFrame:
     )
 
 
+def audit_file_overlap(lines: DataFrame) -> DataFrame:
+    """Count each file's edges, its different edges, and those that another file holds too."""
+    edge = ("src", "dst", "is_friend")
+    return (
+        loadable_edges(parse_edge_lines(lines))
+        .groupBy("file_name", *edge)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("files", F.count("*").over(Window.partitionBy(*edge)))
+        .groupBy("file_name")
+        .agg(
+            F.sum("copies").alias("edge_count"),
+            F.count("*").alias("distinct_edges"),
+            F.count_if(F.col("files") > 1).alias("shared_edges"),
+        )
+    )
+
+
 def _screen(parsed: DataFrame, quarantine_dir: str | None, table: str) -> None:
     malformed = with_file_name(rejected(parsed).select("path", "line", "reason"))
     if quarantine_dir is not None:
@@ -153,6 +172,6 @@ def export_graph(graph: SignedGraph, folder: str) -> dict[str, str]:
         "edges": graph.edges.select(edge_line),
     }
     paths = {kind: f"{folder}/{kind}" for kind in lists}
-    for kind, lines in lists.items():
-        lines.write.mode("overwrite").text(paths[kind])
+    writes = [partial(lists[kind].write.mode("overwrite").text, paths[kind]) for kind in lists]
+    side_by_side(graph.edges.sparkSession, *writes)
     return paths
