@@ -27,13 +27,14 @@ class Adjacency:
     what you need before the block ends.
 
     Queries that start from ``arcs`` or :meth:`send` run in ``session``, which is tuned for loops.
-    Hand their results back with :meth:`ScratchTable.read_in`.
+    Hand their results back with :meth:`ScratchTable.read_in`. Partitions are sized for a state of
+    up to ``rows_per_vertex``.
     """
 
-    def __init__(self, arcs: DataFrame):
+    def __init__(self, arcs: DataFrame, rows_per_vertex: int = 1):
         self._stored = ScratchTable(arcs, "arcs")
         self.arc_count = self._stored.count
-        self.session = loop_session(arcs.sparkSession, self.arc_count)
+        self.session = loop_session(arcs.sparkSession, self.arc_count * rows_per_vertex)
         self.arcs = self._stored.read_in(self.session)
         self.hubs = HotKeys.of_groups(self.arcs, "src", at_most=self.arc_count)
         self._keys = ["src", SLICE] if self.hubs else ["src"]

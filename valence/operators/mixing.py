@@ -13,7 +13,7 @@ from valence.operators.distributions import count_degrees
 from valence.operators.ordering import with_position
 from valence.operators.skew import HotKeys
 from valence.operators.statistics import in_top_percent, with_running_counts
-from valence.operators.views import answered_pairs, both_directions
+from valence.operators.views import both_directions, two_way_links
 from valence.scratch import materialize
 
 
@@ -96,9 +96,13 @@ def neighbour_degrees(links: DataFrame) -> DataFrame:
 def reciprocity(edges: DataFrame) -> DataFrame:
     """Count ordered pairs by their sign and by the ``answer`` of the reverse pair."""
     return (
-        answered_pairs(edges)
+        two_way_links(edges)
+        .groupBy("ahead", "back")
+        .count()
+        .selectExpr("stack(2, ahead, back, back, ahead) AS (is_friend, answer)", "count")
+        .dropna(subset="is_friend")
         .groupBy("is_friend", "answer")
-        .agg(F.count("*").alias("pair_count"))
+        .agg(F.sum("count").alias("pair_count"))
         .select(
             sign_name().alias("sign"),
             F.coalesce(sign_name("answer"), F.lit("none")).alias("answer"),

@@ -20,7 +20,9 @@ def sift(rows: DataFrame, keys: DataFrame, count: int, few_keys: int = _FEW_KEYS
     """
     if count <= few_keys:
         return rows
-    digest = f"xxhash64({', '.join(f'`{name}`' for name in keys.columns)})"
+    # Equal values of different types hash differently, so both sides are hashed as the wider type.
+    wider = rows.select(keys.columns).union(keys).dtypes
+    digest = "xxhash64({})".format(", ".join(f"cast(`{name}` AS {kind})" for name, kind in wider))
     word = f"pmod(shiftright({digest}, 32), {min(_MOST_WORDS, 1 + count // _KEYS_PER_WORD)})"
     places = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
     bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
