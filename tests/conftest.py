@@ -11,7 +11,7 @@ from valence.operators.skew import SLICE_ROWS_SETTING
 from valence.plans.catalog import JOBS
 from valence.session import create_session, derived_session
 
-# Small data then takes the paths that large data would: salted shuffle joins and sliced windows.
+# Small data then takes the paths that large data would: salted joins, sieves, sliced windows.
 # The time zone changes its clocks during the made-up feed, which no result may depend on.
 _STRAINED_SETTINGS = {
     SLICE_ROWS_SETTING: "12",

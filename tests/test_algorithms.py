@@ -6,11 +6,13 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests import brute_force
+from tests.networks import write_tables
 from tests.support import assert_rows, graph_of, rows_of, runs
 from valence.algorithms.communities import find_communities
 from valence.algorithms.components import connected_components
 from valence.algorithms.mutual_scores import hubs_and_authorities
 from valence.algorithms.ranks import pagerank
+from valence.plans.catalog import JOBS
 
 BUILT = ("awkward", "loops", "empty")
 
@@ -117,6 +119,12 @@ def test_communities_are_modular(outcome):
     assert brute_force.modularity(_friend_links(outcome.edges), community) >= 0.4
 
 
+@runs(["friend_communities", "two_camp_split", "approx_betweenness"], "awkward")
+def test_randomised_results_do_not_depend_on_order_or_partitioning(spark, outcome, tmp_path):
+    reordered = write_tables(tmp_path, {"signed_edges": outcome.edges})
+    assert rows_of(JOBS[outcome.job](spark, reordered)) == outcome.rows
+
+
 def test_cliques_on_a_ring_are_found(spark):
     groups = [range(first, first + 6) for first in (0, 10, 20)]
     cliques = [(a, b, True) for group in groups for a, b in combinations(group, 2)]

@@ -48,7 +48,7 @@ def test_upserts_and_deletes_with_and_without_compaction(spark, tmp_path, compac
 def test_sifting_keeps_every_match_and_few_other_rows(spark):
     rows = spark.range(200_000).selectExpr("id AS src", "id % 7 AS dst", "id % 100 = 0 AS wanted")
     narrower_keys = rows.where("wanted").selectExpr("int(src) AS src", "dst")
-    kept = sift(rows, narrower_keys, count=2_000, few_keys=10)
+    kept = sift(rows, narrower_keys, count=2_000, always=True)
     counts = dict(kept.groupBy("wanted").count().collect())
     assert counts[True] == 2_000
     assert counts[False] < 0.015 * 200_000

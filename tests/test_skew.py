@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.networks import LARGEST_ID, SMALLEST_ID
+from tests.networks import LARGEST_ID, SMALLEST_ID, change
 from tests.support import assert_rows, frame, query
+from valence.operators.changes import merge_floods
 from valence.operators.ordering import with_adjacent, with_position
 from valence.operators.similarity import similar_lists
 from valence.operators.skew import SLICE, HotKeys, grid_join
 from valence.operators.suggestions import suggest_friends
 from valence.operators.views import both_directions
 from valence.plans.structure_sql import FRIEND_SUGGESTIONS_SQL
-from valence.sources.tables import read_edges
+from valence.sources.tables import CHANGE_SCHEMA, read_edges
 
 
 @pytest.fixture
@@ -56,6 +57,12 @@ def test_a_grid_join_equals_the_plain_join(skewed):
     assert_rows(joined, skewed.join(other, "key"))
 
 
+def test_only_floods_of_redeliveries_are_merged_before_a_stream(strained):
+    flooded, repeated = change(1, 1, None, None, 0), change(2, 1, 2, "foe", 0)
+    feed = frame(strained, [flooded] * 500 + [repeated] * 2, CHANGE_SCHEMA)
+    assert_rows(merge_floods(feed), [flooded, repeated, repeated])
+
+
 def test_sliced_positions_equal_row_numbers(skewed):
     expected = F.row_number().over(Window.partitionBy("key").orderBy("value"))
     numbered = with_position(skewed, ["key"], ["value"], HotKeys.of_groups(skewed, "key"))

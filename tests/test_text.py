@@ -1,10 +1,12 @@
 """Reading and writing the text lists."""
 
 import gzip
+import random
+import re
 
 import pytest
 
-from tests.networks import EDGE_LINES, VERTEX_LINES
+from tests.networks import EDGE_LINES, LARGEST_ID, SMALLEST_ID, VERTEX_LINES
 from tests.support import assert_rows, frame
 from valence.sources import text
 from valence.sources.archive import unpack
@@ -28,6 +30,35 @@ def test_edge_lines_are_loaded_or_quarantined(spark, tmp_path):
     )
 
 
+def _read_by_hand(line):
+    """``src, dst, is_friend, reason`` of a line that is no comment."""
+    tokens = re.split("[ \t,]", line)
+    if not any(tokens[2:]):
+        return None, None, None, "too_few_tokens"
+    ids = [int(token) for token in tokens[:2] if re.fullmatch("[+-]?[0-9]+", token)]
+    if len(ids) < 2 or min(ids) < SMALLEST_ID or max(ids) > LARGEST_ID:
+        return None, None, None, "bad_id"
+    return *ids, tokens[2] == "+1", None
+
+
+def test_random_lines_parse_as_they_do_by_hand(spark):
+    # Made-up lines, glued together from pieces that lie on the edges of the format.
+    draw = random.Random(4)
+    tokens = ["7", "+1", "-1"] * 4 + ["", "", "+", "x", "é", "1\u2028", "9" * 18, "9" * 19]
+    gaps = [" ", "\t", ",", ""]
+    lines = [
+        "".join(draw.choice(tokens) + draw.choice(gaps) for _ in range(draw.randrange(7)))
+        for _ in range(5_000)
+    ]
+    parsed = text.parse_edge_lines(frame(spark, [(line,) for line in lines], "line string"))
+    by_hand = [(line, *_read_by_hand(line)) for line in lines]
+
+    loaded = text.loadable_edges(parsed).select("line", "src", "dst", "is_friend")
+    assert_rows(loaded, [row[:-1] for row in by_hand if not row[-1]])
+    rejected = text.rejected(parsed).select("line", "reason")
+    assert_rows(rejected, [(row[0], row[-1]) for row in by_hand if row[-1]])
+
+
 def test_vertex_lines_are_loaded_or_quarantined(spark, tmp_path):
     ids = text.load_vertices(spark, _write(tmp_path / "ids", VERTEX_LINES), str(tmp_path))
 

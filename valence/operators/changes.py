@@ -25,6 +25,19 @@ def usable_changes(changes: DataFrame, marks: tuple[str, ...] = MARKS) -> DataFr
     return changes.where(F.isnotnull("dst") & F.col("mark").isin(*marks))
 
 
+def merge_floods(changes: DataFrame) -> DataFrame:
+    """Reduce each change that was redelivered in bulk to one row; keep all other rows as they are.
+
+    A stream drops redeliveries only after its shuffle, so a flood would all land in one task. Here
+    the copies are merged inside every task first.
+    """
+    floods = HotKeys.of_groups(changes, "change_id")
+    if not floods:
+        return changes
+    in_flood = floods.is_hot(["change_id"])
+    return changes.where(~in_flood).union(changes.where(in_flood).distinct())
+
+
 def last_changes(changes: DataFrame, *within: str) -> DataFrame:
     """``changed_at, change_id, mark`` of the last usable change per pair and ``within``."""
     last = F.max(F.struct(*CHANGE_ORDER, "mark")).alias("last")

@@ -154,7 +154,7 @@ def attachment_curve(graph: SignedGraph, changes: DataFrame) -> DataFrame:
     by_pair = usable_changes(changes, (FRIEND, FOE)).groupBy(*PAIR)
     marked = ScratchTable(by_pair.agg((first_mark == FRIEND).alias("gained_friend")), "marked")
     # The larger side of this anti join would be shuffled however few the marked pairs are.
-    stored = sift(graph.edges.select(*PAIR), marked.rows.select(*PAIR), marked.count, few_keys=0)
+    stored = sift(graph.edges.select(*PAIR), marked.rows.select(*PAIR), marked.count, always=True)
     gains = marked.rows.join(stored.distinct(), list(PAIR), "left_anti").selectExpr(
         "dst AS id", "gained_friend"
     )

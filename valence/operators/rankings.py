@@ -40,7 +40,8 @@ def top_by_degree(
 ) -> DataFrame:
     """``kind, position, id, degree`` of the leading listed vertices with a positive degree.
 
-    Spark applies the rank limit inside every task before the shuffle by kind.
+    Spark applies the limit inside every task before the shuffle by kind. For a ``top`` above 1,000,
+    raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep it that way.
     """
     order = Window.partitionBy("kind").orderBy(F.desc("degree"), "id")
     return (

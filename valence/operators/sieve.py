@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark broadcasts this many keys by itself.
-_FEW_KEYS = 250_000
+from valence.operators.skew import slice_rows
+
+# Keys that fill no more than this many slices are few enough for Spark to broadcast by itself.
+_FEW_SLICES = 5
 # The filter has at most this many 64-bit words, however many keys go into it.
 _MOST_WORDS = 2**22
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 3
 
 
-def sift(rows: DataFrame, keys: DataFrame, count: int, few_keys: int = _FEW_KEYS) -> DataFrame:
+def sift(rows: DataFrame, keys: DataFrame, count: int, *, always: bool = False) -> DataFrame:
     """Drop most ``rows`` that match none of the ``count`` rows of ``keys``, during the scan.
 
     Every match is kept, and so are some other rows, so an exact join must follow. The keys are
     broadcast as a Bloom filter of bounded size. It passes about 1% of the other rows up to 16
-    million keys and gradually more beyond. Up to ``few_keys``, no filter is needed.
+    million keys and gradually more beyond. Few keys need no filter, unless ``always`` is set.
     """
-    if count <= few_keys:
+    if not always and count <= _FEW_SLICES * slice_rows(rows.sparkSession):
         return rows
     # Equal values of different types hash differently, so both sides are hashed as the wider type.
     wider = rows.select(keys.columns).union(keys).dtypes

@@ -117,6 +117,10 @@ class HotKeys:
         per_key = [F.expr(f"IF(`{key}` IN ({values}), {table}[`{key}`], 1)") for key in keys]
         return F.least(*per_key) if len(per_key) > 1 else per_key[0]
 
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key needs more than one slice."""
+        return self.slice_count(keys) > 1
+
     def deal(
         self, rows: DataFrame, keys: Sequence[str], name: str = SLICE, copies: bool = False
     ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from valence.operators.changes import arrival_batches
+from valence.operators.changes import arrival_batches, merge_floods
 from valence.scratch import new_folder
 from valence.sources.tables import read_changes, read_graph, read_table
 from valence.streaming.activity import DailyLeaders, HourlyActivity, MarkingSessions
@@ -16,7 +16,8 @@ _DELIVERIES = 3
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay_rows(job, arrival_batches(read_changes(job.spark, data_dir), _DELIVERIES))
+    feed = merge_floods(read_changes(job.spark, data_dir))
+    return replay_rows(job, arrival_batches(feed, _DELIVERIES))
 
 
 def stream_edge_file_ingest(
