@@ -117,7 +117,7 @@ def test_a_backfill_that_died_while_delivering_can_be_rerun(
 
     def write_and_die(folders, batch, writer):
         write(folders, batch, writer)
-        if folders.path.endswith("inbox") and batch == 1:
+        if folders.path == f"{tmp_path}/inbox" and batch == 1:
             (tmp_path / "inbox" / "batch=1" / "_SUCCESS").unlink()
             raise RuntimeError("simulated crash")
 
