@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +22,15 @@ class Folder:
         """Whether a file or folder exists below this one."""
         return self._files.exists(self._location.suffix(f"/{relative_path}"))
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Create a small file in the folder and return its address."""
+        stream = self._files.create(self._location.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.uri()}/{name}"
+
     def uri(self) -> str:
         """The full address, which is the same however the path was spelled."""
         return self._files.makeQualified(self._location).toString()

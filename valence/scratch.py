@@ -4,7 +4,6 @@ A written table cuts lineage and outlives any executor. Unlike a checkpointed RD
 optimizer its true size, supports column pruning and can be removed once a loop has moved on.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,21 +18,20 @@ from valence.session import derived_session
 _PARENT_SETTING = "spark.valence.scratchFolder"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, or of the warehouse if no folder is named."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="valence-"))
-    return context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    )
+    return f"{root.rstrip('/')}/valence-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, grouped with the others of this application."""
-    parent = spark.conf.get(_PARENT_SETTING, None)
-    parent = parent or f"{_shared_root(spark)}/valence-{spark.sparkContext.applicationId}"
+    parent = spark.conf.get(_PARENT_SETTING, None) or application_folder(spark)
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
