@@ -6,9 +6,9 @@ both classes, with continuation counts at the lower orders. A class discounts it
 backs off to the shared model.
 
 Toxic examples are few, and chance differences in thousands of harmless n-grams would drown the
-telling ones. A class therefore keeps its own estimate only for *distinctive* n-grams, whose rates in
-the two classes demonstrably differ several times over; all others take the shared estimate. Each
-context is then normalised again.
+telling ones. The classes therefore keep their own estimates only for *distinctive* n-grams, which
+are demonstrably several times as frequent in toxic text; all others take the shared estimate, so a
+language or topic that the toxic examples lack excuses nothing. Each context is normalised again.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ import numpy as np
 ORDER = 8
 
 _DISCOUNT = 0.75
-# An n-gram is distinctive if a likelihood-ratio test rejects that its rates are within this factor.
+# An n-gram is distinctive if a likelihood-ratio test finds its toxic rate above this multiple.
 _TOLERATED_RATIO = 3.0
 _LEAST_EVIDENCE = 7.0
 
@@ -47,7 +47,7 @@ def shared_probabilities(ngrams: np.ndarray, counts: np.ndarray, order: int = OR
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The G statistic against the closest ratio of class rates that is tolerated."""
     ordinary, toxic = counts / np.maximum(totals, 1) + 1e-12
-    tolerated = np.clip(toxic / ordinary, 1 / _TOLERATED_RATIO, _TOLERATED_RATIO)
+    tolerated = np.minimum(toxic / ordinary, _TOLERATED_RATIO)
     exposure = np.stack([totals[0], totals[1] * tolerated])
     expected = counts.sum(axis=0) * exposure / exposure.sum(axis=0)
     surprise = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
