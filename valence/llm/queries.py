@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valence.llm.embedding_dedup import CosineRule, find_similar_vectors
 from valence.llm.exact_dedup import find_exact_copies
 from valence.llm.mixing import plan_mix
+from valence.llm.near_dedup import NearCopyRule, find_near_copies
 from valence.llm.packing import pack_documents
+from valence.llm.personal_data import SEED_KINDS, find_personal_data
 from valence.llm.token_files import read_token_files, write_token_files
 from valence.llm.tokenizing import tokenizer_file
 from valence.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from valence.llm.url_filter import Rule, judge_urls
 from valence.scratch import new_folder
 from valence.sources.tables import table_path
 
@@ -17,6 +21,12 @@ MIX = {"weights": (3, 1, 2), "budget_ratio": 1.5, "max_epochs": 2}
 SEQUENCES = {"capacity": 2048, "end_id": 0}
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,6 +54,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label that are linked by cosines of 0.93 or more.
+
+    Columns: ``vec_id``; ``n_links``, the other vectors linked directly; ``component_id``, the
+    smallest id that links lead to; ``kept``, whether that is the vector's own.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return find_similar_vectors(embeddings, CosineRule(threshold=0.93))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes into a mix half as large again as the corpus.
 
@@ -71,11 +91,59 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: ``doc_id``; ``keep_id``, the id that stays; ``group_size``; ``kept``; ``text_sha256``,
     the digest of the lower-cased text.
     """
-    return find_exact_copies(read_corpus_table(spark, data_dir, "documents"), "largest").drop(
-        "row_key"
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_exact_copies(docs, keep="largest").drop("row_key")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are linked by sharing 80% of their four-word shingles.
+
+    Columns: ``doc_id``; ``n_shingles``, its distinct shingles; ``component_id``, the smallest id
+    that links lead to; ``kept``, whether that is the document's own.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_near_copies(docs, NearCopyRule(shingle_words=4, threshold=0.8)).drop("row_key")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data.
+
+    Columns: ``doc_id``; ``n_email, n_ip, n_card, n_phone``; ``spans``, all of them as
+    ``kind:start:end`` with commas between; ``base_sha256``, the digest of that list without the
+    identifiers that were discovered from their context.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SEED_KINDS),
+        F.sha2(listed(of_kinds(*SEED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked.
+
+    A path that ends in a number names the document on that page. The tree learns from the pages
+    whose document is labelled; low quality or toxicity makes a page bad.
+    Columns: ``page_id, host, path``; ``rule``, the longest that fits; ``verdict``; the path's
+    ``template`` and its ``purity``, the smoothed share of bad pages.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    number = F.regexp_extract("url", r"://[^?#]*/([0-9]+)(?:\.html?|/)?(?:[?#]|$)", 1)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    verdicts = labels.groupBy("doc_id").agg(F.expr("bool_or(quality = 0 OR toxic = 1) AS is_bad"))
+    named = pages.select("url", number.try_cast("long").alias("doc_id")).distinct()
+    return judge_urls(pages, named.join(verdicts, "doc_id"), URL_RULES)
+
+
 def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the documents as compressed token ids, and list what can be read back.
 
