@@ -5,7 +5,7 @@ into common leaves, and every pair in a leaf is either compared on its full sets
 be connected. Pairs are never listed, since one leaf may hold a third of the corpus:
 
 1. Sets that share leaves settle in a *block* of bounded size, inside which all are compared.
-2. Where a leaf spans several blocks, each sends one delegate to the next. That connects a large
+2. Where a leaf spans several blocks, each sends a few delegates to the next. That connects a large
    group of near copies at linear cost.
 3. Sets that are still outside the largest component of a leaf visit its other blocks.
 """
@@ -34,6 +34,7 @@ from valence.scratch import ScratchTable, materialize
 _CHUNK_BYTES = 2 << 20
 # Each set weighs this much more than its shingles, which bounds the sets in a block as well.
 _SET_OVERHEAD = 1_000
+_DELEGATES = 4
 _COLUMNS_PER_PRODUCT = 4_096
 _LINKS_PER_BATCH = 10_000
 
@@ -152,10 +153,18 @@ def _settle(leaves: DataFrame, sets: DataFrame, rule: NearCopyRule) -> ScratchTa
 
 
 def _delegates(seats: DataFrame) -> DataFrame:
-    """``id, block``: in each leaf, one member of each block visits the next block."""
-    chosen = seats.groupBy("node", "block").agg(F.min_by("id", F.xxhash64("id", "node")).alias("id"))
+    """``id, block``: a few members of each block visit the blocks that follow it in their leaves."""
+    by_lot = F.min_by("id", F.xxhash64("id", "node")).alias("id")
     following = F.lead("block").over(Window.partitionBy("node").orderBy("block"))
-    return chosen.select("id", following.alias("block")).dropna().distinct()
+    return (
+        seats.groupBy("node", "block")
+        .agg(by_lot)
+        .withColumn("host", following)
+        .where("host IS NOT NULL")
+        .groupBy("block", "host", F.pmod(F.xxhash64(F.lit(0), "id"), F.lit(_DELEGATES)))
+        .agg(F.min("id").alias("id"))
+        .selectExpr("id", "host AS block")
+    )
 
 
 def _stragglers(seats: DataFrame) -> ScratchTable:
