@@ -3,7 +3,7 @@
 Segments that look like numbers or ids become wildcards at once. The tree then grows one level per
 pass: of the branches below a template, those whose labelled pages are statistically like their
 siblings' merge into ``*``, subtrees and all, while one that stands out keeps its segment. A
-template's *purity* is its share of bad pages, smoothed towards that of its parent.
+template's *purity* is its share of bad pages, smoothed towards what the rest of its host suggests.
 
 Everything is counted by aggregates over distinct paths, so no host is ever gathered in one task.
 """
@@ -41,8 +41,8 @@ class TreeSettings:
     """How templates are told apart and judged.
 
     A branch stands out if a two-proportion test against its siblings gives a chi-square of
-    ``distinct_from``. A parent's purity counts like ``smoothing`` labelled pages. Templates with
-    labelled evidence are blocked from a purity of ``block_from``. A template has at most ``depth``
+    ``distinct_from``. The prior counts like ``smoothing`` labelled pages. Templates of hosts with
+    labelled pages are blocked from a purity of ``block_from``. A template has at most ``depth``
     segments and covers all that lies below them.
     """
 
@@ -84,34 +84,47 @@ def _stands_out(settings: TreeSettings) -> Column:
 
 
 def _grow(paths: DataFrame, settings: TreeSettings, scratch: ExitStack) -> DataFrame:
-    """Take ``host, segments, labelled, bad, template, purity`` rows down to their own templates."""
-    keep = scratch.enter_context
-    smoothed = (F.col("all_bad") + settings.smoothing * F.col("purity")) / (
-        F.col("all_labelled") + settings.smoothing
-    )
-    finished = []
+    """Take ``host, segments, labelled, bad, prior`` rows down to their templates.
+
+    ``all_labelled`` and ``all_bad`` are the counts of a row's current template. At each step the
+    pages that take other branches enter its prior, so no label is counted twice.
+    """
+
+    def smoothed(bad: Column, labelled: Column) -> Column:
+        return (bad + settings.smoothing * F.col("prior")) / (labelled + settings.smoothing)
+
+    keep, finished = scratch.enter_context, []
+    labelled, bad = F.col("own_labelled"), F.col("own_bad")
+    parted = smoothed(F.col("all_bad") - bad, F.col("all_labelled") - labelled)
+    unknown = F.lit(None).cast("long")
+    paths = paths.withColumns({"template": F.col("host"), "all_labelled": unknown, "all_bad": unknown})
     for level in range(settings.depth + 1):
-        totals = _tally(paths, "template").toDF("template", "all_labelled", "all_bad")
-        judged = paths.join(keep(ScratchTable(totals, "templates")).rows, "template").withColumns(
+        totals = _tally(paths, "template").toDF("template", "own_labelled", "own_bad")
+        arrived = paths.join(keep(ScratchTable(totals, "templates")).rows, "template").withColumns(
             {
-                "purity": smoothed if level else F.when(F.col("all_labelled") > 0, smoothed),
+                "prior": parted if level else F.when(labelled > 0, F.col("prior")),
+                "all_labelled": labelled,
+                "all_bad": bad,
                 "segment": F.get("segments", level),
             }
         )
-        judged = keep(ScratchTable(judged, "paths", deeper=F.count("segment")))
-        finished.append(judged.rows.where("segment IS NULL"))
-        if not judged.metrics["deeper"]:
+        arrived = arrived.select(*paths.columns, "segment")
+        arrived = keep(ScratchTable(arrived, "paths", deeper=F.count("segment")))
+        finished.append(arrived.rows.where("segment IS NULL"))
+        if not arrived.metrics["deeper"]:
             break
-        deeper = judged.rows.where("segment IS NOT NULL")
+        deeper = arrived.rows.where("segment IS NOT NULL")
         branches = _tally(deeper, "template", "segment", "all_labelled", "all_bad")
         distinct = branches.where(_stands_out(settings))
         distinct = distinct.selectExpr("template", "segment", "segment AS branch")
+        distinct = keep(ScratchTable(distinct, "branches")).rows
         paths = (
-            deeper.join(keep(ScratchTable(distinct, "branches")).rows, ["template", "segment"], "left")
+            deeper.join(distinct, ["template", "segment"], "left")
             .withColumn("template", F.concat_ws("/", "template", F.coalesce("branch", F.lit("*"))))
             .select(paths.columns)
         )
-    return reduce(DataFrame.unionByName, finished).select("host", "segments", "template", "purity")
+    purity = smoothed(F.col("all_bad"), F.col("all_labelled")).alias("purity")
+    return reduce(DataFrame.unionByName, finished).select("host", "segments", "template", purity)
 
 
 def judge_urls(
@@ -140,8 +153,7 @@ def judge_urls(
     with ExitStack() as scratch:
         overall = F.try_divide(F.sum("bad"), F.sum("labelled"))
         paths = scratch.enter_context(ScratchTable(paths, "paths", overall=overall))
-        prior = F.lit(paths.metrics["overall"]).cast("double")
-        roots = paths.rows.withColumns({"template": F.col("host"), "purity": prior})
+        roots = paths.rows.withColumn("prior", F.lit(paths.metrics["overall"]).cast("double"))
         templates = materialize(_grow(roots, settings, scratch), "templates")
     learned = F.when(F.col("purity") >= settings.block_from, "block").otherwise("allow")
     judged = located.join(templates, ["host", "segments"], "left")
