@@ -35,6 +35,7 @@ _CHUNK_BYTES = 2 << 20
 # Each set weighs this much more than its shingles, which bounds the sets in a block as well.
 _SET_OVERHEAD = 1_000
 _DELEGATES = 4
+_MOST_BROADCAST_IDS = 2_000_000
 _COLUMNS_PER_PRODUCT = 4_096
 _LINKS_PER_BATCH = 10_000
 
@@ -198,7 +199,9 @@ def _link(texts: DataFrame, sets: DataFrame, rule: NearCopyRule, scratch: ExitSt
     leaves = chosen_paths.shared_leaves(
         sets, rule.threshold, rule.recall, rule.leaf_size, rule.depth, scratch
     )
-    blocks = keep(_settle(leaves, sets, rule)).rows
+    settled = keep(_settle(leaves, sets, rule))
+    # While the candidates are few enough, they are picked out of the corpus without shuffling it.
+    blocks = F.broadcast(settled.rows) if settled.count <= _MOST_BROADCAST_IDS else settled.rows
     seats = leaves.select("node", "id").join(blocks, "id")
     shingled = map_batches(
         texts.join(blocks, "id").distinct(),
