@@ -35,6 +35,7 @@ _CHUNK_BYTES = 2 << 20
 # Each set weighs this much more than its shingles, which bounds the sets in a block as well.
 _SET_OVERHEAD = 1_000
 _DELEGATES = 4
+_VISITORS_PER_SHIFT = 200
 _MOST_BROADCAST_IDS = 2_000_000
 _COLUMNS_PER_PRODUCT = 4_096
 _LINKS_PER_BATCH = 10_000
@@ -105,7 +106,7 @@ def _block_links(rule: NearCopyRule, rows: Iterator[tuple]) -> Iterator[Links]:
     """The links in one block. Its residents come first; visitors pass through in bounded parties."""
     threshold = Fraction(rule.threshold).limit_denominator(1_000_000)
     ids, sets, residents, party = [], [], 0, 0
-    for _, is_visitor, identifier, shingles in rows:
+    for _, _, is_visitor, identifier, shingles in rows:
         if party > rule.block_shingles:
             yield _similar(threshold, residents, ids, sets)
             ids, sets, party = ids[:residents], sets[:residents], 0
@@ -121,7 +122,7 @@ def _compare_batches(rule: NearCopyRule, batches: Batches) -> Batches:
     chunks = in_chunks(batches, "shingles", _CHUNK_BYTES)
     rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values()))
     found = {"id": [], "root": []}
-    for _, block in groupby(rows, itemgetter(0)):
+    for _, block in groupby(rows, itemgetter(0, 1)):
         for ids, roots in _block_links(rule, block):
             found["id"] += ids.tolist()
             found["root"] += roots.tolist()
@@ -132,13 +133,27 @@ def _compare_batches(rule: NearCopyRule, batches: Batches) -> Batches:
         yield pa.record_batch(found)
 
 
-def _compare(hosts: DataFrame, sets: DataFrame, visits: DataFrame, rule: NearCopyRule) -> DataFrame:
-    """The links among ``hosts`` of one block, and between them and the sets that visit it."""
-    visitors = sets.drop("block").join(visits, "id").withColumn("is_visitor", F.lit(True))
-    met = hosts.withColumn("is_visitor", F.lit(False)).unionByName(visitors)
-    ordered = met.repartition("block").sortWithinPartitions("block", "is_visitor")
-    rows = ordered.select("block", "is_visitor", "id", "shingles")
-    return map_batches(rows, partial(_compare_batches, rule), "id long, root long")
+def _compare(
+    sets: DataFrame, visits: DataFrame, unvisited_too: bool, rule: NearCopyRule, scratch: ExitStack
+) -> DataFrame:
+    """The links among the ``sets`` of each block, and between them and the sets that visit it.
+
+    A much visited block is copied, and receives its visitors in several shifts.
+    """
+    shifts = visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITORS_PER_SHIFT).alias("shifts"))
+    shifts = scratch.enter_context(ScratchTable(shifts, "shifts")).rows
+    residents = sets.join(shifts, "block", "left" if unvisited_too else "inner").selectExpr(
+        "block",
+        "explode(sequence(0L, coalesce(shifts, 1) - 1)) AS shift",
+        "false AS is_visitor",
+        "id",
+        "shingles",
+    )
+    visitors = visits.join(shifts, "block").join(sets.drop("block"), "id")
+    visitors = visitors.selectExpr("block", "pmod(hash(id), shifts)", "true", "id", "shingles")
+    met = residents.union(visitors).repartition("block", "shift")
+    ordered = met.sortWithinPartitions("block", "shift", "is_visitor")
+    return map_batches(ordered, partial(_compare_batches, rule), "id long, root long")
 
 
 def _settle(leaves: DataFrame, sets: DataFrame, rule: NearCopyRule) -> ScratchTable:
@@ -209,13 +224,14 @@ def _link(texts: DataFrame, sets: DataFrame, rule: NearCopyRule, scratch: ExitSt
         "id long, block long, shingles binary",
     )
     full_sets = keep(ScratchTable(shingled, "sets")).rows
-    found = keep(components(_compare(full_sets, full_sets, _delegates(seats), rule))).rows
+    compare = partial(_compare, full_sets, rule=rule, scratch=scratch)
+    delegates = keep(ScratchTable(_delegates(seats), "visits")).rows
+    found = keep(components(compare(delegates, unvisited_too=True))).rows
     component = F.coalesce("component_id", "id")
     visits = keep(_stragglers(seats.join(found, "id", "left").withColumn("component_id", component)))
     if not visits.count:
         return found
-    hosts = full_sets.join(visits.rows.select("block").distinct(), "block")
-    return keep(components(found.union(_compare(hosts, full_sets, visits.rows, rule)))).rows
+    return keep(components(found.union(compare(visits.rows, unvisited_too=False)))).rows
 
 
 def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
