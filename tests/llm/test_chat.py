@@ -22,10 +22,10 @@ HOSTILE = st.lists(st.sampled_from([*CONTROLS, *"<>[]/\\s|\n "])).map("".join)
 
 def _check_round_trip(formatted, rows):
     expected, found, trained = defaultdict(list), defaultdict(list), defaultdict(str)
-    cleaned = [(turn is None, turn or 0, role or "", text or "", key) for key, turn, role, text in rows]
+    cleaned = [(n is None, n or 0, role or "", text or "", key) for key, n, role, text in rows]
     for _, _, role, text, conv_id in sorted(cleaned, key=lambda row: row[:4]):
         expected[conv_id].append((role, text))
-    for part in sorted(read_conversations(formatted, VOCABULARY).collect(), key=lambda row: row.part):
+    for part in read_conversations(formatted, VOCABULARY).orderBy("part").collect():
         found[part.conv_id] += zip(part.roles, part.texts)
         trained[part.conv_id] += part.loss_text
     assert found == expected
@@ -62,7 +62,7 @@ def test_odd_rows_round_trip(spark):
     _check_round_trip(formatted, rows)
     conversations = formatted.collect()
     assert [row.part for row in conversations] == [0] * 5
-    special = [token for row in conversations for token in row.input_ids if token >= FIRST_SPECIAL_ID]
+    special = [n for row in conversations for n in row.input_ids if n >= FIRST_SPECIAL_ID]
     assert len(special) == 3 * len(rows)
 
 

@@ -89,4 +89,5 @@ def test_no_rows(spark):
 
 def test_the_job_matches_its_statement(spark, data_dirs):
     data_dir = data_dirs["sf0.01"]
-    assert_rows(queries.similar_embeddings(spark, data_dir), query(data_dir, SIMILAR_EMBEDDINGS_SQL))
+    expected = query(data_dir, SIMILAR_EMBEDDINGS_SQL)
+    assert_rows(queries.similar_embeddings(spark, data_dir), expected)

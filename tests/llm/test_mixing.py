@@ -27,7 +27,8 @@ def _corpus(documents_by_source):
 
 def test_running_totals_span_the_ranges_of_a_hot_group(spread):
     chance = random.Random(1)
-    rows = [(chance.choice([None, None, None, "a", "b"]), n, chance.randrange(9)) for n in range(400)]
+    keys = [None, None, None, "a", "b"]
+    rows = [(chance.choice(keys), place, chance.randrange(9)) for place in range(400)]
     expected = [(*row, sum(r[2] for r in rows[: row[1] + 1] if r[0] == row[0])) for row in rows]
     given = table(spread, rows, "key string, place long, value long")
     with running_total(given, ["key"], ["place"], "value", "total") as totals:
@@ -51,7 +52,8 @@ def test_targets_order_and_repeatability(spark, spread):
         taken = Counter()
         for start, size, source in uses:
             taken[source] += size * (start < share * 9_000)
-        assert taken == pytest.approx({name: share * words for name, words in targets.items()}, abs=30)
+        expected = {name: share * words for name, words in targets.items()}
+        assert taken == pytest.approx(expected, abs=30)
 
     assert_rows(
         plan_mix(table(spark, rows[::-1], SCHEMA, 5), (3, 1, 2), 1.5, 2).select("doc_id", "starts"),

@@ -18,7 +18,7 @@ FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a_@.-+ ()0é😀\n", "1.2", "255.", "256", "007.", "x@y.z", "4111 1111", "11111111", "+1 "]
+FRAGMENTS = [*"a_@.-+ ()0é😀\n", *"1.2|255.|256|007.|x@y.z|4111 1111|11111111|+1 ".split("|")]
 
 
 def _is_valid(kind, value):
@@ -41,12 +41,14 @@ def _seeds(text):
 
 
 def _found(docs):
-    return [(row.doc_id, [span[:3] for span in row.spans]) for row in find_personal_data(docs).collect()]
+    found = find_personal_data(docs).collect()
+    return [(row.doc_id, [span[:3] for span in row.spans]) for row in found]
 
 
 def test_seeds_in_odd_rows_and_random_texts(spark):
     chance = random.Random(1)
-    rows = odd_documents() + [(100 + n, "".join(chance.choices(FRAGMENTS, k=40))) for n in range(800)]
+    rows = odd_documents()
+    rows += [(100 + n, "".join(chance.choices(FRAGMENTS, k=40))) for n in range(800)]
     rows += [(20, "😀 a@b.c_d@e.f 1.2.3.4.5.6.7.8 +4111-1111-1111-1111")] * 2
     found = _found(with_clashing_columns(table(spark, rows)))
     seeds = [(doc_id, [span for span in spans if span[0] in FORMS]) for doc_id, spans in found]
@@ -55,7 +57,8 @@ def test_seeds_in_odd_rows_and_random_texts(spark):
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
-    runs = ["1 " * 100_000, "7" * 200_000, "a" * 200_000 + " @", "a@b" + ".c" * 100_000, "a@b.c " * 9_000]
+    many = 100_000
+    runs = ["1 " * many, "77" * many, "aa" * many + " @", "a@b" + ".c" * many, "a@b.c " * 9_000]
     counts = [len(spans) for _, spans in sorted(_found(table(spark, enumerate(runs))))]
     assert counts == [0, 0, 0, 1, 9_000]
 

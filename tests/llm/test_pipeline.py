@@ -21,7 +21,8 @@ def test_planted_documents_go_and_clean_ones_stay(spark, tmp_path):
     clean = [(n, prose(n, 80)) for n in range(100, 300)]
     toxic = [(n, prose(n, 80) + " zorch" * 4) for n in range(300, 340)]
     planted = [(400, prose(100, 80).replace("a", "A")), (401, prose(101, 79))]
-    rows = [(i, text, f"s{i % 3}" if i else None) for i, text in clean + toxic + planted + odd_documents()]
+    texts = clean + toxic + planted + odd_documents()
+    rows = [(doc_id, text, f"s{doc_id % 3}" if doc_id else None) for doc_id, text in texts]
     labels = [(n, int(n >= 300)) for n in range(150, 330)]
     docs = _data_folder(spark, str(tmp_path), rows, labels)
 

@@ -52,7 +52,8 @@ def _checksum(ids):
 def test_cached_words_give_the_ids_of_whole_texts(path, texts):
     ids, bounds = _encoder(path).encode(pa.array(texts, pa.string()), 2)
     assert _encoder(path).cuts_texts
-    assert [run.tolist() for run in np.split(ids, bounds)[1:-1]] == [_ids(path, t, 2) for t in texts]
+    expected = [_ids(path, text, 2) for text in texts]
+    assert [run.tolist() for run in np.split(ids, bounds)[1:-1]] == expected
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
@@ -76,7 +77,7 @@ def test_the_coder_learns_from_contexts_of_two_ids():
     patterned = np.column_stack([pairs + [0, 16], 32 + pairs.sum(axis=1) % 16]).ravel()
     shuffled = chance.permutation(patterned)
     blocks = [encode_block(ids) for ids in (patterned, shuffled)]
-    assert (decode_block(blocks[0]) == patterned).all() and (decode_block(blocks[1]) == shuffled).all()
+    assert np.array_equal([decode_block(block) for block in blocks], [patterned, shuffled])
     assert len(blocks[0]) < 0.75 * len(blocks[1])
     assert len(blocks[1]) * 8 < 1.05 * np.log2(48) * len(shuffled)
 
@@ -85,7 +86,8 @@ def test_damage_to_any_byte_is_noticed():
     block = encode_block(np.arange(20))
     for place in range(len(block)):
         # Deliberately corrupted for the test.
-        for damaged in (block[:place], block[:place] + bytes([block[place] ^ 1]) + block[place + 1 :]):
+        flipped = block[:place] + bytes([block[place] ^ 1]) + block[place + 1 :]
+        for damaged in (block[:place], flipped):
             with pytest.raises(CorruptBlockError):
                 decode_block(damaged)
 
@@ -97,7 +99,8 @@ def test_token_files_hold_odd_rows_in_order(strained, tmp_path):
     write_token_files(with_clashing_columns(table(spark, rows)), path, BYTES, 2, block_tokens=1_000)
     stored = read_token_files(spark, path).orderBy("start").collect()
 
-    assert_rows([(r.doc_id, r.ids) for r in stored], [(i, _ids(BYTES, text, 2)) for i, text in rows])
+    expected = [(doc_id, _ids(BYTES, text, 2)) for doc_id, text in rows]
+    assert_rows([(r.doc_id, r.ids) for r in stored], expected)
     assert [r.doc_id for r in stored] == [*sorted(i for i, _ in rows if i is not None), None, None]
     assert [r.start for r in stored] == [0, *accumulate(r.n_tokens for r in stored[:-1])]
     assert all((r.n_tokens, r.ids_crc32) == (len(r.ids), _checksum(r.ids)) for r in stored)
@@ -117,7 +120,7 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 
 
 def _check_packing(pieces, rows, capacity):
-    """Check pieces and offsets, and return how many sequences there are beyond the least possible."""
+    """Check pieces and offsets, and count the sequences beyond the least possible."""
     expected = [
         (doc_id, piece, piece * capacity, len(ids), _checksum(ids))
         for doc_id, text in rows
@@ -139,7 +142,8 @@ def test_odd_rows_are_packed_and_assembled(spark):
     assert _check_packing(pieces, rows, 64) <= 1
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     for piece in pieces:
-        assert _checksum(sequences[piece.sequence_id][piece.offset :][: piece.length]) == piece.ids_crc32
+        placed = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert _checksum(placed) == piece.ids_crc32
 
 
 def test_underfull_bins_of_many_groups_are_merged(strained):

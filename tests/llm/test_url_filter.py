@@ -13,7 +13,7 @@ PAGES, EXAMPLES = "page_id long, url string", "url string, is_bad boolean"
 def test_hosts_paths_and_the_longest_rule(spark):
     deep = "/x" * 20_000
     cases = [
-        ("HTTP://A.Example.NET/en/Page?q=/de/#x", "a.example.net", "/en/Page", "example.net/en/", "allow"),
+        ("X://A.Example.NET/en/P?q=/de/#x", "a.example.net", "/en/P", "example.net/en/", "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net?/en/", "example.net", "", None, "allow"),
@@ -29,7 +29,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
     pages = with_clashing_columns(table(spark, [(n, case[0]) for n, case in numbered], PAGES))
-    examples = with_clashing_columns(table(spark, [(None, True), ("http://planet/", None)], EXAMPLES))
+    unusable = [(None, True), ("http://planet/", None)]
+    examples = with_clashing_columns(table(spark, unusable, EXAMPLES))
     rules = [*queries.URL_RULES, Rule("block", "tie.test", "/"), Rule("allow", "tie.test", "/")]
     judged = judge_urls(pages, examples, rules).drop("template", "purity")
     assert_rows(judged, [(n, *case[1:]) for n, case in numbered])
@@ -37,7 +38,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_templates_generalise_merge_and_reject(strained):
     labelled = [(f"shop.test/{part}/{n}", False) for part in ("news", "blog") for n in range(60)]
-    labelled += [(f"shop.test/tag/{a}{b}/page-{n}", True) for n, a in enumerate("abcde") for b in "uvwx"]
+    labelled += [(f"shop.test/tag/{a}{b}/page-{ord(a)}", True) for a in "abcde" for b in "uvwx"]
     labelled += [(f"calm.test/{part}/{n}", n == 0) for part in ("news", "blog") for n in range(30)]
     labelled += [(f"spam.test/{n}", True) for n in range(40)] + [("once.test/a", True)] * 50
     expected = {

@@ -68,7 +68,8 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         """``text`` without any control string."""
-        return self._to_break.sub(lambda match: match[0] + _ESCAPE, text.replace(_ESCAPE, _ESCAPE * 2))
+        doubled = text.replace(_ESCAPE, _ESCAPE * 2)
+        return self._to_break.sub(lambda match: match[0] + _ESCAPE, doubled)
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -88,7 +89,8 @@ class ChatTemplate:
 
     def parse(self, formatted: str) -> list[Turn]:
         """The turns that :meth:`render` was given."""
-        framed = re.findall("{}(.*?){}(.*?){}".format(*map(re.escape, self.markers)), formatted, re.S)
+        frame = "{}(.*?){}(.*?){}".format(*map(re.escape, self.markers))
+        framed = re.findall(frame, formatted, re.S)
         return [(self.unescape(role), self.unescape(text)) for role, text in framed]
 
 
@@ -106,7 +108,8 @@ def loss_mask(token_spans: np.ndarray, trained_spans: np.ndarray) -> np.ndarray:
 def _prepared(definition: bytes, template: ChatTemplate) -> tuple[Tokenizer, ChatTemplate]:
     """The tokenizer with the markers added, and the template escaping its special tokens too."""
     tokenizer = load_tokenizer(definition)
-    own = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
+    added = tokenizer.get_added_tokens_decoder().values()
+    own = [token.content for token in added if token.special]
     tokenizer.add_special_tokens(list(template.markers))
     return tokenizer, replace(template, reserved=(*template.reserved, *own))
 
@@ -134,7 +137,8 @@ def _format_parts(definition: Broadcast, template: ChatTemplate, batches: Batche
             encoding = tokenizer.encode(text, add_special_tokens=False)
             mask = loss_mask(np.array(encoding.offsets), np.array(spans, int).reshape(-1, 2))
             ids = np.array(encoding.ids, np.int32)
-            yield len(text), dict(conv_id=conv_id, part=part, text=text, input_ids=ids, loss_mask=mask)
+            row = dict(conv_id=conv_id, part=part, text=text, input_ids=ids, loss_mask=mask)
+            yield len(text), row
 
     return map(_with_typed_id, _batched(parts()))
 
@@ -174,8 +178,8 @@ def format_conversations(
     between turns into several rows with ascending ``part``; no turn is ever cut or left out.
 
     Null roles and texts are empty. Null turn numbers come last, and equal ones go by role and then
-    text, so repeated rows are repeated turns. The rows with a null ``conv_id`` are one conversation.
-    Other columns are ignored, and no rows give no rows.
+    text, so repeated rows are repeated turns. The rows with a null ``conv_id`` are one
+    conversation. Other columns are ignored, and no rows give no rows.
     """
     definition = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
     turns = turns.select(

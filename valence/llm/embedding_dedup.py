@@ -34,7 +34,11 @@ _SHARD_SCHEMA = (
 
 @dataclass(frozen=True)
 class CosineRule:
-    """Link from a cosine of ``threshold``. Beams double from ``beam`` until audits reach ``recall``."""
+    """Vectors are linked from a cosine of ``threshold``.
+
+    Beams double from ``beam`` until an audit reaches ``recall``. A shard holds about ``shard_size``
+    vectors, and a task two shards.
+    """
 
     threshold: float = 0.93
     recall: float = 0.99
@@ -42,7 +46,7 @@ class CosineRule:
     shard_size: int = 16_000
 
     def __post_init__(self) -> None:
-        if not (-1 <= self.threshold <= 1 and self.recall <= 1 and min(self.beam, self.shard_size) > 0):
+        if abs(self.threshold) > 1 or self.recall > 1 or min(self.beam, self.shard_size) < 1:
             raise ValueError("threshold must be a cosine, recall a share, and sizes above 0.")
 
 
@@ -100,7 +104,8 @@ class _Shard:
         overflows = (sizes.sum(axis=1) >= beam) | (beam >= len(self.vectors))
         sizes[overflows] = 0
         rows = np.repeat(np.arange(len(queries)), sizes.sum(axis=1))
-        found = self._by_leader[concatenated_ranges(self._crowd_starts[nodes].ravel(), sizes.ravel())]
+        crowds = concatenated_ranges(self._crowd_starts[nodes].ravel(), sizes.ravel())
+        found = self._by_leader[crowds]
         verified = np.einsum("ij,ij->i", queries[rows], self.vectors[found]) >= self._threshold
         more_rows, more = np.nonzero(self._exhaustive(queries[overflows]))
         rows = np.concatenate([rows[verified], np.flatnonzero(overflows)[more_rows]])
@@ -123,7 +128,7 @@ class _Shard:
         parts = [probes[part] for part in _slices(len(probes))]
         truth = np.concatenate([self._exhaustive(part).sum(axis=1) for part in parts])
         while beam < len(self.vectors):
-            found = [np.bincount(self.matches(part, beam)[0], minlength=len(part)) for part in parts]
+            found = [np.bincount(self.matches(p, beam)[0], minlength=len(p)) for p in parts]
             if np.mean(np.concatenate(found)[truth > 0] / truth[truth > 0]) >= recall:
                 break
             beam *= 2
@@ -182,11 +187,15 @@ def _search(index: ScratchTable, rule: CosineRule) -> DataFrame:
         "*", "shard AS asked", "explode(sequence(0L, shard)) AS asking"
     )
     askers = index.read_in(spark).drop("leader", "neighbours")
-    askers = askers.selectExpr("*", "shard AS asking", "explode(sequence(shard, shards - 1)) AS asked")
+    askers = askers.selectExpr(
+        "*", "shard AS asking", "explode(sequence(shard, shards - 1)) AS asked"
+    )
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graphs, askers = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (graphs, askers))
+    graphs = graphs.repartition(tasks, *meeting).groupBy(*meeting)
+    askers = askers.repartition(tasks, *meeting).groupBy(*meeting)
     return graphs.cogroup(askers).applyInArrow(
-        lambda graph, queries: _search_shard(rule, graph, queries), "id long, root long, n_links long"
+        lambda graph, queries: _search_shard(rule, graph, queries),
+        "id long, root long, n_links long",
     )
 
 

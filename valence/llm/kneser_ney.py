@@ -19,8 +19,8 @@ import numpy as np
 ORDER = 8
 
 _DISCOUNT = 0.75
-# An n-gram is distinctive if its toxic rate exceeds this multiple of its ordinary rate, and fully so
-# once a likelihood-ratio test of that reaches this statistic.
+# An n-gram is distinctive if its toxic rate exceeds this multiple of its ordinary rate, and fully
+# so once a likelihood-ratio test of that reaches this statistic.
 _TOLERATED_RATIO = 2.5
 _FULL_EVIDENCE = 8.0
 

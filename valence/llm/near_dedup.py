@@ -103,7 +103,7 @@ def _similar(threshold: Fraction, hosts: int, ids: list[int], sets: list[np.ndar
 
 
 def _block_links(rule: NearCopyRule, rows: Iterator[tuple]) -> Iterator[Links]:
-    """The links in one block. Its residents come first; visitors pass through in bounded parties."""
+    """The links in one block. Residents come first; visitors pass through in bounded parties."""
     threshold = Fraction(rule.threshold).limit_denominator(1_000_000)
     ids, sets, residents, party = [], [], 0, 0
     for _, _, is_visitor, identifier, shingles in rows:
@@ -165,11 +165,12 @@ def _settle(leaves: DataFrame, sets: DataFrame, rule: NearCopyRule) -> ScratchTa
         with ScratchTable(rooms.where("rooms > 1"), "rooms") as large:
             room = F.pmod(F.xxhash64("id"), F.coalesce("rooms", F.lit(1)))
             placed = homes.rows.join(large.rows, "home", "left")
-            return ScratchTable(placed.select("id", F.xxhash64("home", room).alias("block")), "blocks")
+            block = F.xxhash64("home", room).alias("block")
+            return ScratchTable(placed.select("id", block), "blocks")
 
 
 def _delegates(seats: DataFrame) -> DataFrame:
-    """``id, block``: a few members of each block visit the blocks that follow it in their leaves."""
+    """``id, block``: a few members of each block visit the next blocks in their leaves."""
     by_lot = F.min_by("id", F.xxhash64("id", "node")).alias("id")
     following = F.lead("block").over(Window.partitionBy("node").orderBy("block"))
     return (
@@ -228,7 +229,8 @@ def _link(texts: DataFrame, sets: DataFrame, rule: NearCopyRule, scratch: ExitSt
     delegates = keep(ScratchTable(_delegates(seats), "visits")).rows
     found = keep(components(compare(delegates, unvisited_too=True))).rows
     component = F.coalesce("component_id", "id")
-    visits = keep(_stragglers(seats.join(found, "id", "left").withColumn("component_id", component)))
+    labelled = seats.join(found, "id", "left").withColumn("component_id", component)
+    visits = keep(_stragglers(labelled))
     if not visits.count:
         return found
     return keep(components(found.union(compare(visits.rows, unvisited_too=False)))).rows

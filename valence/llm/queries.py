@@ -144,7 +144,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, named.join(verdicts, "doc_id"), URL_RULES)
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the documents as compressed token ids, and list what can be read back.
 
     Columns: ``doc_id``; ``start``, the ids of all documents before it; ``n_tokens``, with the end

@@ -30,7 +30,8 @@ NEAR_COPIES_SQL = rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER("text")}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), words AS (
-    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT doc_id, len(words) AS total, unnest(words) AS word,
+        generate_subscripts(words, 1) AS place
     FROM split
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward,

@@ -4,7 +4,7 @@ A block is cut into *lanes*, stretches of consecutive ids that are coded side by
 call advances thousands of range coders. The lanes share a model, which starts afresh in each block:
 
 - order 0 is the frequency of every symbol so far;
-- orders 1 and 2 each predict the symbol that usually follows the last one or two, with a confidence;
+- orders 1 and 2 each predict the usual successor of the last one or two symbols, with a confidence;
 - the mixer weighs the three by how often each was right before at the same confidences.
 
 Layout, little-endian: magic, number of ids, size of the alphabet field, the alphabet (the block's

@@ -54,7 +54,9 @@ def _gather_blocks(
         yield pending
 
 
-def _encode_shard(definition: Broadcast, end_id: int, block_tokens: int, batches: Batches) -> Batches:
+def _encode_shard(
+    definition: Broadcast, end_id: int, block_tokens: int, batches: Batches
+) -> Batches:
     written = 0
     for block, runs in enumerate(_gather_blocks(definition, end_id, block_tokens, batches)):
         doc_ids, lengths, ids = zip(*runs)

@@ -97,7 +97,8 @@ def _grow(paths: DataFrame, settings: TreeSettings, scratch: ExitStack) -> DataF
     labelled, bad = F.col("own_labelled"), F.col("own_bad")
     parted = smoothed(F.col("all_bad") - bad, F.col("all_labelled") - labelled)
     unknown = F.lit(None).cast("long")
-    paths = paths.withColumns({"template": F.col("host"), "all_labelled": unknown, "all_bad": unknown})
+    roots = {"template": F.col("host"), "all_labelled": unknown, "all_bad": unknown}
+    paths = paths.withColumns(roots)
     for level in range(settings.depth + 1):
         totals = _tally(paths, "template").toDF("template", "own_labelled", "own_bad")
         arrived = paths.join(keep(ScratchTable(totals, "templates")).rows, "template").withColumns(
@@ -135,9 +136,9 @@ def judge_urls(
 ) -> DataFrame:
     """Allow or block each row of ``page_id, url``, learning from ``examples`` (``url, is_bad``).
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the path
-    runs from there up to ``?`` or ``#``. Returns ``page_id, host, path, rule`` (the longest that
-    fits, or null), ``verdict`` (the rule's, else the template's), ``template`` and ``purity``.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the
+    path runs from there up to ``?`` or ``#``. Returns ``page_id, host, path, rule`` (the longest
+    that fits, or null), ``verdict`` (the rule's, else the template's), ``template`` and ``purity``.
 
     A null URL, or one without ``://``, has an empty host and path. A host without examples has a
     null purity and is allowed. Examples with a null are ignored; a repeated one counts once, and as
