@@ -18,9 +18,10 @@ from valence.scratch import materialize
 
 
 def _correlation(first: str, second: str) -> Column:
-    # The built-in corr raises on a constant column in ANSI mode.
-    spread = F.stddev_pop(first) * F.stddev_pop(second)
-    return F.try_divide(F.covar_pop(first, second), spread)
+    # Merged partial aggregates can leave a constant column with a tiny spread instead of none.
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    ratio = F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second))
+    return F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio)))
 
 
 def assortativity(edges: DataFrame) -> DataFrame:
