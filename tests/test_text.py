@@ -90,10 +90,17 @@ def test_unpacking_restores_every_archived_line(spark):
     # Made-up names that Spark would hide, escape or take for a null, each with awkward lines.
     names = ["_x", "a b%2F+:*.gz", "__HIVE_DEFAULT_PARTITION__"]
     lines = [(name, line) for name in names for line in ["1 2 +1", "", " ", "\x00"]]
+    lines += [(name, "\ufeff" * marks + "1 2 +1") for name in names for marks in (1, 1, 2)]
     path = unpack(frame(spark, lines, "file_name string, line string"))
     assert_rows(text.with_file_name(text.read_lines(spark, path)), lines)
 
 
+@pytest.mark.parametrize("lines", [["\ufeff7", "8"], ["8", "\ufeff7"], ["\ufeff7"] * 2 + ["8"]])
+def test_a_byte_order_mark_in_an_archived_line_is_rejected_in_any_order(spark, tmp_path, lines):
+    path = unpack(frame(spark, [(line,) for line in lines], "line string").coalesce(1))
+    assert_rows(text.load_vertices(spark, path, str(tmp_path)), [(8,)])
+
+
 def test_an_exported_graph_loads_back_unchanged(spark, data_dirs, small_graph, tmp_path):
     graph = read_graph(spark, data_dirs["awkward"])
     text.export_graph(small_graph, str(tmp_path))

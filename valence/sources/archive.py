@@ -1,17 +1,34 @@
 """Crawled text files that are archived as a table with one row per line."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import functions as F
 
 from valence.scratch import new_folder
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def file_writer(lines: DataFrame) -> DataFrameWriter:
     """A writer that restores archived lines unchanged, keeping the files apart if they are named.
 
-    Each file becomes a folder of parts, so a huge file is not funnelled through one task.
+    Each file becomes a folder of parts, so a huge file is not funnelled through one task. Readers
+    strip a byte-order mark from the start of a part. Lines that begin with that character therefore
+    get parts of their own, which start with an extra one.
     """
     names = [column for column in lines.columns if column == "file_name"]
-    return lines.select(*names, "line").write.format("text").partitionBy(*names)
+    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    place = F.row_number().over(Window.partitionBy("part", *names).orderBy("line"))
+    protected = F.when(F.col("place") == 1, F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
+    marked = lines.where(is_marked).withColumn("part", F.spark_partition_id() + 1)
+    plain = lines.where(~is_marked.eqNullSafe(True)).selectExpr("*", "0 AS part", "0 AS place")
+    return (
+        plain.unionByName(marked.withColumn("place", place))
+        .sortWithinPartitions("part", *names, "place")
+        .select("part", *names, F.coalesce(protected, "line").alias("line"))
+        .write.format("text")
+        .option("maxRecordsPerFile", 0)
+        .partitionBy("part", *names)
+    )
 
 
 def unpack(lines: DataFrame) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from valence.functions import parsing
 from valence.graph import SignedGraph
+from valence.scratch import ScratchTable
 from valence.session import side_by_side
 from valence.sources.tables import write_table
 
@@ -26,8 +27,8 @@ def _located(files: DataFrame) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS path", "value AS line")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``path, line`` for a text file or every file below a folder."""
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``path, line`` for text files, or for every file below folders."""
     return _located(spark.read.text(path, recursiveFileLookup=True))
 
 
@@ -122,12 +123,18 @@ def audit_file_overlap(lines: DataFrame) -> DataFrame:
     )
 
 
-def _screen(parsed: DataFrame, quarantine_dir: str | None, table: str) -> None:
-    malformed = with_file_name(rejected(parsed).select("path", "line", "reason"))
+def _screen(
+    parsed: DataFrame, fields: list[str], quarantine_dir: str | None, table: str
+) -> DataFrame:
+    """The ``fields`` of the well-formed lines. The text is parsed once for both outcomes."""
+    fault = F.when(F.isnotnull("reason"), F.struct("path", "line", "reason")).alias("fault")
+    outcomes = ScratchTable(parsed.select(*fields, fault), "parsed").rows
+    malformed = with_file_name(rejected(outcomes.select("fault.*")))
     if quarantine_dir is not None:
         write_table(malformed, quarantine_dir, table)
     elif bad := malformed.first():
         raise MalformedLineError(f"{bad.reason} in {bad.file_name}: {bad.line!r}")
+    return outcomes.where("fault.reason IS NULL").select(fields)
 
 
 def load_vertices(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -137,8 +144,7 @@ def load_vertices(spark: SparkSession, path: str, quarantine_dir: str | None = N
     a folder the load is strict and raises :class:`MalformedLineError`.
     """
     parsed = parse_vertex_lines(read_lines(spark, path))
-    _screen(parsed, quarantine_dir, "rejected_vertex_lines")
-    return parsed.where(F.isnotnull("id")).select("id")
+    return _screen(parsed, ["id"], quarantine_dir, "rejected_vertex_lines")
 
 
 def load_edges(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -147,9 +153,8 @@ def load_edges(spark: SparkSession, path: str, quarantine_dir: str | None = None
     Malformed lines go to the table ``rejected_edge_lines`` in ``quarantine_dir``. Without such a
     folder the load is strict and raises :class:`MalformedLineError`.
     """
-    parsed = parse_edge_lines(read_lines(spark, path))
-    _screen(parsed, quarantine_dir, "rejected_edge_lines")
-    return loadable_edges(parsed).select("src", "dst", "is_friend")
+    parsed = parse_edge_lines(read_lines(spark, path)).where("NOT is_comment")
+    return _screen(parsed, ["src", "dst", "is_friend"], quarantine_dir, "rejected_edge_lines")
 
 
 def load_graph(
