@@ -5,13 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.networks import awkward_tables, change
+from tests.networks import awkward_tables, change, write_tables
 from tests.support import assert_rows, frame, query
 from valence.graph import endpoints
 from valence.incremental.degree_table import DegreeTable
 from valence.incremental.edge_table import EdgeTable
 from valence.incremental.vertex_table import VertexTable
-from valence.operators.sieve import sift
+from valence.operators.lookup import matching
+from valence.plans.changes import incremental_degree_refresh, merge_edge_changes
 from valence.plans.changes_sql import INCREMENTAL_DEGREE_REFRESH_SQL, MERGE_EDGE_CHANGES_SQL
 from valence.scratch import ScratchTable
 from valence.sources.store import BatchLog, KeyedTable
@@ -45,13 +46,44 @@ def test_upserts_and_deletes_with_and_without_compaction(spark, tmp_path, compac
     assert_rows(table.look_up(wanted, "key", before=2), [(4, 40)])
 
 
-def test_sifting_keeps_every_match_and_few_other_rows(spark):
-    rows = spark.range(200_000).selectExpr("id AS src", "id % 7 AS dst", "id % 100 = 0 AS wanted")
-    narrower_keys = rows.where("wanted").selectExpr("int(src) AS src", "dst")
-    kept = sift(rows, narrower_keys, count=2_000, always=True)
-    counts = dict(kept.groupBy("wanted").count().collect())
-    assert counts[True] == 2_000
-    assert counts[False] < 0.015 * 200_000
+@pytest.mark.parametrize(("every", "broadcast"), [(1_000, True), (10, False)])
+def test_keys_are_broadcast_only_while_they_are_few(strained, capsys, every, broadcast):
+    rows = strained.range(20_000).selectExpr("id AS src", "id % 7 AS dst")
+    wanted = rows.where(F.col("src") % every == 0)
+    found = matching(rows, wanted.selectExpr("int(src) AS src", "dst"), 20_000 // every)
+    found.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+    assert_rows(found, wanted)
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.create(spark.range(1_000).selectExpr("id AS key", "-id AS value"))
+    wanted = ScratchTable(spark.range(7, 8).selectExpr("int(id) AS key"), "wanted")
+    assert 50 < table.versions(near=wanted.rows).count() < 200
+    assert_rows(table.look_up(wanted, "key"), [(7, -7)])
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (merge_edge_changes, MERGE_EDGE_CHANGES_SQL),
+        (incremental_degree_refresh, INCREMENTAL_DEGREE_REFRESH_SQL),
+    ],
+    ids=["edges", "degrees"],
+)
+def test_a_rerun_on_a_grown_feed_with_other_batches_equals_a_fresh_run(spark, tmp_path, job, sql):
+    tables = awkward_tables()
+    for step, batches in ((2, 3), (1, 2)):
+        data_dir = write_tables(tmp_path, tables | {"edge_changes": tables["edge_changes"][::step]})
+        assert_rows(job(spark, data_dir, f"{tmp_path}/output", batches), query(data_dir, sql))
+
+
+def test_a_refresh_that_stopped_between_its_tables_catches_up(spark, data_dirs, tmp_path):
+    edges = EdgeTable(spark, f"{tmp_path}/edges")
+    edges.merge(0, frame(spark, awkward_tables()["edge_changes"][:200], CHANGE_SCHEMA))
+    refreshed = incremental_degree_refresh(spark, data_dirs["awkward"], str(tmp_path), batches=1)
+    assert_rows(refreshed, query(data_dirs["awkward"], INCREMENTAL_DEGREE_REFRESH_SQL))
 
 
 def test_batch_numbers_must_ascend(spark, tmp_path):

@@ -90,10 +90,10 @@ def test_a_loop_starts_although_a_start_up_setting_came_too_late(spark):
     assert loop_session(session, 10).range(3).count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.new_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+def test_without_a_shared_folder_scratch_tables_go_to_the_warehouse():
+    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://w"}, sparkContext=context)
+    assert scratch.new_folder(session, "anything").startswith("hdfs://w/_scratch/")
 
 
 def test_partitions_follow_the_size_of_the_data(strained):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.networks import START, arrow_table, awkward_tables, change
+from tests.networks import START, arrow_table, awkward_tables, change, write_tables
 from tests.support import assert_rows, query
 from valence.plans import streams, streams_sql
 from valence.sources import text
@@ -129,6 +129,53 @@ def test_a_backfill_that_died_while_delivering_can_be_rerun(
         assert_rows(result, query(data_dirs["awkward"], sql))
 
 
+@pytest.mark.parametrize(
+    ("backfill", "table"),
+    [
+        ("stream_edge_file_ingest", "edge_lines"),
+        ("stream_degree_distributions", "signed_edges"),
+        ("stream_hourly_activity", "edge_changes"),
+    ],
+)
+def test_a_backfill_of_a_grown_history_equals_a_fresh_one(spark, tmp_path, backfill, table):
+    tables, sql = awkward_tables(), getattr(streams_sql, f"{backfill.upper()}_SQL")
+    for step in (2, 1):
+        data_dir = write_tables(tmp_path, tables | {table: tables[table][::step]})
+        result = getattr(streams, backfill)(spark, data_dir, f"{tmp_path}/output")
+        assert_rows(result, query(data_dir, sql))
+
+
+def test_state_partitions_do_not_depend_on_the_first_delivery(spark, tmp_path):
+    feed = [change(0, 1, 2, "foe", 0, delay=-20_000 * DAY), *awkward_tables()["edge_changes"]]
+    data_dir = write_tables(tmp_path, {"edge_changes": feed})
+    streams.stream_hourly_activity(spark, data_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 8
+
+
+@pytest.mark.parametrize(
+    ("job_type", "flood", "counts"),
+    [
+        (HourlyActivity, [change(1, 1, 2, "foe", 0)] * 5_000, (0, 1, 0, 0)),
+        (DailyLeaders, [change(n, 1, 2, "foe", n) for n in range(5_000)], ("foe", 1, 1)),
+    ],
+    ids=["one change", "one pair"],
+)
+def test_a_flood_is_merged_before_it_is_shuffled(spark, tmp_path, capsys, job_type, flood, counts):
+    job = job_type(spark, str(tmp_path))
+    Inbox(tmp_path).run(job, flood).explain()
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert [row[1:] for row in job.result().collect()] == [counts]
+
+
+def test_a_fierce_feud_is_matched_over_a_grid_across_batches(strained, tmp_path):
+    feud = [change(n, 1 + n % 2, 2 - n % 2, "foe", 400 * n) for n in range(300)]
+    job, inbox = FoeRetaliation(strained, str(tmp_path)), Inbox(tmp_path)
+    for delivery in (feud[::3], feud):
+        inbox.run(job, delivery)
+    data_dir = write_tables(tmp_path, {"edge_changes": feud})
+    assert_rows(job.result(), query(data_dir, streams_sql.STREAM_FOE_RETALIATION_SQL))
+
+
 def test_a_late_change_joins_two_published_sessions(spark, tmp_path):
     job, inbox = MarkingSessions(spark, str(tmp_path)), Inbox(tmp_path)
     inbox.run(job, [change(1, 1, 2, "friend", 0), change(2, 1, 3, "foe", 3_600)])

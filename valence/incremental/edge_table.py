@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valence.operators.changes import CHANGE_ORDER, FRIEND, PAIR, REMOVE, edge_deltas, last_changes
+from valence.operators.lookup import can_broadcast
 from valence.operators.skew import HotKeys
 from valence.scratch import ScratchTable
-from valence.sources.store import INITIAL_BATCH, BatchLog, KeyedTable
+from valence.sources.store import INITIAL_BATCH, BucketedLog, KeyedTable
 from valence.sources.tables import EDGE_SCHEMA
 
 _CHANGED_PAIR_SCHEMA = (
@@ -21,13 +22,17 @@ class EdgeTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._start = BatchLog(spark, f"{path}/start", EDGE_SCHEMA)
+        self._start = BucketedLog(spark, f"{path}/start", EDGE_SCHEMA, "src")
         self._pairs = KeyedTable(spark, f"{path}/changed_pairs", _CHANGED_PAIR_SCHEMA, PAIR)
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting edges, unless that has been done. A table may also start empty."""
         self._start.append(INITIAL_BATCH, edges)
 
+    def last_batch(self) -> int:
+        """The number of the latest merged batch, or that of the starting edges."""
+        return max(self._pairs.batches(), default=INITIAL_BATCH)
+
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Apply those of ``changes`` that are newer than what the table holds for their pair."""
         if self._pairs.has_applied(batch):
@@ -42,14 +47,18 @@ class EdgeTable:
 
     def deltas(self, batch: int) -> DataFrame:
         """``src, dst, is_friend, weight``: the edges that a merged batch added and took away."""
-        return edge_deltas(self._pairs.upserted_in(batch), self._start.read())
+        changed = self._pairs.upserted_in(batch)
+        return edge_deltas(changed, self._start.read_near(self._start.batches(), changed))
 
     def read(self) -> DataFrame:
         """``src, dst, is_friend, changed_at`` of the current edges; untouched ones have no time."""
         start, changed = self._start.read(), self._pairs.read()
-        untouched = HotKeys.of_groups(start, *PAIR).join(
-            start, changed.select(*PAIR), PAIR, "left_anti", copies=True
-        )
+        touched = self._pairs.versions().select(*PAIR)
+        if can_broadcast(start.sparkSession, touched.count()):
+            untouched = start.join(F.broadcast(touched), list(PAIR), "left_anti")
+        else:
+            repeated = HotKeys.of_groups(start, *PAIR)
+            untouched = repeated.join(start, touched, PAIR, "left_anti", copies=True)
         standing = changed.where(F.col("mark") != REMOVE).select(
             *PAIR, (F.col("mark") == FRIEND).alias("is_friend"), "changed_at"
         )

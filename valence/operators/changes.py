@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from valence.functions.dates import seconds_between
 from valence.functions.numeric import power_of_two_floor, share_of_group
+from valence.operators.lookup import matching
 from valence.operators.ordering import with_adjacent
-from valence.operators.sieve import sift
 from valence.operators.skew import HotKeys
 
 FRIEND, FOE, REMOVE = "friend", "foe", "remove"
@@ -25,19 +25,6 @@ def usable_changes(changes: DataFrame, marks: tuple[str, ...] = MARKS) -> DataFr
     return changes.where(F.isnotnull("dst") & F.col("mark").isin(*marks))
 
 
-def merge_floods(changes: DataFrame) -> DataFrame:
-    """Reduce each change that was redelivered in bulk to one row; keep all other rows as they are.
-
-    A stream drops redeliveries only after its shuffle, so a flood would all land in one task. Here
-    the copies are merged inside every task first.
-    """
-    floods = HotKeys.of_groups(changes, "change_id")
-    if not floods:
-        return changes
-    in_flood = floods.is_hot(["change_id"])
-    return changes.where(~in_flood).union(changes.where(in_flood).distinct())
-
-
 def last_changes(changes: DataFrame, *within: str) -> DataFrame:
     """``changed_at, change_id, mark`` of the last usable change per pair and ``within``."""
     last = F.max(F.struct(*CHANGE_ORDER, "mark")).alias("last")
@@ -68,12 +55,12 @@ def edge_deltas(transitions: DataFrame, stored_edges: DataFrame, *kept: str) ->
 def _displaced(stored_edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``is_friend`` and, as a negative ``weight``, each pair's stored edges of that sign."""
     by_sign = F.expr("stack(2, true, -friends, false, -foes) AS (is_friend, weight)")
-    # Spark moves a semi join with few pairs below the aggregate, which spares the large shuffle.
+    counted = stored_edges.groupBy(*PAIR).agg(
+        F.expr("count_if(is_friend) AS friends"), F.expr("count_if(NOT is_friend) AS foes")
+    )
+    # Spark moves a broadcast lookup below the aggregate, which spares the large shuffle.
     return (
-        sift(stored_edges, pairs.select(*PAIR), pairs.count())
-        .groupBy(*PAIR)
-        .agg(F.expr("count_if(is_friend) AS friends"), F.expr("count_if(NOT is_friend) AS foes"))
-        .join(pairs, list(PAIR), "left_semi")
+        matching(counted, pairs.select(*PAIR), pairs.count())
         .join(pairs, list(PAIR))
         .select(*pairs.columns, by_sign)
         .where("weight < 0")

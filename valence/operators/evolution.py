@@ -29,7 +29,7 @@ from valence.operators.degrees import (
     edge_ends,
     per_listed_vertex,
 )
-from valence.operators.sieve import sift
+from valence.operators.lookup import matching
 from valence.scratch import ScratchTable, materialize
 
 
@@ -154,8 +154,8 @@ def attachment_curve(graph: SignedGraph, changes: DataFrame) -> DataFrame:
     by_pair = usable_changes(changes, (FRIEND, FOE)).groupBy(*PAIR)
     marked = ScratchTable(by_pair.agg((first_mark == FRIEND).alias("gained_friend")), "marked")
     # The larger side of this anti join would be shuffled however few the marked pairs are.
-    stored = sift(graph.edges.select(*PAIR), marked.rows.select(*PAIR), marked.count, always=True)
-    gains = marked.rows.join(stored.distinct(), list(PAIR), "left_anti").selectExpr(
+    stored = matching(graph.edges.select(*PAIR).distinct(), marked.rows.select(*PAIR), marked.count)
+    gains = marked.rows.join(stored, list(PAIR), "left_anti").selectExpr(
         "dst AS id", "gained_friend"
     )
     rows = edge_ends(graph.edges, ["in"]).unionByName(gains, allowMissingColumns=True)

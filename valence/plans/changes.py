@@ -6,20 +6,30 @@ from valence.incremental.degree_table import DegreeTable
 from valence.incremental.edge_table import EdgeTable
 from valence.operators import changes, evolution
 from valence.scratch import new_folder
+from valence.sources.store import INITIAL_BATCH
 from valence.sources.tables import read_changes, read_edges, read_graph
 
 
+def _numbered_batches(edges: EdgeTable, feed: DataFrame, count: int) -> enumerate[DataFrame]:
+    """The whole feed in batches whose numbers follow those that ``edges`` has seen.
+
+    The table records the deciding change of every pair and ignores all that are not newer, so a
+    rerun writes only what an earlier run did not cover, however that one had cut the feed.
+    """
+    return enumerate(changes.arrival_batches(feed, count), edges.last_batch() + 1)
+
+
 def merge_edge_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Merge the feed into a stored edge table in order of arrival; a rerun resumes the work.
+    """Merge the feed into a stored edge table in order of arrival; a rerun adds what is new.
 
     Returns the table: ``src, dst, is_friend`` and the ``changed_at`` of the deciding change, null
     for an untouched edge. It is the same however the feed is cut into ``batches``.
     """
     edges = EdgeTable(spark, f"{output_dir or new_folder(spark, 'merged')}/edges")
     edges.create(read_edges(spark, data_dir))
-    for number, batch in enumerate(changes.arrival_batches(read_changes(spark, data_dir), batches)):
+    for number, batch in _numbered_batches(edges, read_changes(spark, data_dir), batches):
         edges.merge(number, batch)
     return edges.read()
 
@@ -27,7 +37,7 @@ def merge_edge_changes(
 def incremental_degree_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep a stored degree table current batch by batch; a rerun resumes the work.
+    """Keep a stored degree table current batch by batch; a rerun adds what is new.
 
     Only the vertices that a batch touches are written. Returns
     ``id, in_degree, friend_out, foe_out, total_degree``, just as a recount of the final graph
@@ -38,7 +48,10 @@ def incremental_degree_refresh(
     edges, degrees = EdgeTable(spark, f"{folder}/edges"), DegreeTable(spark, f"{folder}/degrees")
     edges.create(graph.edges)
     degrees.create(graph)
-    for number, batch in enumerate(changes.arrival_batches(read_changes(spark, data_dir), batches)):
+    # An earlier run may have stopped between the two tables.
+    if (last := edges.last_batch()) != INITIAL_BATCH:
+        degrees.adjust(last, edges.deltas(last))
+    for number, batch in _numbered_batches(edges, read_changes(spark, data_dir), batches):
         edges.merge(number, batch)
         degrees.adjust(number, edges.deltas(number))
     return degrees.read().select("id", "in_degree", "friend_out", "foe_out", "total_degree")

@@ -1,8 +1,10 @@
 """The streaming jobs, backfilled from stored history. Each returns what it published last."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from valence.operators.changes import arrival_batches, merge_floods
+from valence.operators.changes import arrival_batches
 from valence.scratch import new_folder
 from valence.sources.tables import read_changes, read_graph, read_table
 from valence.streaming.activity import DailyLeaders, HourlyActivity, MarkingSessions
@@ -16,8 +18,8 @@ _DELIVERIES = 3
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    feed = merge_floods(read_changes(job.spark, data_dir))
-    return replay_rows(job, arrival_batches(feed, _DELIVERIES))
+    feed = read_changes(job.spark, data_dir)
+    return replay_rows(job, feed, partial(arrival_batches, count=_DELIVERIES))
 
 
 def stream_edge_file_ingest(
@@ -30,7 +32,7 @@ def stream_edge_file_ingest(
     """
     job = EdgeFileIngest(spark, output_dir or new_folder(spark, "ingest"))
     lines = read_table(spark, data_dir, "edge_lines")
-    return replay_files(job, split_evenly(lines, _DELIVERIES, "file_name"))
+    return replay_files(job, lines, partial(split_evenly, count=_DELIVERIES, keys=["file_name"]))
 
 
 def stream_degree_distributions(
@@ -42,7 +44,8 @@ def stream_degree_distributions(
     """
     graph = read_graph(spark, data_dir)
     job = LiveDistributions(spark, output_dir or new_folder(spark, "distributions"), graph.listing)
-    return replay_rows(job, split_evenly(graph.edges, _DELIVERIES, "src", "dst"))
+    by_pair = partial(split_evenly, count=_DELIVERIES, keys=["src", "dst"])
+    return replay_rows(job, graph.edges, by_pair)
 
 
 def stream_friend_foe_ratios(

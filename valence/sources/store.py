@@ -5,14 +5,14 @@ thus invisible and is redone on the next attempt, while a finished one is never
 writer at a time may use a table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from valence.folders import Folder
-from valence.operators.sieve import sift
+from valence.operators.lookup import matching
 from valence.scratch import ScratchTable
 
 # The number of the batch that holds a table's starting rows.
@@ -26,7 +26,8 @@ class BatchFolders:
         self._root = Folder(spark, path)
         self.path = path
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
+        """Where the files of ``batch`` lie."""
         return f"{self.path}/batch={batch}"
 
     def is_complete(self, batch: int) -> bool:
@@ -43,7 +44,7 @@ class BatchFolders:
         """Let ``writer`` save its files as ``batch``, unless that batch is already complete."""
         if not self.is_complete(batch):
             marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            marked.save(self._folder(batch), mode="overwrite", partitionOverwriteMode="static")
+            marked.save(self.folder(batch), mode="overwrite", partitionOverwriteMode="static")
 
 
 class BatchLog(BatchFolders):
@@ -65,17 +66,42 @@ class BatchLog(BatchFolders):
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(0).select(nulls).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+        return reader.parquet(*map(self.folder, batches))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        return self.read_numbered(self.batches() if batches is None else batches).drop("batch")
+        rows = self.read_numbered(self.batches() if batches is None else batches)
+        return rows.select(self.schema.names)
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch alone."""
         return self.read(self.batches(before)[-1:])
 
 
+class BucketedLog(BatchLog):
+    """A log of large batches, partitioned by a hash of ``key`` so that lookups can skip files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        super().__init__(spark, path, schema)
+        self._hash = F.xxhash64(F.col(key).cast(self.schema[key].dataType))
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        places = {"buckets": F.lit(buckets), "bucket": F.pmod(self._hash, F.lit(buckets))}
+        placed = rows.to(self.schema).withColumns(places).hint("rebalance", "bucket")
+        self.write(batch, placed.write.format("parquet").partitionBy(*places))
+
+    def read_near(self, batches: Sequence[int], keys: DataFrame | None) -> DataFrame:
+        """Of one batch or none, with ``batch``: the buckets that can hold ``keys``, or all."""
+        rows = self.read_numbered(batches)
+        if keys is not None and "bucket" in rows.columns:
+            entries = Folder(self._spark, self.folder(batches[0])).entries()
+            (count,) = (int(name.split("=")[1]) for name in entries if name.startswith("buckets="))
+            touched = keys.agg(F.collect_set(F.pmod(self._hash, F.lit(count)))).first()[0]
+            rows = rows.where(F.array_contains(F.lit(touched).cast("array<int>"), F.col("bucket")))
+        return rows.select(*self.schema.names, "batch")
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
@@ -91,7 +117,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 16,
     ):
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._snapshots = BucketedLog(spark, f"{path}/snapshots", schema, keys[0])
         self._updates = BatchLog(spark, f"{path}/updates", f"{schema}, deleted boolean")
         self._keys = list(keys)
         self._compact_after = compact_after
@@ -104,6 +130,10 @@ class KeyedTable:
         """Whether ``batch`` is part of the table."""
         return self._updates.is_complete(batch)
 
+    def batches(self) -> list[int]:
+        """The batches that have been applied, in ascending order."""
+        return self._updates.batches()
+
     def upsert(self, batch: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Replace or insert ``rows``, one per key; keys whose row meets ``delete`` are removed.
 
@@ -119,21 +149,33 @@ class KeyedTable:
         if len(self._layers(None)[1]) >= self._compact_after:
             self._snapshots.append(batch, self.read())
 
+    def add(self, batch: int, increments: DataFrame) -> None:
+        """Add ``increments``, one row per key, to the table's other columns, which start at 0."""
+        if self.has_applied(batch):
+            return
+        sums = [F.sum(name).alias(name) for name in increments.columns if name not in self._keys]
+        with ScratchTable(increments, "increments") as added:
+            both = self.look_up(added, *self._keys).unionByName(added.rows)
+            self.upsert(batch, both.groupBy(*self._keys).agg(*sums))
+
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]
         updates = self._updates.batches(before)
         return snapshot, [batch for batch in updates if not snapshot or batch > snapshot[0]]
 
-    def _latest(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The last snapshot, or its buckets ``near`` some keys, and every row written since."""
         snapshot, updates = self._layers(before)
+        rows = self._snapshots.read_near(snapshot, near).withColumn("deleted", F.lit(False))
+        return rows.unionByName(self._updates.read_numbered(updates))
+
+    def _latest(self, versions: DataFrame, before: int | None) -> DataFrame:
         columns = self._snapshots.schema.names
-        rows = self._snapshots.read_numbered(snapshot).withColumn("deleted", F.lit(False))
-        if not updates:
-            return narrow(rows).select(columns)
+        if not self._layers(before)[1]:
+            return versions.select(columns)
         values = [name for name in (*columns, "deleted") if name not in self._keys]
         return (
-            narrow(rows.unionByName(self._updates.read_numbered(updates)))
-            .groupBy(*self._keys)
+            versions.groupBy(*self._keys)
             .agg(*(F.expr(f"max_by(`{name}`, batch) AS `{name}`") for name in values))
             .where("NOT deleted")
             .select(columns)
@@ -141,19 +183,15 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those just ``before`` a batch."""
-        return self._latest(before, lambda rows: rows)
+        return self._latest(self.versions(before), before)
 
     def look_up(self, wanted: ScratchTable, *on: str, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows that match ``wanted`` in the key columns ``on``.
+        """Like :meth:`read`, but only the rows that match ``wanted`` in the leading keys ``on``.
 
-        They are picked ahead of any shuffle, so a batch of keys does not move the whole table.
+        Untouched buckets are not read, and the rows are picked ahead of any shuffle.
         """
         keys = wanted.rows.select(*on)
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return sift(rows, keys, wanted.count).join(keys, list(on), "left_semi")
-
-        return self._latest(before, matching)
+        return self._latest(matching(self.versions(before, keys), keys, wanted.count), before)
 
     def upserted_in(self, batch: int) -> DataFrame:
         """The rows that a finished batch replaced or inserted."""

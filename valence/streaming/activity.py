@@ -8,7 +8,7 @@ from valence.operators.changes import FOE, FRIEND, REMOVE, usable_changes
 from valence.operators.rankings import leaders
 from valence.scratch import ScratchTable
 from valence.sources.store import KeyedTable
-from valence.streaming.job import EventTimeJob
+from valence.streaming.job import EventTimeJob, first_sightings
 
 _LATE_AFTER_SECONDS = 3_600
 
@@ -16,8 +16,6 @@ _LATE_AFTER_SECONDS = 3_600
 class HourlyActivity(EventTimeJob):
     """Counts friend marks, foe marks, removals and late arrivals per UTC hour."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder, max_lateness)
         counts = "friend_marks long, foe_marks long, removals long, late_changes long"
@@ -26,22 +24,17 @@ class HourlyActivity(EventTimeJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        is_late = seconds_between("changed_at", "received_at") > _LATE_AFTER_SECONDS
-        return (
-            self.delivered_once(usable_changes(stream))
-            .groupBy(F.window("changed_at", "1 hour"))
-            .agg(
-                F.count_if(F.col("mark") == FRIEND).alias("friend_marks"),
-                F.count_if(F.col("mark") == FOE).alias("foe_marks"),
-                F.count_if(F.col("mark") == REMOVE).alias("removals"),
-                F.count_if(is_late).alias("late_changes"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-            .drop("window")
-        )
+        return self.delivered_once(usable_changes(stream).drop("src", "dst"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._hours.upsert(batch, rows)
+        is_late = seconds_between("changed_at", "received_at") > _LATE_AFTER_SECONDS
+        counts = rows.groupBy(F.date_trunc("hour", "changed_at").alias("hour_start")).agg(
+            F.count_if(F.col("mark") == FRIEND).alias("friend_marks"),
+            F.count_if(F.col("mark") == FOE).alias("foe_marks"),
+            F.count_if(F.col("mark") == REMOVE).alias("removals"),
+            F.count_if(is_late).alias("late_changes"),
+        )
+        self._hours.add(batch, counts)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -50,30 +43,26 @@ class HourlyActivity(EventTimeJob):
 class DailyLeaders(EventTimeJob):
     """Keeps, per UTC day and mark, the source that gave that mark to the most distinct targets."""
 
-    output_mode = "update"
     _KEYS = ("change_date", "mark")
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder, max_lateness)
         schema = "change_date date, mark string, id long, target_count long"
+        self._counts = KeyedTable(spark, f"{folder}/counts", schema, ["id", *self._KEYS])
         self._leaders = KeyedTable(spark, f"{folder}/leaders", schema, self._KEYS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.watermarked(usable_changes(stream, (FRIEND, FOE)))
-            .select(F.window("changed_at", "1 day"), "mark", F.col("src").alias("id"), "dst")
-            .dropDuplicates()
-            .groupBy("window", "mark", "id")
-            .agg(F.count("*").alias("target_count"))
-            .withColumn("change_date", utc_date("window.start"))
-            .drop("window")
-        )
+        marks = self.watermarked(usable_changes(stream, (FRIEND, FOE)))
+        return first_sightings(marks.select(F.window("changed_at", "1 day"), "mark", "src", "dst"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        gained = rows.groupBy(utc_date("window.start"), "mark", "src").count()
+        self._counts.add(batch, gained.toDF(*self._KEYS, "id", "target_count"))
         # Counts only grow, so the new leader is the old one or a source updated in this batch.
-        contested = rows.select(*self._KEYS).distinct()
+        risen = self._counts.upserted_in(batch)
+        contested = risen.select(*self._KEYS).distinct()
         holders = self._leaders.read(before=batch).join(contested, list(self._KEYS), "left_semi")
-        self._leaders.upsert(batch, leaders(holders.unionByName(rows), self._KEYS, "target_count"))
+        self._leaders.upsert(batch, leaders(holders.unionByName(risen), self._KEYS, "target_count"))
 
     def result(self) -> DataFrame:
         return self._leaders.read()

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from valence.functions.dates import SECONDS_PER_DAY, period_number, seconds_between
 from valence.operators.changes import FOE, usable_changes
+from valence.operators.skew import grid_join
 from valence.operators.views import without_loops
+from valence.scratch import ScratchTable
 from valence.sources.store import BatchLog, KeyedTable
-from valence.streaming.job import EventTimeJob
+from valence.streaming.job import EventTimeJob, first_sightings
 
 
 def _foe_marks(changes: DataFrame) -> DataFrame:
@@ -17,8 +19,6 @@ def _foe_marks(changes: DataFrame) -> DataFrame:
 class FoeBursts(EventTimeJob):
     """Raises one alert per target and sliding window in which many sources mark it as foe."""
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -32,22 +32,20 @@ class FoeBursts(EventTimeJob):
         self._min_sources = min_sources
         self._window = F.window("changed_at", window, slide)
         schema = "dst long, window_start timestamp, source_count long"
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["dst", "window_start"])
+        keys = ["dst", "window_start"]
+        self._counts = KeyedTable(spark, f"{folder}/counts", schema, keys)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", schema, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # State is one small row per source and window, not a set of sources per target.
-        return (
-            self.watermarked(_foe_marks(stream))
-            .select(self._window, "dst", "src")
-            .dropDuplicates()
-            .groupBy("window", "dst")
-            .agg(F.count("*").alias("source_count"))
-            .where(F.col("source_count") >= self._min_sources)
-            .select("dst", F.col("window.start").alias("window_start"), "source_count")
-        )
+        marks = self.watermarked(_foe_marks(stream))
+        return first_sightings(marks.select(self._window, "dst", "src"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._alerts.upsert(batch, rows)
+        gained = rows.groupBy("dst", "window.start").count()
+        self._counts.add(batch, gained.toDF("dst", "window_start", "source_count"))
+        risen = self._counts.upserted_in(batch)
+        self._alerts.upsert(batch, risen.where(F.col("source_count") >= self._min_sources))
 
     def result(self) -> DataFrame:
         return self._alerts.read()
@@ -56,7 +54,8 @@ class FoeBursts(EventTimeJob):
 class FoeRetaliation(EventTimeJob):
     """Matches each foe mark with every foe mark that its target returns within ``within_seconds``.
 
-    A join of the stream with itself emits each match once, whichever half arrives first.
+    Marks are stored by *feud*: a direction of a pair and a period. A batch joins only the feuds
+    that it touches, a fierce one over a grid of tasks, and emits the matches that have a new half.
     """
 
     def __init__(
@@ -70,31 +69,52 @@ class FoeRetaliation(EventTimeJob):
         self._within_seconds = within_seconds
         schema = "change_id long, answer_id long, src long, dst long, delay_seconds long"
         self._matches = BatchLog(spark, f"{folder}/matches", schema)
+        roles = "feud long, change_id long, answers boolean"
+        self._marks = KeyedTable(
+            spark,
+            f"{folder}/marks",
+            f"{roles}, src long, dst long, changed_at timestamp, arrived_in long",
+            ["feud", "change_id", "answers"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        marks = self.delivered_once(_foe_marks(stream))
-        # With the period in the key, a long feud is spread out and only nearby marks are compared.
+        return self.delivered_once(_foe_marks(stream).drop("mark", "received_at"))
+
+    def _in_feuds(self, marks: DataFrame) -> DataFrame:
+        """A mark offends in its own period, and answers the other way in that and the last."""
         period = period_number("changed_at", self._within_seconds)
-        offences = marks.select("src", "dst", "change_id", "changed_at", period.alias("period"))
-        answers = marks.select(
-            F.col("dst").alias("offender"),
-            F.col("src").alias("target"),
-            F.col("change_id").alias("answer_id"),
-            F.col("changed_at").alias("answered_at"),
-            F.explode(F.array(period - 1, period)).alias("offence_period"),
-        )
-        returned = F.expr(
-            "src = offender AND dst = target AND period = offence_period "
-            "AND answered_at > changed_at "
-            f"AND answered_at <= changed_at + INTERVAL {self._within_seconds} SECONDS"
+        roles = [
+            F.struct(F.xxhash64(*feud).alias("feud"), F.lit(feud[0] == "dst").alias("answers"))
+            for feud in (("src", "dst", period), ("dst", "src", period), ("dst", "src", period - 1))
+        ]
+        return marks.select("*", F.inline(F.array(*roles)))
+
+    def _new_matches(self, marks: DataFrame, batch: int) -> DataFrame:
+        # New answers meet the new offences in one cell and the old ones in another.
+        is_new = f"arrived_in = {batch}"
+        offences = marks.where("NOT answers").selectExpr("*", f"xxhash64(feud, {is_new}) AS cell")
+        cells = "array(xxhash64(feud, true), xxhash64(feud, false))"
+        answers = marks.where("answers").selectExpr(
+            f"explode(slice({cells}, 1, IF({is_new}, 2, 1))) AS cell",
+            "dst AS offender",
+            "src AS target",
+            "change_id AS answer_id",
+            "changed_at AS answered_at",
         )
-        delay = F.floor(seconds_between("changed_at", "answered_at"))
-        return offences.join(answers, returned).select(
-            "change_id", "answer_id", "src", "dst", delay.alias("delay_seconds")
+        delay = seconds_between("changed_at", "answered_at")
+        return (
+            grid_join(offences, answers, "cell", answers.groupBy("cell").count())
+            .where("src = offender AND dst = target")
+            .where((delay > 0) & (delay <= self._within_seconds))
+            .select("change_id", "answer_id", "src", "dst", F.floor(delay).alias("delay_seconds"))
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._matches.append(batch, rows)
+        arrived = self._in_feuds(rows).withColumn("arrived_in", F.lit(batch))
+        with ScratchTable(arrived, "marks") as new:
+            self._marks.upsert(batch, new.rows)
+            with ScratchTable(self._marks.look_up(new, "feud"), "feuds") as touched:
+                self._matches.append(batch, self._new_matches(touched.rows, batch))
 
     def result(self) -> DataFrame:
         return self._matches.read()

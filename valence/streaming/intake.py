@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from valence.operators.changes import MARKS
 from valence.operators.degrees import link_degrees
-from valence.operators.sieve import sift
+from valence.operators.lookup import matching
 from valence.operators.skew import HotKeys
 from valence.scratch import ScratchTable
 from valence.session import side_by_side
@@ -69,8 +69,7 @@ def screen_changes(changes: DataFrame, listing: DataFrame) -> ScratchTable:
     well_formed = changes.where(_field_fault().isNull())
     verdict = f"IF(src_listed AND dst_listed, '{ACCEPTED}', 'unlisted_vertex') AS verdict"
     with ScratchTable(link_degrees(well_formed), "mentions", peak=F.max("degree")) as mentions:
-        ids = mentions.rows.select("id")
-        known = sift(listing, ids, mentions.count).distinct().join(ids, "id", "left_semi")
+        known = matching(listing.distinct(), mentions.rows.select("id"), mentions.count)
         hubs = HotKeys.by_load(mentions.rows, "degree", at_most=mentions.metrics["peak"] or 0)
         checked = hubs.join_ends(well_formed, known.withColumn("listed", F.lit(True)), "left")
         return ScratchTable(checked.selectExpr(*changes.columns, verdict).union(faulty), "screened")

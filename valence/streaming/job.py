@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from valence.session import session_settings
@@ -81,12 +82,13 @@ class StreamJob(ABC):
 
 
 class EventTimeJob(StreamJob):
-    """A job that keeps Spark state about the change feed.
+    """A job whose Spark state remembers what the change feed has already told it.
 
     By default no change is too late and no state is dropped. With ``max_lateness``, an interval
     such as ``"60 days"``, state expires and changes that much older than the newest are ignored.
     """
 
+    output_mode = "update"
     # State is committed only by computing a batch, even one whose output is already stored.
     caches_batches = True
 
@@ -102,4 +104,19 @@ class EventTimeJob(StreamJob):
 
     def delivered_once(self, changes: DataFrame) -> DataFrame:
         """Drop redeliveries. Copies share their time, and keying on it lets the state expire."""
-        return self.watermarked(changes).dropDuplicates(["change_id", "changed_at"])
+        return first_sightings(self.watermarked(changes))
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first holds it.
+
+    Unlike ``dropDuplicates`` an aggregate merges copies inside every task before the shuffle, so a
+    flood of one row does not meet in one task. It needs the ``update`` output mode.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

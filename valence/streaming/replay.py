@@ -1,56 +1,65 @@
 """Backfill: feed stored history to a streaming job in several deliveries.
 
 Each delivery lands in the job's inbox as a set of files. The job is then started, works through
-what has arrived and stops, as it would on a schedule, so every later delivery is a resumption. A
-backfill that was interrupted can simply be run again.
+what has arrived and stops, as it would on a schedule, so every later delivery is a resumption.
+
+The inbox is also the record of what has been delivered. A backfill that is run again, after an
+interruption or on a history that has grown, delivers just the other rows, under new numbers.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from valence.functions.numeric import unit_hash
-from valence.session import partitions_for
+from valence.scratch import ScratchTable
 from valence.sources import archive, text
 from valence.sources.store import BatchFolders, BatchLog
 from valence.streaming.job import StreamJob
 
+Split = Callable[[DataFrame], Sequence[DataFrame]]
+
 
-def split_evenly(rows: DataFrame, count: int, *keys: str) -> list[DataFrame]:
+def split_evenly(rows: DataFrame, count: int, keys: Sequence[str]) -> list[DataFrame]:
     """Deal a whole table without arrival times into deliveries, keeping equal keys together."""
     place = unit_hash(*keys, seed=0) * count
     return [rows.where((place >= number) & (place < number + 1)) for number in range(count)]
 
 
 def _outstanding(
-    inbox: BatchFolders, deliveries: Sequence[DataFrame]
+    inbox: BatchFolders, read: Callable[[list[int]], DataFrame], rows: DataFrame, split: Split
 ) -> Iterator[tuple[int, DataFrame]]:
-    """The deliveries from the first incomplete one, which must be redone before the job sees it.
+    """The numbered deliveries of those ``rows`` that the inbox lacks.
 
-    The last is always included, since the job may have stopped before working through it.
+    The first replaces a half-written delivery before the job can see it. There is always one, if
+    only an empty one, since the job may have stopped before working through its inbox.
     """
-    first = min(len(inbox.batches()), len(deliveries) - 1)
-    return enumerate(deliveries[first:], first)
+    delivered = inbox.batches()
+    if not delivered:
+        yield from enumerate(split(rows))
+        return
+    with ScratchTable(rows.exceptAll(read(delivered)), "undelivered") as undelivered:
+        yield from enumerate(split(undelivered.rows), len(delivered))
 
 
-def replay_rows(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
-    """Run ``job`` over deliveries of Parquet files and return its result."""
-    inbox = BatchLog(job.spark, f"{job.folder}/inbox", deliveries[0].schema.toNullable().toDDL())
-    state_partitions = None
-    for number, delivery in _outstanding(inbox, deliveries):
+def replay_rows(job: StreamJob, rows: DataFrame, split: Split) -> DataFrame:
+    """Run ``job`` over ``rows``, delivered as Parquet files, and return its result."""
+    inbox = BatchLog(job.spark, f"{job.folder}/inbox", rows.schema.toNullable().toDDL())
+    for number, delivery in _outstanding(inbox, inbox.read, rows, split):
         inbox.append(number, delivery)
-        if state_partitions is None:
-            state_partitions = partitions_for(job.spark, inbox.read([0]).count() * len(deliveries))
         reader = job.spark.readStream.schema(inbox.schema)
-        stream = reader.parquet(inbox.path, recursiveFileLookup=True)
-        job.start(stream, state_partitions=state_partitions).awaitTermination()
+        job.start(reader.parquet(inbox.path, recursiveFileLookup=True)).awaitTermination()
     return job.result()
 
 
-def replay_files(job: StreamJob, deliveries: Sequence[DataFrame]) -> DataFrame:
-    """Run ``job`` over deliveries of archived text files and return its result."""
+def replay_files(job: StreamJob, lines: DataFrame, split: Split) -> DataFrame:
+    """Run ``job`` over archived ``lines``, delivered as text files, and return its result."""
     inbox = BatchFolders(job.spark, f"{job.folder}/inbox")
-    for number, delivery in _outstanding(inbox, deliveries):
+
+    def read(batches: list[int]) -> DataFrame:
+        return text.with_file_name(text.read_lines(job.spark, list(map(inbox.folder, batches))))
+
+    for number, delivery in _outstanding(inbox, read, lines.select("file_name", "line"), split):
         inbox.write(number, archive.file_writer(delivery))
         job.start(text.stream_lines(job.spark, inbox.path)).awaitTermination()
     return job.result()
