@@ -5,8 +5,8 @@ Results equal those of the plain join. Slices depend only on the data, so retrie
 Adaptive skew handling still applies, but it gives up when a join side is cached or aggregated.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil, inf, isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +19,10 @@ SLICE_ROWS_SETTING = "spark.valence.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
 _PROBED_PER_SLICE = 200
 
-# Together these bound what is collected and how many copies of partner rows are made.
-_MOST_KEYS = 1_000
+# A key with less than this share of all hot rows cannot unbalance a shuffle of even 100,000
+# partitions. At most two million keys can have more, so the table of hot keys may be broadcast.
+_NEGLIGIBLE_SHARE = 1 / 2_000_000
+# This bounds how many copies of partner rows are made.
 _SLICES_PER_PARTITION = 8
 # Producing a match costs far less than shuffling a row, so a slice may yield this many per row.
 MATCHES_PER_ROW = 100
@@ -39,15 +41,20 @@ def _most_slices(spark: SparkSession) -> int:
     return _SLICES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
+def _one_row_per_key(table: DataFrame) -> DataFrame:
+    return table.groupBy("key").agg(F.max("slices").alias("slices"))
+
+
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The hottest values of an integer key, each with the number of slices it needs.
+    """The hot values of an integer key, as a ``table`` of ``key, slices`` unless there is none.
 
     A key of several columns is hot if all its parts are, since a pair of vertices cannot occur
-    more often than either vertex.
+    more often than either vertex. ``slice_total`` is about the sum of all slices.
     """
 
-    slices: Mapping[int, int] = field(default_factory=dict)
+    table: DataFrame | None = None
+    slice_total: int = 0
 
     @classmethod
     def by_load(
@@ -66,10 +73,17 @@ class HotKeys:
         if at_most <= limit:
             return cls()
         counted = loads.select(load, *keys).toDF("load", *keys).where(F.col("load") > limit)
-        hottest = counted.orderBy(F.desc("load")).head(_MOST_KEYS)
-        size = max(limit, sum(row.load for row in hottest) / _most_slices(loads.sparkSession))
-        # A value that is part of several keys ends up with the slices of the hottest.
-        return cls({value: ceil(rows / size) for rows, *key in reversed(hottest) for value in key})
+        hot = ScratchTable(counted, "hot-keys", total=F.sum(F.col("load").cast("double")))
+        if not hot.count:
+            hot.discard()
+            return cls()
+        total = hot.metrics["total"]
+        size = max(limit, total / _most_slices(loads.sparkSession))
+        table = hot.rows.where(F.col("load") > total * _NEGLIGIBLE_SHARE).select(
+            F.explode(F.array(*keys)).alias("key"),
+            F.greatest(F.ceil(F.col("load") / size), F.lit(2)).alias("slices"),
+        )
+        return cls(_one_row_per_key(table) if len(keys) > 1 else table, ceil(total / size))
 
     @classmethod
     def with_table(
@@ -101,25 +115,31 @@ class HotKeys:
         return cls.of_groups(pairs.select(F.explode(F.array("src", "dst")).alias("id")), "id")
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return self.table is not None
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
-        keys = {**self.slices, **other.slices}
-        return HotKeys({k: max(self.slices.get(k, 1), other.slices.get(k, 1)) for k in keys})
+        if not (self and other):
+            return self or other
+        both = _one_row_per_key(self.table.union(other.table))
+        return HotKeys(both, self.slice_total + other.slice_total)
 
-    def slice_count(self, keys: Sequence[str]) -> Column:
-        """The number of slices of a row's key; 1 unless it is hot."""
+    def _with_slice_count(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add, as ``name``, the number of slices of each row's key; 1 unless it is hot."""
         if not self:
-            return F.lit(1)
-        values = ", ".join(f"{value}L" for value in self.slices)
-        counts = ", ".join(map(str, self.slices.values()))
-        table = f"map_from_arrays(array({values}), array({counts}))"
-        per_key = [F.expr(f"IF(`{key}` IN ({values}), {table}[`{key}`], 1)") for key in keys]
-        return F.least(*per_key) if len(per_key) > 1 else per_key[0]
-
-    def is_hot(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key needs more than one slice."""
-        return self.slice_count(keys) > 1
+            return rows.withColumn(name, F.lit(1).cast("long"))
+        found, counts = [], []
+        for index, key in enumerate(keys):
+            found += [f"_hot_key{index}", f"_hot_slices{index}"]
+            hot = F.broadcast(self.table.toDF(*found[-2:]))
+            rows = rows.join(hot, F.col(key) == F.col(found[-2]), "left")
+            counts.append(F.coalesce(found[-1], F.lit(1)))
+        return rows.withColumn(name, F.least(*counts) if len(keys) > 1 else counts[0]).drop(*found)
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key needs one slice, and those whose key needs more."""
+        counted = self._with_slice_count(rows, keys, SLICE)
+        is_hot = F.col(SLICE) > 1
+        return counted.where(~is_hot).drop(SLICE), counted.where(is_hot).drop(SLICE)
 
     def deal(
         self, rows: DataFrame, keys: Sequence[str], name: str = SLICE, copies: bool = False
@@ -131,12 +151,13 @@ class HotKeys:
         spread = [F.col(f.name) for f in rows.schema if isinstance(f.dataType, IntegralType)]
         if copies:
             spread.append(F.spark_partition_id())
-        return rows.withColumn(name, F.pmod(F.xxhash64(*spread), self.slice_count(keys)))
+        counted = self._with_slice_count(rows, keys, name)
+        return counted.withColumn(name, F.pmod(F.xxhash64(*spread), F.col(name)))
 
     def copy(self, rows: DataFrame, keys: Sequence[str], name: str = SLICE) -> DataFrame:
         """Repeat every row once for each slice of its key."""
-        last = (self.slice_count(keys) - 1).cast("long")
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
+        counted = self._with_slice_count(rows, keys, name)
+        return counted.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(name) - 1)))
 
     def join(
         self,
@@ -178,11 +199,13 @@ def _grid(sizes: DataFrame) -> tuple[HotKeys, HotKeys]:
 
     cells = F.col("left") * F.col("right")
     sliced = sizes.select("key", slices("left", "right"), slices("right", "left"))
-    hot = sliced.where(cells > 1).orderBy(cells.desc()).head(_MOST_KEYS)
-    return (
-        HotKeys({row.key: row.left for row in hot if row.left > 1}),
-        HotKeys({row.key: row.right for row in hot if row.right > 1}),
-    )
+    hot = ScratchTable(sliced.where(cells > 1), "hot-keys", cells=F.sum(cells))
+    if not hot.count:
+        hot.discard()
+        return HotKeys(), HotKeys()
+    notable = hot.rows.where(cells > hot.metrics["cells"] * _NEGLIGIBLE_SHARE)
+    left, right = (notable.select("key", F.col(side).alias("slices")) for side in ("left", "right"))
+    return HotKeys(left), HotKeys(right)
 
 
 def grid_join(left: DataFrame, right: DataFrame, on: str, right_sizes: DataFrame) -> DataFrame:
