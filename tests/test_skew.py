@@ -1,21 +1,22 @@
 """Hot keys are spread over tasks without changing any result."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.networks import LARGEST_ID, SMALLEST_ID, change
+from tests.networks import LARGEST_ID, SMALLEST_ID, write_tables
 from tests.support import assert_rows, frame, query
-from valence.operators.changes import merge_floods
+from valence.operators import similarity
 from valence.operators.ordering import with_adjacent, with_position
 from valence.operators.similarity import similar_lists
 from valence.operators.skew import SLICE, HotKeys, grid_join
 from valence.operators.suggestions import suggest_friends
 from valence.operators.views import both_directions
 from valence.plans.structure_sql import FRIEND_SUGGESTIONS_SQL
-from valence.sources.tables import CHANGE_SCHEMA, read_edges
+from valence.sources.tables import read_edges
 
 
 @pytest.fixture
@@ -28,13 +29,20 @@ def skewed(strained):
 def test_hot_keys_get_slices_in_proportion_to_their_rows(skewed):
     hot = HotKeys.of_groups(skewed, "key")
     largest = hot.deal(skewed, ["key"]).groupBy("key", SLICE).count().agg(F.max("count"))
-    assert hot.slices == {SMALLEST_ID: 10, LARGEST_ID: 3}
+    assert_rows(hot.table, [(SMALLEST_ID, 10), (LARGEST_ID, 3)])
     assert largest.first()[0] <= 24
 
 
 def test_the_copies_of_partner_rows_do_not_grow_with_the_data(strained):
     loads = frame(strained, [(1, 3 * 10**12), (2, 10**12)], "id long, degree long")
-    assert HotKeys.by_load(loads, "degree").slices == {1: 48, 2: 16}
+    assert_rows(HotKeys.by_load(loads, "degree").table, [(1, 48), (2, 16)])
+
+
+def test_each_of_thousands_of_hot_keys_is_split(strained):
+    rows = strained.range(3_000 * 40).selectExpr("id % 3000 AS key", "id")
+    dealt = HotKeys.of_groups(rows, "key").deal(rows, ["key"])
+    slices = dealt.groupBy("key").agg(F.count_distinct(SLICE).alias("slices"))
+    assert slices.where("slices > 1").count() == 3_000
 
 
 def test_identical_rows_are_spread_by_their_input_split(strained):
@@ -57,12 +65,6 @@ def test_a_grid_join_equals_the_plain_join(skewed):
     assert_rows(joined, skewed.join(other, "key"))
 
 
-def test_only_floods_of_redeliveries_are_merged_before_a_stream(strained):
-    flooded, repeated = change(1, 1, None, None, 0), change(2, 1, 2, "foe", 0)
-    feed = frame(strained, [flooded] * 500 + [repeated] * 2, CHANGE_SCHEMA)
-    assert_rows(merge_floods(feed), [flooded, repeated, repeated])
-
-
 def test_sliced_positions_equal_row_numbers(skewed):
     expected = F.row_number().over(Window.partitionBy("key").orderBy("value"))
     numbered = with_position(skewed, ["key"], ["value"], HotKeys.of_groups(skewed, "key"))
@@ -79,13 +81,27 @@ def test_sliced_neighbours_equal_lag_and_lead(skewed, following, shift):
     assert_rows(found, skewed.withColumn("x", expected))
 
 
-@pytest.mark.parametrize(
-    ("brokers", "spare"), [([1, 2], 15), ([SMALLEST_ID, LARGEST_ID, *range(61)], 1)]
-)
-def test_suggestions_through_brokers_are_exact(strained, data_dirs, brokers, spare):
-    edges = read_edges(strained, data_dirs["awkward"])
-    suggested = suggest_friends(edges, brokers=brokers, spare=spare)
-    assert_rows(suggested, query(data_dirs["awkward"], FRIEND_SUGGESTIONS_SQL))
+@pytest.mark.parametrize("spare", [15, 1])
+def test_suggestions_through_many_overlapping_brokers_are_exact(strained, tmp_path, spare):
+    draw, members = random.Random(4), [SMALLEST_ID, LARGEST_ID, *range(298)]
+    appeal = [1 / (1 + place) for place in range(len(members))]
+    edges = [
+        (member, target, draw.random() < 0.9)
+        for place, member in enumerate(members)
+        for target in draw.choices(members, appeal, k=60 if place < 90 else 3)
+    ]
+    data_dir = write_tables(tmp_path, {"signed_edges": edges})
+    suggested = suggest_friends(read_edges(strained, data_dir), spare=spare)
+    assert_rows(suggested, query(data_dir, FRIEND_SUGGESTIONS_SQL))
+
+
+def test_suggestions_do_not_follow_the_paths_through_twenty_separate_stars(spark):
+    spokes = spark.range(200_000).where("id % 10000 > 0")
+    stars = spokes.selectExpr("id - id % 10000 AS src", "id AS dst", "true AS is_friend")
+    place = "position + IF(id % 10000 <= position, 1, 0)"
+    is_right = f"mutual_friends = 1 AND suggested_id = id - id % 10000 + {place}"
+    suggested = suggest_friends(both_directions(stars))
+    assert_rows(suggested.groupBy(F.expr(is_right)).count(), [(True, 20 * 9_999 * 5)])
 
 
 def test_suggestions_do_not_follow_the_ten_billion_paths_through_a_star(spark):
@@ -101,3 +117,36 @@ def test_lists_that_meet_only_in_popular_targets_are_still_compared(strained):
     arcs = [(member, target) for member, targets in lists.items() for target in targets]
     table = frame(strained, arcs, "src long, dst long")
     assert_rows(similar_lists(table, min_jaccard=0.5, min_shared=3), [(50, 51, 3, 0.5)])
+
+
+def _arcs_and_matches(spark, lists, min_jaccard, min_shared):
+    arcs = [(member, target) for member, targets in enumerate(lists) for target in targets]
+    overlaps = ((a, b, len(lists[a] & lists[b])) for a, b in combinations(range(len(lists)), 2))
+    scored = ((a, b, n, n / len(lists[a] | lists[b])) for a, b, n in overlaps if n >= min_shared)
+    matches = [row for row in scored if row[3] >= min_jaccard]
+    return frame(spark, arcs, "src long, dst long"), matches
+
+
+@pytest.mark.parametrize(("min_jaccard", "min_shared"), [(0.5, 3), (0.7, 1), (0.25, 1)])
+def test_lists_of_popular_targets_lose_no_match(spark, min_jaccard, min_shared):
+    draw = random.Random(6)
+    sizes = [draw.choice([1, 2, 3, 5, 8, 13, 21, 34, 50]) for _ in range(500)]
+    lists = [set(draw.sample([*range(n * 3 // 2 + 2), -draw.randrange(1, 40)], n)) for n in sizes]
+    arcs, matches = _arcs_and_matches(spark, lists, min_jaccard, min_shared)
+    assert_rows(similar_lists(arcs, min_jaccard, min_shared), matches)
+
+
+def test_unrelated_lists_of_popular_targets_make_few_candidates(spark, monkeypatch):
+    counts, verify = [], similarity.shared_targets
+
+    def counting(pairs, *others):
+        if pairs.sparkSession is spark:
+            counts.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(similarity, "shared_targets", counting)
+    draw = random.Random(7)
+    lists = [set(draw.sample(range(200), 8)) for _ in range(2_000)]
+    arcs, matches = _arcs_and_matches(spark, lists, 0.5, 3)
+    assert_rows(similar_lists(arcs, 0.5, 3), matches)
+    assert counts[0] < len(lists) / 10

@@ -4,6 +4,9 @@ This is an exact join by prefix filtering (Xiao, Wang, Lin and Yu, 2008). With e
 from its rarest target to its most popular, two similar lists must share one of their first few
 entries. Popular targets come last, so they count towards the similarity but do not create the
 candidate pairs.
+
+Lists that hold little but popular targets would still meet nearly every other such list. They are
+joined on two targets at a time, from a slightly longer prefix.
 """
 
 from fractions import Fraction
@@ -11,31 +14,84 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from valence.functions.numeric import power_of_two_floor
 from valence.operators.degrees import endpoint_degrees
 from valence.operators.neighbourhoods import shared_targets
 from valence.operators.ordering import with_position
 from valence.operators.skew import HotKeys, grid_join
 from valence.scratch import materialize
 
+# A target on more lists than this is too popular to bring two of them together on its own.
+_MOST_LISTS_OF_RARE = 32
+_SHARED_PER_GROUP = 2
+
 
 def _at_least(count: Column, share: Fraction, of: Column) -> Column:
     """``count >= share * of`` in integers, so a pair exactly at the threshold is not lost."""
     return count * share.denominator >= of * share.numerator
 
 
-def _candidates(prefixes: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Pairs that meet in their prefixes, the shorter list as ``src``, with their ``size_sum``."""
+def _share_of(share: Fraction, count: Column) -> Column:
+    """``share * count``, rounded up."""
+    scaled = count * share.numerator + share.denominator - 1
+    return F.call_function("div", scaled, F.lit(share.denominator))
+
+
+def _signatures(entries: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+    """``src, signature, size, remaining``: what a list must have in common with a similar one.
+
+    ``remaining`` bounds the targets that two lists share if this is their first common signature.
+    If their rarest common target is popular, so are all the others. Targets are then dealt into
+    fewer groups than the lists must share, so two of the first common ones fall into one group.
+    """
+
+    def overlap(shorter: Column) -> Column:
+        return F.greatest(F.lit(min_shared), _share_of(2 * threshold / (1 + threshold), shorter))
+
+    def groups(shorter: Column) -> Column:
+        affordable = F.floor(overlap(shorter) / _SHARED_PER_GROUP)
+        return F.greatest(F.lit(1), power_of_two_floor(affordable))
+
+    size, shortest_partner = F.col("size"), _share_of(threshold, F.col("size"))
+    in_prefix = F.col("remaining") >= F.greatest(F.lit(min_shared), shortest_partner)
+    is_rare = F.col("popularity") <= _MOST_LISTS_OF_RARE
+    singles = entries.where(in_prefix & (is_rare | (overlap(shortest_partner) < 2)))
+    # The shorter list of a pair decides the number of groups, which is a power of two.
+    fewest, most = (F.length(F.bin(groups(length))) - 1 for length in (shortest_partner, size))
+    pairs = (
+        entries.where(~is_rare)
+        .withColumn("doublings", F.explode(F.sequence(fewest, most)))
+        .withColumn("groups", F.expr("shiftleft(1L, doublings)"))
+        .withColumn("remaining", F.col("remaining") + F.col("groups"))
+        .where(in_prefix)
+        .groupBy("src", "size", "groups", F.pmod(F.xxhash64("dst"), "groups"))
+        .agg(F.expr("collect_list(struct(dst, remaining)) AS mates"))
+        .withColumn("first", F.explode("mates"))
+        .withColumn("second", F.explode("mates"))
+        .where("first.remaining > second.remaining")
+        .selectExpr("src", "xxhash64(groups, first.dst, second.dst)", "size", "second.remaining")
+    )
+    return singles.selectExpr("src", "dst AS signature", "size", "remaining").union(pairs)
+
+
+def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """Pairs with a common signature, the shorter list as ``src``, with their ``size_sum``."""
     # Two similar lists share at least this part of their summed sizes.
     overlap_share = min_jaccard / (1 + min_jaccard)
     # Against a list that is at least as long, an even shorter prefix is enough.
     leads = _at_least(F.col("remaining"), overlap_share, 2 * F.col("size"))
-    shorter = prefixes.where(leads).toDF("src", "target", "src_size", "src_remaining")
-    longer = prefixes.toDF("dst", "target", "dst_size", "dst_remaining")
+    shorter, longer = (
+        rows.toDF(end, "signature", f"{end}_size", f"{end}_remaining", f"{end}_parity")
+        for rows, end in ((signatures.where(leads), "src"), (signatures, "dst"))
+    )
     size_sum = F.col("src_size") + F.col("dst_size")
+    # Each bit in which the parities differ stands for a target that only one of the lists holds.
+    by_parity = F.expr("(src_size + dst_size - bit_count(src_parity ^ dst_parity)) DIV 2")
+    most_shared = F.least("src_remaining", "dst_remaining", by_parity)
     return (
-        grid_join(longer, shorter, "target", shorter.groupBy("target").count())
+        grid_join(longer, shorter, "signature", shorter.groupBy("signature").count())
         .where("src_size < dst_size OR (src_size = dst_size AND src < dst)")
-        .where(_at_least(F.least("src_remaining", "dst_remaining"), overlap_share, size_sum))
+        .where(_at_least(most_shared, overlap_share, size_sum))
         .select("src", "dst", size_sum.alias("size_sum"))
         .distinct()
     )
@@ -63,14 +119,12 @@ def similar_lists(
     sizes = degrees.selectExpr("id AS src", "out_degree AS size")
     sized = long_lists.join(arcs, sizes.where(F.col("size") >= max(min_size, min_shared)), "src")
     entries = popular.join(sized, degrees.selectExpr("id AS dst", "in_degree AS popularity"), "dst")
-    remaining = F.col("size") - F.col("position") + 1
-    prefixes = (
-        with_position(entries, ["src"], ["popularity", "dst"], long_lists)
-        .where((remaining >= min_shared) & _at_least(remaining, threshold, F.col("size")))
-        .where(F.col("popularity") > 1)
-        .select("src", F.col("dst").alias("target"), "size", remaining.alias("remaining"))
-    )
-    candidates = _candidates(materialize(prefixes, "prefixes"), threshold)
+    ordered = with_position(entries, ["src"], ["popularity", "dst"], long_lists)
+    ordered = ordered.where("popularity > 1").withColumn("remaining", F.expr("size - position + 1"))
+    signatures = _signatures(materialize(ordered, "entries"), threshold, min_shared)
+    parities = arcs.groupBy("src").agg(F.expr("bit_xor(shiftleft(1L, hash(dst))) AS parity"))
+    signatures = materialize(long_lists.join(signatures, parities, "src"), "signatures")
+    candidates = _candidates(signatures, threshold)
 
     shared = F.col("shared")
     union = F.col("size_sum") - shared
