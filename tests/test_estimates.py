@@ -1,13 +1,15 @@
 """The estimates stay within their stated errors of the exact answers."""
 
+import random
 from collections import Counter
 from functools import partial
-from itertools import combinations
+from itertools import batched, combinations, pairwise
 
 import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, graph_of, rows_of, runs
+from valence.algorithms.path_estimates import betweenness, hop_plot
 from valence.operators.sampling import induced_sample
 from valence.operators.sketches import heavy_targets
 from valence.operators.triangles import estimate_triangle_balance
@@ -85,6 +87,20 @@ def test_hop_plot(outcome):
     assert counts == pytest.approx(brute_force.pairs_within(_around(outcome), 10), rel=0.05)
 
 
+def _edges(spark, links):
+    return graph_of(spark, [], [(a, b, True) for a, b in links]).edges
+
+
+def test_hop_plot_notices_one_wide_component_among_many_islands(spark):
+    members = range(-600, 0)
+    ring = [*pairwise([*members, -600]), *batched(random.Random(1).sample(members, 600), 2)]
+    islands = [link for four in batched(range(100_000), 4) for link in combinations(four, 2)]
+    on_ring = brute_force.pairs_within(brute_force.neighbours(ring), 10)
+    expected = [300_000 + pairs for pairs in on_ring]
+    counts = [pairs for _, pairs in rows_of(hop_plot(_edges(spark, ring + islands)))]
+    assert counts == pytest.approx(expected, rel=0.05)
+
+
 def _check_triangle_balance(rows, edges):
     by_foes = brute_force.triangles_by_foe_links(brute_force.signed_links(edges))
     total = by_foes.total()
@@ -113,6 +129,19 @@ def test_betweenness(outcome):
         assert abs(estimates[vertex] - value) <= (0.01 + 0.05 * value if value else 0)
 
 
+def test_betweenness_of_many_separate_paths(spark):
+    links = [(middle, middle + side) for middle in range(1, 30_000, 3) for side in (-1, 1)]
+    estimates = dict(rows_of(betweenness(_edges(spark, links))))
+    assert sum(estimates.values()) == pytest.approx(20_000 / (30_000 * 29_999), rel=0.05)
+    assert not any(value for vertex, value in estimates.items() if vertex % 3 != 1)
+
+
+def test_betweenness_finds_the_only_pair_that_needs_a_broker(spark):
+    links = [*list(combinations(range(-150, 0), 2))[1:], *batched(range(20_000), 2)]
+    estimates = dict(rows_of(betweenness(_edges(spark, links))))
+    assert sum(estimates.values()) == pytest.approx(2 / (20_150 * 20_149), rel=0.05)
+
+
 @runs("sample_induced_subgraph", "sf0.01", *BUILT)
 def test_sample_keeps_a_tenth_with_the_edges_among_them(outcome):
     kept = {row[0] for row in outcome.rows}
