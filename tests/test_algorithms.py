@@ -8,13 +8,19 @@ import pytest
 from tests import brute_force
 from tests.networks import write_tables
 from tests.support import assert_rows, graph_of, rows_of, runs
+from valence.algorithms import frontier
 from valence.algorithms.communities import find_communities
 from valence.algorithms.components import connected_components
+from valence.algorithms.cores import core_decomposition
 from valence.algorithms.mutual_scores import hubs_and_authorities
 from valence.algorithms.ranks import pagerank
+from valence.algorithms.strong_components import strongly_connected_components
 from valence.plans.catalog import JOBS
+from valence.scratch import ScratchTable
+from valence.session import derived_session
 
 BUILT = ("awkward", "loops", "empty")
+SCRATCH = "spark.valence.scratchFolder"
 
 
 @runs("strong_friend_components", "sf0.001", *BUILT)
@@ -77,6 +83,33 @@ def test_core_numbers(outcome):
     assert_rows(outcome.rows, expected)
 
 
+@pytest.mark.parametrize("algorithm", [core_decomposition, strongly_connected_components])
+def test_the_steps_along_a_tail_write_only_what_changes(spark, tmp_path, monkeypatch, algorithm):
+    written = []
+
+    def recording(rows, label):
+        table = ScratchTable(rows, label)
+        if label == "news" and rows.sparkSession.conf.get(SCRATCH, None) == str(tmp_path):
+            written.append(table.count)
+        return table
+
+    monkeypatch.setattr(frontier, "ScratchTable", recording)
+    arcs = [(v, (v + step) % 500) for v in range(500) for step in (1, 5, 25, 125)]
+    arcs += pairwise(range(499, 600))
+    session = derived_session(spark, {SCRATCH: str(tmp_path)})
+    result = algorithm(graph_of(session, range(600), [(*arc, True) for arc in arcs]))
+
+    if algorithm is core_decomposition:
+        around = brute_force.neighbours(arcs)
+        expected = [(v, len(around[v]), k) for v, k in brute_force.core_numbers(around).items()]
+    else:
+        expected = brute_force.component_rows(brute_force.strong_components(range(600), arcs))
+    assert_rows(result, expected)
+    assert sum(count <= 10 for count in written) >= 98
+    assert sum(count > 10 for count in written) <= 20
+    assert len(list(tmp_path.glob("*/*"))) <= 3
+
+
 @runs("two_camp_split", "sf0.001", "awkward")
 def test_two_camps_leave_few_links_frustrated(outcome):
     links = brute_force.signed_links(outcome.edges)

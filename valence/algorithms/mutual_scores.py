@@ -24,8 +24,11 @@ def _alternate(
     def gather(sent: DataFrame, aggregate: str) -> DataFrame:
         return sent.groupBy("dst").agg(F.expr(aggregate)).toDF("id", "score")
 
-    def saved(scores: DataFrame) -> DataFrame:
-        table = ScratchTable(scores, "scores", total=F.sum("score"))
+    latest: dict[str, ScratchTable] = {}
+
+    def saved(scores: DataFrame, role: str) -> DataFrame:
+        table = ScratchTable(scores, role, total=F.sum("score"))
+        latest[role] = latest[role].replace_with(table) if role in latest else table
         scale = table.metrics["total"] if sum_to_one and table.count else 1.0
         return table.read_in(pairs.sparkSession).withColumn("score", F.col("score") / scale)
 
@@ -34,10 +37,10 @@ def _alternate(
         for remaining in reversed(range(iterations)):
             receivers = gather(sent, receiving)
             if remaining % _UPDATES_PER_QUERY == 0:
-                receivers = saved(receivers)
+                receivers = saved(receivers, "receivers")
             givers = gather(backwards.send(receivers), giving)
             sent = forwards.send(givers)
-        givers = saved(givers)
+        givers = saved(givers, "givers")
     return givers.toDF("id", "giver").join(receivers.toDF("id", "receiver"), "id", "full")
 
 

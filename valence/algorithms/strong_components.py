@@ -1,9 +1,10 @@
-"""Strongly connected components, by spreading random labels forwards and backwards.
+"""Strongly connected components, by trimming and by spreading random labels both ways.
 
-Every vertex learns the least label ``above`` it (among its ancestors) and ``below`` it. Where the
-two agree, the vertex lies on a cycle with that label's owner and is done. Members of a component
-share both labels, so arcs between differently labelled vertices are dropped and the rest, now in
-many small pieces, starts over.
+Vertices without a way in or out are trimmed until none is left. Every other vertex then learns the
+least label ``above`` it (among its ancestors) and ``below`` it. Where the two agree, the vertex
+lies on a cycle with that label's owner and is done. Members of a component share both labels, so
+arcs between differently labelled vertices are dropped and the rest, now in small pieces, starts
+over. Both loops touch only the neighbours of the vertices that have just changed.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 
 from valence.algorithms.adjacency import Adjacency, with_self_arcs
 from valence.algorithms.components import complete_components
+from valence.algorithms.frontier import run_until_quiet
 from valence.graph import SignedGraph
 from valence.operators.degrees import endpoint_degrees
-from valence.operators.skew import HotKeys
 from valence.operators.views import distinct_arcs
 from valence.scratch import ScratchTable
 
-_STEPS_PER_QUERY = 6
 _LEAST_LONG = -(2**63)
+_BOTH_WAYS = (
+    "inline(array(struct(src, dst, true AS forwards), "
+    "struct(dst AS src, src AS dst, false AS forwards)))"
+)
 
 
 def _labelling(first: int) -> str:
@@ -29,58 +33,77 @@ def _labelling(first: int) -> str:
     return f"xxhash64(id) ^ xxhash64({first}L) ^ {_LEAST_LONG}L"
 
 
-def _least_labels(adjacency: Adjacency, start: DataFrame) -> ScratchTable:
-    """Spread ``id, above, below`` until nothing changes. Only changed labels are sent on."""
-    received = [
-        F.expr("min(IF(forwards IS NOT FALSE, above, NULL)) AS above"),
-        F.expr("min(IF(forwards IS NOT TRUE, below, NULL)) AS below"),
-        F.expr("min(IF(src = dst, above, NULL)) AS own_above"),
-        F.expr("min(IF(src = dst, below, NULL)) AS own_below"),
-    ]
-    lowered = "above < own_above OR below < own_below"
-    saved, labels = None, start.withColumn("changed", F.lit(True))
-    while saved is None or saved.metrics["changed"]:
-        for _ in range(_STEPS_PER_QUERY):
-            labels = (
-                adjacency.send(labels)
-                .where("changed OR src = dst")
-                .groupBy("dst")
-                .agg(*received)
-                .selectExpr("dst AS id", "above", "below", f"{lowered} AS changed")
-            )
-        latest = ScratchTable(labels, "labels", changed=F.count_if("changed"))
-        saved = saved.replace_with(latest) if saved else latest
-        labels = saved.rows
-    return saved
-
-
-def strongly_connected_components(graph: SignedGraph) -> DataFrame:
-    """``id, component, component_size`` of listed vertices and endpoints. Signs are ignored."""
-    members = graph.listing.selectExpr("id", "id AS label").limit(0)
-    remaining = ScratchTable(distinct_arcs(graph.edges), "open-arcs")
-    label = None
-    while remaining.count:
-        through = F.least("in_degree", "out_degree")
-        passable = ScratchTable(
-            endpoint_degrees(remaining.rows, ["in", "out", "total"]).where(through > 0),
-            "passable",
-            busiest=F.max_by("id", through),
+def _trim(adjacency: Adjacency, degrees: DataFrame) -> ScratchTable:
+    """``id, in_degree, out_degree, trimmed`` once every untrimmed vertex has a way in and out."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("in_degree", "out_degree")]
+        return rows.groupBy("id").agg(*sums, F.bool_or("trimmed").alias("trimmed"))
+
+    def answer(known: DataFrame) -> DataFrame:
+        dead_ends = known.where("NOT trimmed AND least(in_degree, out_degree) = 0")
+        return adjacency.send(dead_ends.select("id")).selectExpr(
+            "dst AS id",
+            "IF(forwards, -1L, 0L) AS in_degree",
+            "IF(NOT forwards, -1L, 0L) AS out_degree",
+            "src = dst AS trimmed",
         )
-        if not passable.count:
-            break
-        hubs = HotKeys.by_load(passable.rows, "total_degree", at_most=remaining.count)
-        ids = passable.rows.select("id")
-        two_way = hubs.join_ends(remaining.rows, ids, "left_semi").selectExpr(
-            "inline(array(struct(src, dst, true AS forwards), "
-            "struct(dst AS src, src AS dst, false AS forwards)))"
+
+    return run_until_quiet(adjacency, degrees.withColumn("trimmed", F.lit(False)), combine, answer)
+
+
+def _least_labels(adjacency: Adjacency, vertices: DataFrame, label: str) -> ScratchTable:
+    """``id, above, below`` beside the best offers. Only ``vertices`` hold and pass on labels."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(*(F.min(name).alias(name) for name in rows.columns[1:]))
+
+    def announce(labels: DataFrame) -> DataFrame:
+        return adjacency.send(labels.toDF("id", "above", "below")).selectExpr(
+            "dst AS id",
+            "IF(src = dst, above, NULL) AS above",
+            "IF(src = dst, below, NULL) AS below",
+            "IF(forwards IS NOT FALSE, above, NULL) AS best_above",
+            "IF(forwards IS NOT TRUE, below, NULL) AS best_below",
         )
-        label = label or _labelling(first=passable.metrics["busiest"])
-        with Adjacency(with_self_arcs(two_way, ids)) as adjacency:
-            start = ids.selectExpr("id", f"{label} AS above", f"{label} AS below")
-            labels = _least_labels(adjacency, start).rows.drop("changed")
-
-        members = members.union(labels.where("above = below").select("id", "above"))
-        undecided = hubs.join_ends(remaining.rows, labels.where("above <> below"))
-        alike = undecided.where("src_above = dst_above AND src_below = dst_below")
-        remaining = remaining.replace_with(ScratchTable(alike.select("src", "dst"), "open-arcs"))
-    return complete_components(graph.with_endpoints_listed().vertices, members)
+
+    def answer(known: DataFrame) -> DataFrame:
+        outbid = known.where("best_above < above OR best_below < below")
+        return announce(outbid.select("id", "best_above", "best_below"))
+
+    news = announce(vertices.selectExpr("id", label, label))
+    return run_until_quiet(adjacency, news, combine, answer)
+
+
+def strongly_connected_components(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
+    """``id, component, component_size`` of listed vertices and endpoints. Signs are ignored.
+
+    Paths follow ``edges``, a subset of the graph's, or by default all of them.
+    """
+    spark = graph.edges.sparkSession
+    members = [ScratchTable(graph.listing.selectExpr("id", "id AS label").limit(0), "members")]
+    remaining = ScratchTable(distinct_arcs(graph.edges if edges is None else edges), "open-arcs")
+    label = None
+    while remaining.count:
+        busiest = F.max_by("id", F.least("in_degree", "out_degree"))
+        counted = endpoint_degrees(remaining.rows, ["in", "out"])
+        with (
+            ScratchTable(counted, "degrees", busiest=busiest) as degrees,
+            Adjacency(with_self_arcs(remaining.rows.selectExpr(_BOTH_WAYS), degrees.rows)) as arcs,
+            _trim(arcs, degrees.rows) as trimmed,
+        ):
+            label = label or _labelling(first=degrees.metrics["busiest"])
+            spread = _least_labels(arcs, trimmed.rows.where("NOT trimmed"), label)
+        with spread:
+            labels = spread.read_in(spark).select("id", "above", "below")
+            done = labels.where("above = below").selectExpr("id", "above AS label")
+            members.append(ScratchTable(done, "members"))
+            undecided = arcs.hubs.join_ends(remaining.rows, labels.where("above <> below"))
+            alike = undecided.where("src_above = dst_above AND src_below = dst_below")
+            next_pass = ScratchTable(alike.select("src", "dst"), "open-arcs")
+        remaining = remaining.replace_with(next_pass)
+    vertices = graph.with_endpoints_listed().vertices
+    components = complete_components(vertices, ScratchTable.read_all(spark, members))
+    for table in (remaining, *members):
+        table.discard()
+    return components

@@ -31,8 +31,8 @@ def strong_friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every listed or mentioned ``id``, its ``component``, named after the smallest id there,
     and the ``component_size``, which is 1 for a member on no cycle.
     """
-    friends = read_graph(spark, data_dir).with_endpoints_listed().friend_subgraph()
-    return strong_components.strongly_connected_components(friends)
+    graph = read_graph(spark, data_dir)
+    return strong_components.strongly_connected_components(graph, friend_edges(graph.edges))
 
 
 def component_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,8 @@ def friend_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns every listed or mentioned ``id`` with its ``score``. The damping factor is 0.85 and the
     scores sum to 1.
     """
-    return ranks.pagerank(read_graph(spark, data_dir).with_endpoints_listed().friend_subgraph())
+    graph = read_graph(spark, data_dir)
+    return ranks.pagerank(graph, edges=friend_edges(graph.edges))
 
 
 def signed_rank(spark: SparkSession, data_dir: str) -> DataFrame:
