@@ -60,7 +60,7 @@ def _descend(paths: DataFrame, threshold: float) -> DataFrame:
 def shared_leaves(
     sets: DataFrame, threshold: float, recall: float, leaf_size: int, depth: int, scratch: ExitStack
 ) -> DataFrame:
-    """``node, id, first_id`` for the leaves that two or more ``id, sketch`` rows share.
+    """``node, id, size, first_id`` for the leaves that two or more ``id, sketch`` rows share.
 
     A node of more than ``leaf_size`` sets branches again. At ``depth`` it is a leaf whatever its
     size, as happens to a large group of near copies. ``first_id`` is the leaf's smallest id.
@@ -77,7 +77,7 @@ def shared_leaves(
         with ScratchTable(sizes.where("size > 1"), "nodes", crowded=F.count_if(crowded)) as nodes:
             members = paths.drop("sketch").join(nodes.rows, "node")
             members = scratch.enter_context(ScratchTable(members, "members")).rows
-        leaves.append(members.where(~crowded).drop("size"))
+        leaves.append(members.where(~crowded))
         if not nodes.metrics["crowded"]:
             break
         paths = members.where(crowded).join(sets, "id").select("id", "sketch", "node")

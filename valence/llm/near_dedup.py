@@ -35,6 +35,7 @@ _CHUNK_BYTES = 2 << 20
 # Each set weighs this much more than its shingles, which bounds the sets in a block as well.
 _SET_OVERHEAD = 1_000
 _DELEGATES = 4
+_SETS_PER_CHAIN = 100_000
 _VISITORS_PER_SHIFT = 200
 _MOST_BROADCAST_IDS = 2_000_000
 _COLUMNS_PER_PRODUCT = 4_096
@@ -172,9 +173,11 @@ def _settle(leaves: DataFrame, sets: DataFrame, rule: NearCopyRule) -> ScratchTa
 def _delegates(seats: DataFrame) -> DataFrame:
     """``id, block``: a few members of each block visit the next blocks in their leaves."""
     by_lot = F.min_by("id", F.xxhash64("id", "node")).alias("id")
-    following = F.lead("block").over(Window.partitionBy("node").orderBy("block"))
+    # Each huge leaf is cut into chains in its own way, so together they still connect all blocks.
+    chain = F.pmod(F.xxhash64("node", "block"), F.ceil(F.col("size") / _SETS_PER_CHAIN))
+    following = F.lead("block").over(Window.partitionBy("node", chain).orderBy("block"))
     return (
-        seats.groupBy("node", "block")
+        seats.groupBy("node", "size", "block")
         .agg(by_lot)
         .withColumn("host", following)
         .where("host IS NOT NULL")
@@ -186,27 +189,26 @@ def _delegates(seats: DataFrame) -> DataFrame:
 
 def _stragglers(seats: DataFrame) -> ScratchTable:
     """``id, block``: the visits after which no two members of a leaf are unconnected and unmet."""
-    parties = seats.groupBy("node", "block", "component_id").count()
-    in_leaf = Window.partitionBy("node")
-    largest = F.max(F.struct("count", "component_id")).over(in_leaf)["component_id"]
-    is_open = F.lit(True)
-    for column in ("block", "component_id"):
-        is_open &= F.min(column).over(in_leaf) < F.max(column).over(in_leaf)
-    hosts = (
-        parties.withColumns({"main": largest, "is_open": is_open})
-        .where("is_open")
-        .groupBy("node", "main", F.col("block").alias("host"))
-        .agg(F.bool_or(F.col("component_id") == F.col("main")).alias("hosts_main"))
+    leaves = (
+        seats.groupBy("node", "component_id")
+        .agg(F.count("*").alias("count"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .groupBy("node")
+        .agg(
+            F.expr("max(struct(count, component_id)).component_id AS main"),
+            F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
+        )
     )
-    with ScratchTable(hosts, "hosts") as hosts:
-        with ScratchTable(hosts.rows.select("node", "main").distinct(), "open") as open_leaves:
-            outside = seats.join(open_leaves.rows, "node").where("component_id <> main")
-            outsiders = ScratchTable(outside.select("node", "id", "block"), "outsiders")
-        with outsiders:
-            # Two outsiders need to meet only once, in the block with the smaller number.
-            wanted = "host < block OR (host > block AND hosts_main)"
-            visits = outsiders.rows.join(hosts.rows, "node").where(wanted)
-            return ScratchTable(visits.selectExpr("id", "host AS block").distinct(), "visits")
+    with ScratchTable(leaves.where("is_open"), "open-leaves") as open_leaves:
+        members = seats.join(open_leaves.rows, "node")
+        members = members.selectExpr("node", "id", "block", "component_id = main AS in_main")
+        members = ScratchTable(members, "members")
+    blocks = members.rows.groupBy("node", F.col("block").alias("host"))
+    blocks = blocks.agg(F.bool_or("in_main").alias("has_main"))
+    with members, ScratchTable(blocks, "hosts") as hosts:
+        # Two outsiders need to meet only once, in the block with the smaller number.
+        wanted = "NOT in_main AND (host < block OR (host > block AND has_main))"
+        visits = members.rows.join(hosts.rows, "node").where(wanted)
+        return ScratchTable(visits.selectExpr("id", "host AS block").distinct(), "visits")
 
 
 def _link(texts: DataFrame, sets: DataFrame, rule: NearCopyRule, scratch: ExitStack) -> DataFrame:
@@ -218,7 +220,7 @@ def _link(texts: DataFrame, sets: DataFrame, rule: NearCopyRule, scratch: ExitSt
     settled = keep(_settle(leaves, sets, rule))
     # While the candidates are few enough, they are picked out of the corpus without shuffling it.
     blocks = F.broadcast(settled.rows) if settled.count <= _MOST_BROADCAST_IDS else settled.rows
-    seats = leaves.select("node", "id").join(blocks, "id")
+    seats = leaves.select("node", "size", "id").join(blocks, "id")
     shingled = map_batches(
         texts.join(blocks, "id").distinct(),
         partial(_shingle_batches, rule.shingle_words),
