@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import prose, query, table, with_clashing_columns
 from tests.support import rows_of
 from valence.llm import queries
+from valence.llm.__main__ import main
 from valence.llm.chat import ChatTemplate, format_conversations, loss_mask, read_conversations
 from valence.llm.tokenizing import tokenizer_file
 
@@ -74,10 +75,10 @@ def test_an_overlong_conversation_is_cut_between_turns(strained):
     assert formatted.where("length(text) > 1100").isEmpty()
 
 
-def test_the_supplied_conversations_round_trip(spark, data_dirs):
-    turns = queries.read_corpus_table(spark, data_dirs["sf0.01"], "conversations")
-    rows = rows_of(query(data_dirs["sf0.01"], "FROM conversations"))
-    _check_round_trip(format_conversations(turns, VOCABULARY), rows)
+def test_the_command_line_stores_conversations_that_round_trip(spark, data_dirs, tmp_path):
+    main(["formatted_conversations", "--data", data_dirs["sf0.01"], "--output", str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/formatted_conversations.parquet")
+    _check_round_trip(stored, rows_of(query(data_dirs["sf0.01"], "FROM conversations")))
 
 
 def test_no_rows(spark):

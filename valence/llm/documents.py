@@ -38,7 +38,7 @@ def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
     """For each row of ``choices``, one row of ``docs`` whose ``key`` is its ``row_key``.
 
     The result has exactly the columns of ``docs``, whatever they are called. Repeats of a row are
-    merged before the shuffle, so even a flood of them makes no task large.
+    merged inside every task before the shuffle.
     """
     wrapped = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
     return wrapped.join(choices.select("row_key"), "row_key").select("row.*")

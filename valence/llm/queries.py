@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valence.llm.chat import format_conversations
 from valence.llm.embedding_dedup import CosineRule, find_similar_vectors
 from valence.llm.exact_dedup import find_exact_copies
 from valence.llm.mixing import plan_mix
@@ -144,6 +145,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, named.join(verdicts, "doc_id"), URL_RULES)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a model sees it, with a mask over what the assistant says.
+
+    Columns: ``conv_id``; ``part``, 0 unless the conversation is huge; the rendered ``text``; its
+    ``input_ids``; ``loss_mask``, true for the tokens to train on.
+    """
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, tokenizer_file(BYTE_TOKENIZER))
+
+
 def token_file_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
