@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns of ``docs``, whatever they are.
-Null texts count as empty, texts are never cut short, and no rows give no rows.
+Null texts count as empty, texts are never cut short, and no rows give no rows. Repeats of a row
+become one in the second stage, and a row with a null id stays unless a copy of its text has an id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
