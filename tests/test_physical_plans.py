@@ -91,7 +91,7 @@ def test_a_loop_starts_although_a_start_up_setting_came_too_late(spark):
 
 
 def test_without_a_shared_folder_scratch_tables_go_to_the_warehouse():
-    context = SimpleNamespace(applicationId="app", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://w"}, sparkContext=context)
     assert scratch.new_folder(session, "anything").startswith("hdfs://w/_scratch/")
 

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +23,13 @@ class Folder:
         """Whether a file or folder exists below this one."""
         return self._files.exists(self._location.suffix(f"/{relative_path}"))
 
+    def create(self) -> bool:
+        """Make the folder unless it exists, and tell whether it exists now."""
+        try:
+            return self._files.mkdirs(self._location)
+        except Py4JJavaError:
+            return False
+
     def add_file(self, name: str, content: bytes) -> str:
         """Create a small file in the folder and return its address."""
         stream = self._files.create(self._location.suffix(f"/{name}"), False)

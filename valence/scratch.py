@@ -4,6 +4,7 @@ A written table cuts lineage and outlives any executor. Unlike a checkpointed RD
 optimizer its true size, supports column pruning and can be removed once a loop has moved on.
 """
 
+import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -21,12 +22,14 @@ _PARENT_SETTING = "spark.valence.scratchFolder"
 def application_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder, or of the warehouse if no folder is named."""
     context = spark.sparkContext
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
-    )
-    return f"{root.rstrip('/')}/valence-{context.applicationId}"
+    own = f"valence-{context.applicationId}"
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return f"{root.rstrip('/')}/{own}"
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch/{own}"
+    # On one machine the warehouse defaults to the working directory, which may be read-only.
+    if context.master.partition("[")[0] == "local" and not Folder(spark, in_warehouse).create():
+        return f"file://{tempfile.gettempdir()}/{own}"
+    return in_warehouse
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
