@@ -87,13 +87,13 @@ def test_core_numbers(outcome):
 def test_the_steps_along_a_tail_write_only_what_changes(spark, tmp_path, monkeypatch, algorithm):
     written = []
 
-    def recording(rows, label):
-        table = ScratchTable(rows, label)
-        if label == "news" and rows.sparkSession.conf.get(SCRATCH, None) == str(tmp_path):
-            written.append(table.count)
-        return table
+    class Recorded(ScratchTable):
+        def __init__(self, rows, label):
+            super().__init__(rows, label)
+            if label == "news" and rows.sparkSession.conf.get(SCRATCH, None) == str(tmp_path):
+                written.append(self.count)
 
-    monkeypatch.setattr(frontier, "ScratchTable", recording)
+    monkeypatch.setattr(frontier, "ScratchTable", Recorded)
     arcs = [(v, (v + step) % 500) for v in range(500) for step in (1, 5, 25, 125)]
     arcs += pairwise(range(499, 600))
     session = derived_session(spark, {SCRATCH: str(tmp_path)})
@@ -107,7 +107,7 @@ def test_the_steps_along_a_tail_write_only_what_changes(spark, tmp_path, monkeyp
     assert_rows(result, expected)
     assert sum(count <= 10 for count in written) >= 98
     assert sum(count > 10 for count in written) <= 20
-    assert len(list(tmp_path.glob("*/*"))) <= 3
+    assert len(list(tmp_path.iterdir())) <= 3
 
 
 @runs("two_camp_split", "sf0.001", "awkward")
