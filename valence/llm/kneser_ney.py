@@ -7,7 +7,7 @@ backs off to the shared model.
 
 Toxic examples are few, and chance differences in thousands of harmless n-grams would drown the
 telling ones. The classes therefore move to their own estimates only as far as an n-gram is
-*distinctive*: demonstrably several times as frequent in toxic text. All others take the shared
+*distinctive*: demonstrably over twice as frequent in toxic text. All others take the shared
 estimate, so a language or topic that the toxic examples lack excuses nothing. Each context is then
 normalised again.
 """
@@ -19,10 +19,10 @@ import numpy as np
 ORDER = 8
 
 _DISCOUNT = 0.75
-# An n-gram is distinctive if its toxic rate exceeds this multiple of its ordinary rate, and fully
-# so once a likelihood-ratio test of that reaches this statistic.
-_TOLERATED_RATIO = 2.5
-_FULL_EVIDENCE = 8.0
+# An n-gram is distinctive if its toxic rate exceeds this multiple of its ordinary rate. It counts
+# from not at all to fully as the statistic of a likelihood-ratio test rises through this range.
+_TOLERATED_RATIO = 2.0
+_EVIDENCE_RANGE = (2.0, 10.0)
 
 _SPACE = ord(" ")
 _ONLY_WORDS = bytes(b if b > 127 or bytes([b]).isalnum() else _SPACE for b in range(256))
@@ -91,7 +91,7 @@ class ClassModels:
         # The extra count lets a class back off in a context that it has never seen.
         backoff = _DISCOUNT * by_context(counts > 0)[:, context] + 1
         own = (np.maximum(counts - _DISCOUNT, 0) + backoff * shared) / (totals + 1)
-        trust = np.clip(_evidence(counts, totals) / _FULL_EVIDENCE, 0, 1).round(1)
+        trust = np.interp(_evidence(counts, totals), _EVIDENCE_RANGE, (0, 1))
         own = shared + trust * (own - shared)
         masses = 1 + by_context(own - shared)
         distinctive = trust > 0

@@ -22,7 +22,7 @@ from valence.scratch import ScratchTable
 _FOLDS = 4
 _CHUNK_BYTES = 2 << 20
 # Added to every length, so that one odd word cannot decide a very short text alone.
-_LENGTH_PRIOR = 20
+_LENGTH_PRIOR = 100
 _CALIBRATION_DIGITS = 3
 _NEWTON_STEPS = 60
 _RIDGE = 0.02
