@@ -207,8 +207,9 @@ def find_similar_vectors(embeddings: DataFrame, rule: CosineRule = CosineRule())
 
     A row links with nothing, and is kept, if its id or label is null, or if its vector is null,
     empty or zero or has a null or non-finite component. Vectors of different lengths never link. A
-    cosine of exactly the threshold links, as do equal vectors and thus repeats of a row. Rows that
-    share an id are one vertex to the links. Other columns are ignored, and no rows give no rows.
+    cosine of exactly the threshold links, as do equal vectors and thus repeats of a row. A vector
+    is named by the smallest id that has it, and vectors of the same name share their component.
+    Other columns are ignored, and no rows give no rows.
     """
     rows = embeddings.selectExpr(
         "CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS vector", "label"

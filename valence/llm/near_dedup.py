@@ -245,9 +245,9 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
     within reach, its own included), ``kept`` (whether that is its own) and ``row_key``.
 
     Null, empty and blank texts have no shingles and link with nothing; so do rows with a null id,
-    which are kept. Whole texts are compared, and a similarity of exactly the threshold links. Rows
-    that share an id are one document to the links, and each is returned. Other columns are ignored,
-    and no rows give no rows.
+    which are kept. Whole texts are compared, and a similarity of exactly the threshold links.
+    Repeats of a row share their verdict. A set is named by the smallest id that has it, and sets of
+    the same name count as linked. Other columns are ignored, and no rows give no rows.
     """
     sketched = map_batches(
         docs.select(row_key(), text_bytes()),
