@@ -49,8 +49,14 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition through ``function``."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers are reused, and Arrow would keep this task's buffers beside those of the next.
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(

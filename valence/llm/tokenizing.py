@@ -2,12 +2,14 @@
 
 import os
 import zlib
+from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,8 +18,7 @@ from valence.llm.tasks import bounds_of, concatenated_ranges, flat_bytes
 
 CHUNK_BYTES = 2 << 20
 
-_CACHE_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 130
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 64
 
 # The bytes with which white space beyond ASCII begins in UTF-8.
@@ -26,6 +27,21 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Joined in every order, these show whether a tokenizer treats words independently.
 _PROBES = ("of", "The,", "it's.", "a.b", "12", "?!", "é", "\u0301", "語", "", "\n\n", "\u00a0")
 
+# The ids of several texts end to end, and the bounds between the texts.
+Runs = tuple[np.ndarray, np.ndarray]
+
+
+def _joined(parts: list[Runs]) -> Runs:
+    lengths = [np.zeros(0, np.int64), *(np.diff(bounds) for _, bounds in parts)]
+    ids = [np.zeros(0, "<u4"), *(ids for ids, _ in parts)]
+    return np.concatenate(ids), bounds_of(np.concatenate(lengths))
+
+
+def _taken(runs: Runs, which: np.ndarray) -> Runs:
+    ids, bounds = runs
+    lengths = bounds[which + 1] - bounds[which]
+    return ids.take(concatenated_ranges(bounds[which], lengths)), bounds_of(lengths)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one named by TOKENIZER_DIR."""
@@ -47,6 +63,32 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
+class _WordCache:
+    """The ids of the words seen first, which soon include all common ones, in flat arrays."""
+
+    def __init__(self, tokenize: Callable[[list[bytes]], Runs]):
+        self._tokenize = tokenize
+        self._words = pa.array([], pa.large_binary())
+        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def look_up(self, words: pa.Array) -> tuple[Runs, np.ndarray]:
+        """Runs of ids for distinct ``words``, and which run belongs to each word."""
+        # Probing a table of the few wanted words is cheaper than keeping one of all known words.
+        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        run_of_word = np.full(len(words), -1)
+        run_of_word[wanted_as[known]] = np.arange(len(known))
+        unknown = np.flatnonzero(run_of_word < 0)
+        run_of_word[unknown] = np.arange(len(known), len(words))
+        new_words = words.take(unknown)
+        new_runs = self._tokenize(new_words.to_numpy(zero_copy_only=False).tolist())
+        found = _joined([_taken((self._ids, self._bounds), known), new_runs])
+        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes < _CACHE_BYTES:
+            self._words = pa.concat_arrays([self._words, new_words], pa.system_memory_pool())
+            self._ids, self._bounds = _joined([(self._ids, self._bounds), new_runs])
+        return found, run_of_word
+
+
 class DocumentEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -57,34 +99,31 @@ class DocumentEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = _WordCache(self._tokenize_words)
         added = {key: token.content for key, token in tokenizer.get_added_tokens_decoder().items()}
         self._separator_id, self._separator = min(added.items(), default=(None, ""))
         self._opens_word = np.arange(256) > ord(" ")
         self._opens_word[_WIDE_SPACE_LEADS + [text.encode()[0] for text in added.values()]] = False
         self.cuts_texts = not set("".join(added.values())) & set(" .,")
         probes = [" ".join(words).encode() for words in product(_PROBES, repeat=3)]
-        expected = b"".join(ids + bytes(4) for ids in self._tokenize_each(probes))
-        self.cuts_texts &= self.encode(pa.array(probes), 0)[0].tobytes() == expected
+        cut, whole = self._encode_cut(pa.array(probes)), self._tokenize_each(probes)
+        self.cuts_texts &= all(map(np.array_equal, cut, whole))
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> Runs:
         """The ids of UTF-8 ``texts``, each followed by ``end_id``, and the bounds of each text."""
         if self.cuts_texts:
-            words, first_words = self._cut(texts)
-            coded = words.dictionary_encode()
-            packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            which = coded.indices.to_numpy().astype(np.int64)
+            ids, bounds = self._encode_cut(texts)
         else:
-            packed = self._tokenize_each(texts.cast(pa.large_binary()).to_pylist())
-            which, first_words = np.arange(len(texts)), np.arange(len(texts) + 1)
-        known_lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        lengths = known_lengths[which]
-        places = concatenated_ranges(bounds_of(known_lengths)[which], lengths)
-        ids = np.frombuffer(b"".join(packed), "<u4").take(places)
-        bounds = bounds_of(lengths)[first_words]
+            ids, bounds = self._tokenize_each(texts.cast(pa.large_binary()).to_pylist())
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _encode_cut(self, texts: pa.Array) -> Runs:
+        words, first_words = self._cut(texts)
+        coded = words.dictionary_encode()
+        runs, run_of_word = self._cache.look_up(coded.dictionary)
+        ids, bounds = _taken(runs, run_of_word[coded.indices.to_numpy()])
+        return ids, bounds[first_words]
+
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts, and the index of each text's first piece."""
         data, bounds = flat_bytes(texts)
@@ -100,33 +139,25 @@ class DocumentEncoder:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         return words, np.searchsorted(cuts, bounds)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """Each word's ids as 32-bit integers. Common words turn up early and fill the cache."""
-        packed = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            unknown = [words[place] for place in places]
-            found = self._tokenize_joined(unknown)
-            for place, ids in zip(places, found):
-                packed[place] = ids
-            if self._cached_bytes < _CACHE_BYTES:
-                self._cache.update(zip(unknown, found))
-                self._cached_bytes += sum(map(len, unknown + found)) + len(found) * _BYTES_PER_ENTRY
-        return packed
-
-    def _tokenize_joined(self, words: list[bytes]) -> list[bytes]:
+    def _tokenize_words(self, words: list[bytes]) -> Runs:
+        return _joined([self._tokenize_together(some) for some in batched(words, _WORDS_PER_CALL)])
+
+    def _tokenize_together(self, words: Sequence[bytes]) -> Runs:
         """One call for many words, which a special token keeps apart unless they contain it."""
-        (joined,) = self._tokenize_each([self._separator.encode().join(words)])
-        gaps = np.flatnonzero(np.frombuffer(joined, "<u4") == self._separator_id) * 4
+        ids = self._ids(self._separator.encode().join(words))
+        is_gap = ids == self._separator_id
+        gaps = np.flatnonzero(is_gap)
         if len(gaps) != len(words) - 1:
             return self._tokenize_each(words)
-        return [joined[gap + 4 : stop] for gap, stop in pairwise([-4, *gaps.tolist(), len(joined)])]
+        return ids[~is_gap], np.concatenate([[-1], gaps, [len(ids)]]) - np.arange(-1, len(words))
+
+    def _tokenize_each(self, texts: Sequence[bytes]) -> Runs:
+        return _joined([(ids, np.array([0, len(ids)])) for ids in map(self._ids, texts)])
 
-    def _tokenize_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+    def _ids(self, text: bytes) -> np.ndarray:
+        decoded = text.decode(errors="replace")
+        (encoding,) = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
 
 @lru_cache(maxsize=1)
