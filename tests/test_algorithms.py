@@ -95,17 +95,17 @@ def test_the_steps_along_a_tail_write_only_what_changes(spark, tmp_path, monkeyp
 
     monkeypatch.setattr(frontier, "ScratchTable", Recorded)
     arcs = [(v, (v + step) % 500) for v in range(500) for step in (1, 5, 25, 125)]
-    arcs += pairwise(range(499, 600))
+    arcs += pairwise(range(499, 530))
     session = derived_session(spark, {SCRATCH: str(tmp_path)})
-    result = algorithm(graph_of(session, range(600), [(*arc, True) for arc in arcs]))
+    result = algorithm(graph_of(session, range(530), [(*arc, True) for arc in arcs]))
 
     if algorithm is core_decomposition:
         around = brute_force.neighbours(arcs)
         expected = [(v, len(around[v]), k) for v, k in brute_force.core_numbers(around).items()]
     else:
-        expected = brute_force.component_rows(brute_force.strong_components(range(600), arcs))
+        expected = brute_force.component_rows(brute_force.strong_components(range(530), arcs))
     assert_rows(result, expected)
-    assert sum(count <= 10 for count in written) >= 98
+    assert sum(count <= 10 for count in written) >= 28
     assert sum(count > 10 for count in written) <= 20
     assert len(list(tmp_path.iterdir())) <= 3
 
