@@ -21,7 +21,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valence.llm import chosen_paths
@@ -170,12 +170,15 @@ def _settle(leaves: DataFrame, sets: DataFrame, rule: NearCopyRule) -> ScratchTa
             return ScratchTable(placed.select("id", block), "blocks")
 
 
+def _chain() -> Column:
+    """Cuts the blocks of a huge leaf into bounded chains, in another way for every leaf."""
+    return F.pmod(F.xxhash64("node", "block"), F.ceil(F.col("size") / _SETS_PER_CHAIN))
+
+
 def _delegates(seats: DataFrame) -> DataFrame:
     """``id, block``: a few members of each block visit the next blocks in their leaves."""
     by_lot = F.min_by("id", F.xxhash64("id", "node")).alias("id")
-    # Each huge leaf is cut into chains in its own way, so together they still connect all blocks.
-    chain = F.pmod(F.xxhash64("node", "block"), F.ceil(F.col("size") / _SETS_PER_CHAIN))
-    following = F.lead("block").over(Window.partitionBy("node", chain).orderBy("block"))
+    following = F.lead("block").over(Window.partitionBy("node", _chain()).orderBy("block"))
     return (
         seats.groupBy("node", "size", "block")
         .agg(by_lot)
@@ -200,14 +203,20 @@ def _stragglers(seats: DataFrame) -> ScratchTable:
     )
     with ScratchTable(leaves.where("is_open"), "open-leaves") as open_leaves:
         members = seats.join(open_leaves.rows, "node")
-        members = members.selectExpr("node", "id", "block", "component_id = main AS in_main")
-        members = ScratchTable(members, "members")
-    blocks = members.rows.groupBy("node", F.col("block").alias("host"))
-    blocks = blocks.agg(F.bool_or("in_main").alias("has_main"))
-    with members, ScratchTable(blocks, "hosts") as hosts:
+        columns = "node", "size", "id", "block", "component_id = main AS in_main"
+        members = ScratchTable(members.selectExpr(*columns), "members")
+    tours = (
+        members.rows.groupBy("node", "size", "block")
+        .agg(F.bool_or("in_main").alias("has_main"))
+        .groupBy("node", _chain().alias("chain"))
+        .agg(F.expr("sort_array(collect_list(struct(block AS host, has_main))) AS tour"))
+    )
+    with members, ScratchTable(tours, "tours") as tours:
+        # The many leaves of one large group span the same blocks, so equal tours are merged first.
+        booked = members.rows.where("NOT in_main").join(tours.rows, "node")
+        stops = booked.select("id", "block", "tour").distinct().select("*", F.inline("tour"))
         # Two outsiders need to meet only once, in the block with the smaller number.
-        wanted = "NOT in_main AND (host < block OR (host > block AND has_main))"
-        visits = members.rows.join(hosts.rows, "node").where(wanted)
+        visits = stops.where("host < block OR (host > block AND has_main)")
         return ScratchTable(visits.selectExpr("id", "host AS block").distinct(), "visits")
 
 
