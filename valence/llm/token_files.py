@@ -123,7 +123,9 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
     shards = blocks.groupBy("shard").agg(F.sum("token_count").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
-    placed = blocks.join(shards.select("shard", before.alias("before")), "shard").selectExpr(
+    # There is one row per task that wrote, and broadcasting them keeps the payload from moving.
+    offsets = F.broadcast(shards.select("shard", before.alias("before")))
+    placed = blocks.join(offsets, "shard").selectExpr(
         "before + shard_start AS start", "doc_ids", "lengths", "payload"
     )
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
