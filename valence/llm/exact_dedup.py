@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valence.llm.documents import chosen_rows, doc_id, row_key, text_bytes
+from valence.llm.groups import GroupTable
 from valence.llm.tasks import Batches, in_chunks, map_batches
-from valence.scratch import materialize
 
 _ROUTE_BYTES = 12
 _NODE_BYTES = 400
@@ -162,10 +162,11 @@ def find_exact_copies(
     scanned = map_batches(texts, partial(_merge_in_scan, *settings), schema)
     route = F.substring("key", 1, _ROUTE_BYTES)
     routed = scanned.repartition(route).sortWithinPartitions(route)
-    groups = materialize(map_batches(routed, partial(_merge_in_owner, *settings), schema), "owners")
+    terminals = map_batches(routed, partial(_merge_in_owner, *settings), schema)
+    groups = GroupTable(terminals, "owners", ["key"], "group_size")
     # Rows look up their terminal by its digest, so the ids of a large group never meet in one task.
     members = docs.select(doc_id(), row_key(), _digest().alias("key"))
-    return members.join(groups, "key", "left").selectExpr(
+    return groups.join(members, groups.rows, "left").selectExpr(
         "doc_id",
         "keep_id",
         "group_size",
