@@ -34,11 +34,14 @@ def row_key(*more: str) -> Column:
     return F.struct(doc_id(), F.xxhash64("text").alias("text_hash"), *more).alias("row_key")
 
 
-def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
-    """For each row of ``choices``, one row of ``docs`` whose ``key`` is its ``row_key``.
+def rows_by_key(docs: DataFrame, key: Column) -> DataFrame:
+    """Each ``row_key`` once, with a ``row`` that has all columns of ``docs``, whatever their names.
 
-    The result has exactly the columns of ``docs``, whatever they are called. Repeats of a row are
-    merged inside every task before the shuffle.
+    Repeats of a row are merged inside every task before the shuffle.
     """
-    wrapped = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return wrapped.join(choices.select("row_key"), "row_key").select("row.*")
+    return docs.select(key, F.struct("*").alias("row")).dropDuplicates(["row_key"])
+
+
+def chosen_rows(docs: DataFrame, key: Column, choices: DataFrame) -> DataFrame:
+    """For each of the distinct ``choices``, a row of ``docs`` whose ``key`` is its ``row_key``."""
+    return rows_by_key(docs, key).join(choices.select("row_key"), "row_key").select("row.*")

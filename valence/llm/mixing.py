@@ -12,7 +12,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valence.llm.documents import WORD, chosen_rows, row_key, text_or_empty
+from valence.llm.documents import WORD, row_key, rows_by_key, text_or_empty
+from valence.llm.groups import GroupTable
 from valence.llm.totals import running_total
 from valence.scratch import ScratchTable, materialize
 
@@ -30,12 +31,20 @@ def _weight(weights: Weights) -> Column:
     return F.coalesce(unnamed, F.try_element_at(table, "source"), F.lit(0.0))
 
 
-def _weigh_sources(sizes: DataFrame, weights: Weights) -> ScratchTable:
-    """``source, source_size, weight``, with the size of the whole corpus as metric ``words``."""
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.lit(1).alias("one"))
+def _queue() -> Column:
+    """The source as a join key. Inside a struct, null equals null."""
+    return F.struct("source").alias("queue")
+
+
+def _weigh_sources(sizes: DataFrame, weights: Weights) -> GroupTable:
+    """``queue, source_size, weight``, with the size of the whole corpus as metric ``words``."""
+    sources = sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("members"), F.lit(1).alias("one")
+    )
     with running_total(sources, [], [F.asc_nulls_last("source")], "one", "rank") as ranked:
-        weighed = ranked.select("source", "source_size", _weight(weights).alias("weight"))
-        return ScratchTable(weighed, "sources", words=F.sum("source_size"))
+        weight = _weight(weights).alias("weight")
+        weighed = ranked.select(_queue(), "members", "source_size", weight)
+        return GroupTable(weighed, "sources", ["queue"], "members", words=F.sum("source_size"))
 
 
 def _target(sources: DataFrame, budget: float, max_epochs: int) -> Column:
@@ -82,10 +91,10 @@ def plan_mix(
     with ScratchTable(measured, "sizes") as sizes, _weigh_sources(sizes.rows, weights) as sources:
         budget = budget_ratio * (sources.metrics["words"] or 0)
         target = _target(sources.rows, budget, max_epochs).alias("target")
-        targets = sources.rows.select(F.col("source").alias("name"), "source_size", target)
+        targets = sources.rows.select("queue", "source_size", target)
         queued = (
-            sizes.rows.join(targets, F.col("source").eqNullSafe(F.col("name")))
-            .drop("name")
+            sources.join(sizes.rows.select("*", _queue()), targets)
+            .drop("queue")
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
             .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "row_key"))
         )
@@ -123,4 +132,7 @@ def mix_sources(
 ) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`plan_mix` takes it, in no particular order."""
     plan = plan_mix(docs, weights, budget_ratio, max_epochs, seed)
-    return chosen_rows(docs, row_key("source"), plan.select("row_key", F.explode("starts")))
+    uses = plan.select("row_key", F.explode("starts").alias("start"))
+    repeated = uses.groupBy("row_key").count().where(F.col("count") > max_epochs)
+    with GroupTable(repeated, "repeats", ["row_key"], "count") as repeats:
+        return repeats.join(uses, rows_by_key(docs, row_key("source"))).select("row.*")
