@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from valence.llm.groups import GroupTable
 from valence.scratch import ScratchTable
 
 _TOKENS = 128
@@ -74,8 +75,9 @@ def shared_leaves(
             continue
         sizes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first_id"))
         crowded = (F.col("size") > leaf_size) & F.lit(level < depth)
-        with ScratchTable(sizes.where("size > 1"), "nodes", crowded=F.count_if(crowded)) as nodes:
-            members = paths.drop("sketch").join(nodes.rows, "node")
+        shared = sizes.where("size > 1")
+        with GroupTable(shared, "nodes", ["node"], "size", crowded=F.count_if(crowded)) as nodes:
+            members = nodes.join(paths.drop("sketch"), nodes.rows)
             members = scratch.enter_context(ScratchTable(members, "members")).rows
         leaves.append(members.where(~crowded))
         if not nodes.metrics["crowded"]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valence.llm.tasks import map_groups
+from valence.operators.skew import HotKeys
 from valence.scratch import ScratchTable
 
 Links = tuple[np.ndarray, np.ndarray]
@@ -61,10 +62,10 @@ def components(links: DataFrame, links_per_task: int = 1_000_000, seed: int = 0)
             return ScratchTable(united.toDF("id", "component_id"), "components")
         chosen = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("root")
         with ScratchTable(united.groupBy("id").agg(chosen), "roots") as roots:
-            between = stored.rows
-            for end in ("a", "b"):
-                between = between.join(roots.rows.toDF(end, f"root_{end}"), end).drop(end)
+            ends = stored.rows.toDF("src", "dst")
+            between = HotKeys.of_ends(ends).join_ends(ends, roots.rows).drop("src", "dst")
             with components(between.distinct(), links_per_task, seed + 1) as above:
-                placed = roots.rows.join(above.rows.toDF("root", "top"), "root", "left")
+                tops = above.rows.toDF("root", "top")
+                placed = HotKeys.of_table(roots, "root").join(roots.rows, tops, "root", "left")
                 named = placed.selectExpr("id", "coalesce(top, root) AS component_id")
                 return ScratchTable(named, "components")

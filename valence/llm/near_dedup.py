@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from valence.llm import chosen_paths
 from valence.llm.documents import chosen_rows, doc_id, row_key, text_bytes
+from valence.llm.groups import GroupTable
 from valence.llm.linking import Links, components, stars_between
 from valence.llm.shingles import shingle_set
 from valence.llm.tasks import Batches, in_chunks, map_batches
@@ -141,8 +142,9 @@ def _compare(
 
     A much visited block is copied, and receives its visitors in several shifts.
     """
-    shifts = visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITORS_PER_SHIFT).alias("shifts"))
-    shifts = scratch.enter_context(ScratchTable(shifts, "shifts")).rows
+    visited = visits.groupBy("block").count()
+    hosts = scratch.enter_context(GroupTable(visited, "hosts", ["block"], "count"))
+    shifts = hosts.rows.selectExpr("block", f"ceil(count / {_VISITORS_PER_SHIFT}) AS shifts")
     residents = sets.join(shifts, "block", "left" if unvisited_too else "inner").selectExpr(
         "block",
         "explode(sequence(0L, coalesce(shifts, 1) - 1)) AS shift",
@@ -150,7 +152,7 @@ def _compare(
         "id",
         "shingles",
     )
-    visitors = visits.join(shifts, "block").join(sets.drop("block"), "id")
+    visitors = hosts.join(visits, shifts).join(sets.drop("block"), "id")
     visitors = visitors.selectExpr("block", "pmod(hash(id), shifts)", "true", "id", "shingles")
     met = residents.union(visitors).repartition("block", "shift")
     ordered = met.sortWithinPartitions("block", "shift", "is_visitor")
@@ -162,10 +164,12 @@ def _settle(leaves: DataFrame, sets: DataFrame, rule: NearCopyRule) -> ScratchTa
     homes = leaves.groupBy("id").agg(F.min("first_id").alias("home"))
     with ScratchTable(homes.join(sets.select("id", "n_shingles"), "id"), "homes") as homes:
         weight = F.sum(F.col("n_shingles") + _SET_OVERHEAD)
-        rooms = homes.rows.groupBy("home").agg(F.ceil(weight / rule.block_shingles).alias("rooms"))
-        with ScratchTable(rooms.where("rooms > 1"), "rooms") as large:
+        rooms = homes.rows.groupBy("home").agg(
+            F.ceil(weight / rule.block_shingles).alias("rooms"), F.count("*").alias("members")
+        )
+        with GroupTable(rooms.where("rooms > 1"), "rooms", ["home"], "members") as large:
             room = F.pmod(F.xxhash64("id"), F.coalesce("rooms", F.lit(1)))
-            placed = homes.rows.join(large.rows, "home", "left")
+            placed = large.join(homes.rows, large.rows, "left")
             block = F.xxhash64("home", room).alias("block")
             return ScratchTable(placed.select("id", block), "blocks")
 
@@ -199,10 +203,11 @@ def _stragglers(seats: DataFrame) -> ScratchTable:
         .agg(
             F.expr("max(struct(count, component_id)).component_id AS main"),
             F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
+            F.sum("count").alias("members"),
         )
     )
-    with ScratchTable(leaves.where("is_open"), "open-leaves") as open_leaves:
-        members = seats.join(open_leaves.rows, "node")
+    with GroupTable(leaves.where("is_open"), "open-leaves", ["node"], "members") as open_leaves:
+        members = open_leaves.join(seats, open_leaves.rows)
         columns = "node", "size", "id", "block", "component_id = main AS in_main"
         members = ScratchTable(members.selectExpr(*columns), "members")
     tours = (
@@ -213,7 +218,7 @@ def _stragglers(seats: DataFrame) -> ScratchTable:
     )
     with members, ScratchTable(tours, "tours") as tours:
         # The many leaves of one large group span the same blocks, so equal tours are merged first.
-        booked = members.rows.where("NOT in_main").join(tours.rows, "node")
+        booked = open_leaves.join(members.rows.where("NOT in_main"), tours.rows)
         stops = booked.select("id", "block", "tour").distinct().select("*", F.inline("tour"))
         # Two outsiders need to meet only once, in the block with the smaller number.
         visits = stops.where("host < block OR (host > block AND has_main)")
@@ -264,24 +269,21 @@ def find_near_copies(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> Da
         "row_key struct<doc_id long, text_hash long>, n_shingles long, fingerprint binary, "
         "sketch binary",
     )
-    can_link = F.expr("n_shingles > 0 AND row_key.doc_id IS NOT NULL")
+    can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     with ExitStack() as scratch:
-        rows = scratch.enter_context(ScratchTable(sketched, "sketches")).rows
+        keep = scratch.enter_context
+        rows = keep(ScratchTable(sketched, "sketches")).rows.select("*", "row_key.doc_id")
         distinct = rows.where(can_link).groupBy("fingerprint", "n_shingles", "sketch")
-        named = distinct.agg(F.min("row_key.doc_id").alias("id"))
-        sets = scratch.enter_context(ScratchTable(named, "distinct")).rows
-        found = _link(docs.select(doc_id().alias("id"), text_bytes()), sets, rule, scratch)
-        verdicts = (
-            rows.join(sets.select("fingerprint", "id"), "fingerprint", "left")
-            .withColumn("id", F.when(can_link, F.col("id")).otherwise(F.col("row_key.doc_id")))
-            .join(found, "id", "left")
-            .selectExpr(
-                "row_key.doc_id",
-                "n_shingles",
-                "coalesce(component_id, id) AS component_id",
-                "row_key.doc_id <=> coalesce(component_id, id) AS kept",
-                "row_key",
-            )
+        named = distinct.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+        sets = keep(GroupTable(named, "distinct", ["fingerprint"], "copies"))
+        found = _link(docs.select(doc_id().alias("id"), text_bytes()), sets.rows, rule, scratch)
+        placed = sets.rows.join(found, "id", "left").selectExpr(
+            "fingerprint", "coalesce(component_id, id) AS component_id"
+        )
+        linked = sets.join(rows.where(can_link), placed)
+        alone = rows.where(~can_link).withColumn("component_id", F.col("doc_id"))
+        verdicts = linked.unionByName(alone).selectExpr(
+            "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "row_key"
         )
         return materialize(verdicts, "near-copies")
 
