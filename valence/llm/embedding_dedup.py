@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valence.llm.groups import GroupTable
 from valence.llm.hnsw import DEGREE, FOLLOWER_COSINE, SmallWorld
 from valence.llm.linking import components, stars, stars_between
 from valence.llm.tasks import bounds_of, concatenated_ranges, map_groups
@@ -164,9 +165,9 @@ def _search_shard(rule: CosineRule, graph: pa.Table, askers: pa.Table) -> pa.Tab
 
 
 def _index(distinct: DataFrame, rule: CosineRule) -> ScratchTable:
-    shards = F.ceil(F.count("*") / rule.shard_size).alias("shards")
-    with ScratchTable(distinct.groupBy("space").agg(shards), "spaces") as spaces:
-        dealt = distinct.join(spaces.rows, "space").selectExpr(
+    shards = F.ceil(F.col("count") / rule.shard_size).alias("shards")
+    with GroupTable(distinct.groupBy("space").count(), "spaces", ["space"], "count") as spaces:
+        dealt = spaces.join(distinct, spaces.rows.select("space", shards)).selectExpr(
             "space",
             "shards",
             "pmod(xxhash64(key), shards) AS shard",
@@ -217,28 +218,25 @@ def find_similar_vectors(embeddings: DataFrame, rule: CosineRule = CosineRule())
     can_link = F.expr(
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x <> 0) "
         "AND forall(vector, x -> abs(x) < double('infinity'))"
-    )
+    ).eqNullSafe(True)
     space = F.to_json(F.struct("label", F.size("vector")))
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "vector")), 256))
-    rows = rows.withColumns({"space": space, "key": F.when(can_link, digest)})
+    usable = rows.where(can_link).withColumns({"space": space, "key": digest})
+    alone = rows.where(~can_link).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     with ExitStack() as scratch:
         keep = scratch.enter_context
-        merged = rows.where(can_link).groupBy("key", "space", "vector")
+        merged = usable.groupBy("key", "space", "vector")
         merged = merged.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-        distinct = keep(ScratchTable(merged, "vectors")).rows
-        with _index(distinct, rule) as index:
+        distinct = keep(GroupTable(merged, "vectors", ["key"], "copies"))
+        with _index(distinct.rows, rule) as index:
             found = keep(ScratchTable(_search(index, rule), "matches")).rows
-        verdicts = (
-            rows.select("vec_id", "key")
-            .join(distinct.select("key", "id", "copies"), "key", "left")
-            .join(keep(_summarise(found)).rows, "id", "left")
-            .selectExpr(
-                "vec_id",
-                "coalesce(n_links, 0) + coalesce(copies - 1, 0) AS n_links",
-                "coalesce(component_id, id, vec_id) AS component_id",
-                "vec_id <=> coalesce(component_id, id, vec_id) AS kept",
-            )
+        placed = distinct.rows.join(keep(_summarise(found)).rows, "id", "left").selectExpr(
+            "key",
+            "coalesce(n_links, 0) + copies - 1 AS n_links",
+            "coalesce(component_id, id) AS component_id",
         )
+        linked = distinct.join(usable.select("vec_id", "key"), placed, "left").drop("key")
+        verdicts = linked.unionByName(alone).selectExpr("*", "vec_id <=> component_id AS kept")
         return materialize(verdicts, "similar-vectors")
 
 
