@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valence.llm.documents import lower_ascii
+from valence.llm.groups import GroupTable
 from valence.scratch import ScratchTable, materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -72,7 +73,8 @@ def _located(urls: DataFrame, depth: int, *others: Column | str) -> DataFrame:
 
 
 def _tally(paths: DataFrame, *keys: str) -> DataFrame:
-    return paths.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    sums = (F.sum(name).alias(name) for name in ("labelled", "bad"))
+    return paths.groupBy(*keys).agg(*sums, F.count("*").alias("members"))
 
 
 def _stands_out(settings: TreeSettings) -> Column:
@@ -100,8 +102,9 @@ def _grow(paths: DataFrame, settings: TreeSettings, scratch: ExitStack) -> DataF
     roots = {"template": F.col("host"), "all_labelled": unknown, "all_bad": unknown}
     paths = paths.withColumns(roots)
     for level in range(settings.depth + 1):
-        totals = _tally(paths, "template").toDF("template", "own_labelled", "own_bad")
-        arrived = paths.join(keep(ScratchTable(totals, "templates")).rows, "template").withColumns(
+        totals = _tally(paths, "template").toDF("template", "own_labelled", "own_bad", "members")
+        templates = keep(GroupTable(totals, "templates", ["template"], "members"))
+        arrived = templates.join(paths, templates.rows).withColumns(
             {
                 "prior": parted if level else F.when(labelled > 0, F.col("prior")),
                 "all_labelled": labelled,
@@ -120,7 +123,7 @@ def _grow(paths: DataFrame, settings: TreeSettings, scratch: ExitStack) -> DataF
         distinct = distinct.selectExpr("template", "segment", "segment AS branch")
         distinct = keep(ScratchTable(distinct, "branches")).rows
         paths = (
-            deeper.join(distinct, ["template", "segment"], "left")
+            templates.join(deeper, distinct, "left", also_on=["segment"])
             .withColumn("template", F.concat_ws("/", "template", F.coalesce("branch", F.lit("*"))))
             .select(paths.columns)
         )
@@ -153,11 +156,12 @@ def judge_urls(
     paths = _tally(seen.unionByName(known.drop("path")), "host", "segments")
     with ExitStack() as scratch:
         overall = F.try_divide(F.sum("bad"), F.sum("labelled"))
-        paths = scratch.enter_context(ScratchTable(paths, "paths", overall=overall))
-        roots = paths.rows.withColumn("prior", F.lit(paths.metrics["overall"]).cast("double"))
+        shapes = GroupTable(paths, "paths", ["host", "segments"], "members", overall=overall)
+        prior = F.lit(shapes.metrics["overall"]).cast("double")
+        roots = scratch.enter_context(shapes).rows.drop("members").withColumn("prior", prior)
         templates = materialize(_grow(roots, settings, scratch), "templates")
     learned = F.when(F.col("purity") >= settings.block_from, "block").otherwise("allow")
-    judged = located.join(templates, ["host", "segments"], "left")
+    judged = shapes.join(located, templates, "left")
     return judged.withColumn("fit", _fitting_rule(rules)).select(
         "page_id",
         "host",
