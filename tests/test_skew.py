@@ -136,15 +136,28 @@ def test_lists_of_popular_targets_lose_no_match(spark, min_jaccard, min_shared):
     assert_rows(similar_lists(arcs, min_jaccard, min_shared), matches)
 
 
-def test_unrelated_lists_of_popular_targets_make_few_candidates(spark, monkeypatch):
+def _candidate_counts(session, monkeypatch):
     counts, verify = [], similarity.shared_targets
 
     def counting(pairs, *others):
-        if pairs.sparkSession is spark:
+        if pairs.sparkSession is session:
             counts.append(pairs.count())
         return verify(pairs, *others)
 
     monkeypatch.setattr(similarity, "shared_targets", counting)
+    return counts
+
+
+def test_equal_lists_are_compared_only_once(strained, monkeypatch):
+    counts = _candidate_counts(strained, monkeypatch)
+    lists = [{1, 2, 3, 4}, {1, 2, 3, 5}, {7, 8, 9}, {1, 2}] * 40 + [{1, 2, 3, 4, 5}]
+    arcs, matches = _arcs_and_matches(strained, lists, 0.5, 3)
+    assert_rows(similar_lists(arcs, 0.5, 3), matches)
+    assert counts == [3]
+
+
+def test_unrelated_lists_of_popular_targets_make_few_candidates(spark, monkeypatch):
+    counts = _candidate_counts(spark, monkeypatch)
     draw = random.Random(7)
     lists = [set(draw.sample(range(200), 8)) for _ in range(2_000)]
     arcs, matches = _arcs_and_matches(spark, lists, 0.5, 3)

@@ -6,7 +6,8 @@ entries. Popular targets come last, so they count towards the similarity but do
 candidate pairs.
 
 Lists that hold little but popular targets would still meet nearly every other such list. They are
-joined on two targets at a time, from a slightly longer prefix.
+joined on two targets at a time, from a slightly longer prefix. Of several equal lists only one is
+searched for, and its matches then hold for its *twins* as well.
 """
 
 from fractions import Fraction
@@ -19,7 +20,7 @@ from valence.operators.degrees import endpoint_degrees
 from valence.operators.neighbourhoods import shared_targets
 from valence.operators.ordering import with_position
 from valence.operators.skew import HotKeys, grid_join
-from valence.scratch import materialize
+from valence.scratch import ScratchTable, materialize
 
 # A target on more lists than this is too popular to bring two of them together on its own.
 _MOST_LISTS_OF_RARE = 32
@@ -97,27 +98,14 @@ def _candidates(signatures: DataFrame, min_jaccard: Fraction) -> DataFrame:
     )
 
 
-def similar_lists(
-    arcs: DataFrame, min_jaccard: float, min_shared: int = 1, min_size: int = 1
-) -> DataFrame:
-    """``id_a, id_b, shared, jaccard`` for all pairs of sources that meet the three thresholds.
-
-    Args:
-        arcs: Distinct ``src, dst``; a source's list is its set of ``dst``.
-        min_jaccard: The least size of the intersection relative to the union, above 0.
-        min_shared: The least size of the intersection.
-        min_size: The least size of each list.
-    """
-    if not 0 < min_jaccard <= 1:
-        raise ValueError("min_jaccard must be above 0 and at most 1")
-    threshold = Fraction(min_jaccard).limit_denominator(10_000)
-    arcs = materialize(arcs, "arcs")
+def _matches(arcs: DataFrame, threshold: Fraction, min_shared: int, min_size: int) -> DataFrame:
+    """``src, dst, shared, jaccard``: each similar pair once, in either order."""
     degrees = materialize(endpoint_degrees(arcs, ["in", "out"]), "degrees")
     long_lists = HotKeys.by_load(degrees, "out_degree")
     popular = HotKeys.by_load(degrees, "in_degree")
 
     sizes = degrees.selectExpr("id AS src", "out_degree AS size")
-    sized = long_lists.join(arcs, sizes.where(F.col("size") >= max(min_size, min_shared)), "src")
+    sized = long_lists.join(arcs, sizes.where(F.col("size") >= min_size), "src")
     entries = popular.join(sized, degrees.selectExpr("id AS dst", "in_degree AS popularity"), "dst")
     ordered = with_position(entries, ["src"], ["popularity", "dst"], long_lists)
     ordered = ordered.where("popularity > 1").withColumn("remaining", F.expr("size - position + 1"))
@@ -133,10 +121,58 @@ def similar_lists(
         .groupBy("src", "dst", "size_sum")
         .agg(F.count("*").alias("shared"))
         .where((shared >= min_shared) & _at_least(shared, threshold, union))
-        .select(
-            F.least("src", "dst").alias("id_a"),
-            F.greatest("src", "dst").alias("id_b"),
-            shared,
-            (shared / union).alias("jaccard"),
-        )
+        .select("src", "dst", shared, (shared / union).alias("jaccard"))
+    )
+
+
+def _twins(arcs: DataFrame, min_size: int) -> ScratchTable:
+    """``src, model, size``: the lists with the same 128-bit digest as that of a smaller id."""
+    digests = arcs.groupBy("src").agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("dst")).alias("key"),
+        F.bit_xor(F.xxhash64("dst", "dst")).alias("check"),
+    )
+    with ScratchTable(digests.where(F.col("size") >= min_size), "digests") as lists:
+        groups = lists.rows.groupBy("key", F.col("check").alias("model_check"))
+        groups = groups.agg(F.min("src").alias("model"), F.count("*").alias("members"))
+        models, crowded = HotKeys.with_table(groups.where("members > 1"), "members", "key")
+        twins = crowded.join(lists.rows, models, "key").where("check = model_check AND src > model")
+        return ScratchTable(twins.select("src", "model", "size"), "twins")
+
+
+def _with_twins(matches: DataFrame, twins: DataFrame) -> DataFrame:
+    """Repeat the matches of each model for its twins, and match those with one another."""
+    models = twins.groupBy("model", "size").count()
+    pairs = matches.union(models.selectExpr("model", "model", "size", "1D"))
+    for end in ("src", "dst"):
+        pairs = materialize(pairs, "matches")
+        stand_ins = twins.selectExpr(f"model AS {end}", "src AS twin")
+        repeated = grid_join(pairs, stand_ins, end, models.select("model", "count"))
+        pairs = pairs.unionByName(repeated.drop(end).withColumnRenamed("twin", end))
+    return pairs.where("jaccard < 1 OR src < dst")
+
+
+def similar_lists(
+    arcs: DataFrame, min_jaccard: float, min_shared: int = 1, min_size: int = 1
+) -> DataFrame:
+    """``id_a, id_b, shared, jaccard`` for all pairs of sources that meet the three thresholds.
+
+    Args:
+        arcs: Distinct ``src, dst``; a source's list is its set of ``dst``.
+        min_jaccard: The least size of the intersection relative to the union, above 0.
+        min_shared: The least size of the intersection.
+        min_size: The least size of each list.
+    """
+    if not 0 < min_jaccard <= 1:
+        raise ValueError("min_jaccard must be above 0 and at most 1")
+    threshold, min_size = Fraction(min_jaccard).limit_denominator(10_000), max(min_size, min_shared)
+    stored = ScratchTable(arcs, "arcs")
+    twins = _twins(stored.rows, min_size)
+    if twins.count:
+        long_lists = HotKeys.of_table(stored, "src")
+        searched = long_lists.join(stored.rows, twins.rows.select("src"), "src", "left_anti")
+        stored = stored.replace_with(ScratchTable(searched, "arcs"))
+    matches = _matches(stored.rows, threshold, min_shared, min_size)
+    return (_with_twins(matches, twins.rows) if twins.count else matches).selectExpr(
+        "least(src, dst) AS id_a", "greatest(src, dst) AS id_b", "shared", "jaccard"
     )
