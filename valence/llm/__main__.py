@@ -20,6 +20,9 @@ _JOBS = (
     queries.url_verdicts,
     queries.formatted_conversations,
     queries.token_file_index,
+    queries.license_notices,
+    queries.spelling_variants,
+    queries.repaired_conversations,
 )
 
 

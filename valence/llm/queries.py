@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valence.llm.chat import format_conversations
+from valence.llm.conversation_repair import repair_conversations, repaired_turns
 from valence.llm.embedding_dedup import CosineRule, find_similar_vectors
 from valence.llm.exact_dedup import find_exact_copies
+from valence.llm.licenses import scan_licenses
 from valence.llm.mixing import plan_mix
 from valence.llm.near_dedup import NearCopyRule, find_near_copies
 from valence.llm.packing import pack_documents
 from valence.llm.personal_data import SEED_KINDS, find_personal_data
+from valence.llm.spelling import group_spellings, word_occurrences
 from valence.llm.token_files import read_token_files, write_token_files
 from valence.llm.tokenizing import tokenizer_file
 from valence.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -28,6 +31,7 @@ URL_RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
+BASE_NOTICES = ("mit license", "apache license", "general public license")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -167,3 +171,42 @@ def token_file_index(
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, path, tokenizer_file(BYTE_TOKENIZER), end_id=2)
     return read_token_files(spark, path, with_ids=False)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names, and how far they restrict its reuse.
+
+    The base notices are "MIT license", "Apache license" and "general public license".
+    Columns: ``doc_id``; ``n_words``; ``n_base``, the places where one stands; ``first_word`` and
+    ``last_word``, where the first and the last begin; ``base_labels`` and all ``labels``, with
+    commas between; ``score``, from 0 if nothing is restricted to 1 if all rights are reserved.
+    """
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_NOTICES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of five or more letters that occur three times, each under its usual spelling.
+
+    Columns: ``word``; ``form``, the commonest word one edit away, if that is twice as common;
+    ``root``, where following forms ends; the counts ``n``, ``n_near`` and ``form_n``.
+    """
+    return group_spellings(word_occurrences(read_corpus_table(spark, data_dir, "documents")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations without blank and repeated turns, and with their roles in a valid order.
+
+    Columns: ``conv_id``; ``turn``, from 0 and without gaps; ``role``; ``text``.
+    """
+    return repaired_turns(repair_conversations(read_corpus_table(spark, data_dir, "conversations")))
