@@ -1,5 +1,7 @@
 """Numeric expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 def share_of_group(count: str, *keys: str) -> Column:
     """``count`` as a share of its group's total. Meant for aggregated rows such as histograms."""
     return F.try_divide(count, F.sum(count).over(Window.partitionBy(*keys)))
+
+
+def constant_array(numbers: Iterable[float], kind: str) -> Column:
+    """A literal array of the SQL type ``kind``, sent as one text instead of one call per number."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

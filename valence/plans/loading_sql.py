@@ -76,3 +76,11 @@ WITH {EDGES}
 SELECT src, dst, count(*) FILTER (is_friend) AS friend_rows,
        count(*) FILTER (NOT is_friend) AS foe_rows, count(DISTINCT is_friend) = 2 AS conflicting
 FROM edges WHERE src <> dst GROUP BY src, dst"""
+
+RENUMBER_GRAPH_SQL = f"""
+WITH {EDGES},
+everyone AS (SELECT id FROM vertex_list UNION SELECT unnest([src, dst]) FROM edges),
+indexes AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS index FROM everyone)
+SELECT row_number() OVER (ORDER BY s.index, d.index, is_friend) - 1 AS position,
+       s.index AS src_index, d.index AS dst_index, is_friend
+FROM edges JOIN indexes s ON s.id = src JOIN indexes d ON d.id = dst"""
