@@ -19,7 +19,8 @@ from valence.operators.views import distinct_arcs
 from valence.scratch import ScratchTable
 
 _LEAST_LONG = -(2**63)
-_BOTH_WAYS = (
+# Each arc as given and reversed, told apart by ``forwards``.
+BOTH_WAYS = (
     "inline(array(struct(src, dst, true AS forwards), "
     "struct(dst AS src, src AS dst, false AS forwards)))"
 )
@@ -89,7 +90,7 @@ def strongly_connected_components(graph: SignedGraph, edges: DataFrame | None =
         counted = endpoint_degrees(remaining.rows, ["in", "out"])
         with (
             ScratchTable(counted, "degrees", busiest=busiest) as degrees,
-            Adjacency(with_self_arcs(remaining.rows.selectExpr(_BOTH_WAYS), degrees.rows)) as arcs,
+            Adjacency(with_self_arcs(remaining.rows.selectExpr(BOTH_WAYS), degrees.rows)) as arcs,
             _trim(arcs, degrees.rows) as trimmed,
         ):
             label = label or _labelling(first=degrees.metrics["busiest"])
