@@ -1,7 +1,7 @@
 """Plain single-machine versions of the algorithms, over lists of ``(src, dst, is_friend)``."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, count
 from statistics import fmean
 
 import numpy as np
@@ -213,3 +213,85 @@ def area_under_curve(scored):
     true = [score for label, score in scored if label]
     beaten = np.searchsorted(false, true, "left") + np.searchsorted(false, true, "right")
     return beaten.mean() / 2 / len(false)
+
+
+def cut_vertices(edges):
+    """``id, pieces, cut_off``, by removing each vertex in turn."""
+    around, rows = neighbours(signed_links(edges)), []
+    for removed in around:
+        seen, sizes = {removed}, []
+        for start in around[removed]:
+            piece = [] if start in seen else [start]
+            seen.add(start)
+            for vertex in piece:
+                piece += around[vertex] - seen
+                seen |= around[vertex]
+            sizes += [len(piece)] if piece else []
+        if len(sizes) > 1:
+            rows.append((removed, len(sizes), sum(sizes) - max(sizes)))
+    return rows
+
+
+def harmonic_closeness(vertex, around):
+    return sum(1 / hops for hops in distances(vertex, around).values() if hops)
+
+
+def truss_numbers(edges):
+    """``id_a, id_b, triangles, truss_number``, by peeling level after level."""
+    around = neighbours(signed_links(edges))
+    triangles = {(a, b): len(around[a] & around[b]) for a, b in signed_links(edges)}
+    left, rows = set(triangles), []
+    for level in count(2):
+        while weak := {(a, b) for a, b in left if len(around[a] & around[b]) <= level - 2}:
+            left -= weak
+            for a, b in weak:
+                around[a].remove(b)
+                around[b].remove(a)
+                rows.append((a, b, triangles[a, b], level))
+        if not left:
+            return rows
+
+
+def kruskal(ordered_links):
+    """The rows, which begin with two ends, that join two trees when they are taken in order."""
+    trees, kept = {}, []
+    for a, b, *more in ordered_links:
+        small, large = sorted((trees.setdefault(a, [a]), trees.setdefault(b, [b])), key=len)
+        if small is not large:
+            large += small
+            trees.update(dict.fromkeys(small, large))
+            kept.append((a, b, *more))
+    return kept
+
+
+def earliest_arrivals(origin, contacts):
+    """``id: (time, change_id)``, by going once through ``time, change_id, src, dst`` in order."""
+    arrived = {}
+    for time, change_id, *ends in sorted(contacts):
+        for giver, taker in (ends, ends[::-1]):
+            if taker != origin and (giver == origin or arrived.get(giver, [time])[0] < time):
+                arrived.setdefault(taker, (time, change_id))
+    return arrived
+
+
+def bow_tie(vertices, arcs):
+    """The region of each vertex."""
+
+    def reached(starts, following):
+        return distances(None, {**following, None: starts}).keys() - {None}
+
+    forwards, backwards = successors(arcs), successors((dst, src) for src, dst in arcs)
+    components = strong_components(vertices, arcs)
+    core = min(components, key=lambda members: (-len(members), min(members)), default=set())
+    into, out = reached(core, backwards) - core, reached(core, forwards) - core
+    from_in, to_out = reached(into, forwards), reached(out, backwards)
+    regions = {
+        "core": core,
+        "in": into,
+        "out": out,
+        "tube": from_in & to_out,
+        "tendril": from_in | to_out,
+        "attached": reached(core, neighbours(arcs)),
+        "apart": vertices,
+    }
+    return {v: next(name for name in regions if v in regions[name]) for v in vertices}

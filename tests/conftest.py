@@ -1,6 +1,8 @@
 """Sessions, data folders and job runs shared by the tests."""
 
 import os
+import threading
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +11,7 @@ from tests import networks
 from tests.support import Outcome, graph_of
 from valence.operators.skew import SLICE_ROWS_SETTING
 from valence.plans.catalog import JOBS
+from valence.scratch import ScratchTable
 from valence.session import create_session, derived_session
 
 # Small data then takes the paths that large data would: salted joins, sieves, sliced windows.
@@ -44,6 +47,20 @@ def strained(spark):
     return derived_session(spark, _STRAINED_SETTINGS)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The row counts, by label, of the scratch tables that the test itself writes."""
+    counts, write, own_thread = defaultdict(list), ScratchTable.__init__, threading.get_ident()
+
+    def recorded(table, rows, label, **metrics):
+        write(table, rows, label, **metrics)
+        if threading.get_ident() == own_thread:
+            counts[label].append(table.count)
+
+    monkeypatch.setattr(ScratchTable, "__init__", recorded)
+    return counts
+
+
 @pytest.fixture
 def small_graph(spark):
     return graph_of(spark, networks.SMALL_VERTICES, networks.SMALL_EDGES)
@@ -51,7 +68,12 @@ def small_graph(spark):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    built = {"awkward": networks.awkward_tables(), "loops": networks.loop_tables(), "empty": {}}
+    built = {
+        "awkward": networks.awkward_tables(),
+        "loops": networks.loop_tables(),
+        "shapes": networks.shape_tables(),
+        "empty": {},
+    }
     folders = {
         name: networks.write_tables(tmp_path_factory.mktemp(name), tables)
         for name, tables in built.items()

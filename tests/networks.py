@@ -191,3 +191,26 @@ def loop_tables():
         "watched_vertices": [(1,)],
         "orders": [(1,)],
     }
+
+
+def shape_tables():
+    """Many islands: rings, chains, trees, cliques, a ladder, a bow tie, and sparse random ones."""
+    draw = random.Random(8)
+    shapes = [
+        pairwise([*range(9), 0]),
+        pairwise([0, 1, 2, 3, 0, 4, 5, 0, 6, 7, 8, 6]),
+        pairwise(range(18)),
+        [(vertex, (vertex - 1) // 2) for vertex in range(1, 200)],
+        [*combinations(range(7), 2), *pairwise(range(6, 11)), *combinations(range(10, 15), 2)],
+        [*pairwise(range(8)), *pairwise(range(8, 16)), *zip(range(8), range(8, 16))],
+        [(0, 1), *((spine, page) for spine in (0, 1) for page in range(2, 40))],
+        [*pairwise([*range(14), 0]), (20, 0), (3, 21), (20, 22), (22, 21), (20, 23), (24, 23)],
+        *([draw.sample(range(size), 2) for _ in range(size + 2)] for size in range(3, 40)),
+    ]
+    edges = [
+        (1_000 * island + a, 1_000 * island + b, island in (4, 7) or draw.random() < 0.5)
+        for island, links in enumerate(shapes)
+        for a, b in links
+    ]
+    mutual = [(b, a, True) for a, b in combinations(range(4_000, 4_007), 2)]
+    return {"vertex_list": [edge[:1] for edge in edges], "signed_edges": edges + mutual}

@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from valence.algorithms import (
+    arrivals,
+    biconnectivity,
+    bow_tie,
     camps,
+    colouring,
     communities,
     components,
     cores,
     distances,
+    forests,
     mutual_scores,
     ranks,
     strong_components,
+    trusses,
 )
-from valence.graph import friend_edges
-from valence.sources.tables import read_edges, read_graph, read_table
+from valence.graph import foe_edges, friend_edges
+from valence.sources.tables import read_changes, read_edges, read_graph, read_table
+
+_LINK_ENDS = {"src": "id_a", "dst": "id_b"}
 
 
 def weak_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +126,66 @@ def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     and the ``community_size``. The same graph always gives the same circles.
     """
     return communities.find_communities(friend_edges(read_edges(spark, data_dir)))
+
+
+def cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members whose departure alone would split their part of the network.
+
+    Returns each such ``id``, the number of ``pieces`` that would be left, and how many members
+    would be ``cut_off`` from the largest of them. Direction and sign are ignored.
+    """
+    return biconnectivity.articulation_points(read_edges(spark, data_dir))
+
+
+def friend_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall shape of the friend network: its core, what leads in and out, and the fringe.
+
+    Returns every listed or mentioned ``id`` and its ``region``: the ``core``, the largest group
+    whose members all reach one another; ``in`` or ``out``, for those who reach it or are reached by
+    it; ``tube``, on a way from in to out; ``tendril``, only reached from in or only reaching out;
+    ``attached``, connected to the core in any other way; or ``apart``.
+    """
+    graph = read_graph(spark, data_dir)
+    return bow_tie.bow_tie(graph, friend_edges(graph.edges))
+
+
+def link_truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each link's truss number, which tells ties inside tightly knit groups from casual ones.
+
+    Returns ``id_a, id_b``, the smaller first, the link's ``triangles`` and its ``truss_number``:
+    the largest k such that it is one of a set of links that each lie in k - 2 triangles of the set.
+    """
+    return trusses.truss_decomposition(read_edges(spark, data_dir)).withColumnsRenamed(_LINK_ENDS)
+
+
+def earliest_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early news from each watched member could reach everyone else, over the feed's marks.
+
+    News passes a mark in either direction at the moment it is made, and each further mark must be
+    later. Returns ``watched_id``, each ``id`` that is reached, and the ``arrived_at`` and
+    ``change_id`` of the mark that gets it there first.
+    """
+    watched = read_table(spark, data_dir, "watched_vertices")
+    reached = arrivals.earliest_arrivals(watched, read_changes(spark, data_dir))
+    return reached.withColumnRenamed("origin", "watched_id")
+
+
+def friendship_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest friendships that still keep every connected piece together.
+
+    Returns ``id_a, id_b``, the smaller first, and ``strength``, their number of common friends. The
+    links form a spanning forest of the greatest total strength; ties go to the smaller ids.
+    """
+    friends = friend_edges(read_edges(spark, data_dir))
+    return forests.backbone(friends).withColumnsRenamed(_LINK_ENDS)
+
+
+def foe_free_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A division of all members into few groups in which nobody meets a foe.
+
+    Returns every listed or mentioned ``id``, its ``group_id`` and its ``foe_count``, in which a
+    mark in either direction counts. Each member is in the first group that holds none of its foes.
+    """
+    graph = read_graph(spark, data_dir)
+    groups = colouring.greedy_colouring(graph, foe_edges(graph.edges))
+    return groups.toDF("id", "group_id", "foe_count")

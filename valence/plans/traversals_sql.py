@@ -1,6 +1,6 @@
 """The traversals that a recursive query can express, stated in DuckDB SQL."""
 
-from valence.plans.shared_sql import SIMPLE_GRAPHS
+from valence.plans.shared_sql import CHANGES, SIMPLE_GRAPHS
 
 WEAK_COMPONENTS_SQL = f"""
 WITH RECURSIVE {SIMPLE_GRAPHS},
@@ -25,3 +25,18 @@ reached(watched_id, id, hops) USING KEY (watched_id, id) AS (
     JOIN friend_arcs a ON a.src = r.id
     ANTI JOIN recurring.reached known ON known.watched_id = r.watched_id AND known.id = a.dst)
 SELECT watched_id, id, hops FROM reached"""
+
+EARLIEST_ARRIVAL_TIMES_SQL = f"""
+WITH RECURSIVE {CHANGES},
+contacts AS (
+    SELECT unnest([src, dst]) AS giver, unnest([dst, src]) AS id, utc, change_id
+    FROM changes WHERE mark <> 'remove' AND src <> dst),
+chain_ends AS (
+    SELECT giver AS watched_id, id, utc, change_id
+    FROM contacts WHERE giver IN (SELECT id FROM watched_vertices)
+    UNION
+    SELECT e.watched_id, c.id, c.utc, c.change_id
+    FROM (SELECT watched_id, id, min(utc) AS utc FROM chain_ends GROUP BY ALL) e
+    JOIN contacts c ON c.giver = e.id AND c.utc > e.utc)
+SELECT watched_id, id, utc AS arrived_at, change_id FROM chain_ends WHERE id <> watched_id
+QUALIFY row_number() OVER (PARTITION BY watched_id, id ORDER BY utc, change_id) = 1"""
