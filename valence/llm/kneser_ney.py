@@ -1,29 +1,39 @@
 """A pair of Kneser-Ney language models, for ordinary and for toxic text, with a shared backoff.
 
-The models predict each byte of a word from the up to seven before it, so they generalise over
-inflections and need no word list. The *shared* model is interpolated Kneser-Ney on the counts of
-both classes, with continuation counts at the lower orders. A class discounts its own counts and
-backs off to the shared model.
-
-Toxic examples are few, and chance differences in thousands of harmless n-grams would drown the
-telling ones. The classes therefore move to their own estimates only as far as an n-gram is
-*distinctive*: demonstrably over twice as frequent in toxic text. All others take the shared
-estimate, so a language or topic that the toxic examples lack excuses nothing. Each context is then
-normalised again.
+The models predict each byte of a word from the up to four before it, so they generalise over
+inflections and compounds and need no word list. Each is an interpolated Kneser-Ney model. Both
+start from the *shared* counts of all examples, which below the top order are continuation counts.
+
+Toxic examples are few, and chance differences in thousands of rare or harmless n-grams would drown
+the telling ones. At every order a class therefore scales a shared count towards its own rate only
+as far as the n-gram is *distinctive*: demonstrably over twice as frequent in toxic text.
+
+All counts stay in Spark, and no n-gram is left out. A window holds the at most 256 bytes that can
+follow one context.
 """
 
-from dataclasses import dataclass
+from contextlib import ExitStack
+from functools import reduce
 
 import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-ORDER = 8
+from valence.scratch import ScratchTable
+
+ORDER = 5
+CLASSES = ("ordinary", "toxic")
 
 _DISCOUNT = 0.75
 # An n-gram is distinctive if its toxic rate exceeds this multiple of its ordinary rate. It counts
 # from not at all to fully as the statistic of a likelihood-ratio test rises through this range.
 _TOLERATED_RATIO = 2.0
-_EVIDENCE_RANGE = (2.0, 10.0)
+_EVIDENCE_RANGE = (4.0, 16.0)
+# One or two letters tell a language, not an expression.
+_SHORTEST_DISTINCTIVE = 3
 
+# A key is the bytes of an n-gram or of its context as a number, then four bits that say which.
+_KINDS_OF_KEY, _CONTEXT = 16, 8
 _SPACE = ord(" ")
 _ONLY_WORDS = bytes(b if b > 127 or bytes([b]).isalnum() else _SPACE for b in range(256))
 
@@ -33,86 +43,115 @@ def words_of(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().translate(_ONLY_WORDS).split()
 
 
-def shared_probabilities(ngrams: np.ndarray, counts: np.ndarray, order: int = ORDER) -> np.ndarray:
-    """Interpolated Kneser-Ney probability of the last byte of each big-endian packed n-gram."""
-    lower = 1 / 256
-    if order > 1:
-        suffixes, suffix, continuations = np.unique(
-            ngrams & np.uint64(256 ** (order - 1) - 1), return_inverse=True, return_counts=True
+def ngrams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that end at each byte of the words and at their ends, and whose each one is."""
+    padding = b" " * 7
+    spelled = padding + padding.join(words) + padding
+    windows = np.ndarray(len(spelled) - len(padding), ">i8", spelled, strides=1) % 256**ORDER
+    # Two spaces end a window that lies in the padding; one ends a word.
+    ngrams = windows[windows & 0xFFFF != _SPACE * 0x101]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    return ngrams, np.repeat(np.arange(len(words)), lengths + 1)
+
+
+def keys_of[T: (np.ndarray, Column)](ngram: T, context: T) -> list[T]:
+    """The keys whose weights add up to the log ratio of an n-gram, given beside its context."""
+    return [
+        key
+        for order in range(1, ORDER + 1)
+        for key in (
+            ngram % 256**order * _KINDS_OF_KEY + order,
+            context % 256 ** (order - 1) * _KINDS_OF_KEY + _CONTEXT + order,
         )
-        lower = shared_probabilities(suffixes, continuations, order - 1)[suffix]
-    context = np.unique(ngrams >> 8, return_inverse=True)[1]
-    totals, followers = np.bincount(context, counts), np.bincount(context)
-    return (counts - _DISCOUNT + _DISCOUNT * followers[context] * lower) / totals[context]
-
-
-def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The G statistic against the closest ratio of class rates that is tolerated."""
-    ordinary, toxic = counts / np.maximum(totals, 1) + 1e-12
-    tolerated = np.minimum(toxic / ordinary, _TOLERATED_RATIO)
-    exposure = np.stack([totals[0], totals[1] * tolerated])
-    expected = counts.sum(axis=0) * exposure / exposure.sum(axis=0)
-    surprise = np.divide(counts, expected, out=np.ones(counts.shape), where=counts > 0)
-    return 2 * (counts * np.log(surprise)).sum(axis=0)
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not len(keys):
-        return np.zeros(len(wanted))
-    places = np.searchsorted(keys[:-1], wanted)
-    return np.where(keys[places] == wanted, values[places], 0.0)
-
-
-@dataclass(frozen=True)
-class ClassModels:
-    """Where the toxic model departs from the ordinary one. Everywhere else the two cancel.
-
-    ``ngram_ratios`` are the log ratios of the classes' own estimates of the distinctive ``ngrams``,
-    and ``context_ratios`` those of the factors that normalise their ``contexts``.
+    ]
+
+
+def _in_context(value: Column) -> Column:
+    context = Window.partitionBy("model", F.shiftright("ngram", 8)).orderBy("ngram")
+    whole = context.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(value).over(whole)
+
+
+def _trust() -> Column:
+    """From 0 to 1, by the one-sided G statistic against the tolerated ratio of the class rates."""
+    ordinary, toxic = map(F.col, CLASSES)
+    exposure = F.col("toxic_share") * _TOLERATED_RATIO
+    expected = (ordinary + toxic) * exposure / (exposure + F.col("ordinary_share"))
+    shortfall = F.when(ordinary > 0, ordinary / (ordinary + toxic - expected)).otherwise(1)
+    surprise = toxic * F.log(toxic / expected) + ordinary * F.log(shortfall)
+    least, most = _EVIDENCE_RANGE
+    share = F.least(F.greatest((2 * surprise - least) / (most - least), F.lit(0.0)), F.lit(1.0))
+    return F.when(toxic > expected, share).otherwise(0.0)
+
+
+def _estimate(counts: DataFrame, order: int) -> DataFrame:
+    """Each class's probabilities at one order, from the counts and its ``lower`` probabilities."""
+    rows = counts.withColumn("trust", _trust() if order >= _SHORTEST_DISTINCTIVE else F.lit(0.0))
+    scaled, estimates = {}, {}
+    for own in CLASSES:
+        lift = f"IF(trust > 0, {own} / (ordinary + toxic) / {own}_share, 1)"
+        scaled[f"{own}_count"] = F.expr(f"shared * (1 - trust + trust * {lift})")
+        count = F.col(f"{own}_count")
+        discount, total = F.least(count, F.lit(_DISCOUNT)), _in_context(count)
+        backoff = F.coalesce(F.try_divide(_in_context(discount), total), F.lit(1.0))
+        kept = F.coalesce(F.try_divide(count - discount, total), F.lit(0.0))
+        estimates |= {own: kept + backoff * F.col(f"{own}_lower"), f"{own}_backoff": backoff}
+    estimated = rows.withColumns(scaled).withColumns(estimates)
+    return estimated.selectExpr(
+        "model",
+        "ngram",
+        *CLASSES,
+        "ln(toxic_lower / ordinary_lower) AS lower_ratio",
+        "ln(toxic_backoff / ordinary_backoff) AS context_ratio",
+    )
+
+
+def _weights(level: DataFrame, order: int) -> DataFrame:
+    """What an order adds to the log ratio of the one below: per context, and per known n-gram."""
+    own, context = keys_of(F.col("ngram"), F.shiftright("ngram", 8))[2 * order - 2 : 2 * order]
+    gain = F.expr("ln(toxic / ordinary) - lower_ratio - context_ratio")
+    contexts = level.select("model", context, "context_ratio").distinct()
+    return level.select("model", own, gain).union(contexts).toDF("model", "key", "weight")
+
+
+def fit_ratios(counts: DataFrame, **metrics: Column) -> ScratchTable:
+    """Estimate a pair for each of the few ``model`` values of ``model, ngram, ordinary, toxic``.
+
+    Returns ``model, key, weight``. The weights of :func:`keys_of` any n-gram, seen or not, add up
+    to its log probability in toxic text minus that in ordinary text. A missing weight is 0.
     """
-
-    ngrams: np.ndarray
-    ngram_ratios: np.ndarray
-    contexts: np.ndarray
-    context_ratios: np.ndarray
-
-    @classmethod
-    def fit(cls, ngrams: np.ndarray, counts: np.ndarray) -> "ClassModels":
-        """Estimate from sorted n-grams and a row of ordinary and a row of toxic counts."""
-        seen = counts.any(axis=0)
-        ngrams, counts = ngrams[seen], counts[:, seen]
-        shared = shared_probabilities(ngrams, counts.sum(axis=0))
-        contexts, context = np.unique(ngrams >> 8, return_inverse=True)
-
-        def by_context(rows: np.ndarray) -> np.ndarray:
-            return np.stack([np.bincount(context, row) for row in rows])
-
-        totals = by_context(counts)[:, context]
-        # The extra count lets a class back off in a context that it has never seen.
-        backoff = _DISCOUNT * by_context(counts > 0)[:, context] + 1
-        own = (np.maximum(counts - _DISCOUNT, 0) + backoff * shared) / (totals + 1)
-        trust = np.interp(_evidence(counts, totals), _EVIDENCE_RANGE, (0, 1))
-        own = shared + trust * (own - shared)
-        masses = 1 + by_context(own - shared)
-        distinctive = trust > 0
-        changed = np.unique(context[distinctive])
-        return cls(
-            ngrams[distinctive],
-            np.log(own[1] / own[0])[distinctive],
-            contexts[changed],
-            np.log(masses[0] / masses[1])[changed],
-        )
-
-    def log_likelihood_ratios(self, words: list[bytes]) -> np.ndarray:
-        """For each word, its log-likelihood as toxic text minus that as ordinary text."""
-        if not words:
-            return np.zeros(0)
-        padding = b" " * (ORDER - 1)
-        spelled = padding + padding.join(words) + padding
-        windows = np.ndarray(len(spelled) - ORDER + 1, ">u8", spelled, strides=1).astype(np.uint64)
-        # Two spaces end a window that lies in the padding; one ends a word.
-        ngrams = windows[windows & 0xFFFF != _SPACE * 0x101]
-        ratios = _look_up(self.ngrams, self.ngram_ratios, ngrams)
-        ratios += _look_up(self.contexts, self.context_ratios, ngrams >> 8)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        return np.add.reduceat(ratios, np.cumsum(lengths) - lengths)
+    with ExitStack() as scratch:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(ScratchTable(rows, "ngrams")).rows
+
+        by_order = [stored(counts.selectExpr("*", "ordinary + toxic shared").where("shared > 0"))]
+        merged = [*(F.sum(own).alias(own) for own in CLASSES), F.count("*").alias("shared")]
+        for order in range(ORDER - 1, 0, -1):
+            suffix = (F.col("ngram") % 256**order).alias("ngram")
+            by_order.insert(0, stored(by_order[0].groupBy("model", suffix).agg(*merged)))
+        parts = (F.expr(f"sum({own}) / sum(ordinary + toxic) AS {own}_share") for own in CLASSES)
+        shares = F.broadcast(stored(by_order[0].groupBy("model").agg(*parts)))
+
+        lower = shares.selectExpr("model", "0L AS ngram", *(f"1 / 256 AS {own}" for own in CLASSES))
+        weights = []
+        for order, level in enumerate(by_order, 1):
+            lower = lower.selectExpr("model", "ngram suffix", *(f"{c} {c}_lower" for c in CLASSES))
+            level = level.withColumn("suffix", F.col("ngram") % 256 ** (order - 1))
+            level = level.join(lower, ["model", "suffix"]).join(shares, "model")
+            lower = stored(_estimate(level, order))
+            weights.append(_weights(lower, order).where("weight <> 0"))
+        return ScratchTable(reduce(DataFrame.union, weights), "ratios", **metrics)
+
+
+def word_ratios(keys: np.ndarray, weights: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """Each word's toxic minus its ordinary log-likelihood, under one model with sorted keys."""
+    if not len(keys):
+        return np.zeros(len(words))
+    ngrams, owners = ngrams_of(words)
+    distinct, which = np.unique(ngrams, return_inverse=True)
+    ratios = np.zeros(len(distinct))
+    for wanted in keys_of(distinct, distinct >> 8):
+        places = np.searchsorted(keys[:-1], wanted)
+        ratios += np.where(keys[places] == wanted, weights[places], 0.0)
+    return np.bincount(owners, ratios[which], len(words))

@@ -1,74 +1,51 @@
 """Scoring texts for toxicity with class-conditional Kneser-Ney models.
 
-Spark counts the n-grams of the labelled texts by class and fold. A text's evidence is its toxic
-minus its ordinary log-likelihood, per word. A logistic curve turns that into a probability; it is
-fitted on texts scored by models that never saw them. Scoring is one scan without a shuffle.
+Spark counts the n-grams of the labelled texts by class and fold, and estimates one pair of models
+from all folds and one without each fold. A text's evidence is its toxic minus its ordinary
+log-likelihood, per word. A logistic curve turns that into a probability; it is fitted on texts
+scored by the models that never saw them.
 """
 
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valence.llm.documents import doc_id, text_bytes
-from valence.llm.kneser_ney import ORDER, ClassModels, words_of
+from valence.llm.kneser_ney import fit_ratios
 from valence.llm.shingles import shingle_set
-from valence.llm.tasks import flat_bytes, in_chunks, ship_library
+from valence.llm.tasks import ship_library
+from valence.llm.toxic_evidence import distinct_words, with_evidence, word_ngrams
 from valence.scratch import ScratchTable
 
-_FOLDS = 4
-_CHUNK_BYTES = 2 << 20
-# Added to every length, so that one odd word cannot decide a very short text alone.
-_LENGTH_PRIOR = 100
+# Each model is numbered after the fold that it has not seen, so the last has seen them all.
+_FOLDS = _FULL_MODEL = 4
 _CALIBRATION_DIGITS = 3
 _NEWTON_STEPS = 60
 _RIDGE = 0.02
 
 
-def _evidence(models: ClassModels, texts: pa.Array) -> np.ndarray:
-    """The length-normalised log-likelihood ratio of each text; NaN if it has no words."""
-    found = [np.zeros(0)]
-    for chunk in in_chunks([pa.record_batch({"text": texts})], "text", _CHUNK_BYTES):
-        documents = [words_of(text) for text in chunk["text"].to_pylist()]
-        sizes = np.fromiter(map(len, documents), np.int64)
-        words = pa.array(list(chain.from_iterable(documents)), pa.binary()).dictionary_encode()
-        ratios = models.log_likelihood_ratios(words.dictionary.to_numpy(False).tolist())
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        sums = np.bincount(owner, ratios[words.indices.to_numpy()], len(sizes))
-        found.append(np.where(sizes > 0, sums / (sizes + _LENGTH_PRIOR), np.nan))
-    return np.concatenate(found)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the line that turns their evidence into log odds."""
+    """The ratio of the two language models, and the line from the root of evidence to log odds."""
 
-    models: ClassModels
+    weights: DataFrame
+    weight_count: int
     intercept: float
     slope: float
 
-    def score(self, spark: SparkSession) -> Column:
-        """The probability that column ``text`` is toxic. A text without words scores 0."""
-        ship_library(spark)
-
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            evidence = _evidence(self.models, texts)
-            scores = _sigmoid(self.intercept + self.slope * np.nan_to_num(evidence))
-            return pa.array(np.where(np.isnan(evidence), 0.0, scores))
-
-        return toxicity(text_bytes())
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the probability that the binary ``text`` is toxic; 0 without words."""
+        named = rows.withColumn("model", F.lit(_FULL_MODEL))
+        log_odds = self.intercept + self.slope * F.sqrt("evidence")
+        score = F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
+        return with_evidence(named, self.weights, self.weight_count).withColumn("score", score)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """``fold, toxic, text``. Texts that share their least shingle, as copies do, count as one."""
+    """``fold, toxic, text``, once per text. The least shingle keeps near copies in one fold."""
 
     @F.arrow_udf("binary")
     def least_shingle(texts: pa.Array) -> pa.Array:
@@ -80,61 +57,34 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFram
     return (
         docs.select(doc_id(), text_bytes())
         .join(F.broadcast(sample), "doc_id")
-        .withColumn("signature", least_shingle("text"))
-        .groupBy("signature", "toxic")
-        .agg(F.min("text").alias("text"))
-        .select(F.pmod(F.xxhash64("signature"), F.lit(_FOLDS)).alias("fold"), "toxic", "text")
+        .groupBy("text")
+        .agg(F.bool_or("toxic").alias("toxic"))
+        .withColumn("fold", F.pmod(F.hash(least_shingle("text")), F.lit(_FOLDS)))
     )
 
 
-def _count_ngrams(examples: DataFrame, max_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest n-grams, sorted, and their counts by fold, class and n-gram.
+def _count_ngrams(examples: DataFrame) -> DataFrame:
+    """``model, ngram, ordinary, toxic`` for all n-grams of the examples.
 
     A word counts once per text, so a line repeated all over one text is no evidence.
     """
-
-    @F.arrow_udf("array<binary>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        vocabularies = (list(dict.fromkeys(words_of(text.as_py()))) for text in texts)
-        return pa.concat_arrays([pa.array([one], pa.list_(pa.binary())) for one in vocabularies])
-
+    models = range(_FULL_MODEL + 1)
     cells = {
-        f"count_{fold}_{toxic:d}": (F.col("fold") == fold) & (F.col("toxic") == toxic)
-        for fold in range(_FOLDS)
+        f"count_{model}_{toxic:d}": (F.col("fold") != model) & (F.col("toxic") == toxic)
+        for model in models
         for toxic in (False, True)
     }
-    table = (
-        examples.select("fold", "toxic", distinct_words.asNondeterministic()("text").alias("words"))
-        .select("fold", "toxic", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(*(F.count_if(condition).alias(cell) for cell, condition in cells.items()))
-        .withColumn("padded", F.concat(F.lit(b" " * (ORDER - 1)), "word", F.lit(b" ")))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("word") + 1)))
-        .groupBy(F.substring("padded", F.col("place"), ORDER).alias("ngram"))
-        .agg(*(F.sum(cell).alias(cell) for cell in cells))
-        .orderBy(sum(map(F.col, cells)).desc(), "ngram")
-        .limit(max_ngrams)
-        .toArrow()
-        .sort_by("ngram")
-    )
-    ngrams = flat_bytes(table["ngram"].combine_chunks())[0].view(">u8").astype(np.uint64)
-    counts = np.stack([table[cell].to_numpy() for cell in cells])
-    return ngrams, counts.reshape(_FOLDS, 2, len(ngrams))
+    words = distinct_words(examples).groupBy("word")
+    words = words.agg(*(F.count_if(condition).alias(cell) for cell, condition in cells.items()))
+    ngrams = word_ngrams(words).groupBy("ngram").agg(*(F.sum(cell).alias(cell) for cell in cells))
+    rows = ", ".join(f"{model}, count_{model}_0, count_{model}_1" for model in models)
+    return ngrams.selectExpr("ngram", f"stack({len(models)}, {rows}) AS (model, ordinary, toxic)")
 
 
-def _calibrate(examples: DataFrame, blind_models: list[ClassModels]) -> tuple[float, float]:
+def _calibrate(blindly_scored: DataFrame) -> tuple[float, float]:
     """Intercept and slope of a ridge logistic fit, from a histogram of out-of-fold evidence."""
-
-    @F.arrow_udf("double")
-    def out_of_fold(folds: pa.Array, texts: pa.Array) -> pa.Array:
-        evidence = np.zeros(len(texts))
-        for fold, models in enumerate(blind_models):
-            in_fold = folds.to_numpy() == fold
-            evidence[in_fold] = _evidence(models, texts.filter(in_fold))
-        return pa.array(np.nan_to_num(evidence).round(_CALIBRATION_DIGITS))
-
-    scored = examples.select(out_of_fold("fold", "text").alias("evidence"), "toxic")
-    bins = scored.groupBy("evidence").agg(F.count_if("toxic"), F.count("*")).collect()
+    root = F.round(F.sqrt(F.coalesce("evidence", F.lit(0.0))), _CALIBRATION_DIGITS)
+    bins = blindly_scored.groupBy(root).agg(F.count_if("toxic"), F.count("*")).collect()
     evidence, toxic, texts = np.array(sorted(bins), float).reshape(-1, 3).T
     if not 0 < toxic.sum() < texts.sum():
         return -np.inf, 0.0
@@ -142,31 +92,30 @@ def _calibrate(examples: DataFrame, blind_models: list[ClassModels]) -> tuple[fl
     design = np.stack([np.ones(len(bins)), evidence / spread])
     line = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        fitted = _sigmoid(line @ design)
+        fitted = np.exp(-np.logaddexp(0, -line @ design))
         curvature = (design * texts * fitted * (1 - fitted)) @ design.T + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, design @ (toxic - texts * fitted) - _RIDGE * line)
         line += step / max(1.0, np.abs(step).max())
     return float(line[0]), float(max(line[1], 0.0) / spread)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, max_ngrams: int = 300_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000) -> ToxicityModel:
     """Learn from the rows of ``doc_id, text`` that ``labels`` (``doc_id, toxic``) covers.
 
     Training uses a sample of at most ``max_labelled`` labels, chosen by a hash of their ids, and
-    the ``max_ngrams`` commonest n-grams of their texts. These bound the broadcast and the model.
+    every n-gram of their whole texts.
 
-    Labels with a null in either column are ignored, and where labels disagree toxic wins. Repeated
-    rows count once. Without examples of both classes, as with empty tables, every text scores 0.
+    Labels with a null in either column are ignored. Equal texts count once, and where their labels
+    disagree toxic wins. Without examples of both classes, as with empty tables, all texts score 0.
     """
     ship_library(docs.sparkSession)
+    is_full = F.col("model") == _FULL_MODEL
     with ScratchTable(_examples(docs, labels, max_labelled), "examples") as examples:
-        ngrams, by_fold = _count_ngrams(examples.rows, max_ngrams)
-        counts = by_fold.sum(axis=0)
-        blind_models = [ClassModels.fit(ngrams, counts - held_out) for held_out in by_fold]
-        line = _calibrate(examples.rows, blind_models)
-    return ToxicityModel(ClassModels.fit(ngrams, counts), *line)
+        ratios = fit_ratios(_count_ngrams(examples.rows), full=F.count_if(is_full))
+        full = ratios.metrics["full"]
+        unseen = examples.rows.withColumnRenamed("fold", "model")
+        line = _calibrate(with_evidence(unseen, ratios.rows.where(~is_full), ratios.count - full))
+    return ToxicityModel(ratios.rows.where(is_full), full, *line)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -175,10 +124,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     Only the text decides, and all of it, however long. Null and empty texts score 0. Rows with null
     or repeated ids are each scored. Other columns are ignored, and no rows give no rows.
     """
-    scored = docs.select(doc_id(), model.score(docs.sparkSession).alias("score"))
+    scored = model.scored(docs.select(doc_id(), text_bytes())).select("doc_id", "score")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that score below ``threshold``."""
-    return docs.where(model.score(docs.sparkSession) < threshold)
+    """The rows of ``docs``, with all their columns of any name, that score below ``threshold``.
+
+    Texts are scored whole, and one at exactly the threshold goes. Null and empty texts stay. Rows
+    with null or repeated ids are each judged by their text, and no rows give no rows.
+    """
+    scored = model.scored(docs.select(F.struct("*").alias("row"), text_bytes()))
+    return scored.where(F.col("score") < threshold).select("row.*")
