@@ -8,7 +8,7 @@ import pytest
 from tests.llm import corpora
 from tests.llm.corpora import odd_documents, query, table, with_clashing_columns, words
 from tests.support import assert_rows
-from valence.llm import near_dedup, queries
+from valence.llm import queries
 from valence.llm.chosen_paths import trees_needed
 from valence.llm.linking import components
 from valence.llm.near_dedup import NearCopyRule, find_near_copies
@@ -70,18 +70,23 @@ def test_crowded_leaves_and_small_blocks_lose_no_link(strained):
     assert_rows(found.drop("row_key"), _expected(rows, 5))
 
 
-def test_a_large_group_of_near_copies_costs_few_visits(spark, monkeypatch):
-    visits, compare = [], near_dedup._compare
-
-    def counting(sets, planned, **others):
-        visits.append(planned.count())
-        return compare(sets, planned, **others)
-
-    monkeypatch.setattr(near_dedup, "_compare", counting)
+def test_a_large_group_of_near_copies_costs_few_visits(spark, written):
     rows = [(n, _edited(words(1, 150), 1, n)) for n in range(4_000)]
     found = find_near_copies(table(spark, rows))
     assert_rows(found.groupBy("component_id").count(), [(0, 4_000)])
-    assert sum(visits) < len(rows)
+    assert sum(written["visits"]) < len(rows)
+
+
+def test_pages_of_one_template_cost_few_visits_and_lose_no_link(spark, written):
+    """Pages share 75% of their shingles, and every hundredth shares 80% with the next."""
+    template, pages = words(1, 124), 8_000
+    own_words = [[f"page{n}word{place}" for place in range(20)] for n in range(pages)]
+    for n in range(0, pages, 100):
+        own_words[n + 1][:5] = own_words[n][:5]
+    rows = [(n, " ".join(template + own)) for n, own in enumerate(own_words)]
+    found = find_near_copies(table(spark, rows)).select("doc_id", "component_id")
+    assert_rows(found, [(n, n - (n % 100 == 1)) for n in range(pages)])
+    assert sum(written["visits"]) < pages
 
 
 def test_components_are_found_across_many_shards(spark):

@@ -7,7 +7,8 @@ be connected. Pairs are never listed, since one leaf may hold a third of the cor
 1. Sets that share leaves settle in a *block* of bounded size, inside which all are compared.
 2. Where a leaf spans several blocks, each sends a few delegates to the next. That connects a large
    group of near copies at linear cost.
-3. Sets that are still outside the largest component of a leaf visit its other blocks.
+3. Sets that are still outside the largest component of a leaf visit its other blocks. Where such
+   outsiders are many, the exact :mod:`valence.llm.prefix_filter` first breaks up the leaf.
 """
 
 import hashlib
@@ -28,6 +29,7 @@ from valence.llm import chosen_paths
 from valence.llm.documents import chosen_rows, doc_id, row_key, text_bytes
 from valence.llm.groups import GroupTable
 from valence.llm.linking import Links, components, stars_between
+from valence.llm.prefix_filter import meeting_points
 from valence.llm.shingles import shingle_set
 from valence.llm.tasks import Batches, in_chunks, map_batches
 from valence.scratch import ScratchTable, materialize
@@ -36,6 +38,7 @@ _CHUNK_BYTES = 2 << 20
 # Each set weighs this much more than its shingles, which bounds the sets in a block as well.
 _SET_OVERHEAD = 1_000
 _DELEGATES = 4
+_CROWD_OF_OUTSIDERS = 64
 _SETS_PER_CHAIN = 100_000
 _VISITORS_PER_SHIFT = 200
 _MOST_BROADCAST_IDS = 2_000_000
@@ -154,7 +157,8 @@ def _compare(
     )
     visitors = hosts.join(visits, shifts).join(sets.drop("block"), "id")
     visitors = visitors.selectExpr("block", "pmod(hash(id), shifts)", "true", "id", "shingles")
-    met = residents.union(visitors).repartition("block", "shift")
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = residents.union(visitors).repartition(tasks, "block", "shift")
     ordered = met.sortWithinPartitions("block", "shift", "is_visitor")
     return map_batches(ordered, partial(_compare_batches, rule), "id long, root long")
 
@@ -194,8 +198,8 @@ def _delegates(seats: DataFrame) -> DataFrame:
     )
 
 
-def _stragglers(seats: DataFrame) -> ScratchTable:
-    """``id, block``: the visits after which no two members of a leaf are unconnected and unmet."""
+def _open_leaves(seats: DataFrame) -> tuple[GroupTable, ScratchTable]:
+    """The leaves that span several components and blocks, and their seats."""
     leaves = (
         seats.groupBy("node", "component_id")
         .agg(F.count("*").alias("count"), F.min("block").alias("low"), F.max("block").alias("high"))
@@ -203,13 +207,25 @@ def _stragglers(seats: DataFrame) -> ScratchTable:
         .agg(
             F.expr("max(struct(count, component_id)).component_id AS main"),
             F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
+            F.expr(f"sum(count) - max(count) > {_CROWD_OF_OUTSIDERS} AS is_crowded"),
             F.sum("count").alias("members"),
         )
     )
     with GroupTable(leaves.where("is_open"), "open-leaves", ["node"], "members") as open_leaves:
         members = open_leaves.join(seats, open_leaves.rows)
-        columns = "node", "size", "id", "block", "component_id = main AS in_main"
-        members = ScratchTable(members.selectExpr(*columns), "members")
+        members = members.selectExpr(*seats.columns, "is_crowded", "component_id = main AS in_main")
+        return open_leaves, ScratchTable(members, "members", crowded=F.bool_or("is_crowded"))
+
+
+def _stragglers(seats: DataFrame, sets: DataFrame, threshold: float) -> ScratchTable:
+    """``id, block``: the visits after which no two similar members of a leaf are unconnected."""
+    open_leaves, members = _open_leaves(seats)
+    if members.metrics["crowded"]:
+        with members, ExitStack() as scratch:
+            crowd = members.rows.where("is_crowded").select("id", "component_id").distinct()
+            reseated = meeting_points(sets.join(crowd, "id"), threshold, scratch)
+            others = members.rows.where("NOT is_crowded").select(seats.columns)
+            open_leaves, members = _open_leaves(others.unionByName(reseated))
     tours = (
         members.rows.groupBy("node", "size", "block")
         .agg(F.bool_or("in_main").alias("has_main"))
@@ -246,7 +262,7 @@ def _link(texts: DataFrame, sets: DataFrame, rule: NearCopyRule, scratch: ExitSt
     found = keep(components(compare(delegates, unvisited_too=True))).rows
     component = F.coalesce("component_id", "id")
     labelled = seats.join(found, "id", "left").withColumn("component_id", component)
-    visits = keep(_stragglers(labelled))
+    visits = keep(_stragglers(labelled, full_sets, rule.threshold))
     if not visits.count:
         return found
     return keep(components(found.union(compare(visits.rows, unvisited_too=False)))).rows
