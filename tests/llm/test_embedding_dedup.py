@@ -4,6 +4,7 @@ from math import inf, nan
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpora import least_reachable, query, table, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -40,6 +41,36 @@ def test_a_failed_audit_widens_the_beam():
     assert 1 < shard.audited_beam(vectors, beam=1, recall=0.99) <= 128
 
 
+def _link_counts(vectors):
+    """Links per vector, as one shard finds them and by brute force."""
+    ids = np.arange(len(vectors))
+    ones = np.ones_like(ids)
+    rows = pa.table({"shard": ones, "id": ids, "copies": ones, "vector": [*vectors], "lot": ids})
+    shard = embedding_dedup._build_shard(rows)
+    tallies = embedding_dedup._search_shard(CosineRule(), shard, shard).select(["id", "n_links"])
+    found = np.bincount(*(column.to_numpy() for column in tallies.drop_null().columns), len(ids))
+    return found, (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+
+
+@pytest.mark.parametrize(("spread", "searched_wider"), [(0.42, False), (0.28, True)])
+def test_the_graph_answers_for_clustered_vectors(monkeypatch, spread, searched_wider):
+    beams, widened = [], []
+    search, wider = SmallWorld.search, SmallWorld.search_wider
+    monkeypatch.setattr(SmallWorld, "search", lambda *a: beams.append(a[2]) or search(*a))
+    monkeypatch.setattr(SmallWorld, "search_wider", lambda *a: widened.append(1) or wider(*a))
+    vectors = _unit(_random_vectors(1, 64, seed=9) + spread * _random_vectors(2_500, 64))
+    found, truth = _link_counts(vectors)
+    assert (found <= truth).all() and found.sum() >= 0.99 * truth.sum() > 0
+    assert max(beams) <= 256 and bool(widened) == searched_wider
+
+
+def test_a_link_counts_once_whichever_end_finds_it():
+    ledger = np.zeros((20, 3), np.uint8)
+    batches = [[(0, 0), (0, 1), (1, 0), (1, 17)], [(9, 1), (17, 1), (17, 9), (17, 19)]]
+    new = [embedding_dedup._first_finds(ledger, *np.array(batch).T).tolist() for batch in batches]
+    assert new == [[False, True, False, True], [True, False, True, True]]
+
+
 def test_links_across_shards_match_brute_force(strained):
     centres = _random_vectors(900, 32)
     noise = _random_vectors(900, 32, seed=1)

@@ -3,14 +3,13 @@
 Equal vectors are merged, and the vectors of each label are dealt into shards of bounded size, whose
 graphs are built once and stored. Every two shards of a label then meet in one task, where the
 vectors of one query the graph of the other. The task first audits its recall against brute force
-and widens its beam until the audit passes. Candidates are verified in double precision, and only
-counts and spanning links leave the task, never all pairs.
+and widens its beam until the audit passes. A query with many matches widens its own beam further.
+Candidates are verified in double precision, and only counts and spanning links leave the task.
 """
 
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from math import acos, cos, pi
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valence.llm.groups import GroupTable
-from valence.llm.hnsw import DEGREE, FOLLOWER_COSINE, SmallWorld
+from valence.llm.hnsw import DEGREE, SmallWorld
 from valence.llm.linking import components, stars, stars_between
 from valence.llm.tasks import bounds_of, concatenated_ranges, map_groups
 from valence.scratch import ScratchTable, materialize
 
 _QUERIES_PER_SEARCH = 128
+_PAIRS_PER_CHECK = 10_000
 _AUDITED = 200
 _ROUNDING_MARGIN = 1e-4
 _SHARD_SCHEMA = (
@@ -57,6 +57,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _cosines(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, others)
+
+
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
     return _unit(pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1))
 
@@ -87,37 +91,48 @@ class _Shard:
         self._by_leader = np.argsort(self.leaders, kind="stable")
         self._crowd_sizes = np.bincount(self.leaders, minlength=len(rows))
         self._crowd_starts = bounds_of(self._crowd_sizes)
-        # A leader this close to a query may have a follower within the threshold.
-        self._reach = cos(min(pi, acos(threshold) + acos(FOLLOWER_COSINE))) - _ROUNDING_MARGIN
-
-    def _exhaustive(self, queries: np.ndarray) -> np.ndarray:
-        return queries @ self.vectors.T >= self._threshold
+        # A leader this close to a query may be, or have a follower, within the threshold.
+        farthest = np.ones(len(rows))
+        np.minimum.at(farthest, self.leaders, _cosines(self.vectors, self.vectors[self.leaders]))
+        reach = np.minimum(np.arccos(threshold) + np.arccos(farthest), np.pi)
+        self._floors = np.cos(reach) - _ROUNDING_MARGIN
+
+    def _close_leaders(
+        self, queries: np.ndarray, beam: int, hints: np.ndarray | None
+    ) -> list[np.ndarray]:
+        """Per query, the leaders that the graph search finds above their floors."""
+        if beam >= len(self.vectors):
+            return [np.flatnonzero(self._crowd_sizes)] * len(queries)
+        queries = queries.astype(np.float32)
+        nodes, cosines = self._world.search(queries, beam, hints)
+        found = [own[close] for own, close in zip(nodes, cosines >= self._floors[nodes])]
+        for row, own in enumerate(nodes):
+            if 2 * len(found[row]) > beam:
+                start = own[own >= 0]
+                found[row] = self._world.search_wider(queries[row], start, self._floors, beam)
+        return found
 
     def matches(
         self, queries: np.ndarray, beam: int, hints: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of queries and of the vectors that they match.
-
-        A query whose candidates would fill its beam is compared with the whole shard instead.
-        """
-        nodes, cosines = self._world.search(queries.astype(np.float32), beam, hints)
-        sizes = self._crowd_sizes[nodes] * (cosines >= self._reach)
-        overflows = (sizes.sum(axis=1) >= beam) | (beam >= len(self.vectors))
-        sizes[overflows] = 0
-        rows = np.repeat(np.arange(len(queries)), sizes.sum(axis=1))
-        crowds = concatenated_ranges(self._crowd_starts[nodes].ravel(), sizes.ravel())
-        found = self._by_leader[crowds]
-        verified = np.einsum("ij,ij->i", queries[rows], self.vectors[found]) >= self._threshold
-        more_rows, more = np.nonzero(self._exhaustive(queries[overflows]))
-        rows = np.concatenate([rows[verified], np.flatnonzero(overflows)[more_rows]])
-        return rows, np.concatenate([found[verified], more])
+        """Positions of queries and of the vectors that the graph leads them to and they match."""
+        close = self._close_leaders(queries, beam, hints)
+        leaders = np.concatenate(close)
+        sizes = self._crowd_sizes[leaders]
+        rows = np.arange(len(queries)).repeat(list(map(len, close))).repeat(sizes)
+        found = self._by_leader[concatenated_ranges(self._crowd_starts[leaders], sizes)]
+        verified = np.zeros(len(rows), bool)
+        for part in _slices(len(rows), _PAIRS_PER_CHECK):
+            cosines = _cosines(queries[rows[part]], self.vectors[found[part]])
+            verified[part] = cosines >= self._threshold
+        return rows[verified], found[verified]
 
     def _probes(self, queries: np.ndarray) -> np.ndarray:
         """Some real queries, and some made to lie just within the threshold of a vector."""
         random = np.random.default_rng(0)
         targets = random.choice(self.vectors, _AUDITED)
         aside = random.normal(size=targets.shape)
-        aside -= targets * np.einsum("ij,ij->i", aside, targets)[:, None]
+        aside -= targets * _cosines(aside, targets)[:, None]
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
         near = min(1.0, self._threshold + _ROUNDING_MARGIN)
         planted = near * targets + np.sqrt(1 - near**2) * aside
@@ -127,7 +142,7 @@ class _Shard:
         """The narrowest beam with which probes find, on average, ``recall`` of their matches."""
         probes = self._probes(queries)
         parts = [probes[part] for part in _slices(len(probes))]
-        truth = np.concatenate([self._exhaustive(part).sum(axis=1) for part in parts])
+        truth = np.hstack([(part @ self.vectors.T >= self._threshold).sum(1) for part in parts])
         while beam < len(self.vectors):
             found = [np.bincount(self.matches(p, beam)[0], minlength=len(p)) for p in parts]
             if np.mean(np.concatenate(found)[truth > 0] / truth[truth > 0]) >= recall:
@@ -136,8 +151,19 @@ class _Shard:
         return beam
 
 
-def _slices(count: int) -> Iterator[slice]:
-    return (slice(at, at + _QUERIES_PER_SEARCH) for at in range(0, count, _QUERIES_PER_SEARCH))
+def _slices(count: int, size: int = _QUERIES_PER_SEARCH) -> Iterator[slice]:
+    return (slice(at, at + size) for at in range(0, count, size))
+
+
+def _first_finds(ledger: np.ndarray, rows: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Which matches within one shard are new, if queries come in order and either end may miss.
+
+    ``ledger`` has a bit for each pair, which is set when the earlier vector finds the later.
+    """
+    ahead = rows < found
+    bits = (1 << found[ahead] % 8).astype(np.uint8)
+    np.bitwise_or.at(ledger, (rows[ahead], found[ahead] // 8), bits)
+    return ahead | ((rows > found) & (ledger[found, rows // 8] >> rows % 8 & 1 == 0))
 
 
 def _search_shard(rule: CosineRule, graph: pa.Table, askers: pa.Table) -> pa.Table:
@@ -148,11 +174,13 @@ def _search_shard(rule: CosineRule, graph: pa.Table, askers: pa.Table) -> pa.Tab
     beam = shard.audited_beam(queries, rule.beam, rule.recall)
     ids, copies = (np.concatenate([askers[name], graph[name]]) for name in ("id", "copies"))
     counts, links = np.zeros(len(ids)), (ids[:0], ids[:0])
+    ledger = np.zeros((len(graph) * at_home, len(graph) // 8 + 1), np.uint8)
     for part in _slices(len(queries)):
         rows, found = shard.matches(queries[part], beam, shard.leaders[part] if at_home else None)
         rows += part.start
         if at_home:
-            rows, found = rows[rows > found], found[rows > found]
+            is_new = _first_finds(ledger, rows, found)
+            rows, found = rows[is_new], found[is_new]
         if len(rows):
             spanning = stars_between(ids[: len(askers)], ids[len(askers) :], rows, found)
             links = stars(*map(np.concatenate, zip(links, spanning)))

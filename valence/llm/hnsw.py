@@ -67,6 +67,28 @@ class SmallWorld:
             entries = np.column_stack([hints, np.where(entries == hints[:, None], _NONE, entries)])
         return self._search_layer(self.layers[0], queries, entries[:, :beam], beam)
 
+    def search_wider(
+        self, query: np.ndarray, nodes: np.ndarray, floors: np.ndarray, beam: int
+    ) -> np.ndarray:
+        """The nodes whose cosine with one query reaches their floor, searched from ``nodes``.
+
+        The beam widens by two places for each such node, so it never fills up with them.
+        """
+        seen, expanded = np.zeros((2, len(self.vectors) + 1), bool)
+        seen[nodes] = seen[_NONE] = True
+        cosines = self.vectors[nodes] @ query
+        while True:
+            close = cosines >= floors[nodes]
+            width = min(len(nodes), beam + 2 * close.sum())
+            best = nodes[np.argpartition(-cosines, width - 1)[:width]]
+            if expanded[best].all():
+                return nodes[close]
+            offered = np.zeros_like(seen)
+            offered[self.layers[0][best[~expanded[best]]]] = True
+            new = np.flatnonzero(offered & ~seen)
+            expanded[best] = seen[new] = True
+            nodes, cosines = np.append(nodes, new), np.append(cosines, self.vectors[new] @ query)
+
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         cosines = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
         return np.where(nodes == _NONE, _FAR, cosines)
