@@ -1,5 +1,7 @@
 """A group that holds nearly all rows is spread over the tasks, without help from Spark."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from valence.llm.exact_dedup import find_exact_copies
 from valence.llm.groups import GroupTable
 from valence.llm.mixing import mix_sources
 from valence.llm.near_dedup import find_near_copies
+from valence.llm.personal_data import Bootstrap, _discover
 from valence.llm.url_filter import judge_urls
 from valence.session import derived_session
 
@@ -67,3 +70,16 @@ def test_pages_of_one_template(ids):
     judged = judge_urls(pages, table(ids.sparkSession, [], "url string, is_bad boolean"))
     expected = [(n, "made-up.test/*/*") for n in range(ROWS)]
     _assert_spread(judged.select("page_id", "template"), expected)
+
+
+def test_mentions_of_one_identifier_after_one_cue(ids):
+    docs = ids.selectExpr("'cue' AS text")
+    mentions = ids.selectExpr(
+        "id AS row",
+        "id < 100 AS is_seed",
+        "least(id, 100) AS value",
+        "array(struct('before' AS side, xxhash64('cue') AS phrase)) AS patterns",
+    )
+    with ExitStack() as scratch:
+        found = _discover(docs, mentions, Bootstrap(), scratch)
+        _assert_spread(found.select("row"), [(n,) for n in range(100, ROWS)])

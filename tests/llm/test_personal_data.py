@@ -6,6 +6,11 @@ Every address, number and identifier here is invented for the tests.
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+from math import prod
+
+import pytest
 
 from tests.llm.corpora import odd_documents, prose, query, table, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -18,6 +23,7 @@ FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+SECRET = r'(?:(?i:token) = "|\b(?=AKIA))(\w+)'
 FRAGMENTS = [*"a_@.-+ ()0é😀\n", *"1.2|255.|256|007.|x@y.z|4111 1111|11111111|+1 ".split("|")]
 
 
@@ -89,15 +95,66 @@ def test_trust_spreads_over_specific_patterns_only(strained, monkeypatch):
     assert _discovered(table(strained, rows), rows) == expected
 
 
+def _plain_trust(texts):
+    """The trust of each value, for texts that each hold one address or one ``id-123``."""
+    holders, hits, occurrences = defaultdict(set), Counter(), Counter()
+    for text in texts:
+        before, value, after = re.split(r"(\S+@\S+|id-\d+)", text)
+        left, right, everything = (re.findall(r"[^\W\d_]+", part) for part in (before, after, text))
+        occurrences.update([*zip(everything), *pairwise(everything)])
+        for pattern in ((0, *left[-1:]), (0, *left[-2:]), (1, *right[:2])):
+            holders[pattern].add(value)
+            hits[pattern] += 1
+    cues = [v for p, v in holders.items() if len(v) > 3 and hits[p] >= 0.2 * occurrences[p[1:]]]
+    seeds = trust = {value: 1.0 for values in cues for value in values if "@" in value}
+    for _ in range(200):
+        doubts = defaultdict(list)
+        for values in cues:
+            confidence = sum(trust.get(value, 0) for value in values) / (len(values) + 1)
+            if len(values & trust.keys()) >= 3 and confidence >= 0.5:
+                for value in values:
+                    doubts[value].append(1 - confidence)
+        trust = {value: 1 - prod(own) for value, own in doubts.items()} | seeds
+    return trust
+
+
+def test_trust_runs_down_a_long_chain_until_it_settles(spark):
+    values = [[f"user{n}@example.org" for n in range(54)]]
+    values += [[f"id-{size}0{n}" for n in range(size)] for size in (36, 24, 16, 10, 6, 3)]
+    cues = ["alphaq", "betaq", "gammaq" + " ." * 100, "deltaq", "epsilonq", "zetaq"]
+    mentions = [(cue, v) for cue, pair in zip(cues, pairwise(values)) for v in sum(pair, [])]
+    mentions += [("unrelatedq", f"id-999{n}") for n in range(9)]
+    texts = [f"{prose(n, 4)} {cue} {v} {prose(-n - 999, 4)}" for n, (cue, v) in enumerate(mentions)]
+    found = find_personal_data(table(spark, enumerate(texts))).collect()
+    confidence = {mentions[row.doc_id][1]: span.confidence for row in found for span in row.spans}
+    assert confidence.keys() == set(sum(values, []))
+    assert confidence == pytest.approx(_plain_trust(texts), abs=2e-3)
+
+
+def test_credentials_seed_the_search_for_others(spark):
+    sure = [f'"{n:x}{"c0ffee" * 6}"' for n in range(8)]
+    sure += ["AKIA" + "EXAMPLE0" * 2, "ghp_" + "0" * 36]
+    texts = [f"passkey: {value}" for value in [*sure, "hunter2024"]] + [f"commit {'c0ffee1' * 6}"]
+    found = sorted(_found(table(spark, enumerate(texts))))
+    kinds = [[span[0] for span in spans] for _, spans in found]
+    assert kinds == [["secret"]] * 10 + [["identifier"], []]
+
+
 def test_no_rows(spark):
     assert find_personal_data(table(spark, [])).isEmpty()
 
 
-def test_the_job_counts_and_digests_the_seeds(spark, data_dirs):
-    expected = []
+def test_the_job_digests_the_base_spans_and_adds_the_secrets(spark, data_dirs):
+    expected, secrets = [], set()
     for doc_id, text in rows_of(query(data_dirs["sf0.01"], "SELECT doc_id, text FROM documents")):
         seeds = _seeds(text)
         listed = ",".join(":".join(map(str, span)) for span in seeds)
         counts = [sum(span[0] == kind for span in seeds) for kind in FORMS]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
-    assert_rows(queries.personal_data_spans(spark, data_dirs["sf0.01"]), expected)
+        secrets |= {(doc_id, "{}:{}".format(*m.span(1))) for m in re.finditer(SECRET, text)}
+    found = rows_of(queries.personal_data_spans(spark, data_dirs["sf0.01"]))
+    assert [row[:6] for row in found] == [row[:6] for row in expected]
+    assert all(row[6].startswith(base[6]) for row, base in zip(found, expected))
+    beyond_base = r"(?:secret|identifier):(\d+:\d+)"
+    assert {(row[0], span) for row in found for span in re.findall(beyond_base, row[6])} == secrets
+    assert secrets

@@ -1,9 +1,10 @@
 """Finding personal data by bootstrapping from known formats, in DataFrame operations only.
 
-E-mail addresses, IP addresses, card numbers and phone numbers are found by their form and serve as
-*seeds*. The words around a mention are its *patterns*. Patterns and the values seen in them form a
-graph, in which confidence flows from the seeds to the patterns that mostly hold trusted values, and
-from those to the other identifiers that they hold, round after round.
+E-mail addresses, IP addresses, card numbers, phone numbers and unmistakable credentials are found
+by their form and serve as *seeds*. The words around a mention are its *patterns*. Patterns and the
+values seen in them form a graph, in which confidence flows from the seeds to the patterns that
+mostly hold trusted values, and from those to the other identifiers that they hold, until it
+settles.
 
 Scratch tables hold positions and hashes, never the values themselves.
 """
@@ -14,26 +15,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from valence.functions.numeric import sum_or_zero
 from valence.llm.documents import doc_id, text_or_empty
+from valence.llm.groups import GroupTable
 from valence.scratch import ScratchTable, materialize
 
-SEED_KINDS = ("email", "ip", "card", "phone")
+BASE_KINDS = ("email", "ip", "card", "phone")
+SEED_KINDS = (*BASE_KINDS, "secret")
 KINDS = (*SEED_KINDS, "identifier")
 
 # The form of each kind. Possessive repeats and the look-behinds change no match; they keep the
 # search linear and off the stack on very long runs. An identifier is any token with a digit or @.
+# A secret is a key with a well-known prefix, or 128 bits or more as a quoted lower-case hex string.
 _FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    "secret": (
+        r"""(?<=["'])[0-9a-f]{32,}+(?=["'])"""
+        r"|(?<!\w)(?:AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36}|xox[abp]-[0-9A-Za-z-]{20,}+)(?!\w)"
+    ),
     "identifier": (
         r"(?<![\w.@+/-])[(+]?(?=[A-Za-z_.+/-]*+[0-9@])"
         r"\w++(?:[.@+/-]\w++|(?<=[0-9])\)?\x20[0-9]\w*+)*+"
     ),
 }
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_CONTEXT_CHARS = 80
+_TWO_WORDS = r"^\P{L}*+\p{L}*+\P{L}*+\p{L}*+"
+_PATTERN = ["side", "phrase"]
 _MOST_BROADCAST_PHRASES = 1_000_000
 
 
@@ -43,13 +53,14 @@ class Bootstrap:
 
     It must hold ``min_support`` distinct trusted values, the mean trust of all its values must
     reach ``min_confidence``, and ``min_specificity`` of all its occurrences in the corpus must be
-    next to some identifier, which rules out common words. Trust spreads for ``rounds`` at most.
+    next to some identifier, which rules out common words. Trust spreads until no further pattern
+    is believed and all their confidences together rise by less than ``tolerance``.
     """
 
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.2
-    rounds: int = 4
+    tolerance: float = 1e-3
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -69,6 +80,7 @@ def _is_valid(kind: str, value: Column) -> Column:
         "ip": value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"),
         "card": count.between(16, 19) & _passes_luhn(digits),
         "phone": count.between(8, 15),
+        "secret": F.lit(True),
         "identifier": (F.length(value) >= 6) & ((count >= 3) | value.contains("@")),
     }[kind]
 
@@ -83,9 +95,12 @@ def _phrase(*words: Column) -> Column:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The word before a mention, the two before it and the two after it."""
-    left = F.reverse(_words(F.right(before, F.lit(_CONTEXT_CHARS))))
-    right = _words(F.left(after, F.lit(_CONTEXT_CHARS)))
+    """The word before a mention, the two before it and the two after it, however far away.
+
+    They are taken from the text between the mention and its neighbours of the same form.
+    """
+    left = F.reverse(_words(F.reverse(F.regexp_extract(F.reverse(before), _TWO_WORDS, 0))))
+    right = _words(F.regexp_extract(after, _TWO_WORDS, 0))
     phrases = [
         ("before", _phrase(F.get(left, 0))),
         ("before", _phrase(F.get(left, 1), F.get(left, 0))),
@@ -155,47 +170,66 @@ def _occurrences(docs: DataFrame, phrases: ScratchTable) -> DataFrame:
     return seen.groupBy("phrase").count().join(wanted, "phrase", "left_semi")
 
 
-def _graph(docs: DataFrame, mentions: DataFrame, settings: Bootstrap) -> ScratchTable:
-    """``side, phrase, value, is_seed``: the values in the patterns that are specific enough."""
-    pattern = ["side", "phrase"]
-    edges = mentions.select("value", "is_seed", F.inline("patterns")).groupBy(*pattern, "value")
-    edges = edges.agg(F.bool_or("is_seed").alias("is_seed"), F.count("*").alias("mentions"))
-    with ScratchTable(edges, "patterns") as edges:
-        supported = (
-            edges.rows.groupBy(*pattern)
-            .agg(F.sum("mentions").alias("hits"), F.count("*").alias("values"))
-            .where(F.col("values") > settings.min_support)
-        )
-        with ScratchTable(supported, "phrases") as phrases:
-            specific = phrases.rows.join(_occurrences(docs, phrases), "phrase").where(
-                F.col("hits") >= settings.min_specificity * F.col("count")
-            )
-            with ScratchTable(specific.select(pattern), "cues") as cues:
-                return ScratchTable(edges.rows.join(cues.rows, pattern).drop("mentions"), "graph")
+def _graph(
+    docs: DataFrame, edges: DataFrame, patterns: GroupTable, settings: Bootstrap
+) -> DataFrame:
+    """The ``edges`` of the patterns that are specific enough."""
+    specific = patterns.rows.join(_occurrences(docs, patterns), "phrase").where(
+        F.col("hits") >= settings.min_specificity * F.col("count")
+    )
+    return patterns.join(edges, specific.select(_PATTERN)).drop("mentions")
+
 
+def _spread_trust(
+    graph: DataFrame, patterns: GroupTable, values: GroupTable, settings: Bootstrap
+) -> ScratchTable:
+    """``value, trust`` for the values that believed patterns hold; their evidence adds up.
 
-def _spread_trust(graph: DataFrame, settings: Bootstrap) -> ScratchTable:
-    """``value, trust`` for the values that believed patterns hold; their evidence adds up."""
-    pattern = ["side", "phrase"]
+    Trust and confidence never fall and never exceed 1, so they settle.
+    """
     seeds = graph.where("is_seed").selectExpr("value", "1D AS trust").distinct()
-    trusted = ScratchTable(seeds, "trust")
-    for _ in range(settings.rounds if trusted.count else 0):
-        scored = graph.join(trusted.rows, "value", "left").groupBy(*pattern)
+    trusted, known, total = ScratchTable(seeds, "trust"), 0, 0.0
+    is_believed = (F.col("support") >= settings.min_support) & (
+        F.col("confidence") >= settings.min_confidence
+    )
+    while True:
+        scored = values.join(graph, trusted.rows, "left").groupBy(_PATTERN)
         scored = scored.agg(
             F.count("trust").alias("support"),
             (F.sum("trust") / (F.count("*") + 1)).alias("confidence"),
         )
-        is_believed = (F.col("support") >= settings.min_support) & (
-            F.col("confidence") >= settings.min_confidence
-        )
-        with ScratchTable(scored.where(is_believed), "believed") as believed:
+        strong = scored.where(is_believed)
+        with ScratchTable(strong, "believed", total=sum_or_zero("confidence")) as believed:
+            if believed.count == known and believed.metrics["total"] - total < settings.tolerance:
+                return trusted
+            known, total = believed.count, believed.metrics["total"]
             doubt = F.when(F.col("is_seed"), 0.0).otherwise(1 - F.col("confidence"))
-            values = graph.join(believed.rows, pattern, "left").groupBy("value")
-            values = values.agg((1 - F.product(doubt)).alias("trust")).dropna()
-            known, trusted = trusted.count, trusted.replace_with(ScratchTable(values, "trust"))
-        if trusted.count == known:
-            break
-    return trusted
+            held = patterns.join(graph, believed.rows, "left").groupBy("value")
+            held = held.agg((1 - F.product(doubt)).alias("trust")).dropna()
+            trusted = trusted.replace_with(ScratchTable(held, "trust"))
+
+
+def _discover(
+    docs: DataFrame, mentions: DataFrame, settings: Bootstrap, scratch: ExitStack
+) -> DataFrame:
+    """The mentions that are no seeds but have earned ``trust``."""
+    keep = scratch.enter_context
+    edges = mentions.select("value", "is_seed", F.inline("patterns")).groupBy(*_PATTERN, "value")
+    edges = edges.agg(F.bool_or("is_seed").alias("is_seed"), F.count("*").alias("mentions"))
+    edges = keep(ScratchTable(edges, "patterns")).rows
+    sizes = edges.groupBy(_PATTERN).agg(
+        F.sum("mentions").alias("hits"),
+        F.count("*").alias("size"),
+        F.count_if("is_seed").alias("seeds"),
+    )
+    supported = sizes.where(F.col("size") > settings.min_support)
+    patterns = keep(GroupTable(supported, "phrases", _PATTERN, "size", seeds=F.max("seeds")))
+    candidates = mentions.where("NOT is_seed")
+    if not patterns.metrics["seeds"]:
+        return candidates.limit(0).withColumn("trust", F.lit(0.0))
+    values = keep(GroupTable(mentions.groupBy("value").count(), "values", ["value"], "count"))
+    graph = keep(ScratchTable(_graph(docs, edges, patterns, settings), "graph")).rows
+    return values.join(candidates, keep(_spread_trust(graph, patterns, values, settings)).rows)
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -218,10 +252,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
         keep = scratch.enter_context
         scanned = keep(ScratchTable(docs.select(numbered), "matches")).rows
         mentions = keep(ScratchTable(_mentions(scanned), "mentions")).rows
-        graph = keep(_graph(docs, mentions, settings)).rows
-        trusted = keep(_spread_trust(graph, settings)).rows
         seeds = mentions.where("is_seed").withColumn("trust", F.lit(1.0))
-        found = seeds.unionByName(mentions.where("NOT is_seed").join(trusted, "value"))
+        found = seeds.unionByName(_discover(docs, mentions, settings, scratch))
         listed = F.array_sort(F.collect_list(F.struct("kind", "start", "end", "trust")))
         spans = F.transform(
             F.coalesce("spans", F.array()),

@@ -11,7 +11,7 @@ from valence.llm.licenses import scan_licenses
 from valence.llm.mixing import plan_mix
 from valence.llm.near_dedup import NearCopyRule, find_near_copies
 from valence.llm.packing import pack_documents
-from valence.llm.personal_data import SEED_KINDS, find_personal_data
+from valence.llm.personal_data import BASE_KINDS, find_personal_data
 from valence.llm.spelling import group_spellings, word_occurrences
 from valence.llm.token_files import read_token_files, write_token_files
 from valence.llm.tokenizing import tokenizer_file
@@ -115,7 +115,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: ``doc_id``; ``n_email, n_ip, n_card, n_phone``; ``spans``, all of them as
     ``kind:start:end`` with commas between; ``base_sha256``, the digest of that list without the
-    identifiers that were discovered from their context.
+    secrets and the identifiers that were discovered from their context; ``n_spans``, all of them.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -127,9 +127,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SEED_KINDS),
-        F.sha2(listed(of_kinds(*SEED_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
@@ -153,7 +154,8 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation as a model sees it, with a mask over what the assistant says.
 
     Columns: ``conv_id``; ``part``, 0 unless the conversation is huge; the rendered ``text``; its
-    ``input_ids``; ``loss_mask``, true for the tokens to train on.
+    ``input_ids``; ``loss_mask``, true for the tokens to train on; ``first_token``, where the part
+    begins among the conversation's ``n_tokens``.
     """
     turns = read_corpus_table(spark, data_dir, "conversations")
     return format_conversations(turns, tokenizer_file(BYTE_TOKENIZER))
