@@ -1,11 +1,13 @@
-"""Rules and path templates on hand-worked URLs. All hosts are made up."""
+"""Rules and path templates on hand-worked URLs and against a plain tree. All hosts are made up."""
+
+import random
 
 import pytest
 
 from tests.llm.corpora import table, with_clashing_columns
 from tests.support import assert_rows
 from valence.llm import queries
-from valence.llm.url_filter import Rule, judge_urls
+from valence.llm.url_filter import Rule, TreeSettings, judge_urls
 
 PAGES, EXAMPLES = "page_id long, url string", "url string, is_bad boolean"
 
@@ -69,6 +71,67 @@ def test_one_label_does_not_count_again_at_every_level(spark):
     assert_rows(judged.select("verdict", "purity"), [("allow", (1 + 5 * 0.1) / 6)])
 
 
+def _plain_template(segments, examples, prior):
+    """A template's segments and purity, level by level. Examples are ``segments, is_bad``."""
+
+    def smoothed(some):
+        return (sum(is_bad for _, is_bad in some) + 5 * prior) / (len(some) + 5)
+
+    def branch(segment):
+        own = [is_bad for rest, is_bad in examples if rest[:1] == [segment]]
+        variance = share * (1 - share) * len(own) * (1 - len(own) / len(examples))
+        return segment if (sum(own) - len(own) * share) ** 2 >= 10.83 * variance > 0 else "*"
+
+    if not segments or len({is_bad for _, is_bad in examples}) < 2 or len(examples) < 10.83:
+        return ["*"] * len(segments), smoothed(examples)
+    share = sum(is_bad for _, is_bad in examples) / len(examples)
+    names = {first: branch(first) for first in {rest[0] for rest, _ in examples if rest}}
+    name = branch(segments[0])
+    below = [(rest[1:], is_bad) for rest, is_bad in examples if rest and names[rest[0]] == name]
+    beside = [(rest, is_bad) for rest, is_bad in examples if not rest or names[rest[0]] != name]
+    deeper, purity = _plain_template(segments[1:], below, smoothed(beside))
+    return [name, *deeper], purity
+
+
+def _judged(spark, urls, labelled, **settings):
+    pages = table(spark, [(n, f"https://{url}") for n, url in enumerate(urls)], PAGES)
+    examples = table(spark, [(f"https://{url}", bad) for url, bad in labelled.items()], EXAMPLES)
+    return judge_urls(pages, examples, settings=TreeSettings(**settings))
+
+
+def test_templates_equal_those_of_a_plain_recursive_tree(spark):
+    chance = random.Random(3)
+    depths = chance.choices([0, 1, 3, 6, 9], [1, 1, 8, 30, 2], k=1_500)
+    urls = ["/".join([chance.choice("xy"), *chance.choices("aabc", k=depth)]) for depth in depths]
+    labelled = {
+        url: chance.random() < (0.9 if url[4:5] + url[10:11] in ("ab", "b") else 0.1)
+        for url in urls[:1_200]
+        if len(url) < 15
+    }
+    overall = sum(labelled.values()) / len(labelled)
+    expected = []
+    for n, (host, *segments) in enumerate(url.split("/") for url in urls):
+        examples = [(url.split("/")[1:], bad) for url, bad in labelled.items() if url[0] == host]
+        template, purity = _plain_template(segments, examples, overall)
+        expected.append((n, "/".join([host, *template]), purity))
+    assert_rows(_judged(spark, urls, labelled).select("page_id", "template", "purity"), expected)
+    assert "x/*/a/*/*/b/*" in {template for _, template, _ in expected}
+
+
+def test_a_bad_branch_is_blocked_at_any_depth_in_few_passes(spark, written):
+    stems = [f"depth{depth}.test" + "/a" * depth for depth in (1, 8, 500)]
+    parts = [(stem, part) for stem in stems for part in ("spam", "news")]
+    labelled = {f"{stem}/{part}/{n}": part == "spam" for stem, part in parts for n in range(100)}
+    judged = _judged(spark, [f"{stem}/{part}/new" for stem, part in parts], labelled)
+    assert_rows(judged.select("page_id", "verdict"), enumerate(["block", "allow"] * 3))
+    assert len(written["branches"]) == 1
+
+
+def test_a_purity_of_exactly_the_limit_is_blocked(spark):
+    judged = _judged(spark, ["a.test/c"], {"a.test/a": True, "a.test/b": False}, block_from=0.5)
+    assert_rows(judged.select("verdict", "purity"), [("block", 0.5)])
+
+
 def test_no_rows(spark):
     assert judge_urls(table(spark, [], PAGES), table(spark, [], EXAMPLES)).isEmpty()
 

@@ -1,9 +1,13 @@
 """Judging URLs by explicit rules, and where none fits by a tree of path templates per host.
 
-Segments that look like numbers or ids become wildcards at once. The tree then grows one level per
-pass: of the branches below a template, those whose labelled pages are statistically like their
-siblings' merge into ``*``, subtrees and all, while one that stands out keeps its segment. A
-template's *purity* is its share of bad pages, smoothed towards what the rest of its host suggests.
+Segments that look like numbers or ids become wildcards at once. Of the branches below a template,
+those whose labelled pages are statistically like their siblings' then merge into ``*``, subtrees
+and all, while one that stands out keeps its segment. A template's *purity* is its share of bad
+pages, smoothed towards what the rest of its host suggests.
+
+Paths may be of any depth. A pass takes each template straight to the next level at which a branch
+stands out or a labelled path ends. A template whose labels are too few or too uniform for any
+branch to stand out covers all that lies below it.
 
 Everything is counted by aggregates over distinct paths, so no host is ever gathered in one task.
 """
@@ -23,9 +27,11 @@ from valence.scratch import ScratchTable, materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Runs within a path that vary from page to page, with their wildcards: hashes and UUIDs, numbers.
+# Asterisks are set apart from the wildcard of merged branches.
 _VARIABLE_RUNS = (
     (r"(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])", "{id}"),
     (r"[0-9]+", "{n}"),
+    (r"\*+", "{*}"),
 )
 
 
@@ -43,14 +49,12 @@ class TreeSettings:
 
     A branch stands out if a two-proportion test against its siblings gives a chi-square of
     ``distinct_from``. The prior counts like ``smoothing`` labelled pages. Templates of hosts with
-    labelled pages are blocked from a purity of ``block_from``. A template has at most ``depth``
-    segments and covers all that lies below them.
+    labelled pages are blocked from a purity of ``block_from``.
     """
 
     distinct_from: float = 10.83
     smoothing: float = 5.0
     block_from: float = 0.7
-    depth: int = 8
 
 
 def _fitting_rule(rules: Sequence[Rule]) -> Column:
@@ -63,12 +67,12 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*reversed(cases))
 
 
-def _located(urls: DataFrame, depth: int, *others: Column | str) -> DataFrame:
+def _located(urls: DataFrame, *others: Column | str) -> DataFrame:
     """``host, path`` and the path's generalised ``segments`` for column ``url``."""
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     shape = reduce(lambda text, run: F.regexp_replace(text, *run), _VARIABLE_RUNS, path)
-    segments = F.slice(F.array_remove(F.split(shape, "/"), ""), 1, depth).alias("segments")
+    segments = F.array_remove(F.split(shape, "/"), "").alias("segments")
     return urls.select(*others, lower_ascii(host).alias("host"), path.alias("path"), segments)
 
 
@@ -85,50 +89,73 @@ def _stands_out(settings: TreeSettings) -> Column:
     return F.try_divide((F.col("bad") - own * share) ** 2, variance) >= settings.distinct_from
 
 
+def _forks(paths: DataFrame, settings: TreeSettings) -> ScratchTable:
+    """``template, run, segment``: the branches that stand out, after a ``run`` of merged levels."""
+    ahead = F.posexplode(F.slice("rest", 1, F.col("shortest") + 1)).alias("run", "segment")
+    steps = paths.where("labelled > 0").select("*", ahead)
+    branches = _tally(steps, "template", "run", "segment", "all_labelled", "all_bad")
+    distinct = branches.where(_stands_out(settings)).select("template", "run", "segment")
+    return ScratchTable(distinct.withColumn("branch", F.col("segment")), "branches")
+
+
 def _grow(paths: DataFrame, settings: TreeSettings, scratch: ExitStack) -> DataFrame:
     """Take ``host, segments, labelled, bad, prior`` rows down to their templates.
 
-    ``all_labelled`` and ``all_bad`` are the counts of a row's current template. At each step the
-    pages that take other branches enter its prior, so no label is counted twice.
+    ``rest`` is what a row's current template does not cover yet, and ``all_labelled`` and
+    ``all_bad`` are that template's counts. At each step the pages that take other branches enter
+    the row's prior, so no label is counted twice.
     """
 
     def smoothed(bad: Column, labelled: Column) -> Column:
         return (bad + settings.smoothing * F.col("prior")) / (labelled + settings.smoothing)
 
+    def ended(rows: DataFrame) -> DataFrame:
+        template = F.expr("concat(template, repeat('/*', size(rest))) AS template")
+        purity = smoothed(F.col("all_bad"), F.col("all_labelled")).alias("purity")
+        return rows.select("host", "segments", template, purity)
+
     keep, finished = scratch.enter_context, []
     labelled, bad = F.col("own_labelled"), F.col("own_bad")
-    parted = smoothed(F.col("all_bad") - bad, F.col("all_labelled") - labelled)
-    unknown = F.lit(None).cast("long")
-    roots = {"template": F.col("host"), "all_labelled": unknown, "all_bad": unknown}
-    paths = paths.withColumns(roots)
-    for level in range(settings.depth + 1):
-        totals = _tally(paths, "template").toDF("template", "own_labelled", "own_bad", "members")
+    prior = F.when(labelled > 0, F.col("prior"))
+    # A chi-square of two proportions cannot exceed the number of observations.
+    may_split = bad.between(1, labelled - 1) & (labelled >= settings.distinct_from)
+    paths = paths.withColumns({"template": F.col("host"), "rest": F.col("segments")})
+    while True:
+        totals = paths.groupBy("template").agg(
+            F.sum("labelled").alias("own_labelled"),
+            F.sum("bad").alias("own_bad"),
+            F.count("*").alias("members"),
+            F.expr("min(IF(labelled > 0, size(rest), NULL)) AS shortest"),
+        )
         templates = keep(GroupTable(totals, "templates", ["template"], "members"))
         arrived = templates.join(paths, templates.rows).withColumns(
             {
-                "prior": parted if level else F.when(labelled > 0, F.col("prior")),
+                "prior": prior,
                 "all_labelled": labelled,
                 "all_bad": bad,
-                "segment": F.get("segments", level),
+                "grows": may_split & (F.size("rest") > 0),
             }
         )
-        arrived = arrived.select(*paths.columns, "segment")
-        arrived = keep(ScratchTable(arrived, "paths", deeper=F.count("segment")))
-        finished.append(arrived.rows.where("segment IS NULL"))
-        if not arrived.metrics["deeper"]:
-            break
-        deeper = arrived.rows.where("segment IS NOT NULL")
-        branches = _tally(deeper, "template", "segment", "all_labelled", "all_bad")
-        distinct = branches.where(_stands_out(settings))
-        distinct = distinct.selectExpr("template", "segment", "segment AS branch")
-        distinct = keep(ScratchTable(distinct, "branches")).rows
-        paths = (
-            templates.join(deeper, distinct, "left", also_on=["segment"])
-            .withColumn("template", F.concat_ws("/", "template", F.coalesce("branch", F.lit("*"))))
-            .select(paths.columns)
+        arrived = arrived.drop("own_labelled", "own_bad", "members")
+        arrived = keep(ScratchTable(arrived, "paths", grows=F.bool_or("grows")))
+        finished.append(ended(arrived.rows.where("NOT grows")))
+        if not arrived.metrics["grows"]:
+            return reduce(DataFrame.union, finished)
+
+        growing = arrived.rows.where("grows")
+        forks = keep(_forks(growing, settings)).rows
+        first = forks.groupBy("template").agg(F.min("run").alias("run"))
+        moving = templates.join(growing, first, "left")
+        moving = moving.withColumn("run", F.coalesce("run", "shortest"))
+        moving = moving.withColumn("segment", F.get("rest", F.col("run")))
+        finished.append(ended(moving.where("segment IS NULL")))
+        deeper = moving.where("segment IS NOT NULL")
+        paths = templates.join(deeper, forks, "left", also_on=["run", "segment"]).selectExpr(
+            *("host", "segments", "labelled", "bad", "prior", "all_labelled", "all_bad"),
+            "concat(template, repeat('/*', run), '/', coalesce(branch, '*')) AS template",
+            "slice(rest, run + 2, size(rest)) AS rest",
         )
-    purity = smoothed(F.col("all_bad"), F.col("all_labelled")).alias("purity")
-    return reduce(DataFrame.unionByName, finished).select("host", "segments", "template", purity)
+        prior = smoothed(F.col("all_bad") - bad, F.col("all_labelled") - labelled)
 
 
 def judge_urls(
@@ -148,10 +175,10 @@ def judge_urls(
     bad if any repeat is. Pages with null or repeated ids are each judged, and URLs of any length
     are read whole. Other columns are ignored, and no rows give no rows.
     """
-    located = _located(pages, settings.depth, "page_id")
+    located = _located(pages, "page_id")
     known = examples.select("url", F.col("is_bad").cast("boolean")).dropna()
     known = known.groupBy("url").agg(F.bool_or("is_bad").cast("long").alias("bad"))
-    known = _located(known, settings.depth, F.lit(1).alias("labelled"), "bad")
+    known = _located(known, F.lit(1).alias("labelled"), "bad")
     seen = located.selectExpr("host", "segments", "0 AS labelled", "0L AS bad")
     paths = _tally(seen.unionByName(known.drop("path")), "host", "segments")
     with ExitStack() as scratch:
