@@ -1,6 +1,7 @@
 """Tokenizing, packing and token files against the plain tokenizer."""
 
 import json
+import random
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -162,3 +163,32 @@ def test_no_rows(spark, tmp_path):
     write_token_files(table(spark, []), f"{tmp_path}/tokens", BYTES, 2)
     assert read_token_files(spark, f"{tmp_path}/tokens").isEmpty()
     assert pack_documents(table(spark, []), WORDS).isEmpty()
+
+
+def _plain_fills(lengths, capacity):
+    fills = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= capacity), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    return sorted(fills)
+
+
+def _packed_fills(spark, lengths, **settings):
+    docs = table(spark, [(n, " ".join("a" * (length - 1))) for n, length in enumerate(lengths)])
+    pieces = pack_documents(docs, WORDS, capacity=100, with_ids=False, **settings)
+    return sorted(fill for _, fill in rows_of(pieces.groupBy("sequence_id").sum("length")))
+
+
+def test_one_group_is_packed_like_a_plain_best_fit_and_many_nearly_so(spark):
+    lengths = random.Random(1).choices(range(1, 80), k=1_500)
+    expected = _plain_fills(lengths, 100)
+    assert _packed_fills(spark, lengths) == expected
+    assert len(_packed_fills(spark, lengths, group_size=300)) <= 1.02 * len(expected)
+
+
+def test_no_two_underfull_sequences_would_fit_into_one(spark):
+    lengths = [54] * 600 + [70] * 100 + [45] * 25 + [48] * 30
+    fills = _packed_fills(spark, lengths, group_size=4)
+    assert sum(fills) == sum(lengths) and fills[-1] <= 100 < fills[0] + fills[1]

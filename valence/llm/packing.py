@@ -1,9 +1,10 @@
 """Packing documents into fixed-length training sequences by hierarchical best fit.
 
 The pieces are dealt into groups of bounded size, and each group is packed on its own, longest piece
-first, into the fullest bin that has room. Nearly full bins are final. Underfull bins become the
-items of the next round, in which several groups merge, and so on up a tree until one group is left.
-Only ids and lengths take part in these rounds.
+first, into the fullest bin that has room. A bin is final when it is nearly full or when no other
+underfull bin anywhere fits into it. The rest become the items of the next round. Bins that are at
+most half full, of which a group leaves one at most, move up a tree and meet those of other groups,
+so rounds are few. Only ids and lengths take part in them.
 """
 
 from bisect import bisect_left, insort
@@ -71,19 +72,13 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_group(capacity: int, most_residuals: int, group: pa.Table) -> pa.Table:
-    """Pack one group. The first item of a bin that moves up has the bin's fill as ``residual``.
-
-    Only the emptiest bins move up, which bounds the groups of every round. Best fit leaves at most
-    one bin half empty, so the others could not have merged with one another anyway.
-    """
+def _pack_group(capacity: int, group: pa.Table) -> pa.Table:
+    """Pack one group. The first item of an underfull bin has the bin's fill as ``residual``."""
     group = group.sort_by([("length", "descending"), ("item", "ascending")])
     lengths = group["length"].to_numpy()
     bins, offsets = best_fit(lengths.tolist(), capacity)
     fills = np.bincount(bins, lengths, len(group)).astype(np.int64)
-    underfull = np.flatnonzero((fills > 0) & (fills < _NEARLY_FULL * capacity))
-    is_final = np.ones(len(group), bool)
-    is_final[underfull[np.argsort(fills[underfull], kind="stable")[:most_residuals]]] = False
+    is_final = (fills == 0) | (fills >= _NEARLY_FULL * capacity)
     return pa.table(
         {
             "group": group["group"],
@@ -96,19 +91,22 @@ def _pack_group(capacity: int, most_residuals: int, group: pa.Table) -> pa.Table
 
 
 def _place(
-    items: DataFrame, groups: int, capacity: int, group_size: int, scratch: ExitStack
+    items: DataFrame, groups: int, capacity: int, group_size: int, scratch: ExitStack, seed: int = 0
 ) -> DataFrame:
     """The final ``item, bin, offset`` of ``group, item, length`` rows in ``groups`` groups."""
-    pack = partial(_pack_group, capacity, max(1, group_size // _FAN_IN))
     schema = "group long, item long, bin long, offset long, residual long"
-    packed = map_groups(items, ["group"], pack, schema)
+    packed = map_groups(items, ["group"], partial(_pack_group, capacity), schema)
     if groups == 1:
         return packed.select("item", "bin", "offset")
-    packed = scratch.enter_context(ScratchTable(packed, "bins")).rows
-    residuals = packed.where("residual IS NOT NULL").selectExpr(
-        f"group DIV {_FAN_IN} AS group", "item", "residual AS length"
-    )
-    merged = _place(residuals, ceil(groups / _FAN_IN), capacity, group_size, scratch)
+    bins = scratch.enter_context(ScratchTable(packed, "bins", emptiest=F.min("residual")))
+    packed = bins.rows
+    residuals = packed.where(F.col("residual") <= capacity - (bins.metrics["emptiest"] or 0))
+    if (count := residuals.count()) < 2:
+        return packed.select("item", "bin", "offset")
+    groups = ceil(count / group_size)
+    lot = f"IF(2 * residual <= {capacity}, group DIV {_FAN_IN}, xxhash64({seed}, item))"
+    dealt = residuals.selectExpr(f"pmod({lot}, {groups}) AS group", "item", "residual AS length")
+    merged = _place(dealt, groups, capacity, group_size, scratch, seed + 1)
     return packed.join(merged.toDF("bin", "outer_bin", "bin_offset"), "bin", "left").selectExpr(
         "item", "coalesce(outer_bin, bin) AS bin", "offset + coalesce(bin_offset, 0) AS offset"
     )
@@ -158,7 +156,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """``sequence_id, ids, doc_ids, offsets``: the training rows for pieces that carry their ids."""
+    """``sequence_id, ids, doc_ids, offsets``: the training rows for pieces that carry their ids.
+
+    Pieces keep the order of their offsets, which never tie. Null and repeated ids are listed as
+    they are, other columns are ignored, and no rows give no rows.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         pieces.groupBy("sequence_id")
