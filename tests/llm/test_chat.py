@@ -7,10 +7,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import prose, query, table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 from valence.llm import queries
 from valence.llm.__main__ import main
-from valence.llm.chat import ChatTemplate, format_conversations, loss_mask, read_conversations
+from valence.llm.chat import (
+    ChatTemplate,
+    digest_conversations,
+    format_conversations,
+    loss_mask,
+    read_conversations,
+)
+from valence.llm.queries_sql import CONVERSATION_DIGESTS_SQL
 from valence.llm.tokenizing import tokenizer_file
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -67,18 +74,27 @@ def test_odd_rows_round_trip(spark):
     assert len(special) == 3 * len(rows)
 
 
-def test_an_overlong_conversation_is_cut_between_turns(strained):
+def test_the_parts_of_an_overlong_conversation_are_slices_of_its_one_encoding(strained):
     rows = [(None, n, ["user", "assistant"][n % 2], prose(n, 10)) for n in range(300)]
     rows += [(1, 0, "assistant", "again")] * 200 + [(2, 0, "assistant", "short")]
     formatted = format_conversations(table(strained, rows, SCHEMA), VOCABULARY, part_chars=1_000)
     _check_round_trip(formatted, rows)
-    assert formatted.where("length(text) > 1100").isEmpty()
+    parts = formatted.orderBy("first_token").collect()
+    assert max(len(part.text) for part in parts) <= 1_100
+    for whole in format_conversations(table(strained, rows, SCHEMA), VOCABULARY).collect():
+        ids, mask = [], []
+        for part in (part for part in parts if part.conv_id == whole.conv_id):
+            assert (part.first_token, part.n_tokens) == (len(ids), whole.n_tokens)
+            ids, mask = ids + part.input_ids, mask + part.loss_mask
+        assert (ids, mask) == (whole.input_ids, whole.loss_mask)
 
 
 def test_the_command_line_stores_conversations_that_round_trip(spark, data_dirs, tmp_path):
     main(["formatted_conversations", "--data", data_dirs["sf0.01"], "--output", str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/formatted_conversations.parquet")
     _check_round_trip(stored, rows_of(query(data_dirs["sf0.01"], "FROM conversations")))
+    digests = digest_conversations(read_conversations(stored, VOCABULARY)).drop("formatted_chars")
+    assert_rows(digests, query(data_dirs["sf0.01"], CONVERSATION_DIGESTS_SQL))
 
 
 def test_no_rows(spark):

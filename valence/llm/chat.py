@@ -2,20 +2,25 @@
 
 A conversation is rendered whole and encoded once, exactly as a model will later see it. Turns and
 tokens are then two sorted lists of character spans, and a binary search finds each turn's tokens.
+
+Turns begin with a special token, across which no tokenizer merges. A conversation too long for one
+task is therefore encoded in parts that, placed at their offsets, are exactly its one encoding.
 """
 
+import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache, partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer
 
 from valence.llm.documents import text_or_empty
@@ -34,6 +39,16 @@ _READ_BACK_SCHEMA = (
     "conv_id long, part long, roles array<string>, texts array<string>, loss_text string, "
     "formatted_chars long"
 )
+_DIGESTS = pa.struct(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 
 Turn = tuple[str, str]
 
@@ -147,14 +162,14 @@ def _with_typed_id(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
 
 
-def _in_parts(turns: DataFrame, order: list, part_chars: int) -> DataFrame:
-    """Add ``part``, which is 0 throughout unless a conversation has more than ``part_chars``."""
+def _in_parts(turns: DataFrame, order: list, part_chars: int) -> tuple[DataFrame, DataFrame | None]:
+    """The turns of conversations up to ``part_chars``, and those of any others, with a ``part``."""
     sized = turns.withColumn("chars", F.length("text") + F.length("role") + _CHARS_PER_TURN)
     totals = sized.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("chars").alias("total"))
     overlong = ScratchTable(totals.where(F.col("total") > part_chars), "overlong")
     if not overlong.count:
         overlong.discard()
-        return turns.withColumn("part", F.lit(0))
+        return turns.withColumn("part", F.lit(0)), None
     is_overlong = F.col("conv_id").eqNullSafe(F.col("long_id"))
     long_turns = sized.join(overlong.rows, is_overlong, "left_semi")
     long_turns = long_turns.withColumn("split", F.spark_partition_id())
@@ -162,7 +177,19 @@ def _in_parts(turns: DataFrame, order: list, part_chars: int) -> DataFrame:
         cut = counted.selectExpr(*turns.columns, f"(end - chars) DIV {part_chars} AS part")
         cut = materialize(cut, "parts")
     whole = turns.join(overlong.rows, is_overlong, "left_anti").withColumn("part", F.lit(0))
-    return whole.unionByName(cut)
+    return whole, cut
+
+
+def _with_offsets(parts: DataFrame) -> DataFrame:
+    """Place each part in its conversation. Only the parts' sizes pass through the window."""
+    keyed = materialize(parts, "encoded").withColumn("key", F.struct("conv_id", "part"))
+    together, size = Window.partitionBy("conv_id"), F.col("size")
+    places = keyed.select("key", "conv_id", F.size("input_ids").alias("size")).select(
+        "key",
+        (F.sum(size).over(together.orderBy("key")) - size).alias("first_token"),
+        F.sum(size).over(together).alias("n_tokens"),
+    )
+    return keyed.join(places, "key").drop("key")
 
 
 def format_conversations(
@@ -171,11 +198,12 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     part_chars: int = 500_000,
 ) -> DataFrame:
-    """Turn ``conv_id, turn, role, text`` rows into ``conv_id, part, text, input_ids, loss_mask``.
+    """Turn ``conv_id, turn, role, text`` rows into one token sequence per conversation.
 
-    The mask covers the texts of the trained roles and nothing else. A conversation is one row, with
-    part 0. Only one of more than ``part_chars`` characters, which no task should hold, is cut
-    between turns into several rows with ascending ``part``; no turn is ever cut or left out.
+    Returns ``conv_id, part, text, input_ids, loss_mask, first_token, n_tokens``. The mask covers
+    the texts of the trained roles and nothing else. A sequence of ``n_tokens`` is one row, unless
+    it has more than ``part_chars`` characters: then it is stored as several, each of which holds
+    its tokens from ``first_token`` on. Such a part is a slice of the sequence, not an example.
 
     Null roles and texts are empty. Null turn numbers come last, and equal ones go by role and then
     text, so repeated rows are repeated turns. The rows with a null ``conv_id`` are one
@@ -190,10 +218,16 @@ def format_conversations(
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
     tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = _in_parts(turns, order, part_chars).repartition(tasks, "conv_id", "part")
-    rows = parts.sortWithinPartitions("conv_id", "part", *order)
-    rows = rows.select("conv_id", "part", "role", "text")
-    return map_batches(rows, partial(_format_parts, definition, template), _FORMATTED_SCHEMA)
+
+    def encoded(some: DataFrame) -> DataFrame:
+        rows = some.repartition(tasks, "conv_id", "part")
+        rows = rows.sortWithinPartitions("conv_id", "part", *order)
+        rows = rows.select("conv_id", "part", "role", "text")
+        return map_batches(rows, partial(_format_parts, definition, template), _FORMATTED_SCHEMA)
+
+    whole, cut = _in_parts(turns, order, part_chars)
+    rows = encoded(whole).selectExpr("*", "0L AS first_token", "bigint(size(input_ids)) n_tokens")
+    return rows if cut is None else rows.union(_with_offsets(encoded(cut)))
 
 
 def _read_parts(definition: Broadcast, template: ChatTemplate, batches: Batches) -> Batches:
@@ -224,3 +258,36 @@ def read_conversations(
     definition = broadcast_tokenizer(formatted.sparkSession, tokenizer_path)
     encoded = formatted.select("conv_id", "part", "input_ids", "loss_mask")
     return map_batches(encoded, partial(_read_parts, definition, template), _READ_BACK_SCHEMA)
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
+    spoken, trained = hashlib.sha256(), hashlib.sha256()
+    turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        for role, text in zip(part["roles"], part["texts"]):
+            spoken.update(f"{role}\n{text}\n".encode())
+        trained.update(part["loss_text"].encode())
+        turns += len(part["roles"])
+        loss_chars += len(part["loss_text"])
+        formatted_chars += part["formatted_chars"]
+    return conv_id, turns, spoken.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
+
+
+def _digest_batches(batches: Batches) -> Batches:
+    parts = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    digests = (_digest(*group) for group in groupby(parts, itemgetter("conv_id")))
+    for rows in batched(digests, 10_000):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _DIGESTS))
+
+
+def digest_conversations(read_back: DataFrame) -> DataFrame:
+    """Sum up the result of :func:`read_conversations`, to audit it against the source turns.
+
+    Returns per ``conv_id``, null included: ``n_turns``; ``turns_sha256``, of each role and text
+    with a line break after either; ``loss_chars`` and ``loss_sha256``, of all text under the mask,
+    which may be empty; and ``formatted_chars``. No rows give no rows.
+
+    A digest cannot be split up, so the parts of a long conversation stream through one task.
+    """
+    ordered = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(ordered, _digest_batches, from_arrow_type(_DIGESTS).toDDL())

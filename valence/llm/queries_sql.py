@@ -55,3 +55,18 @@ SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(reached) AS compo
     doc_id = min(reached) AS kept
 FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
+
+# All columns but formatted_chars, which depends on the template.
+CONVERSATION_DIGESTS_SQL = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS spoken,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256, length(trained) AS loss_chars,
+    sha256(trained) AS loss_sha256
+FROM joined
+"""
