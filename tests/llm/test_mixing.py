@@ -1,13 +1,16 @@
-"""Weighted fair queueing against hand-worked targets."""
+"""Weighted fair queueing against hand-worked targets and a plain queue."""
 
 import random
 from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import odd_documents, table, with_clashing_columns
-from tests.support import assert_rows
+from tests.llm.corpora import odd_documents, query, table, with_clashing_columns
+from tests.support import assert_rows, rows_of
+from valence.llm import queries
+from valence.llm.documents import row_key
 from valence.llm.mixing import mix_sources, plan_mix
 from valence.llm.totals import running_total
 from valence.session import derived_session
@@ -81,3 +84,42 @@ def test_odd_rows_are_all_taken_unless_they_have_no_words(spark):
 def test_nothing_to_mix(spark, rows):
     plan = plan_mix(table(spark, rows, SCHEMA), (3, 1, 2), 1.5, 2)
     assert_rows(plan.select(plan.columns[:5]), [(1, 0, 0, 0.0, 0)] * len(rows))
+
+
+def _plain_targets(totals):
+    """Share half as much again as all words by 3, 1, 2, ..., with none above twice its own."""
+    weights = {source: (3, 1, 2)[rank % 3] for rank, source in enumerate(sorted(totals))}
+    full = {}
+    while True:
+        left = {source: weight for source, weight in weights.items() if source not in full}
+        rate = (1.5 * totals.total() - sum(full.values())) / sum(left.values())
+        over = [source for source in left if rate * left[source] > 2 * totals[source]]
+        if not over:
+            return full | {source: rate * weight for source, weight in left.items()}
+        full |= {source: 2.0 * totals[source] for source in over}
+
+
+def test_the_job_serves_documents_like_a_plain_queue(spread, data_dirs):
+    folder = data_dirs["sf0.01"]
+    docs = rows_of(query(folder, "SELECT doc_id, text, source FROM documents"))
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text, _ in docs}
+    totals = Counter()
+    for doc_id, _, source in docs:
+        totals[source] += sizes[doc_id]
+    targets = _plain_targets(totals)
+    assert sum(targets[source] < 2 * totals[source] for source in totals) > 2
+
+    epochs = queries.read_corpus_table(spread, folder, "documents")
+    epochs = epochs.withColumn("epoch", F.explode(F.lit([1, 2])))
+    lot = F.xxhash64(F.lit(0), "epoch", row_key("source"))
+    queued, finishes = Counter(), []
+    for _, _, doc_id, source in rows_of(epochs.select("epoch", lot, "doc_id", "source")):
+        queued[source] += sizes[doc_id]
+        finishes.append((queued[source] / targets[source], source, doc_id))
+    taken = Counter()
+    for _, _, doc_id in sorted(finishes):
+        if taken.total() + sizes[doc_id] > 1.5 * totals.total():
+            break
+        taken[doc_id] += sizes[doc_id]
+    expected = [(n, sizes[n], totals[source], targets[source], taken[n]) for n, _, source in docs]
+    assert_rows(queries.source_mix(spread, folder), expected)

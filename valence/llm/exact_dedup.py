@@ -177,7 +177,11 @@ def find_exact_copies(
 
 
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """Exactly one row of ``docs`` for each group of :func:`find_exact_copies`."""
+    """Exactly one row of ``docs`` for each group of :func:`find_exact_copies`.
+
+    All columns stay, whatever their names. Whole texts are compared, and null equals empty. Repeats
+    of a row become one, and a null id stays only if no copy has an id. No rows give no rows.
+    """
     owners = find_exact_copies(docs, keep).where("kept")
     single = owners.groupBy("text_sha256").agg(F.min("row_key").alias("row_key"))
     return chosen_rows(docs, row_key(), single)

@@ -130,7 +130,12 @@ def _serve(queued: DataFrame, budget: float) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: Weights, budget_ratio: float = 1.0, max_epochs: int = 1, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, each as often as :func:`plan_mix` takes it, in no particular order."""
+    """The rows of ``docs``, each as often as :func:`plan_mix` takes it, in no particular order.
+
+    The plan's ``starts`` give the order of the mix. All columns stay, whatever their names. Rows
+    without words go, texts are never cut, a repeated row counts each time, null ids and sources are
+    allowed, and no rows give no rows.
+    """
     plan = plan_mix(docs, weights, budget_ratio, max_epochs, seed)
     uses = plan.select("row_key", F.explode("starts").alias("start"))
     repeated = uses.groupBy("row_key").count().where(F.col("count") > max_epochs)
