@@ -29,7 +29,11 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    Five words is the operator's default. It links less readily than four, which suits a stage that
+    deletes documents rather than reporting them.
+    """
     return drop_near_copies(docs)
 
 
