@@ -11,6 +11,7 @@ import pytest
 from tests.llm import corpora
 from tests.support import assert_rows, rows_of
 from valence.llm import queries
+from valence.llm.queries_sql import SPELLING_VARIANTS_SQL
 from valence.llm.spelling import group_spellings, word_occurrences
 
 
@@ -88,8 +89,7 @@ def test_odd_documents_and_no_documents(spark):
         group_spellings(word_occurrences(table), dominance=1)
 
 
-def test_the_job_groups_the_whole_vocabulary(spark, data_dirs):
-    texts = corpora.query(data_dirs["sf0.001"], "SELECT text FROM documents")["text"].to_pylist()
-    expected = plain_groups([word for text in texts for word in letter_runs(text)])
-    assert_rows(queries.spelling_variants(spark, data_dirs["sf0.001"]), expected)
-    assert any(form for _, form, *_ in expected)
+def test_the_job_matches_its_statement(spark, data_dirs):
+    expected = corpora.query(data_dirs["sf0.01"], SPELLING_VARIANTS_SQL)
+    assert_rows(queries.spelling_variants(spark, data_dirs["sf0.01"]), expected)
+    assert expected["form"].null_count < len(expected)

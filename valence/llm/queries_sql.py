@@ -70,3 +70,30 @@ SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256, length(trained) AS loss
     sha256(trained) AS loss_sha256
 FROM joined
 """
+
+SPELLING_VARIANTS_SQL = rf"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n
+    FROM documents, unnest(regexp_extract_all({_LOWER("text")}, '[a-z\xC0-\xFF]+')) AS runs(word)
+    WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), gaps AS MATERIALIZED (
+    SELECT word, left(word, place) AS head, word[place + 2:] AS tail
+    FROM words, unnest(range(length(word))) AS places(place)
+), pairs AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (head, tail) WHERE a.word <> b.word
+    UNION SELECT word, head || tail FROM gaps
+    UNION SELECT head || tail, word FROM gaps
+), near AS (
+    SELECT pairs.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+        max(n) AS best_n
+    FROM pairs JOIN words ON words.word = other GROUP BY ALL
+), forms AS MATERIALIZED (
+    SELECT word, if(best_n >= 2 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN near USING (word)
+), roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM roots JOIN forms ON form = roots.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""
