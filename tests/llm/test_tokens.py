@@ -24,6 +24,7 @@ from valence.llm.range_coder import CorruptBlockError, decode_block, encode_bloc
 from valence.llm.token_files import read_token_files, write_token_files
 from valence.llm.tokenizing import DocumentEncoder, tokenizer_file
 from valence.session import derived_session
+from valence.sources.tables import write_table
 
 WORDS, BYTES = map(tokenizer_file, (queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER))
 FRAGMENTS = [*"aZ7 .,'!<\n\t\0\x1c\x85\u00a0\u2003\u0301éΣ語😀", " ", "'s", "the", "<|endoftext|>"]
@@ -192,3 +193,11 @@ def test_no_two_underfull_sequences_would_fit_into_one(spark):
     lengths = [54] * 600 + [70] * 100 + [45] * 25 + [48] * 30
     fills = _packed_fills(spark, lengths, group_size=4)
     assert sum(fills) == sum(lengths) and fills[-1] <= 100 < fills[0] + fills[1]
+
+
+def test_the_token_job_can_be_run_again_into_the_same_folder(spark, tmp_path):
+    for text in ("first run", "the second run"):
+        write_table(table(spark, [(1, text)]), str(tmp_path), "documents")
+        index = queries.token_file_index(spark, str(tmp_path), f"{tmp_path}/output")
+    assert index.first().n_tokens == 4
+    assert read_token_files(spark, f"{tmp_path}/output/tokens/1").first().n_tokens == 3

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valence.folders import Folder
 from valence.llm.chat import format_conversations
 from valence.llm.conversation_repair import repair_conversations, repaired_turns
 from valence.llm.embedding_dedup import CosineRule, find_similar_vectors
@@ -167,9 +168,11 @@ def token_file_index(
     """Store the documents as compressed token ids, and list what can be read back.
 
     Columns: ``doc_id``; ``start``, the ids of all documents before it; ``n_tokens``, with the end
-    id 2; ``ids_crc32``. The files go to ``tokens`` in the output folder.
+    id 2; ``ids_crc32``. The files go to ``tokens/1`` in the output folder, those of a second run to
+    ``tokens/2`` and so on, so files that a training job may still be reading are never replaced.
     """
-    path = f"{output_dir}/tokens" if output_dir else new_folder(spark, "tokens")
+    runs = Folder(spark, f"{output_dir}/tokens" if output_dir else new_folder(spark, "tokens"))
+    path = f"{runs.path}/{1 + max(map(int, filter(str.isdecimal, runs.entries())), default=0)}"
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, path, tokenizer_file(BYTE_TOKENIZER), end_id=2)
     return read_token_files(spark, path, with_ids=False)
