@@ -1,6 +1,7 @@
 """Stored tables under repeated, interrupted and out-of-order batches."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,30 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     assert_rows(table.look_up(wanted, "key"), [(7, -7)])
 
 
+def _path_to_bucketed_scan(rows, capsys):
+    """The plan's nodes between a bucketed scan and the join that it feeds."""
+    rows.explain()
+    above, _ = capsys.readouterr().out.split("Bucketed: true", 1)
+    return re.split("SortMergeJoin|ShuffledHashJoin", above)[1:][-1]
+
+
+def test_a_batch_too_large_to_broadcast_leaves_the_stored_side_in_place(strained, tmp_path, capsys):
+    folder = f"{tmp_path}/it's a %41 é"
+    table = KeyedTable(strained, f"{folder}/keyed", SCHEMA, ["key"])
+    table.create(strained.range(3_000).selectExpr("id AS key", "-id AS value"))
+    found = table.look_up(ScratchTable(strained.range(0, 3_000, 3).toDF("key"), "wanted"), "key")
+    assert "Exchange" not in _path_to_bucketed_scan(found, capsys)
+    assert_rows(found, [(key, -key) for key in range(0, 3_000, 3)])
+
+    edges = EdgeTable(strained, f"{folder}/edges")
+    stored = [(1, 2, True)] * 40 + [(1, 2, False)] * 15 + [(3, 4, True)]
+    edges.create(frame(strained, stored, EDGE_SCHEMA))
+    edges.merge(0, frame(strained, [change(1, 3, 4, "remove", 0)], CHANGE_SCHEMA))
+    for rows in (edges.read(), edges.deltas(0)):
+        assert "Exchange" not in _path_to_bucketed_scan(rows, capsys)
+    assert_rows(edges.read().drop("changed_at"), stored[:-1])
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

@@ -3,31 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valence.operators.changes import CHANGE_ORDER, FRIEND, PAIR, REMOVE, edge_deltas, last_changes
-from valence.operators.lookup import can_broadcast
-from valence.operators.skew import HotKeys
+from valence.operators.changes import (
+    CHANGE_ORDER,
+    FRIEND,
+    PAIR,
+    REMOVE,
+    count_by_pair,
+    edge_deltas,
+    last_changes,
+)
+from valence.operators.skew import slice_rows
 from valence.scratch import ScratchTable
 from valence.sources.store import INITIAL_BATCH, BucketedLog, KeyedTable
-from valence.sources.tables import EDGE_SCHEMA
 
+_STARTING_PAIR_SCHEMA = "src long, dst long, friends long, foes long"
 _CHANGED_PAIR_SCHEMA = (
     "src long, dst long, changed_at timestamp, change_id long, mark string, previous_mark string"
 )
 
 
+def _one_row_per_edge(pairs: DataFrame) -> DataFrame:
+    """Undo :func:`count_by_pair`. A much repeated pair is first dealt over several tasks."""
+    size = slice_rows(pairs.sparkSession)
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_large = F.expr(f"friends > {size} OR foes > {size}")
+    large, small = pairs.where(is_large), pairs.where(~is_large)
+    slices = large.selectExpr("*", f"explode(sequence(1, friends + foes, {size})) AS n")
+    spread = slices.repartition(tasks, *PAIR, "n").selectExpr(
+        *PAIR, "friends", f"explode(sequence(n, least(n + {size - 1}, friends + foes))) AS n"
+    )
+    whole = small.selectExpr(*PAIR, "friends", "explode(sequence(1, friends + foes))")
+    return spread.union(whole).selectExpr(*PAIR, "n <= friends AS is_friend")
+
+
 class EdgeTable:
     """The starting edges, which are never rewritten, and the deciding change of each changed pair.
 
-    Removed pairs keep their row, so a late older change cannot bring them back.
+    The starting edges are counted and bucketed by pair, so neither a merge nor a read shuffles
+    them. Removed pairs keep their row, so a late older change cannot bring them back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._start = BucketedLog(spark, f"{path}/start", EDGE_SCHEMA, "src")
+        self._start = BucketedLog(spark, f"{path}/start", _STARTING_PAIR_SCHEMA, PAIR)
         self._pairs = KeyedTable(spark, f"{path}/changed_pairs", _CHANGED_PAIR_SCHEMA, PAIR)
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting edges, unless that has been done. A table may also start empty."""
-        self._start.append(INITIAL_BATCH, edges)
+        self._start.append(INITIAL_BATCH, count_by_pair(edges))
 
     def last_batch(self) -> int:
         """The number of the latest merged batch, or that of the starting edges."""
@@ -47,19 +69,13 @@ class EdgeTable:
 
     def deltas(self, batch: int) -> DataFrame:
         """``src, dst, is_friend, weight``: the edges that a merged batch added and took away."""
-        changed = self._pairs.upserted_in(batch)
-        return edge_deltas(changed, self._start.read_near(self._start.batches(), changed))
+        return edge_deltas(self._pairs.upserted_in(batch), self._start.read())
 
     def read(self) -> DataFrame:
         """``src, dst, is_friend, changed_at`` of the current edges; untouched ones have no time."""
         start, changed = self._start.read(), self._pairs.read()
-        touched = self._pairs.versions().select(*PAIR)
-        if can_broadcast(start.sparkSession, touched.count()):
-            untouched = start.join(F.broadcast(touched), list(PAIR), "left_anti")
-        else:
-            repeated = HotKeys.of_groups(start, *PAIR)
-            untouched = repeated.join(start, touched, PAIR, "left_anti", copies=True)
+        untouched = start.join(self._pairs.versions().select(*PAIR), list(PAIR), "left_anti")
         standing = changed.where(F.col("mark") != REMOVE).select(
             *PAIR, (F.col("mark") == FRIEND).alias("is_friend"), "changed_at"
         )
-        return standing.unionByName(untouched, allowMissingColumns=True)
+        return standing.unionByName(_one_row_per_edge(untouched), allowMissingColumns=True)

@@ -32,13 +32,20 @@ def last_changes(changes: DataFrame, *within: str) -> DataFrame:
     return usable_changes(changes).groupBy(keys).agg(last).select(*keys, "last.*")
 
 
-def edge_deltas(transitions: DataFrame, stored_edges: DataFrame, *kept: str) -> DataFrame:
+def count_by_pair(edges: DataFrame) -> DataFrame:
+    """``src, dst, friends, foes``: the edges of each sign per ordered pair, self-loops included."""
+    return edges.groupBy(*PAIR).agg(
+        F.expr("count_if(is_friend) AS friends"), F.expr("count_if(NOT is_friend) AS foes")
+    )
+
+
+def edge_deltas(transitions: DataFrame, stored_pairs: DataFrame, *kept: str) -> DataFrame:
     """``src, dst, is_friend, weight``: the edges that transitions add (positive) or take away.
 
     Args:
         transitions: ``src, dst, mark, previous_mark`` and the columns ``kept``. The first
             transition of a pair has no ``previous_mark`` and displaces the pair's stored edges.
-        stored_edges: The edges before any change.
+        stored_pairs: :func:`count_by_pair` of the edges before any change.
     """
     steps = F.expr(
         "inline(array(struct(mark, 1L AS weight), struct(previous_mark AS mark, -1L AS weight)))"
@@ -49,15 +56,12 @@ def edge_deltas(transitions: DataFrame, stored_edges: DataFrame, *kept: str) ->
         .select(*PAIR, *kept, (F.col("mark") == FRIEND).alias("is_friend"), "weight")
     )
     first_touched = transitions.where(F.isnull("previous_mark")).select(*PAIR, *kept)
-    return from_marks.unionByName(_displaced(stored_edges, first_touched))
+    return from_marks.unionByName(_displaced(stored_pairs, first_touched))
 
 
-def _displaced(stored_edges: DataFrame, pairs: DataFrame) -> DataFrame:
+def _displaced(counted: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``is_friend`` and, as a negative ``weight``, each pair's stored edges of that sign."""
     by_sign = F.expr("stack(2, true, -friends, false, -foes) AS (is_friend, weight)")
-    counted = stored_edges.groupBy(*PAIR).agg(
-        F.expr("count_if(is_friend) AS friends"), F.expr("count_if(NOT is_friend) AS foes")
-    )
     # Spark moves a broadcast lookup below the aggregate, which spares the large shuffle.
     return (
         matching(counted, pairs.select(*PAIR), pairs.count())

@@ -16,6 +16,7 @@ from valence.operators.changes import (
     FOE,
     FRIEND,
     PAIR,
+    count_by_pair,
     edge_deltas,
     last_changes,
     usable_changes,
@@ -44,7 +45,7 @@ def _degree_spans(graph: SignedGraph, transitions: DataFrame) -> DataFrame:
     """One row per vertex and run of months, ``since`` to ``until``, in which its degrees stand."""
     kinds = ("total", "friend_out", "foe_out")
     # Stored edges and the vertex list have no month, which sorts before every real one.
-    weighted = edge_deltas(transitions, graph.edges, "month").unionByName(
+    weighted = edge_deltas(transitions, count_by_pair(graph.edges), "month").unionByName(
         graph.edges.withColumn("weight", F.lit(1)), allowMissingColumns=True
     )
     vertex_history = Window.partitionBy("id").orderBy("month")
@@ -106,7 +107,8 @@ def _degree_movements(graph: SignedGraph, changes: DataFrame) -> DataFrame:
     transitions = materialize(last_changes(changes).select(*PAIR, "mark"), "transitions")
     from_stored = transitions.withColumn("previous_mark", F.lit(None).cast("string"))
     # Stored edges are the ones without a weight.
-    edges = graph.edges.unionByName(edge_deltas(from_stored, graph.edges), allowMissingColumns=True)
+    deltas = edge_deltas(from_stored, count_by_pair(graph.edges))
+    edges = graph.edges.unionByName(deltas, allowMissingColumns=True)
     movements = [
         F.struct(
             F.lit(kind).alias("kind"),

@@ -5,7 +5,9 @@ thus invisible and is redone on the next attempt, while a finished one is never
 writer at a time may use a table.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from valence.scratch import ScratchTable
 # The number of the batch that holds a table's starting rows.
 INITIAL_BATCH = -1
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class BatchFolders:
     """A folder that takes each numbered batch of files once."""
@@ -43,7 +47,7 @@ class BatchFolders:
     def write(self, batch: int, writer: DataFrameWriter) -> None:
         """Let ``writer`` save its files as ``batch``, unless that batch is already complete."""
         if not self.is_complete(batch):
-            marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            marked = writer.options(**_MARK_SUCCESS)
             marked.save(self.folder(batch), mode="overwrite", partitionOverwriteMode="static")
 
 
@@ -79,27 +83,68 @@ class BatchLog(BatchFolders):
 
 
 class BucketedLog(BatchLog):
-    """A log of large batches, partitioned by a hash of ``key`` so that lookups can skip files."""
+    """A log of large batches, each a Spark table that is bucketed and sorted by ``keys``.
+
+    A join on the keys therefore moves only its other side. The catalog learns a batch's layout just
+    for the moment in which a write or a read is planned, so no entry is left behind.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
-        self._hash = F.xxhash64(F.col(key).cast(self.schema[key].dataType))
+        self._keys = list(keys)
+
+    def _buckets(self, batch: int) -> int | None:
+        """The number of buckets of a complete batch, which names the folder of its files."""
+        folder = Folder(self._spark, self.folder(batch))
+        complete = (name for name in folder.entries() if folder.holds(f"{name}/_SUCCESS"))
+        return next((int(name.removeprefix("buckets=")) for name in complete), None)
+
+    def _location(self, batch: int, count: int) -> str:
+        return Folder(self._spark, f"{self.folder(batch)}/buckets={count}").uri()
+
+    def _bucket(self, count: int) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self._keys)
+        return F.pmod(F.hash(*keys), F.lit(count))
+
+    @contextmanager
+    def _table_name(self) -> Iterator[str]:
+        name = f"valence_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            # The table is external, so its files stay.
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def is_complete(self, batch: int) -> bool:
+        return self._buckets(batch) is not None
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        places = {"buckets": F.lit(buckets), "bucket": F.pmod(self._hash, F.lit(buckets))}
-        placed = rows.to(self.schema).withColumns(places).hint("rebalance", "bucket")
-        self.write(batch, placed.write.format("parquet").partitionBy(*places))
-
-    def read_near(self, batches: Sequence[int], keys: DataFrame | None) -> DataFrame:
-        """Of one batch or none, with ``batch``: the buckets that can hold ``keys``, or all."""
-        rows = self.read_numbered(batches)
-        if keys is not None and "bucket" in rows.columns:
-            entries = Folder(self._spark, self.folder(batches[0])).entries()
-            (count,) = (int(name.split("=")[1]) for name in entries if name.startswith("buckets="))
-            touched = keys.agg(F.collect_set(F.pmod(self._hash, F.lit(count)))).first()[0]
-            rows = rows.where(F.array_contains(F.lit(touched).cast("array<int>"), F.col("bucket")))
-        return rows.select(*self.schema.names, "batch")
+        if self.is_complete(batch):
+            return
+        count = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        placed = rows.to(self.schema).repartition(count, *self._keys)
+        writer = placed.withColumn("bucket", self._bucket(count)).write.options(**_MARK_SUCCESS)
+        with self._table_name() as name:
+            bucketed = writer.bucketBy(count, self._keys).sortBy(self._keys)
+            bucketed.saveAsTable(name, "parquet", "overwrite", path=self._location(batch, count))
+
+    def read_numbered(self, batches: Sequence[int], near: DataFrame | None = None) -> DataFrame:
+        """Of one batch or none: the buckets that can hold the keys ``near``, or all."""
+        if not batches:
+            return super().read_numbered(batches)
+        (batch,) = batches
+        count, keys = self._buckets(batch), ", ".join(self._keys)
+        quoted = self._location(batch, count).replace("\\", "\\\\").replace("'", "\\'")
+        with self._table_name() as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}, bucket INT) USING parquet "
+                f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {count} BUCKETS LOCATION '{quoted}'"
+            )
+            rows = self._spark.table(name)
+        if near is not None:
+            touched = near.agg(F.collect_set(self._bucket(count))).first()[0]
+            rows = rows.where(F.col("bucket").isin(touched))
+        return rows.select(*self.schema.names, F.lit(batch).cast("long").alias("batch"))
 
 
 class KeyedTable:
@@ -117,7 +162,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 16,
     ):
-        self._snapshots = BucketedLog(spark, f"{path}/snapshots", schema, keys[0])
+        self._snapshots = BucketedLog(spark, f"{path}/snapshots", schema, keys)
         self._updates = BatchLog(spark, f"{path}/updates", f"{schema}, deleted boolean")
         self._keys = list(keys)
         self._compact_after = compact_after
@@ -163,11 +208,14 @@ class KeyedTable:
         updates = self._updates.batches(before)
         return snapshot, [batch for batch in updates if not snapshot or batch > snapshot[0]]
 
+    def _read_layers(self, before: int | None, near: DataFrame | None) -> list[DataFrame]:
+        snapshot, updates = self._layers(before)
+        rows = self._snapshots.read_numbered(snapshot, near).withColumn("deleted", F.lit(False))
+        return [rows, self._updates.read_numbered(updates)]
+
     def versions(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The last snapshot, or its buckets ``near`` some keys, and every row written since."""
-        snapshot, updates = self._layers(before)
-        rows = self._snapshots.read_near(snapshot, near).withColumn("deleted", F.lit(False))
-        return rows.unionByName(self._updates.read_numbered(updates))
+        return DataFrame.unionByName(*self._read_layers(before, near))
 
     def _latest(self, versions: DataFrame, before: int | None) -> DataFrame:
         columns = self._snapshots.schema.names
@@ -186,12 +234,16 @@ class KeyedTable:
         return self._latest(self.versions(before), before)
 
     def look_up(self, wanted: ScratchTable, *on: str, before: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows that match ``wanted`` in the leading keys ``on``.
+        """Like :meth:`read`, but only the rows that match ``wanted`` in the table's keys ``on``.
 
-        Untouched buckets are not read, and the rows are picked ahead of any shuffle.
+        The snapshot is never shuffled. If the keys are too few to touch all its buckets, the others
+        are not read.
         """
         keys = wanted.rows.select(*on)
-        return self._latest(matching(self.versions(before, keys), keys, wanted.count), before)
+        few = wanted.count < int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        layers = self._read_layers(before, keys if few else None)
+        snapshot, updates = (matching(layer, keys, wanted.count) for layer in layers)
+        return self._latest(snapshot.unionByName(updates), before)
 
     def upserted_in(self, batch: int) -> DataFrame:
         """The rows that a finished batch replaced or inserted."""
