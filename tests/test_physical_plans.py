@@ -1,6 +1,7 @@
 """The plans have the shape that large inputs need."""
 
 import re
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +9,10 @@ from urllib.parse import urlparse
 import pytest
 
 from valence import scratch
+from valence.algorithms import frontier
 from valence.algorithms.adjacency import Adjacency
+from valence.algorithms.cores import core_decomposition
+from valence.graph import SignedGraph
 from valence.operators import degrees, distributions, rankings
 from valence.session import create_session, loop_session, partitions_for, session_settings
 from valence.sources.tables import read_graph
@@ -62,6 +66,31 @@ def test_sending_does_not_shuffle_the_arcs(strained, data_dirs, plan_of):
     assert "Exchange" not in plan.split("InMemoryTableScan")[0]
 
 
+def _rows_scanned(rows):
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    counts = (scans.apply(n).metrics().get("numOutputRows") for n in range(scans.size()))
+    return sum(count.get().value() for count in counts if count.isDefined())
+
+
+def test_the_steps_along_a_tail_read_a_small_part_of_a_large_graph(spark, monkeypatch):
+    size, tail, scanned = 400_000, 12, []
+
+    class Measured(scratch.ScratchTable):
+        def __init__(self, rows, label):
+            if label == "news" and threading.current_thread() is threading.main_thread():
+                scanned.append(_rows_scanned(rows))
+            super().__init__(rows, label)
+
+    monkeypatch.setattr(frontier, "ScratchTable", Measured)
+    vertices = spark.range(-tail, size)
+    ring_and_tail = vertices.selectExpr("id AS src", f"(id + 1) % {size} AS dst", "true is_friend")
+    cores = core_decomposition(SignedGraph(vertices, ring_and_tail))
+    assert dict(cores.groupBy("core_number").count().collect()) == {1: tail, 2: size}
+    assert scanned[2] > 4 * size and max(scanned[-4:]) < size / 4
+
+
 def test_scratch_tables_live_in_the_checkpoint_folder(spark):
     table = scratch.ScratchTable(spark.range(3), "numbers")
     assert table.count == 3

@@ -1,6 +1,10 @@
 """Arcs prepared for sending per-vertex values along them many times."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from valence.graph import endpoints
 from valence.operators.skew import SLICE, HotKeys
@@ -39,18 +43,33 @@ class Adjacency:
         self.hubs = HotKeys.of_groups(self.arcs, "src", at_most=self.arc_count)
         self._keys = ["src", SLICE] if self.hubs else ["src"]
         dealt = self.hubs.deal(self.arcs, ["src"]) if self.hubs else self.arcs
-        self._cached = dealt.repartition(*self._keys).persist()
+        self._sendable = self._cached = dealt.repartition(*self._keys).persist()
+        self._sorted: ScratchTable | None = None
 
     def __enter__(self) -> "Adjacency":
         return self
 
     def __exit__(self, *exception: object) -> None:
         self._cached.unpersist()
-        self._stored.discard()
+        for table in filter(None, (self._stored, self._sorted)):
+            table.discard()
+
+    @contextmanager
+    def narrowed_to(self, senders: list[int]) -> Iterator[None]:
+        """Within the block only these few vertices send, and only their pages of arcs are read.
+
+        The first use stores a copy of all arcs in order of their source.
+        """
+        self._sorted = self._sorted or ScratchTable(self._cached.orderBy(self._keys), "sorted-arcs")
+        self._sendable = self._sorted.rows.where(F.col("src").isin(senders))
+        try:
+            yield
+        finally:
+            self._sendable = self._cached
 
     def send(self, state: DataFrame) -> DataFrame:
         """The arcs that leave an ``id`` of ``state``, each with the other columns of its row."""
         senders = state.withColumnRenamed("id", "src")
         if self.hubs:
             senders = self.hubs.copy(senders, ["src"])
-        return self._cached.join(senders.hint("shuffle_hash"), self._keys)
+        return self._sendable.join(senders.hint("shuffle_hash"), self._keys)

@@ -32,11 +32,15 @@ _DEFAULT_SETTINGS = _SHARED_CODE_SETTINGS | {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# So many wanted values reach a Parquet scan one by one, which lets it skip the pages between them.
+MOST_PUSHED_VALUES = 128
+
 # A loop knows its sizes and hot keys, so planning again after each of its shuffles only costs time.
 _LOOP_SETTINGS = _SHARED_CODE_SETTINGS | {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_PUSHED_VALUES),
     "spark.sql.ui.explainMode": "simple",
 }
 
