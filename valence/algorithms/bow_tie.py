@@ -1,83 +1,44 @@
-"""The bow tie of a directed graph (Broder et al., 2000), from one search with five flags.
+"""The bow tie of a directed graph (Broder et al., 2000).
 
-All regions follow from how a vertex is connected to any one vertex of the core, the *pivot*. The
-busiest vertex is tried first. The search itself usually proves that no strong component can be
-larger than the pivot's, and only otherwise are all strong components computed.
+All regions follow from how a vertex is connected to any one vertex of the core. The busiest vertex
+is tried first. The search itself usually proves that no strong component can be larger than that
+vertex's, and only otherwise are all strong components computed.
 """
 
-from enum import IntFlag, auto
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.adjacency import Adjacency, with_self_arcs
-from valence.algorithms.frontier import run_until_quiet
-from valence.algorithms.strong_components import BOTH_WAYS, strongly_connected_components
+from valence.algorithms.reachability import Reach, search_from, two_way_adjacency
+from valence.algorithms.strong_components import strongly_connected_components
 from valence.graph import SignedGraph
-from valence.operators.degrees import endpoint_degrees, per_listed_vertex
+from valence.operators.degrees import per_listed_vertex
 from valence.operators.views import distinct_arcs
 from valence.scratch import ScratchTable
 
-
-class _Flag(IntFlag):
-    DOWNSTREAM = auto()
-    UPSTREAM = auto()
-    FROM_UPSTREAM = auto()
-    TO_DOWNSTREAM = auto()
-    CONNECTED = auto()
-
-
 # A vertex lies in the first region all of whose flags it has.
 _REGIONS = {
-    "core": _Flag.UPSTREAM | _Flag.DOWNSTREAM,
-    "in": _Flag.UPSTREAM,
-    "out": _Flag.DOWNSTREAM,
-    "tube": _Flag.FROM_UPSTREAM | _Flag.TO_DOWNSTREAM,
+    "core": Reach.MUTUAL,
+    "in": Reach.UPSTREAM,
+    "out": Reach.DOWNSTREAM,
+    "tube": Reach.FROM_UPSTREAM | Reach.TO_DOWNSTREAM,
 }
-_FORWARDS = _Flag.DOWNSTREAM | _Flag.FROM_UPSTREAM | _Flag.CONNECTED
-_BACKWARDS = _Flag.UPSTREAM | _Flag.TO_DOWNSTREAM | _Flag.CONNECTED
-
-
-def _only(flags: _Flag) -> Column:
-    return F.col("flags").bitwiseAND(int(flags))
 
 
 def _region() -> Column:
     return F.coalesce(
-        *(F.when(_only(flags) == int(flags), name) for name, flags in _REGIONS.items()),
-        F.when(_only(_REGIONS["tube"]) > 0, "tendril"),
-        F.when(_only(_Flag.CONNECTED) > 0, "attached"),
+        *(F.when(flags.all_set(), name) for name, flags in _REGIONS.items()),
+        F.when(_REGIONS["tube"].column() > 0, "tendril"),
+        F.when(Reach.CONNECTED.all_set(), "attached"),
         F.lit("apart"),
     ).alias("region")
 
 
-def _search(adjacency: Adjacency, pivot: DataFrame) -> ScratchTable:
-    """``id, flags`` of all that is connected to the one ``id`` of ``pivot``."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        # Every vertex reaches itself.
-        own = F.sign(_only(_Flag.UPSTREAM)) * int(_Flag.FROM_UPSTREAM)
-        own += F.sign(_only(_Flag.DOWNSTREAM)) * int(_Flag.TO_DOWNSTREAM)
-        flags = F.bit_or(F.col("flags").bitwiseOR(own.cast("int")))
-        return rows.groupBy("id").agg(flags.alias("flags"), F.bit_or("told").alias("told"))
-
-    def answer(known: DataFrame) -> DataFrame:
-        forwards = F.col("forwards")
-        passed = F.when(forwards, _only(_FORWARDS)).when(~forwards, _only(_BACKWARDS)).otherwise(0)
-        fresh = known.selectExpr("id", "flags & ~told AS flags").where("flags > 0")
-        sent = adjacency.send(fresh).select("dst", passed, F.expr("IF(src = dst, flags, 0)"))
-        return sent.toDF("id", "flags", "told").where("flags + told > 0")
-
-    news = pivot.select("id", F.lit(sum(_Flag)).alias("flags"), F.lit(0).alias("told"))
-    return run_until_quiet(adjacency, news, combine, answer)
-
-
-def _core_is_largest(found: ScratchTable, passable_elsewhere: int) -> bool:
+def _core_is_largest(found: DataFrame, degrees: DataFrame) -> bool:
     """Members of a strong component share their flags, so none outgrows its class of flags."""
-    classes = found.rows.groupBy("flags", _region()).count().collect()
+    passable = degrees.where("in_degree > 0 AND out_degree > 0").join(found, "id", "left")
+    classes = passable.groupBy("flags", _region()).count().collect()
     core = sum(row["count"] for row in classes if row["region"] == "core")
-    rivals = [row["count"] for row in classes if row["region"] != "core"]
-    return core > max(1, passable_elsewhere, *rivals)
+    return core > max([1, *(row["count"] for row in classes if row["region"] != "core")])
 
 
 def bow_tie(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
@@ -89,20 +50,15 @@ def bow_tie(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
     if directions are ignored, or else ``apart``.
     """
     edges = graph.edges if edges is None else edges
-    busiest = F.max_by("id", F.least("in_degree", "out_degree"))
     with (
         ScratchTable(distinct_arcs(edges), "arcs") as arcs,
-        ScratchTable(endpoint_degrees(arcs.rows, ["in", "out"]), "ends", busiest=busiest) as ends,
-        Adjacency(with_self_arcs(arcs.rows.selectExpr(BOTH_WAYS), ends.rows)) as adjacency,
+        two_way_adjacency(arcs.rows) as (adjacency, degrees, busiest),
     ):
-        found = _search(adjacency, ends.rows.where(F.col("id") == ends.metrics["busiest"]))
-        passable = ends.rows.where("in_degree > 0 AND out_degree > 0")
-        if not _core_is_largest(found, passable.join(found.rows, "id", "left_anti").count()):
+        found = search_from(adjacency, busiest)
+        if not _core_is_largest(found.rows, degrees):
             components = strongly_connected_components(graph, edges)
             pivot = components.orderBy(F.desc("component_size"), "id").limit(1)
-            found = found.replace_with(_search(adjacency, pivot))
-    everyone = graph.with_endpoints_listed().listing
-    flags = F.max("flags").alias("flags")
-    return per_listed_vertex(found.read_in(edges.sparkSession), everyone, flags).select(
-        "id", _region()
-    )
+            found = found.replace_with(search_from(adjacency, pivot))
+    everyone, flags = graph.with_endpoints_listed().listing, F.max("flags").alias("flags")
+    flagged = per_listed_vertex(found.read_in(edges.sparkSession), everyone, flags)
+    return flagged.select("id", _region())

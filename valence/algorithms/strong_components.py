@@ -1,38 +1,24 @@
 """Strongly connected components, by trimming and by spreading random labels both ways.
 
-Vertices without a way in or out are trimmed until none is left. Every other vertex then learns the
-least label ``above`` it (among its ancestors) and ``below`` it. Where the two agree, the vertex
-lies on a cycle with that label's owner and is done. Members of a component share both labels, so
-arcs between differently labelled vertices are dropped and the rest, now in small pieces, starts
-over. Both loops touch only the neighbours of the vertices that have just changed.
+One search from the busiest vertex settles the giant component, and the passes go on with the arcs
+outside it alone. Vertices without a way in or out are trimmed until none is left. Every other
+vertex then learns the least label ``above`` it (among its ancestors) and ``below`` it. Where the
+two agree, it lies on a cycle with that label's owner and is done. Members of a component share both
+labels, so arcs between differently labelled vertices are dropped and the rest starts over.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.adjacency import Adjacency, with_self_arcs
+from valence.algorithms.adjacency import Adjacency
 from valence.algorithms.components import complete_components
 from valence.algorithms.frontier import run_until_quiet
+from valence.algorithms.reachability import Reach, search_from, two_way_adjacency
 from valence.graph import SignedGraph
-from valence.operators.degrees import endpoint_degrees
+from valence.operators.skew import HotKeys
 from valence.operators.views import distinct_arcs
 from valence.scratch import ScratchTable
 
-_LEAST_LONG = -(2**63)
-# Each arc as given and reversed, told apart by ``forwards``.
-BOTH_WAYS = (
-    "inline(array(struct(src, dst, true AS forwards), "
-    "struct(dst AS src, src AS dst, false AS forwards)))"
-)
-
-
-def _labelling(first: int) -> str:
-    """SQL that maps ids to random labels one to one, giving the least label to ``first``.
-
-    If that is the busiest vertex, the giant component is settled in the first and largest pass.
-    """
-    return f"xxhash64(id) ^ xxhash64({first}L) ^ {_LEAST_LONG}L"
-
 
 def _trim(adjacency: Adjacency, degrees: DataFrame) -> ScratchTable:
     """``id, in_degree, out_degree, trimmed`` once every untrimmed vertex has a way in and out."""
@@ -53,7 +39,7 @@ def _trim(adjacency: Adjacency, degrees: DataFrame) -> ScratchTable:
     return run_until_quiet(adjacency, degrees.withColumn("trimmed", F.lit(False)), combine, answer)
 
 
-def _least_labels(adjacency: Adjacency, vertices: DataFrame, label: str) -> ScratchTable:
+def _least_labels(adjacency: Adjacency, vertices: DataFrame) -> ScratchTable:
     """``id, above, below`` beside the best offers. Only ``vertices`` hold and pass on labels."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -72,10 +58,27 @@ def _least_labels(adjacency: Adjacency, vertices: DataFrame, label: str) -> Scra
         outbid = known.where("best_above < above OR best_below < below")
         return announce(outbid.select("id", "best_above", "best_below"))
 
-    news = announce(vertices.selectExpr("id", label, label))
+    # The hash maps ids to labels one to one.
+    news = announce(vertices.select("id", F.xxhash64("id"), F.xxhash64("id")))
     return run_until_quiet(adjacency, news, combine, answer)
 
 
+def _labels(arcs: DataFrame, is_first_pass: bool) -> tuple[ScratchTable, HotKeys]:
+    """``id, above, below`` of the vertices that may lie on a cycle, and the hubs among them."""
+    with two_way_adjacency(arcs) as (adjacency, degrees, busiest):
+        if not is_first_pass:
+            with _trim(adjacency, degrees) as trimmed:
+                return _least_labels(adjacency, trimmed.rows.where("NOT trimmed")), adjacency.hubs
+        label = busiest.select(F.xxhash64("id")).first()[0]
+        # Outside the busiest vertex's reach, any two labels that differ from all others will do.
+        above = F.when(Reach.DOWNSTREAM.all_set(), label).otherwise(label ^ 1).alias("above")
+        below = F.when(Reach.UPSTREAM.all_set(), label).otherwise(label ^ 2).alias("below")
+        with search_from(adjacency, busiest, Reach.MUTUAL) as found:
+            passable = degrees.where("in_degree > 0 AND out_degree > 0")
+            flagged = passable.join(found.rows, "id", "left")
+            return ScratchTable(flagged.select("id", above, below), "labels"), adjacency.hubs
+
+
 def strongly_connected_components(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
     """``id, component, component_size`` of listed vertices and endpoints. Signs are ignored.
 
@@ -84,22 +87,13 @@ def strongly_connected_components(graph: SignedGraph, edges: DataFrame | None =
     spark = graph.edges.sparkSession
     members = [ScratchTable(graph.listing.selectExpr("id", "id AS label").limit(0), "members")]
     remaining = ScratchTable(distinct_arcs(graph.edges if edges is None else edges), "open-arcs")
-    label = None
     while remaining.count:
-        busiest = F.max_by("id", F.least("in_degree", "out_degree"))
-        counted = endpoint_degrees(remaining.rows, ["in", "out"])
-        with (
-            ScratchTable(counted, "degrees", busiest=busiest) as degrees,
-            Adjacency(with_self_arcs(remaining.rows.selectExpr(BOTH_WAYS), degrees.rows)) as arcs,
-            _trim(arcs, degrees.rows) as trimmed,
-        ):
-            label = label or _labelling(first=degrees.metrics["busiest"])
-            spread = _least_labels(arcs, trimmed.rows.where("NOT trimmed"), label)
+        spread, hubs = _labels(remaining.rows, is_first_pass=len(members) == 1)
         with spread:
             labels = spread.read_in(spark).select("id", "above", "below")
-            done = labels.where("above = below").selectExpr("id", "above AS label")
+            done = labels.where("above = below").selectExpr("id", "bigint(above) AS label")
             members.append(ScratchTable(done, "members"))
-            undecided = arcs.hubs.join_ends(remaining.rows, labels.where("above <> below"))
+            undecided = hubs.join_ends(remaining.rows, labels.where("above <> below"))
             alike = undecided.where("src_above = dst_above AND src_below = dst_below")
             next_pass = ScratchTable(alike.select("src", "dst"), "open-arcs")
         remaining = remaining.replace_with(next_pass)
