@@ -1,4 +1,4 @@
-"""A rough idea of how many others each vertex reaches, and how soon (after Cohen, 1997).
+"""A rough idea of how many others each vertex reaches in a few hops (after Cohen, 1997).
 
 Every vertex draws a few exponential ranks and keeps the least that it hears of. After some hops
 their sum is inversely proportional to the vertices within that distance, give or take 40%. That is
@@ -18,11 +18,10 @@ RANKS = 8
 _STEPS_PER_QUERY = 5
 
 
-def rough_reach(adjacency: Adjacency, seed: int, hops: int | None = None) -> ScratchTable:
-    """Spread ranks over a symmetric adjacency with self arcs, for ``hops`` or until all is still.
+def rough_reach(adjacency: Adjacency, seed: int, hops: int) -> ScratchTable:
+    """Spread ranks over a symmetric adjacency with self arcs.
 
-    Returns ``id, degree`` and, for the vertices within reach: their least id as ``label``, their
-    rough ``distance_sum`` and, if ``hops`` is given, their rough number ``within`` each distance.
+    Returns ``id, degree`` and the rough number of vertices ``within`` each distance up to ``hops``.
     """
     ranks = [f"rank{index}" for index in range(RANKS)]
     drawn = [-F.log1p(-unit_hash("id", F.lit(rank), seed=seed)).cast("float") for rank in ranks]
@@ -30,24 +29,22 @@ def rough_reach(adjacency: Adjacency, seed: int, hops: int | None = None) -> Scr
         adjacency.arcs.groupBy(F.col("src").alias("id"))
         .agg(F.expr("count(*) - 1 AS degree"))
         .withColumns(dict(zip(ranks, drawn)))
-        .selectExpr("*", "id AS label", "0 AS hops", "1D AS reach", "0D AS distance_sum")
-        .withColumns({"rank_sum": F.lit(inf), "changed": F.lit(True)})
+        .withColumns({"hops": F.lit(0), "rank_sum": F.lit(inf), "changed": F.lit(True)})
     )
-    within = [f"within{hop}" for hop in range(1, (hops or 0) + 1)]
+    within = [f"within{hop}" for hop in range(1, hops + 1)]
     state = state.withColumns(dict.fromkeys(within, F.lit(0.0)))
-    heard = [F.min(name).alias(name) for name in (*ranks, "label")]
-    own = ["degree", "hops", "reach", "distance_sum", "rank_sum", "label", *within]
+    heard = [F.min(name).alias(name) for name in ranks]
+    own = ["degree", "hops", "rank_sum", *within]
     heard += [F.expr(f"max(IF(src = dst, {name}, NULL)) AS own_{name}") for name in own]
     updated = [
         "own_degree AS degree",
         "own_hops + 1 AS hops",
-        "own_distance_sum + (own_hops + 1) * (reach - own_reach) AS distance_sum",
-        "rank_sum < own_rank_sum OR label < own_label AS changed",
+        "rank_sum < own_rank_sum AS changed",
         *(f"IF(own_hops <= {hop}, reach, own_{name}) AS {name}" for hop, name in enumerate(within)),
     ]
     rank_sum = F.expr(" + ".join(["0D", *ranks]))
     reach = F.expr(f"greatest(own_degree + 1, try_divide({RANKS - 1}, rank_sum))")
-    saved, left = None, inf if hops is None else hops
+    saved, left = None, hops
     while left and (saved is None or saved.metrics["changed"]):
         for _ in range(min(left, _STEPS_PER_QUERY)):
             sent = adjacency.send(state).where("changed OR src = dst")
@@ -56,7 +53,7 @@ def rough_reach(adjacency: Adjacency, seed: int, hops: int | None = None) -> Scr
                 .agg(*heard)
                 .withColumn("rank_sum", rank_sum)
                 .withColumn("reach", reach)
-                .selectExpr("dst AS id", *ranks, "rank_sum", "label", "reach", *updated)
+                .selectExpr("dst AS id", *ranks, "rank_sum", *updated)
             )
             left -= 1
         listed = state.withColumn("within", F.array(*within).cast("array<double>"))
