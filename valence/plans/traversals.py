@@ -13,6 +13,7 @@ from valence.algorithms import (
     cores,
     distances,
     forests,
+    influence,
     mutual_scores,
     ranks,
     strong_components,
@@ -189,3 +190,13 @@ def foe_free_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = read_graph(spark, data_dir)
     groups = colouring.greedy_colouring(graph, foe_edges(graph.edges))
     return groups.toDF("id", "group_id", "foe_count")
+
+
+def influence_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 members who together spread an announcement furthest.
+
+    A member with d friends picks up news from each of them with chance 1 / d. Returns each seed's
+    ``position`` from 1, its ``id``, and the ``estimated_reach``: within 5%, how many members it and
+    the earlier seeds are expected to inform.
+    """
+    return influence.most_influential(friend_edges(read_edges(spark, data_dir)), count=20)

@@ -40,3 +40,21 @@ chain_ends AS (
     JOIN contacts c ON c.giver = e.id AND c.utc > e.utc)
 SELECT watched_id, id, utc AS arrived_at, change_id FROM chain_ends WHERE id <> watched_id
 QUALIFY row_number() OVER (PARTITION BY watched_id, id ORDER BY utc, change_id) = 1"""
+
+# Each step peels the links that have too few triangles left for the level, which never falls.
+LINK_TRUSS_NUMBERS_SQL = f"""
+WITH RECURSIVE {SIMPLE_GRAPHS},
+sides AS MATERIALIZED (
+    SELECT [a, b, c] AS triangle, unnest([a, a, b]) AS a, unnest([b, c, c]) AS b FROM triangles),
+peeling AS (
+    SELECT a, b, count(triangle) AS total, count(triangle) AS support, 2::BIGINT AS level
+    FROM links LEFT JOIN sides USING (a, b) GROUP BY a, b
+    UNION ALL (
+        WITH kept AS (FROM peeling WHERE support > level - 2),
+        intact AS (
+            FROM sides SEMI JOIN kept USING (a, b)
+            QUALIFY count(*) OVER (PARTITION BY triangle) = 3)
+        SELECT a, b, total, count(triangle), greatest(level, min(count(triangle)) OVER () + 2)
+        FROM kept LEFT JOIN intact USING (a, b) GROUP BY a, b, total, level))
+SELECT a AS id_a, b AS id_b, total AS triangles, level AS truss_number
+FROM peeling WHERE support <= level - 2"""
