@@ -18,7 +18,7 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "ae
 # Names that the operators use for columns of their own.
 _CLASHING = (
     "row row_key key id size kept score start length part split shard block host path spans chars "
-    "vector space template segments epoch item _range a.b"
+    "vector space template segments epoch item _range a.b model evidence found rank fault shape"
 ).split()
 
 
