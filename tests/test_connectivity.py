@@ -17,6 +17,17 @@ def test_cut_vertices_are_those_whose_removal_splits(outcome):
     assert_rows(outcome.rows, brute_force.cut_vertices(outcome.edges))
 
 
+@runs("bridge_links", "shapes", "empty")
+def test_bridges_are_the_links_whose_removal_splits(outcome):
+    links = brute_force.signed_links(outcome.edges)
+    around, expected = brute_force.neighbours(links), []
+    for a, b in links:
+        without = around | {a: around[a] - {b}, b: around[b] - {a}}
+        sides = [brute_force.distances(end, without) for end in (a, b)]
+        expected += [] if b in sides[0] else [(a, b, min(map(len, sides)))]
+    assert_rows(outcome.rows, expected)
+
+
 def test_a_long_chain_and_a_long_ring_take_few_rounds(spark, written):
     length = 10_000
     ring = [*range(length, 2 * length), length]

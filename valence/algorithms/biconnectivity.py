@@ -1,8 +1,9 @@
-"""The vertices that hold a network together, without a depth-first search.
+"""The vertices and links that hold a network together, without a depth-first search.
 
 A *block* is a largest set of links of which any two lie on a common cycle. Removing a vertex leaves
-one piece for each block at that vertex. After Tarjan and Vishkin (1985), any spanning forest shows
-the blocks. Each vertex stands for the link to its parent, and two of them are in one block if
+one piece for each block at that vertex, and a block of one link is a *bridge*. After Tarjan and
+Vishkin (1985), any spanning forest shows the blocks. Each vertex stands for the link to its parent,
+and two of them are in one block if
 
 - a link joins them and neither is in the other's subtree, or
 - one is the other's parent, and a link leads from the child's subtree out of the parent's.
@@ -11,6 +12,9 @@ Blocks are the components of these ties. Every step takes a logarithmic number o
 long the chains and rings of the graph are.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +24,7 @@ from valence.algorithms.tours import rooted_trees, subtree_size
 from valence.operators.degrees import link_degrees
 from valence.operators.ranges import range_extremes
 from valence.operators.skew import HotKeys
-from valence.operators.views import distinct_links
+from valence.operators.views import distinct_links, undirected
 from valence.scratch import ScratchTable, materialize
 
 
@@ -52,15 +56,32 @@ def _ties(placed_links: DataFrame, trees: ScratchTable) -> DataFrame:
     return across.select("src", "dst").union(bypassed.select("id", "parent"))
 
 
-def _hanging_pieces(trees: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``id, tree, size``: each block's topmost vertex, and how many hang from it by that block."""
-    members = trees.where("first > 0").join(blocks, "id", "left")
-    families = members.groupBy(F.coalesce("label", "id").alias("block"), "tree", "parent").agg(
-        F.sum(subtree_size()).alias("size"), F.min("first").alias("first")
-    )
-    return families.groupBy("block", "tree").agg(
-        F.min_by("parent", "first").alias("id"), F.min_by("size", "first").alias("size")
-    )
+@contextmanager
+def _blocks(edges: DataFrame) -> Iterator[DataFrame]:
+    """One row per block: its ``top`` vertex, a ``child`` of that, and its ``members`` but the top.
+
+    ``below`` counts the vertices that hang from the top by the block, and ``size`` all those of
+    the component.
+    """
+    with ScratchTable(distinct_links(edges), "links") as links:
+        degrees, hubs = HotKeys.with_table(link_degrees(links.rows), "degree")
+        trees = _trees(links.rows, degrees, hubs)
+        placed_links = ScratchTable(hubs.join_ends(links.rows, trees.rows), "placed-links")
+    with trees, placed_links:
+        labels = component_labels(_ties(placed_links.rows, trees))
+        members = trees.rows.where("first > 0").join(labels, "id", "left")
+        families = members.groupBy("tree", F.coalesce("label", "id"), "parent").agg(
+            F.min("id"), F.sum(subtree_size()), F.min("first"), F.count("*")
+        )
+        topmost = [F.min_by(name, "first").alias(name) for name in ("top", "child", "below")]
+        blocks = (
+            families.toDF("tree", "block", "top", "child", "below", "first", "members")
+            .groupBy("tree", "block")
+            .agg(*topmost, F.sum("members").alias("members"))
+        )
+        roots = trees.rows.where("first = 0").select("tree", subtree_size().alias("size"))
+        giants = HotKeys.by_load(roots, "size", ["tree"], at_most=trees.count)
+        yield giants.join(blocks, roots, "tree")
 
 
 def articulation_points(edges: DataFrame) -> DataFrame:
@@ -69,20 +90,24 @@ def articulation_points(edges: DataFrame) -> DataFrame:
     ``cut_off`` counts the vertices in all pieces but the largest. Direction, sign, repeats and
     self-loops do not matter.
     """
-    with ScratchTable(distinct_links(edges), "links") as links:
-        degrees, hubs = HotKeys.with_table(link_degrees(links.rows), "degree")
-        trees = _trees(links.rows, degrees, hubs)
-        placed_links = ScratchTable(hubs.join_ends(links.rows, trees.rows), "placed-links")
-    with trees, placed_links:
-        blocks = component_labels(_ties(placed_links.rows, trees))
-        below = _hanging_pieces(trees.rows, blocks).groupBy("id", "tree")
-        below = below.agg(F.count("*"), F.sum("size"), F.max("size"))
-        roots = trees.rows.where("first = 0").select("tree", (subtree_size() - 1).alias("others"))
-        giants = HotKeys.by_load(roots, "others", ["tree"], at_most=trees.count)
-        split = giants.join(below.toDF("id", "tree", "blocks", "below", "largest"), roots, "tree")
-        cuts = split.selectExpr(
+    with _blocks(edges) as blocks:
+        tops = blocks.groupBy("top", F.col("size") - 1)
+        tops = tops.agg(F.count("*"), F.sum("below"), F.max("below"))
+        cuts = tops.toDF("id", "others", "blocks", "below", "largest").selectExpr(
             "id",
             "blocks + IF(others > below, 1, 0) AS pieces",
             "others - greatest(largest, others - below) AS cut_off",
         )
         return materialize(cuts.where("pieces > 1"), "cut-vertices")
+
+
+def bridges(edges: DataFrame) -> DataFrame:
+    """``src, dst, cut_off`` for each link on no cycle, with the size of its smaller side.
+
+    All edges between two vertices, of any direction and sign, are one link.
+    """
+    with _blocks(edges) as blocks:
+        single = blocks.where("members = 1").selectExpr(
+            "top AS src", "child AS dst", "least(below, size - below) AS cut_off"
+        )
+        return materialize(undirected(single), "bridges")

@@ -138,6 +138,15 @@ def cut_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return biconnectivity.articulation_points(read_edges(spark, data_dir))
 
 
+def bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links whose loss alone would split their part of the network.
+
+    Returns ``id_a, id_b``, the smaller first, and how many members would be ``cut_off`` on the
+    smaller side. Direction and sign are ignored.
+    """
+    return biconnectivity.bridges(read_edges(spark, data_dir)).withColumnsRenamed(_LINK_ENDS)
+
+
 def friend_bow_tie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall shape of the friend network: its core, what leads in and out, and the fringe.
 
