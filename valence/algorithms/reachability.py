@@ -48,7 +48,7 @@ def two_way_adjacency(arcs: DataFrame) -> Iterator[tuple[Adjacency, DataFrame, D
     That vertex has many ways both in and out, and so lies in the giant component if there is one.
     """
     counted = endpoint_degrees(arcs, ["in", "out"])
-    busiest = F.max_by("id", F.least("in_degree", "out_degree"))
+    busiest = F.expr("max_by(id, struct(least(in_degree, out_degree), ~id))")
     with (
         ScratchTable(counted, "degrees", busiest=busiest) as degrees,
         Adjacency(with_self_arcs(arcs.selectExpr(_BOTH_WAYS), degrees.rows)) as adjacency,
