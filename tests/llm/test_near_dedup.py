@@ -1,9 +1,12 @@
 """The chosen-path join against a comparison of all pairs."""
 
 import random
+from contextlib import ExitStack
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpora
 from tests.llm.corpora import odd_documents, query, table, with_clashing_columns, words
@@ -12,6 +15,7 @@ from valence.llm import queries
 from valence.llm.chosen_paths import trees_needed
 from valence.llm.linking import components
 from valence.llm.near_dedup import NearCopyRule, find_near_copies
+from valence.llm.prefix_filter import meeting_points
 from valence.llm.queries_sql import NEAR_COPIES_SQL
 
 
@@ -89,6 +93,22 @@ def test_pages_of_one_template_cost_few_visits_and_lose_no_link(spark, written):
     assert sum(written["visits"]) < pages
 
 
+def test_the_prefix_filter_seats_all_similar_sets_together_and_few_others(strained):
+    chance = random.Random(6)
+    sets = [
+        {*range(chance.randint(10, 16)), *chance.sample(range(100, 160), chance.randint(0, 6))}
+        for _ in range(150)
+    ]
+    rows = [(n, np.array(sorted(own), np.uint64).tobytes()) for n, own in enumerate(sets)]
+    with ExitStack() as scratch:
+        seats = meeting_points(table(strained, rows, "id long, shingles binary"), 0.8, scratch)
+        tables = seats.groupBy("node").agg(F.sort_array(F.collect_list("id"))).collect()
+    together = {pair for _, ids in tables for pair in combinations(ids, 2)}
+    pairs = list(combinations(range(len(sets)), 2))
+    similar = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert similar and similar <= together and len(together) < len(pairs) / 3
+
+
 def test_components_are_found_across_many_shards(spark):
     ids = random.Random(5).sample(range(10**6), 400)
     links = [*zip(ids[:299], ids[1:300]), *((ids[300], leaf) for leaf in ids[301:])]
