@@ -7,8 +7,8 @@ be connected. Pairs are never listed, since one leaf may hold a third of the cor
 1. Sets that share leaves settle in a *block* of bounded size, inside which all are compared.
 2. Where a leaf spans several blocks, each sends a few delegates to the next. That connects a large
    group of near copies at linear cost.
-3. Sets that are still outside the largest component of a leaf visit its other blocks. Where such
-   outsiders are many, the exact :mod:`valence.llm.prefix_filter` first breaks up the leaf.
+3. Sets that are still outside the largest component of a leaf visit its other blocks. Where that
+   would cost more, the exact :mod:`valence.llm.prefix_filter` first breaks up the leaf.
 """
 
 import hashlib
@@ -39,6 +39,8 @@ _CHUNK_BYTES = 2 << 20
 _SET_OVERHEAD = 1_000
 _DELEGATES = 4
 _CROWD_OF_OUTSIDERS = 64
+# The prefix filter shuffles every shingle of a set three times, each in a row three times its size.
+_VISITS_PER_FILTERED_SET = 9
 _SETS_PER_CHAIN = 100_000
 _VISITORS_PER_SHIFT = 200
 _MOST_BROADCAST_IDS = 2_000_000
@@ -200,14 +202,22 @@ def _delegates(seats: DataFrame) -> DataFrame:
 
 def _open_leaves(seats: DataFrame) -> tuple[GroupTable, ScratchTable]:
     """The leaves that span several components and blocks, and their seats."""
+    outsiders = F.sum("count") - F.max("count")
+    visits = outsiders * F.greatest(F.max("blocks"), F.approx_count_distinct("low", 0.15))
+    worth_filtering = visits > _VISITS_PER_FILTERED_SET * F.sum("count")
     leaves = (
         seats.groupBy("node", "component_id")
-        .agg(F.count("*").alias("count"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .agg(
+            F.count("*").alias("count"),
+            F.min("block").alias("low"),
+            F.max("block").alias("high"),
+            F.approx_count_distinct("block", 0.15).alias("blocks"),
+        )
         .groupBy("node")
         .agg(
             F.expr("max(struct(count, component_id)).component_id AS main"),
             F.expr("count(*) > 1 AND min(low) < max(high) AS is_open"),
-            F.expr(f"sum(count) - max(count) > {_CROWD_OF_OUTSIDERS} AS is_crowded"),
+            ((outsiders > _CROWD_OF_OUTSIDERS) & worth_filtering).alias("is_crowded"),
             F.sum("count").alias("members"),
         )
     )
