@@ -1,22 +1,29 @@
 """Batch jobs over the change feed."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from valence.incremental.degree_table import DegreeTable
 from valence.incremental.edge_table import EdgeTable
 from valence.operators import changes, evolution
 from valence.scratch import new_folder
+from valence.sources.ledger import FileLedger
 from valence.sources.store import INITIAL_BATCH
 from valence.sources.tables import read_changes, read_edges, read_graph
 
 
-def _numbered_batches(edges: EdgeTable, feed: DataFrame, count: int) -> enumerate[DataFrame]:
-    """The whole feed in batches whose numbers follow those that ``edges`` has seen.
+def _new_batches(
+    edges: EdgeTable, feed: DataFrame, folder: str, count: int
+) -> Iterator[tuple[int, DataFrame]]:
+    """The feed's new files in batches whose numbers follow those that ``edges`` has seen.
 
     The table records the deciding change of every pair and ignores all that are not newer, so a
-    rerun writes only what an earlier run did not cover, however that one had cut the feed.
+    file that was rewritten or partly merged can come again, however an earlier run had cut it.
     """
-    return enumerate(changes.arrival_batches(feed, count), edges.last_batch() + 1)
+    ledger = FileLedger(feed, f"{folder}/feed_files")
+    yield from enumerate(changes.arrival_batches(ledger.new_rows(), count), edges.last_batch() + 1)
+    ledger.record(edges.last_batch())
 
 
 def merge_edge_changes(
@@ -27,9 +34,10 @@ def merge_edge_changes(
     Returns the table: ``src, dst, is_friend`` and the ``changed_at`` of the deciding change, null
     for an untouched edge. It is the same however the feed is cut into ``batches``.
     """
-    edges = EdgeTable(spark, f"{output_dir or new_folder(spark, 'merged')}/edges")
+    folder = output_dir or new_folder(spark, "merged")
+    edges = EdgeTable(spark, f"{folder}/edges")
     edges.create(read_edges(spark, data_dir))
-    for number, batch in _numbered_batches(edges, read_changes(spark, data_dir), batches):
+    for number, batch in _new_batches(edges, read_changes(spark, data_dir), folder, batches):
         edges.merge(number, batch)
     return edges.read()
 
@@ -51,7 +59,7 @@ def incremental_degree_refresh(
     # An earlier run may have stopped between the two tables.
     if (last := edges.last_batch()) != INITIAL_BATCH:
         degrees.adjust(last, edges.deltas(last))
-    for number, batch in _numbered_batches(edges, read_changes(spark, data_dir), batches):
+    for number, batch in _new_batches(edges, read_changes(spark, data_dir), folder, batches):
         edges.merge(number, batch)
         degrees.adjust(number, edges.deltas(number))
     return degrees.read().select("id", "in_degree", "friend_out", "foe_out", "total_degree")

@@ -4,7 +4,8 @@ Each delivery lands in the job's inbox as a set of files. The job is then starte
 what has arrived and stops, as it would on a schedule, so every later delivery is a resumption.
 
 The inbox is also the record of what has been delivered. A backfill that is run again, after an
-interruption or on a history that has grown, delivers just the other rows, under new numbers.
+interruption or on a history that has grown, delivers just the other rows, under new numbers. While
+the history only gains files, it reads neither the older files nor the deliveries made from them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from valence.functions.numeric import unit_hash
 from valence.scratch import ScratchTable
 from valence.sources import archive, text
+from valence.sources.ledger import FileLedger
 from valence.sources.store import BatchFolders, BatchLog
 from valence.streaming.job import StreamJob
 
@@ -34,16 +36,20 @@ def _outstanding(
     The first replaces a half-written delivery before the job can see it. There is always one, if
     only an empty one, since the job may have stopped before working through its inbox.
     """
-    delivered = inbox.batches()
-    if not delivered:
-        yield from enumerate(split(rows))
-        return
-    with ScratchTable(rows.exceptAll(read(delivered)), "undelivered") as undelivered:
-        yield from enumerate(split(undelivered.rows), len(delivered))
+    ledger = FileLedger(rows, f"{inbox.path}_sources")
+    delivered = overlapping = inbox.batches()
+    if (settled := ledger.last_batch()) is not None and ledger.has_only_grown():
+        rows, overlapping = ledger.new_rows(), [batch for batch in delivered if batch > settled]
+    if overlapping:
+        with ScratchTable(rows.exceptAll(read(overlapping)), "undelivered") as undelivered:
+            yield from enumerate(split(undelivered.rows), len(delivered))
+    else:
+        yield from enumerate(split(rows), len(delivered))
+    ledger.record(inbox.batches()[-1])
 
 
 def replay_rows(job: StreamJob, rows: DataFrame, split: Split) -> DataFrame:
-    """Run ``job`` over ``rows``, delivered as Parquet files, and return its result."""
+    """Run ``job`` over stored ``rows``, delivered as Parquet files, and return its result."""
     inbox = BatchLog(job.spark, f"{job.folder}/inbox", rows.schema.toNullable().toDDL())
     for number, delivery in _outstanding(inbox, inbox.read, rows, split):
         inbox.append(number, delivery)
