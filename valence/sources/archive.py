@@ -1,6 +1,6 @@
 """Crawled text files that are archived as a table with one row per line."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Window
 from pyspark.sql import functions as F
 
 from valence.scratch import new_folder
@@ -8,6 +8,14 @@ from valence.scratch import new_folder
 _BYTE_ORDER_MARK = "\ufeff"
 
 
+def _is_marked() -> Column:
+    return F.col("line").startswith(_BYTE_ORDER_MARK).eqNullSafe(True)
+
+
+def _names(lines: DataFrame) -> list[str]:
+    return [column for column in lines.columns if column == "file_name"]
+
+
 def file_writer(lines: DataFrame) -> DataFrameWriter:
     """A writer that restores archived lines unchanged, keeping the files apart if they are named.
 
@@ -15,12 +23,11 @@ def file_writer(lines: DataFrame) -> DataFrameWriter:
     strip a byte-order mark from the start of a part. Lines that begin with that character therefore
     get parts of their own, which start with an extra one.
     """
-    names = [column for column in lines.columns if column == "file_name"]
-    is_marked = F.col("line").startswith(_BYTE_ORDER_MARK)
+    names = _names(lines)
     place = F.row_number().over(Window.partitionBy("part", *names).orderBy("line"))
     protected = F.when(F.col("place") == 1, F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
-    marked = lines.where(is_marked).withColumn("part", F.spark_partition_id() + 1)
-    plain = lines.where(~is_marked.eqNullSafe(True)).selectExpr("*", "0 AS part", "0 AS place")
+    marked = lines.where(_is_marked()).withColumn("part", F.spark_partition_id() + 1)
+    plain = lines.where(~_is_marked()).selectExpr("*", "0 AS part", "0 AS place")
     return (
         plain.unionByName(marked.withColumn("place", place))
         .sortWithinPartitions("part", *names, "place")
@@ -32,7 +39,13 @@ def file_writer(lines: DataFrame) -> DataFrameWriter:
 
 
 def unpack(lines: DataFrame) -> str:
-    """Restore archived lines as text files in a new scratch folder and return its path."""
-    path = new_folder(lines.sparkSession, "unpacked")
-    file_writer(lines).save(path)
+    """Restore archived lines as text files in a new scratch folder and return its path.
+
+    This takes one scan, and a second only if some line begins with a byte-order mark.
+    """
+    path, names, seen = new_folder(lines.sparkSession, "unpacked"), _names(lines), Observation()
+    plain = lines.observe(seen, F.bool_or(_is_marked()).alias("marks")).where(~_is_marked())
+    plain.select(*names, "line").write.partitionBy(names).text(f"{path}/plain")
+    if seen.get["marks"]:
+        file_writer(lines.where(_is_marked())).save(f"{path}/marked")
     return path
