@@ -1,6 +1,6 @@
 """Small-world search against a comparison of all pairs."""
 
-from math import inf, nan
+from math import inf, isqrt, nan
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from valence.llm import embedding_dedup, queries
 from valence.llm.embedding_dedup import CosineRule, find_similar_vectors
 from valence.llm.hnsw import SmallWorld
 from valence.llm.queries_sql import SIMILAR_EMBEDDINGS_SQL
+from valence.llm.tasks import sorted_groups
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -46,8 +47,9 @@ def _link_counts(vectors):
     ids = np.arange(len(vectors))
     ones = np.ones_like(ids)
     rows = pa.table({"shard": ones, "id": ids, "copies": ones, "vector": [*vectors], "lot": ids})
-    shard = embedding_dedup._build_shard(rows)
-    tallies = embedding_dedup._search_shard(CosineRule(), shard, shard).select(["id", "n_links"])
+    rule, stored = CosineRule(), embedding_dedup._build_shard(rows)
+    shard = embedding_dedup._Shard(stored, rule.threshold)
+    tallies = embedding_dedup._search_shard(rule, shard, stored, stored).select(["id", "n_links"])
     found = np.bincount(*(column.to_numpy() for column in tallies.drop_null().columns), len(ids))
     return found, (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
 
@@ -97,6 +99,39 @@ def test_links_across_shards_match_brute_force(strained):
     assert all(least[vec_id] == least[root] for vec_id, root in zip(ids, component_ids))
 
 
+def test_sorted_groups_may_span_batches():
+    rows = pa.record_batch({"a": list("xxxyy"), "b": [1, 1, 2, 2, 2], "n": range(5)})
+    groups = sorted_groups(iter([rows[:1], rows[:0], rows[1:4], rows[4:]]), ["a", "b"])
+    found = [(keys, group["n"].to_pylist()) for keys, group in groups]
+    assert found == [(("x", 1), [0, 1]), (("x", 2), [2]), (("y", 2), [3, 4])]
+
+
+def test_panels_of_any_size_find_the_links_of_brute_force(spark):
+    centres = _random_vectors(200, 16)
+    vectors = _unit(np.repeat(centres, 3, axis=0) + 0.27 * _random_vectors(600, 16, seed=1))
+    linked = (vectors @ vectors.T >= 0.93) & ~np.eye(600, dtype=bool)
+    least = least_reachable(range(600), np.argwhere(linked).tolist())
+    expected = [(n, linked[n].sum(), least[n], least[n] == n) for n in range(600)]
+    rows = table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    for panel_bytes in (1, 30_000, 1 << 30):
+        rule = CosineRule(recall=1, shard_size=35, panel_bytes=panel_bytes)
+        assert_rows(find_similar_vectors(rows, rule), expected)
+
+
+def test_a_vector_is_shuffled_once_per_panel_and_panels_fit_their_memory(spark):
+    one_per_shard = spark.range(1_000).selectExpr(
+        "'' AS space",
+        "1000L AS shards",
+        "id AS shard",
+        "array_repeat(1D, 64) AS vector",
+        "X'00' AS neighbours",
+    )
+    sent = embedding_dedup._meetings(one_per_shard, CosineRule())
+    graphs_held = sent.where("neighbours IS NOT NULL").groupBy("asking", "asked").count()
+    assert sent.count() == 1_000 * max(59, isqrt(4 * spark.sparkContext.defaultParallelism))
+    assert graphs_held.where("count > 17").isEmpty()
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(alone * 2)]

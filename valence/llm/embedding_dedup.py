@@ -1,32 +1,49 @@
 """Near-duplicate embeddings, found with one small-world graph per shard.
 
 Equal vectors are merged, and the vectors of each label are dealt into shards of bounded size, whose
-graphs are built once and stored. Every two shards of a label then meet in one task, where the
-vectors of one query the graph of the other. The task first audits its recall against brute force
-and widens its beam until the audit passes. A query with many matches widens its own beam further.
-Candidates are verified in double precision, and only counts and spanning links leave the task.
+graphs are built once and stored. Consecutive shards form a *panel*, whose graphs fit one task. Every
+two panels of a label meet once: the task loads the graphs of one and streams the shards of the other
+past them, so a vector is shuffled once per panel although it queries every shard.
+
+Before a shard queries a graph, the recall is audited against brute force and the beam is widened
+until the audit passes. A query with many matches widens its own beam further. Candidates are
+verified in double precision, and only counts and spanning links leave the task.
 """
 
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valence.llm.groups import GroupTable
 from valence.llm.hnsw import DEGREE, SmallWorld
 from valence.llm.linking import components, stars, stars_between
-from valence.llm.tasks import bounds_of, concatenated_ranges, map_groups
+from valence.llm.tasks import (
+    Batches,
+    bounds_of,
+    concatenated_ranges,
+    map_batches,
+    map_groups,
+    sorted_groups,
+)
 from valence.scratch import ScratchTable, materialize
 
 _QUERIES_PER_SEARCH = 128
 _PAIRS_PER_CHECK = 10_000
 _AUDITED = 200
 _ROUNDING_MARGIN = 1e-4
+# A loaded graph holds each vector in double and in single precision, beside its neighbour lists.
+_BYTES_PER_COMPONENT = 12
+_BYTES_PER_NODE = 200
+_MEETING = ["space", "asking", "asked"]
 _SHARD_SCHEMA = (
     "space string, shards long, shard long, id long, copies long, vector array<double>, "
     "position long, leader long, neighbours binary"
@@ -38,13 +55,15 @@ class CosineRule:
     """Vectors are linked from a cosine of ``threshold``.
 
     Beams double from ``beam`` until an audit reaches ``recall``. A shard holds about ``shard_size``
-    vectors, and a task two shards.
+    vectors. A task holds up to ``panel_bytes`` of graphs, or a single one, and a shard of queries;
+    that setting changes how much is shuffled and never what is found.
     """
 
     threshold: float = 0.93
     recall: float = 0.99
     beam: int = 16
     shard_size: int = 16_000
+    panel_bytes: int = 256 << 20
 
     def __post_init__(self) -> None:
         if abs(self.threshold) > 1 or self.recall > 1 or min(self.beam, self.shard_size) < 1:
@@ -166,15 +185,14 @@ def _first_finds(ledger: np.ndarray, rows: np.ndarray, found: np.ndarray) -> np.
     return ahead | ((rows > found) & (ledger[found, rows // 8] >> rows % 8 & 1 == 0))
 
 
-def _search_shard(rule: CosineRule, graph: pa.Table, askers: pa.Table) -> pa.Table:
+def _search_shard(rule: CosineRule, shard: _Shard, members: pa.Table, askers: pa.Table) -> pa.Table:
     """``id, root, n_links``: spanning links, and rows without a root that count links."""
-    graph, askers = graph.sort_by("position"), askers.sort_by("position")
-    shard, queries = _Shard(graph, rule.threshold), _unit_vectors(askers)
-    at_home = graph["shard"][0] == askers["shard"][0]
+    queries = _unit_vectors(askers)
+    at_home = members["shard"][0] == askers["shard"][0]
     beam = shard.audited_beam(queries, rule.beam, rule.recall)
-    ids, copies = (np.concatenate([askers[name], graph[name]]) for name in ("id", "copies"))
+    ids, copies = (np.concatenate([askers[name], members[name]]) for name in ("id", "copies"))
     counts, links = np.zeros(len(ids)), (ids[:0], ids[:0])
-    ledger = np.zeros((len(graph) * at_home, len(graph) // 8 + 1), np.uint8)
+    ledger = np.zeros((len(members) * at_home, len(members) // 8 + 1), np.uint8)
     for part in _slices(len(queries)):
         rows, found = shard.matches(queries[part], beam, shard.leaders[part] if at_home else None)
         rows += part.start
@@ -192,6 +210,21 @@ def _search_shard(rule: CosineRule, graph: pa.Table, askers: pa.Table) -> pa.Tab
     return pa.concat_tables([spans, tallies], promote_options="default")
 
 
+def _search_panels(rule: CosineRule, batches: Batches) -> Batches:
+    """Shards arrive from last to first, so each finds its own graph and all later ones loaded."""
+    shards = sorted_groups(batches, [*_MEETING, "panel", "shard"])
+    for (_, asking, asked), meeting in groupby(shards, lambda shard: shard[0][: len(_MEETING)]):
+        loaded = []
+        for (*_, panel, _), unordered in meeting:
+            rows = unordered.sort_by("position")
+            if panel == asked:
+                members = rows.select(["shard", "id", "copies"])
+                loaded.append((_Shard(rows, rule.threshold), members))
+            if panel == asking:
+                for shard, members in loaded:
+                    yield from _search_shard(rule, shard, members, rows).to_batches()
+
+
 def _index(distinct: DataFrame, rule: CosineRule) -> ScratchTable:
     shards = F.ceil(F.col("count") / rule.shard_size).alias("shards")
     with GroupTable(distinct.groupBy("space").count(), "spaces", ["space"], "count") as spaces:
@@ -208,26 +241,37 @@ def _index(distinct: DataFrame, rule: CosineRule) -> ScratchTable:
         return ScratchTable(graphs, "graphs")
 
 
-def _search(index: ScratchTable, rule: CosineRule) -> DataFrame:
-    """Send each shard's vectors to its own graph and to those of all later shards."""
-    spark = index.rows.sparkSession
-    meeting = ["space", "asking", "asked"]
-    graphs = index.read_in(spark).selectExpr(
-        "*", "shard AS asked", "explode(sequence(0L, shard)) AS asking"
-    )
-    askers = index.read_in(spark).drop("leader", "neighbours")
-    askers = askers.selectExpr(
-        "*", "shard AS asking", "explode(sequence(shard, shards - 1)) AS asked"
-    )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graphs = graphs.repartition(tasks, *meeting).groupBy(*meeting)
-    askers = askers.repartition(tasks, *meeting).groupBy(*meeting)
-    return graphs.cogroup(askers).applyInArrow(
-        lambda graph, queries: _search_shard(rule, graph, queries),
-        "id long, root long, n_links long",
+def _panel_count(rule: CosineRule, cores: int) -> Column:
+    """As few panels as memory allows, but enough for about two meetings per core."""
+    node_bytes = F.size("vector").cast("long") * _BYTES_PER_COMPONENT + _BYTES_PER_NODE
+    graphs_held = F.greatest(F.floor(rule.panel_bytes / (node_bytes * rule.shard_size)), F.lit(1))
+    needed = F.ceil(F.col("shards") / graphs_held)
+    return F.least("shards", F.greatest(needed, F.lit(isqrt(4 * cores))))
+
+
+def _meetings(graphs: DataFrame, rule: CosineRule) -> DataFrame:
+    """Each row once for every panel of its label. It keeps its graph only where it is asked."""
+    cores = graphs.sparkSession.sparkContext.defaultParallelism
+    return (
+        graphs.withColumn("panels", _panel_count(rule, cores))
+        .withColumn("panel", F.expr("shard * panels DIV shards"))
+        .withColumn("other", F.expr("explode(sequence(0L, panels - 1))"))
+        .withColumns({"asking": F.least("panel", "other"), "asked": F.greatest("panel", "other")})
+        .withColumn("neighbours", F.expr("IF(panel = asked, neighbours, NULL)"))
+        .drop("shards", "panels", "other")
     )
 
 
+def _search(index: ScratchTable, rule: CosineRule) -> DataFrame:
+    """Let each shard's vectors query its own graph and those of all later shards."""
+    tasks = int(index.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The meetings of a label are dealt in turn, since hashing would give some tasks several.
+    task = F.expr(f"int(pmod(hash(space) + asked * (asked + 1) DIV 2 + asking, {tasks}))")
+    dealt = _meetings(index.rows, rule).repartitionById(tasks, task)
+    in_order = dealt.sortWithinPartitions(*_MEETING, F.desc("shard"))
+    return map_batches(in_order, partial(_search_panels, rule), "id long, root long, n_links long")
+
+
 def find_similar_vectors(embeddings: DataFrame, rule: CosineRule = CosineRule()) -> DataFrame:
     """Link the rows of ``vec_id, embedding, label`` that share a label and point the same way.
 

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,21 @@ def map_groups(
     return spread.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    is_first = np.arange(len(batch)) == 0
+    for key in keys:
+        is_first[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+    for start, stop in pairwise([*np.flatnonzero(is_first).tolist(), len(batch)]):
+        yield tuple(batch[key][start].as_py() for key in keys), batch[start:stop]
+
+
+def sorted_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Each group of rows that are sorted by ``keys``, none of them null, one group at a time."""
+    runs = (run for batch in batches for run in _runs(batch, keys))
+    for values, own in groupby(runs, itemgetter(0)):
+        yield values, pa.Table.from_batches([rows for _, rows in own])
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int) -> Batches:
     """The same rows in slices that hold about ``chunk_bytes`` of ``column``, or one longer row."""
     for batch in batches:
