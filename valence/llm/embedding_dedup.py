@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found with one small-world graph per shard.
 
 Equal vectors are merged, and the vectors of each label are dealt into shards of bounded size, whose
-graphs are built once and stored. Consecutive shards form a *panel*, whose graphs fit one task. Every
-two panels of a label meet once: the task loads the graphs of one and streams the shards of the other
-past them, so a vector is shuffled once per panel although it queries every shard.
+graphs are built once and stored. Consecutive shards form a *panel*, whose graphs fit one task.
+Every two panels of a label meet once: the task loads the graphs of one and streams the shards of
+the other past them, so a vector is shuffled once per panel although it meets every shard.
 
 Before a shard queries a graph, the recall is audited against brute force and the beam is widened
 until the audit passes. A query with many matches widens its own beam further. Candidates are
