@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "10000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("valence-tests", "local[*]", settings)

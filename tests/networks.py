@@ -77,6 +77,7 @@ FILE_NAMES = ["crawl.txt", "a b+c%41=é.txt", "_hidden", ".dot", "007", "plain.g
 
 _ARROW_TYPES = {
     "long": pa.int64(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),

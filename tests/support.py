@@ -1,5 +1,9 @@
 """Helpers for building inputs and comparing results."""
 
+import random
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property
@@ -22,6 +26,28 @@ def graph_of(spark, vertices, edges):
     return SignedGraph.from_tables(listing, frame(spark, edges, EDGE_SCHEMA))
 
 
+def random_edges(vertices, count):
+    draw = random.Random(1)
+    return [(*draw.sample(range(vertices), 2), draw.random() < 0.75) for _ in range(count)]
+
+
+@contextmanager
+def task_totals(spark):
+    """After the block: the ``shuffled_rows`` and ``read_rows`` of the jobs that it started."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        totals.update(shuffled_rows=stage.shuffleWriteRecords(), read_rows=stage.inputRecords())
+    assert totals["shuffled_rows"]
+
+
 def _plain(value):
     aware = isinstance(value, datetime) and value.tzinfo
     return value.astimezone(UTC).replace(tzinfo=None) if aware else value
