@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 
 from tests import brute_force
-from tests.support import graph_of, rows_of, runs
-from valence.algorithms.influence import most_influential
+from tests.support import graph_of, rows_of, runs, task_totals
+from valence.algorithms.influence import _cover, most_influential
+from valence.scratch import ScratchTable
 
 WORLDS = 400
 
@@ -44,3 +46,17 @@ def test_a_small_reach_is_measured_apart_and_all_vertices_are_named_if_they_are_
 @runs("influence_seeds", "loops", "empty")
 def test_no_arcs_give_no_seeds(outcome):
     assert outcome.rows == []
+
+
+def test_the_greedy_choice_is_exact_without_counting_all_votes_for_every_seed(spark):
+    # The first seed takes all votes from the other leaders, so the second is an outsider.
+    crowd, lone = [list(range(1_000))] * 20, [[vertex] for vertex in range(2_000, 22_000)]
+    rest = [[-votes] for votes in range(2, 11) for _ in range(votes)]
+    samples = spark.createDataFrame([(one,) for one in crowd + rest + lone], "members array<long>")
+    network = SimpleNamespace(
+        vertices=SimpleNamespace(rows=None), sample=lambda *_: ScratchTable(samples, "samples")
+    )
+    with task_totals(spark) as totals:
+        gains = _cover(network, 10, rate=1, seed=1)
+    assert list(gains.items()) == [(0, 20), *((-votes, votes) for votes in range(10, 1, -1))]
+    assert totals["shuffled_rows"] < 3 * len(lone)
