@@ -18,3 +18,10 @@ def test_signed_ranks_travel_packed(spark, graph):
         rows = rows_of(ranks.signed_pagerank(graph, tolerance=0.1))
     assert sum(trust + distrust for _, trust, distrust in rows) == pytest.approx(1)
     assert totals["shuffled_rows"] < 30 * SIZE
+
+
+def test_pageranks_travel_packed(spark, graph):
+    with task_totals(spark) as totals:
+        rows = rows_of(ranks.pagerank(graph, tolerance=0.1))
+    assert sum(score for _, score in rows) == pytest.approx(1)
+    assert totals["shuffled_rows"] < 30 * SIZE
