@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import graph_of, random_edges, rows_of, task_totals
-from valence.algorithms import ranks
+from valence.algorithms import mutual_scores, ranks
 
 SIZE = 2_000
 
@@ -25,3 +25,10 @@ def test_pageranks_travel_packed(spark, graph):
         rows = rows_of(ranks.pagerank(graph, tolerance=0.1))
     assert sum(score for _, score in rows) == pytest.approx(1)
     assert totals["shuffled_rows"] < 30 * SIZE
+
+
+def test_fairness_and_goodness_travel_packed(spark, graph):
+    with task_totals(spark) as totals:
+        rows = rows_of(mutual_scores.fairness_and_goodness(graph.edges))
+    assert all(0 <= (fairness or 0) <= 1 >= abs(goodness or 0) for _, fairness, goodness in rows)
+    assert totals["shuffled_rows"] < 20 * SIZE

@@ -1,47 +1,46 @@
 """Pairs of scores that define each other: one for giving marks and one for receiving them."""
 
+from collections.abc import Callable
+from itertools import batched
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.adjacency import Adjacency
-from valence.operators.views import distinct_arcs, reversed_edges, signed_pairs
+from valence.algorithms.blocks import ArcBlocks, Step
+from valence.graph import endpoints
+from valence.operators.degrees import endpoint_degrees
+from valence.operators.views import distinct_arcs, signed_pairs
 from valence.scratch import ScratchTable
 
-_UPDATES_PER_QUERY = 4
+_UPDATES_PER_QUERY = 6
 
+# A score, from the weighted sum of the scores at the other ends and the further rows of the state.
+Update = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-def _alternate(
-    pairs: DataFrame, *, receiving: str, giving: str, iterations: int, sum_to_one: bool
-) -> DataFrame:
-    """``id, giver, receiver`` after updating both scores in turn, starting from givers of 1.
 
-    ``receiving`` and ``giving`` are SQL aggregates over a vertex's incoming or outgoing pairs and
-    the ``score`` at their other end. A vertex without such pairs has a null score.
-    """
+def _legs(iterations: int) -> list[int]:
+    """The number of updates in each query."""
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
+    return [len(some) for some in batched(range(iterations), _UPDATES_PER_QUERY)]
+
 
-    def gather(sent: DataFrame, aggregate: str) -> DataFrame:
-        return sent.groupBy("dst").agg(F.expr(aggregate)).toDF("id", "score")
+def _alternating(receiving: Update, giving: Update, updates: int) -> list[Step]:
+    """Steps that update both scores in turn, from and to a state that begins with the giver's.
 
-    latest: dict[str, ScratchTable] = {}
+    Further rows of the state stay as they are, and the receiver's last score is put behind them.
+    """
 
-    def saved(scores: DataFrame, role: str) -> DataFrame:
-        table = ScratchTable(scores, role, total=F.sum("score"))
-        latest[role] = latest[role].replace_with(table) if role in latest else table
-        scale = table.metrics["total"] if sum_to_one and table.count else 1.0
-        return table.read_in(pairs.sparkSession).withColumn("score", F.col("score") / scale)
+    def step(update: Update, backwards: bool, is_last: bool = False) -> Step:
+        return Step(
+            lambda state: (state[:1], np.roll(state, -1, axis=0) if is_last else state[1:]),
+            lambda sums, kept: np.vstack([update(sums, kept), kept]),
+            backwards,
+        )
 
-    with Adjacency(pairs) as forwards, Adjacency(reversed_edges(forwards.arcs)) as backwards:
-        sent = forwards.arcs.withColumn("score", F.lit(1.0))
-        for remaining in reversed(range(iterations)):
-            receivers = gather(sent, receiving)
-            if remaining % _UPDATES_PER_QUERY == 0:
-                receivers = saved(receivers, "receivers")
-            givers = gather(backwards.send(receivers), giving)
-            sent = forwards.send(givers)
-        givers = saved(givers, "givers")
-    return givers.toDF("id", "giver").join(receivers.toDF("id", "receiver"), "id", "full")
+    there, back = step(receiving, False), step(giving, True)
+    return [there, back] * (updates - 1) + [there, step(giving, True, is_last=True)]
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -49,14 +48,24 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
 
     The updates are linear, so scores are rescaled only where they are written down anyway.
     """
-    scores = _alternate(
-        distinct_arcs(edges),
-        receiving="sum(score)",
-        giving="sum(score)",
-        iterations=iterations,
-        sum_to_one=True,
-    )
-    return scores.toDF("id", "hub", "authority").fillna(0.0, ["hub", "authority"])
+    legs, names, saved = _legs(iterations), ["hub", "authority"], None
+    totals = {name: F.sum(name) for name in names}
+    with (
+        ScratchTable(distinct_arcs(edges), "arcs") as arcs,
+        ScratchTable(endpoints(arcs.rows).distinct(), "vertices") as vertices,
+        ArcBlocks(arcs, vertices.rows) as blocks,
+    ):
+        scores = vertices.rows.withColumn("hub", F.lit(1.0))
+        for updates in legs:
+            # The constant keeps the row of a vertex whose scores have both shrunk to 0.
+            start = scores.selectExpr("id", "hub", "1D AS linked")
+            steps = _alternating(lambda sums, _: sums, lambda sums, _: sums, updates)
+            spread = blocks.spread([start], steps, ["hub", "linked", "authority"])
+            latest = ScratchTable(spread, "scores", **totals)
+            saved = saved.replace_with(latest) if saved else latest
+            shares = [(F.col(name) / (saved.metrics[name] or 1.0)).alias(name) for name in names]
+            scores = saved.read_in(edges.sparkSession).select("id", *shares)
+    return scores
 
 
 def fairness_and_goodness(edges: DataFrame, iterations: int = 12) -> DataFrame:
@@ -66,11 +75,30 @@ def fairness_and_goodness(edges: DataFrame, iterations: int = 12) -> DataFrame:
     its giver. Fairness, from 0 to 1, is how near the signs it gives are to their targets' goodness.
     Every iteration at least halves the error. Who gives or receives no mark lacks that score.
     """
-    scores = _alternate(
-        signed_pairs(edges),
-        receiving="avg(IF(is_friend, score, -score))",
-        giving="1 - avg(abs(IF(is_friend, 1, -1) - score)) / 2",
-        iterations=iterations,
-        sum_to_one=False,
+
+    def goodness(sums, degrees):
+        return sums / np.maximum(degrees[0], 1)
+
+    def fairness(sums, degrees):
+        # A sign lies 1 - sign * goodness from a goodness, so the mean distance follows from a sum.
+        return (1 + sums / np.maximum(degrees[1], 1)) / 2
+
+    legs, names, saved = _legs(iterations), ["fairness", "in_degree", "out_degree"], None
+    pairs = signed_pairs(edges).selectExpr("src", "dst", "IF(is_friend, 1D, -1D) AS weight")
+    with (
+        ScratchTable(pairs, "arcs") as arcs,
+        ScratchTable(endpoint_degrees(arcs.rows, ["in", "out"]), "degrees") as vertices,
+        ArcBlocks(arcs, vertices.rows) as blocks,
+    ):
+        scores = vertices.rows.withColumn("fairness", F.lit(1.0))
+        for updates in legs:
+            steps = _alternating(goodness, fairness, updates)
+            spread = blocks.spread([scores.select("id", *names)], steps, [*names, "goodness"])
+            latest = ScratchTable(spread, "scores")
+            saved = saved.replace_with(latest) if saved else latest
+            scores = saved.read_in(edges.sparkSession)
+    return scores.selectExpr(
+        "id",
+        "IF(out_degree > 0, fairness, NULL) AS fairness",
+        "IF(in_degree > 0, goodness, NULL) AS goodness",
     )
-    return scores.toDF("id", "fairness", "goodness")
