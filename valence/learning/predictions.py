@@ -17,6 +17,7 @@ from valence.operators.neighbourhoods import overlap_scores
 from valence.operators.skew import HotKeys
 from valence.operators.views import answered_pairs, distinct_arcs, reversed_edges, signed_pairs
 from valence.scratch import materialize
+from valence.session import small_tasks
 
 
 def predict_signs(edges: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def predict_trolls(graph: SignedGraph, verdicts: DataFrame) -> DataFrame:
         friends, foes = F.col(f"friend_{direction}"), F.col(f"foe_{direction}")
         features[f"foe_share_{direction}"] = foes / (friends + foes + 1)
     kept = ["id", "is_troll", "held_out"]
-    return train_and_score(rows, kept, features, "is_troll", "troll_probability")
+    with small_tasks(rows.sparkSession, graph.edges.count()):
+        return train_and_score(rows, kept, features, "is_troll", "troll_probability")
 
 
 def predict_friendships(visits: DataFrame, edges: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Spark sessions and partition counts."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from math import ceil
 from typing import TypeVar
 
@@ -18,6 +19,15 @@ _ROWS_PER_IDLE_CORE = 50_000
 _ROWS_PER_TASK = 500_000
 _MOST_ROWS_PER_TASK = 8_000_000
 
+# An aggregation of edges holds ten to twenty times as many bytes in memory as it reads.
+_AGGREGATED_BYTES_PER_TASK = 16 * 2**20
+_AGGREGATED_ROWS_PER_TASK = 1_000_000
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Generated code is reused only within one class loader and under one class name.
 _SHARED_CODE_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
@@ -93,6 +103,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def small_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Within the ``with`` block, aggregations of ``row_count`` rows get tasks of a bounded size.
+
+    Meant for those with nearly as many groups as rows. Settings for even smaller tasks are kept.
+    """
+    most = _AGGREGATED_BYTES_PER_TASK
+    sizes = {key: min(most, _bytes(spark.conf.get(key, str(most)))) for key in _TASK_SIZE_SETTINGS}
+    usual = spark.conf.get(_FIRST_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes[_FIRST_PARTITIONS] = max(int(usual), ceil(row_count / _AGGREGATED_ROWS_PER_TASK))
+    return session_settings(spark, {key: str(size) for key, size in sizes.items()})
+
+
 def partitions_for(spark: SparkSession, row_count: int) -> int:
     """Partition count for data that adaptive execution cannot resize: caches and stream state."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
