@@ -32,3 +32,10 @@ def test_fairness_and_goodness_travel_packed(spark, graph):
         rows = rows_of(mutual_scores.fairness_and_goodness(graph.edges))
     assert all(0 <= (fairness or 0) <= 1 >= abs(goodness or 0) for _, fairness, goodness in rows)
     assert totals["shuffled_rows"] < 20 * SIZE
+
+
+def test_hubs_and_authorities_travel_packed(spark, graph):
+    with task_totals(spark) as totals:
+        _, *columns = zip(*rows_of(mutual_scores.hubs_and_authorities(graph.edges)))
+    assert list(map(sum, columns)) == pytest.approx([1, 1])
+    assert totals["shuffled_rows"] < 20 * SIZE
