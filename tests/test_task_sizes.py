@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import assert_rows, frame
 from valence import session
 from valence.graph import SignedGraph
 from valence.learning.predictions import predict_trolls
+from valence.operators.rankings import reputation_ranks
 
 EDGES = 40_000
 
@@ -28,3 +29,7 @@ def test_troll_features_are_counted_in_small_tasks(strained, guarded):
     verdicts = frame(strained, [(1, True)], "id long, is_troll boolean")
     assert predict_trolls(guarded, verdicts).count() == 10
     assert strained.conf.getAll == settings
+
+
+def test_reputations_are_counted_in_small_tasks(guarded):
+    assert_rows(reputation_ranks(guarded).select("fans"), [(EDGES // 10,)] * 10)

@@ -10,6 +10,7 @@ from valence.operators.degrees import KINDS, by_kind, vertex_degrees
 from valence.operators.skew import HotKeys
 from valence.operators.views import without_loops
 from valence.scratch import materialize
+from valence.session import small_tasks
 
 
 def leaders(counts: DataFrame, groups: Sequence[str], count: str) -> DataFrame:
@@ -58,12 +59,9 @@ def reputation_ranks(graph: SignedGraph) -> DataFrame:
     Ranks come from the histogram of scores, which is as short as a degree histogram.
     """
     opinions = SignedGraph(graph.listing, without_loops(graph.edges).distinct())
-    scores = materialize(
-        vertex_degrees(opinions, ["friend_in", "foe_in"])
-        .toDF("id", "fans", "critics")
-        .withColumn("score", F.col("fans") - F.col("critics")),
-        "scores",
-    )
+    counts = vertex_degrees(opinions, ["friend_in", "foe_in"]).toDF("id", "fans", "critics")
+    with small_tasks(counts.sparkSession, graph.edges.count()):
+        scores = materialize(counts.withColumn("score", F.col("fans") - F.col("critics")), "scores")
     at_most = F.sum("count").over(Window.orderBy("score"))
     everyone = F.sum("count").over(Window.partitionBy())
     places = {"score_rank": everyone - at_most + 1, "percentile": at_most / everyone}
