@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, graph_of, random_edges
 from valence import session
 from valence.graph import SignedGraph
+from valence.incremental.edge_table import EdgeTable
 from valence.learning.predictions import predict_trolls
 from valence.operators.rankings import reputation_ranks
 
@@ -33,3 +34,10 @@ def test_troll_features_are_counted_in_small_tasks(strained, guarded):
 
 def test_reputations_are_counted_in_small_tasks(guarded):
     assert_rows(reputation_ranks(guarded).select("fans"), [(EDGES // 10,)] * 10)
+
+
+def test_many_starting_edges_get_more_buckets(strained, tmp_path):
+    edges, table = random_edges(100, 6_000), EdgeTable(strained, str(tmp_path))
+    table.create(graph_of(strained, [], edges).edges)
+    assert_rows(table.read().drop("changed_at"), edges)
+    assert len(list(tmp_path.rglob("*.parquet"))) > 12

@@ -14,6 +14,7 @@ from valence.operators.changes import (
 )
 from valence.operators.skew import slice_rows
 from valence.scratch import ScratchTable
+from valence.session import small_tasks
 from valence.sources.store import INITIAL_BATCH, BucketedLog, KeyedTable
 
 _STARTING_PAIR_SCHEMA = "src long, dst long, friends long, foes long"
@@ -49,7 +50,10 @@ class EdgeTable:
 
     def create(self, edges: DataFrame) -> None:
         """Store the starting edges, unless that has been done. A table may also start empty."""
-        self._start.append(INITIAL_BATCH, count_by_pair(edges))
+        if self._start.is_complete(INITIAL_BATCH):
+            return
+        with small_tasks(edges.sparkSession, edge_count := edges.count()):
+            self._start.append(INITIAL_BATCH, count_by_pair(edges), edge_count)
 
     def last_batch(self) -> int:
         """The number of the latest merged batch, or that of the starting edges."""

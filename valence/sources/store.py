@@ -8,6 +8,7 @@ writer at a time may use a table.
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,15 @@ from pyspark.sql.types import StructType
 
 from valence.folders import Folder
 from valence.operators.lookup import matching
+from valence.operators.skew import slice_rows
 from valence.scratch import ScratchTable
 
 # The number of the batch that holds a table's starting rows.
 INITIAL_BATCH = -1
 
+# One task sorts a whole bucket: two million rows with the default slice size.
+_SLICES_PER_BUCKET = 40
+
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -118,10 +123,12 @@ class BucketedLog(BatchLog):
     def is_complete(self, batch: int) -> bool:
         return self._buckets(batch) is not None
 
-    def append(self, batch: int, rows: DataFrame) -> None:
+    def append(self, batch: int, rows: DataFrame, row_count: int = 0) -> None:
+        """Store ``rows`` in a bucket per shuffle partition, or more if ``row_count`` needs them."""
         if self.is_complete(batch):
             return
-        count = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        count = max(partitions, ceil(row_count / (_SLICES_PER_BUCKET * slice_rows(self._spark))))
         placed = rows.to(self.schema).repartition(count, *self._keys)
         writer = placed.withColumn("bucket", self._bucket(count)).write.options(**_MARK_SUCCESS)
         with self._table_name() as name:
