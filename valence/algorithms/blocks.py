@@ -2,11 +2,13 @@
 
 Spark deals the vertices into blocks by a hash. What one block tells another in a step is combined
 beforehand and shuffled as one array. Both know whose value stands where, so no ids travel.
+Nor do zeros, and small numbers take only a few bits.
 
 An arc lies in the block of its source, unless that is a hub: then it lies with its target, and the
 hub sends one copy of its value there. No block therefore holds a hub's arcs or hears them singly.
 """
 
+import struct
 import sys
 from collections.abc import Callable, Sequence
 from math import ceil
@@ -38,6 +40,8 @@ _LAYOUT = (
 )
 # A message without a ``peer`` holds what a block keeps for itself.
 _MAIL = "block int, peer int, of_hubs boolean, width int, data binary"
+# The data begins with the number of its values and of its bytes before compression.
+_SIZES = "<II"
 
 
 class Step(NamedTuple):
@@ -64,6 +68,30 @@ def _table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
+def _deflate(values: np.ndarray, kind: type) -> bytes:
+    """Which values are not zero, and then their first bytes, their second bytes and so on."""
+    words = np.ascontiguousarray(values, kind).ravel().view(np.uint64)
+    filled = words != 0
+    parts = words[filled].view(np.uint8).reshape(-1, 8)
+    used = np.bitwise_or.reduce(words, keepdims=True).view(np.uint8) != 0
+    planes = [parts[:, index] for index in np.flatnonzero(used)]
+    plain = np.concatenate([np.packbits(used), np.packbits(filled), *planes])
+    return struct.pack(_SIZES, len(words), len(plain)) + pa.compress(plain, "zstd", asbytes=True)
+
+
+def _inflate(data: pa.Buffer, kind: type) -> np.ndarray:
+    size, length = struct.unpack_from(_SIZES, data)
+    plain = np.frombuffer(pa.decompress(data[struct.calcsize(_SIZES) :], length, "zstd"), np.uint8)
+    used = np.flatnonzero(np.unpackbits(plain[:1]))
+    filled = np.unpackbits(plain[1:], count=size).view(bool)
+    parts = np.zeros((np.count_nonzero(filled), 8), np.uint8)
+    for index, plane in zip(used, plain[1 + ceil(size / 8) :].reshape(len(used), len(parts))):
+        parts[:, index] = plane
+    values = np.zeros(size, kind)
+    values[filled] = parts.ravel().view(kind)
+    return values
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     """The layout that follows from one block's arcs and vertices, which have no ``peer``."""
     block, is_arc = rows["block"][0].as_py(), rows["peer"].is_valid().to_numpy()
@@ -124,24 +152,25 @@ class _Block:
 
     def send(self, state: np.ndarray, step: Step) -> pa.Table:
         sent, kept = step.send(state)
-        mail = [{"block": self.number, "width": len(sent), "data": kept.tobytes()}]
+        mail = [{"block": self.number, "width": len(sent), "data": _deflate(kept, self.kind)}]
         for (peer, of_hubs, at_source), bundle in self.bundles.items():
             if at_source != step.backwards:
                 values = np.zeros((len(sent), bundle["size"]), self.kind)
                 self._carry(bundle, step, sent, values)
                 if values.any():
                     address = {"block": peer, "peer": self.number, "of_hubs": of_hubs}
-                    mail.append(address | {"data": values.tobytes()})
+                    mail.append(address | {"data": _deflate(values, self.kind)})
         return _table(mail if len(self.ids) else [], _MAIL)
 
     def receive(self, mail: pa.Table, step: Step) -> np.ndarray:
         senders = zip(mail["peer"].to_pylist(), mail["of_hubs"].to_pylist())
-        data = dict(zip(senders, (np.frombuffer(x.as_buffer(), self.kind) for x in mail["data"])))
-        kept, width = data.pop((None, None)), mail["width"].drop_null()[0].as_py()
+        data = dict(zip(senders, (message.as_buffer() for message in mail["data"])))
+        kept = _inflate(data.pop((None, None)), self.kind)
+        width = mail["width"].drop_null()[0].as_py()
         arrived = np.zeros((width, len(self.ids)), self.kind)
         for sender in sorted(data):
-            bundle = self.bundles[*sender, step.backwards]
-            self._carry(bundle, step, data[sender].reshape(width, -1), arrived)
+            values = _inflate(data[sender], self.kind).reshape(width, -1)
+            self._carry(self.bundles[*sender, step.backwards], step, values, arrived)
         return step.receive(arrived, kept.reshape(-1, len(self.ids)))
 
 
