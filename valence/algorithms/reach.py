@@ -1,63 +1,129 @@
-"""A rough idea of how many others each vertex reaches in a few hops (after Cohen, 1997).
+"""How many others lie within a few hops: roughly of every vertex, and exactly of landmarks.
 
-Every vertex draws a few exponential ranks and keeps the least that it hears of. After some hops
-their sum is inversely proportional to the vertices within that distance, give or take 40%. That is
-too coarse to report, but shows where exact searches are best spent, on any graph.
+Every vertex draws a few exponential ranks and keeps the least that it hears of (after Cohen, 1997).
+After some hops their sum is inversely proportional to the vertices within that distance, give or
+take 40%. That is too coarse to report, but shows where exact searches are best spent, on any graph.
+
+Those searches are pruned (after Akiba, Iwata and Yoshida, 2013). The length of a route by way of
+the busiest vertex follows from two known distances, so a landmark's bit travels only where it is
+ahead of that route. On a small-world graph few bits are.
 """
 
-from math import inf
+from math import fsum
 
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.adjacency import Adjacency
+from valence.algorithms.blocks import ArcBlocks, Step
+from valence.algorithms.landmarks import WORD_BITS, Sample
 from valence.functions.numeric import unit_hash
 from valence.scratch import ScratchTable
 
 RANKS = 8
 
-_STEPS_PER_QUERY = 5
+# Positive floats are ordered like their bits, so this less the bits is greatest for the least rank.
+_ABOVE_ALL_FLOATS = 2**31 - 1
+
+
+def _rank_step(is_first: bool, is_last: bool) -> Step:
+    """One hop. The state is the news, the best values heard, the degree and the sums so far.
+
+    The values are the ranks, and the nearness of the busiest vertex, which falls with every hop.
+    """
+    width = RANKS + 1
+
+    def send(state):
+        if not is_first:
+            return state[:width], state[width:]
+        lots = _ABOVE_ALL_FLOATS - state[:RANKS].astype(np.float32).view(np.int32)
+        kept = np.vstack([lots, state[RANKS:]])
+        return kept[:width], kept
+
+    def receive(arrived, kept):
+        heard = np.maximum(*np.split(arrived, 2))
+        heard[RANKS] -= 1
+        best = np.maximum(heard, kept[:width])
+        ranks = (_ABOVE_ALL_FLOATS - best[:RANKS]).astype(np.int32).view(np.float32)
+        results = [kept[width:], sum(ranks.astype(np.float64))]
+        onward = [best[RANKS:]] if is_last else [best * (best > kept[:width]), best]
+        return np.vstack(onward + results)
+
+    return Step(send, receive, combine=np.maximum, both_ways=True)
 
 
-def rough_reach(adjacency: Adjacency, seed: int, hops: int) -> ScratchTable:
-    """Spread ranks over a symmetric adjacency with self arcs.
+def rough_reach(blocks: ArcBlocks, degrees: DataFrame, seed: int, hops: int) -> ScratchTable:
+    """Spread ranks both ways over the links in ``blocks``.
 
-    Returns ``id, degree`` and the rough number of vertices ``within`` each distance up to ``hops``.
+    Returns ``id, degree``, the rough number of vertices ``within`` each distance up to ``hops``,
+    and the distance ``to_hub``, the busiest vertex, which is ``hops + 1`` for all that lie farther.
     """
+    (hub,) = degrees.agg(F.expr("max_by(id, struct(degree, id))")).first()
     ranks = [f"rank{index}" for index in range(RANKS)]
     drawn = [-F.log1p(-unit_hash("id", F.lit(rank), seed=seed)).cast("float") for rank in ranks]
-    state = (
-        adjacency.arcs.groupBy(F.col("src").alias("id"))
-        .agg(F.expr("count(*) - 1 AS degree"))
-        .withColumns(dict(zip(ranks, drawn)))
-        .withColumns({"hops": F.lit(0), "rank_sum": F.lit(inf), "changed": F.lit(True)})
+    nearness = F.when(F.col("id") == hub, hops + 1).otherwise(0)
+    values = enumerate([*drawn, nearness, F.col("degree")])
+    start = degrees.select("id", *(value.cast("double").alias(f"v{n}") for n, value in values))
+    sums = [f"sum{hop}" for hop in range(hops)]
+    steps = [_rank_step(hop == 0, hop == hops - 1) for hop in range(hops)]
+    within = ", ".join(f"greatest(degree + 1, try_divide({RANKS - 1}, {name}))" for name in sums)
+    reach = blocks.spread([start], steps, ["nearness", "degree", *sums]).selectExpr(
+        "id",
+        "bigint(degree) AS degree",
+        f"array({within}) AS within",
+        f"{hops + 1} - bigint(nearness) AS to_hub",
     )
-    within = [f"within{hop}" for hop in range(1, hops + 1)]
-    state = state.withColumns(dict.fromkeys(within, F.lit(0.0)))
-    heard = [F.min(name).alias(name) for name in ranks]
-    own = ["degree", "hops", "rank_sum", *within]
-    heard += [F.expr(f"max(IF(src = dst, {name}, NULL)) AS own_{name}") for name in own]
-    updated = [
-        "own_degree AS degree",
-        "own_hops + 1 AS hops",
-        "rank_sum < own_rank_sum AS changed",
-        *(f"IF(own_hops <= {hop}, reach, own_{name}) AS {name}" for hop, name in enumerate(within)),
-    ]
-    rank_sum = F.expr(" + ".join(["0D", *ranks]))
-    reach = F.expr(f"greatest(own_degree + 1, try_divide({RANKS - 1}, rank_sum))")
-    saved, left = None, hops
-    while left and (saved is None or saved.metrics["changed"]):
-        for _ in range(min(left, _STEPS_PER_QUERY)):
-            sent = adjacency.send(state).where("changed OR src = dst")
-            state = (
-                sent.groupBy("dst")
-                .agg(*heard)
-                .withColumn("rank_sum", rank_sum)
-                .withColumn("reach", reach)
-                .selectExpr("dst AS id", *ranks, "rank_sum", *updated)
-            )
-            left -= 1
-        listed = state.withColumn("within", F.array(*within).cast("array<double>"))
-        latest = ScratchTable(listed, "reach", changed=F.count_if("changed"))
-        saved = saved.replace_with(latest) if saved else latest
-        state = saved.rows.drop("within")
-    return saved
+    return ScratchTable(reach, "reach")
+
+
+def _search_steps(weights: np.ndarray, to_hub: np.ndarray, hops: int) -> list[Step]:
+    """The hops of the searches from whole words of landmarks with these weights and distances.
+
+    The first state is the landmarks' own bits and ``to_hub``. The last has a row per hop, in which
+    one vertex of each block holds the bits of a double: the weights that have reached the block.
+    """
+    words = len(weights) // WORD_BITS
+    nearer_than = to_hub < np.arange(hops + 2)[:, None]
+    by_hub = np.packbits(nearer_than, axis=1, bitorder="little").view(np.int64).T
+    byte_bits = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0, bitorder="little")
+    byte_weights = (weights.reshape(-1, 8) @ byte_bits).reshape(words, 8, 256)
+
+    def weight_of(bits):
+        planes = np.ascontiguousarray(bits).view(np.uint8).reshape(words, -1, 8)
+        return fsum(
+            np.bincount(planes[word, :, byte], minlength=256) @ byte_weights[word, byte]
+            for word, byte in np.ndindex(words, 8)
+        )
+
+    def step(hop: int) -> Step:
+        def receive(arrived, kept):
+            covered = by_hub.take(np.maximum(hop + 1 - kept[words], 0), axis=1)
+            ahead = (kept[:words] | arrived[:words] | arrived[words:]) & ~covered
+            total = np.zeros(kept.shape[1])
+            total[0] = weight_of(ahead | covered)
+            onward = [ahead & ~kept[:words], ahead, kept[words]] if hop < hops else []
+            return np.vstack([*onward, kept[words + 1 :], total.view(np.int64)])
+
+        def send(state):
+            return state[:words], state[words:] if hop > 1 else state
+
+        return Step(send, receive, combine=np.bitwise_or, both_ways=True)
+
+    return [step(hop) for hop in range(1, hops + 1)]
+
+
+def landmark_reach(blocks: ArcBlocks, sample: Sample, rough: DataFrame, hops: int) -> list[float]:
+    """For 1 to ``hops`` hops: the vertices that near to each landmark, summed by its weight."""
+    slots = len(sample.words) * WORD_BITS
+    weights, to_hub = np.zeros(slots), np.full(slots, hops + 1)
+    for row in rough.select("id", "to_hub").join(F.broadcast(sample.rows), "id").collect():
+        weights[row.slot], to_hub[row.slot] = row.weight, row.to_hub
+    own_bits = F.broadcast(sample.bitsets(sample.rows))
+    vertices = rough.join(own_bits, "id", "left").fillna(0, sample.words)
+    names, totals = [f"hop{hop}" for hop in range(hops)], []
+    for first in range(0, len(sample.words), blocks.width):
+        some = slice(first * WORD_BITS, (first + blocks.width) * WORD_BITS)
+        start = vertices.select("id", *sample.words[first : first + blocks.width], "to_hub")
+        steps = _search_steps(weights[some], to_hub[some], hops)
+        totals += blocks.spread([start], steps, names).drop("id").collect()
+    return list(map(fsum, np.array(totals, np.int64).reshape(-1, hops).view(np.float64).T))
