@@ -9,7 +9,7 @@ and two of them are in one block if
 - one is the other's parent, and a link leads from the child's subtree out of the parent's.
 
 Blocks are the components of these ties. Every step takes a logarithmic number of rounds, however
-long the chains and rings of the graph are.
+long the chains and rings of the graph are. A large graph is first reduced to its skeleton.
 """
 
 from collections.abc import Iterator
@@ -18,8 +18,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valence.algorithms.blocks import repays_packing
 from valence.algorithms.components import component_labels
 from valence.algorithms.forests import spanning_forest
+from valence.algorithms.skeleton import Skeleton
 from valence.algorithms.tours import rooted_trees, subtree_size
 from valence.operators.degrees import link_degrees
 from valence.operators.ranges import range_extremes
@@ -28,13 +30,15 @@ from valence.operators.views import distinct_links, undirected
 from valence.scratch import ScratchTable, materialize
 
 
-def _trees(links: DataFrame, degrees: DataFrame, hubs: HotKeys) -> ScratchTable:
+def _trees(
+    links: DataFrame, degrees: DataFrame, hubs: HotKeys, weights: DataFrame | None
+) -> ScratchTable:
     """Any forest will do, and one that prefers the links of hubs is found in the fewest rounds."""
     weighted = hubs.join_ends(links, degrees).selectExpr(
         "src", "dst", "greatest(src_degree, dst_degree) AS degree"
     )
     with spanning_forest(weighted, [F.desc("degree")]) as forest:
-        return rooted_trees(forest.rows)
+        return rooted_trees(forest.rows, weights)
 
 
 def _ties(placed_links: DataFrame, trees: ScratchTable) -> DataFrame:
@@ -57,15 +61,13 @@ def _ties(placed_links: DataFrame, trees: ScratchTable) -> DataFrame:
 
 
 @contextmanager
-def _blocks(edges: DataFrame) -> Iterator[DataFrame]:
-    """One row per block: its ``top`` vertex, a ``child`` of that, and its ``members`` but the top.
-
-    ``below`` counts the vertices that hang from the top by the block, and ``size`` all those of
-    the component.
-    """
-    with ScratchTable(distinct_links(edges), "links") as links:
+def _blocks_of_links(
+    links: ScratchTable, weights: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows of :func:`_blocks`, and each ``id``'s component ``size``. Discards ``links``."""
+    with links:
         degrees, hubs = HotKeys.with_table(link_degrees(links.rows), "degree")
-        trees = _trees(links.rows, degrees, hubs)
+        trees = _trees(links.rows, degrees, hubs, weights)
         placed_links = ScratchTable(hubs.join_ends(links.rows, trees.rows), "placed-links")
     with trees, placed_links:
         labels = component_labels(_ties(placed_links.rows, trees))
@@ -81,7 +83,29 @@ def _blocks(edges: DataFrame) -> Iterator[DataFrame]:
         )
         roots = trees.rows.where("first = 0").select("tree", subtree_size().alias("size"))
         giants = HotKeys.by_load(roots, "size", ["tree"], at_most=trees.count)
-        yield giants.join(blocks, roots, "tree")
+        sizes = giants.join(trees.rows.select("id", "tree"), roots, "tree").drop("tree")
+        yield giants.join(blocks, roots, "tree").drop("tree", "block"), sizes
+
+
+@contextmanager
+def _blocks(edges: DataFrame) -> Iterator[DataFrame]:
+    """One row per block: its ``top`` vertex, a ``child`` of that, and its ``members`` but the top.
+
+    ``below`` counts the vertices that hang from the top by the block, and ``size`` all those of
+    the component. Of the members that a skeleton hides, only one is counted.
+    """
+    links = ScratchTable(distinct_links(edges), "links")
+    if not repays_packing(links):
+        with _blocks_of_links(links) as (blocks, _):
+            yield blocks
+        return
+    with Skeleton(links) as skeleton:
+        links = links.replace_with(ScratchTable(skeleton.links, "links"))
+        with _blocks_of_links(links, skeleton.weights) as (blocks, sizes):
+            # If the proxy is a root, those behind it still belong to the block that hangs from it.
+            behind = F.when(F.col("top") == skeleton.proxy, skeleton.behind_proxy).otherwise(0)
+            leaves = skeleton.leaves(sizes).withColumns({"below": F.lit(1), "members": F.lit(1)})
+            yield blocks.withColumn("below", F.col("below") + behind).unionByName(leaves)
 
 
 def articulation_points(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def subtree_size() -> Column:
     return F.expr("(last - first + 1) DIV 2")
 
 
-def _tours(forest: DataFrame) -> ScratchTable:
+def _tours(forest: DataFrame, weights: DataFrame | None) -> ScratchTable:
     """Each arc's ``id``, the ``vertex`` that it enters, its tour ``top`` and its ``distance``.
 
     The two arcs of a link differ in their last bit. The distance to the tour's end is their place.
@@ -41,18 +41,25 @@ def _tours(forest: DataFrame) -> ScratchTable:
         )
         # After its last link a vertex starts over, but the root ends the tour at an unused number.
         around = fans.selectExpr("vertex", "arc", "IF(is_root, ~first_arc, first_arc) AS top")
-        turns = onward.where("top IS NOT NULL").unionByName(around)
-        return follow_pointers(turns.selectExpr("arc ^ 1 AS id", "top", "1L AS distance", "vertex"))
+        if weights is None:
+            around = around.withColumn("weight", F.lit(1))
+        else:
+            around = around.join(weights.toDF("vertex", "weight"), "vertex", "left")
+        turns = onward.where("top IS NOT NULL").unionByName(around, allowMissingColumns=True)
+        distance = "coalesce(2L * weight - 1, 1) AS distance"
+        return follow_pointers(turns.selectExpr("arc ^ 1 AS id", "top", distance, "vertex"))
 
 
-def rooted_trees(forest: DataFrame) -> ScratchTable:
+def rooted_trees(forest: DataFrame, weights: DataFrame | None = None) -> ScratchTable:
     """``id, parent, tree, first, last`` for all vertices of a spanning forest.
 
     ``forest`` has the columns ``src, dst, absorbed``. Within one ``tree``, the subtree of a vertex
     consists of those whose ``first`` lies between its own ``first`` and ``last``. A root has no
     parent, and its ``first`` is 0. The metric ``last`` is the greatest place of all.
+
+    A vertex with a row ``id, weight`` in ``weights`` takes the places of that many vertices.
     """
-    with _tours(forest) as tours:
+    with _tours(forest, weights) as tours:
         entered_last, entered_first = F.min_by("vertex", "distance"), F.max_by("vertex", "distance")
         children = tours.rows.groupBy("top", F.shiftright("id", 1).alias("link")).agg(
             entered_first, entered_last, F.min("distance"), F.max("distance")

@@ -1,6 +1,6 @@
 """Looking up a batch of keys in a far larger table without shuffling that table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valence.operators.skew import slice_rows
@@ -8,6 +8,10 @@ from valence.operators.skew import slice_rows
 # Two million keys with the default slice size.
 _BROADCAST_SLICES = 40
 
+# Keys per 64-bit word of a sieve: it then lets about 1% of the other rows pass, or about half.
+_FEWEST_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+
 
 def can_broadcast(spark: SparkSession, key_count: int) -> bool:
     """Whether this many keys are few enough to send to every executor."""
@@ -21,3 +25,27 @@ def matching(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """
     small = can_broadcast(rows.sparkSession, key_count)
     return rows.join(F.broadcast(keys) if small else keys, keys.columns, "left_semi")
+
+
+def _word_and_bits(keys: list[str], words: int) -> tuple[Column, Column]:
+    digest = f"xxhash64({', '.join(f'bigint({key})' for key in keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (44, 50, 56))
+    return F.expr(f"pmod({digest}, {words})"), F.expr(bits)
+
+
+def sieved(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """All rows that :func:`matching` gives for integer keys, and some others, but never shuffled.
+
+    Keys too many to broadcast are hashed into a Bloom filter of bounded size, which lets more rows
+    pass the fuller it is. Rows that agree in the key columns pass together or not at all.
+    """
+    spark = rows.sparkSession
+    if can_broadcast(spark, key_count * len(keys.columns)):
+        return matching(rows, keys, key_count)
+    words = min(key_count // _FEWEST_KEYS_PER_WORD, _BROADCAST_SLICES * slice_rows(spark))
+    if key_count > _MOST_KEYS_PER_WORD * words:
+        return rows
+    word, bits = _word_and_bits(keys.columns, words)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
