@@ -29,3 +29,9 @@ def test_bridges_are_found_without_ranking_the_links_of_the_giant_block(spark, w
         expected += [] if b in sides[0] else [(a, b, min(map(len, sides)))]
     assert_rows(biconnectivity.bridges(_as_large(spark, EDGES)), expected)
     assert written["ranked-links"][0] < len(links) / 5
+
+
+def test_cut_vertices_are_found_without_a_tour_of_the_giant_block(spark, written):
+    found = biconnectivity.articulation_points(_as_large(spark, EDGES))
+    assert_rows(found, brute_force.cut_vertices(EDGES))
+    assert written["trees"][0] < 50
