@@ -8,7 +8,7 @@ vertex's, and only otherwise are all strong components computed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.reachability import Reach, search_from, two_way_adjacency
+from valence.algorithms.reachability import Reach, directed_degrees, search_from
 from valence.algorithms.strong_components import strongly_connected_components
 from valence.graph import SignedGraph
 from valence.operators.degrees import per_listed_vertex
@@ -52,13 +52,13 @@ def bow_tie(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
     edges = graph.edges if edges is None else edges
     with (
         ScratchTable(distinct_arcs(edges), "arcs") as arcs,
-        two_way_adjacency(arcs.rows) as (adjacency, degrees, busiest),
+        directed_degrees(arcs.rows) as (degrees, busiest),
     ):
-        found = search_from(adjacency, busiest)
+        found = search_from(arcs, degrees, busiest)
         if not _core_is_largest(found.rows, degrees):
             components = strongly_connected_components(graph, edges)
             pivot = components.orderBy(F.desc("component_size"), "id").limit(1)
-            found = found.replace_with(search_from(adjacency, pivot))
+            found = found.replace_with(search_from(arcs, degrees, pivot))
     everyone, flags = graph.with_endpoints_listed().listing, F.max("flags").alias("flags")
     flagged = per_listed_vertex(found.read_in(edges.sparkSession), everyone, flags)
     return flagged.select("id", _region())

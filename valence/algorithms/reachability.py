@@ -4,10 +4,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from enum import IntFlag, auto
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valence.algorithms.adjacency import Adjacency, with_self_arcs
+from valence.algorithms.blocks import ArcBlocks, Step, repays_packing
 from valence.algorithms.frontier import run_until_quiet
 from valence.operators.degrees import endpoint_degrees
 from valence.scratch import ScratchTable
@@ -42,23 +44,43 @@ _BACKWARDS = Reach.UPSTREAM | Reach.TO_DOWNSTREAM | Reach.CONNECTED
 
 
 @contextmanager
-def two_way_adjacency(arcs: DataFrame) -> Iterator[tuple[Adjacency, DataFrame, DataFrame]]:
-    """The arcs marked as ``forwards`` or not, the in- and out-degrees, and the busiest vertex.
+def directed_degrees(arcs: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The in- and out-degrees, and the busiest vertex.
 
     That vertex has many ways both in and out, and so lies in the giant component if there is one.
     """
     counted = endpoint_degrees(arcs, ["in", "out"])
     busiest = F.expr("max_by(id, struct(least(in_degree, out_degree), ~id))")
-    with (
-        ScratchTable(counted, "degrees", busiest=busiest) as degrees,
-        Adjacency(with_self_arcs(arcs.selectExpr(_BOTH_WAYS), degrees.rows)) as adjacency,
-    ):
-        yield adjacency, degrees.rows, degrees.rows.where(F.col("id") == degrees.metrics["busiest"])
+    with ScratchTable(counted, "degrees", busiest=busiest) as degrees:
+        yield degrees.rows, degrees.rows.where(F.col("id") == degrees.metrics["busiest"])
 
 
-def search_from(adjacency: Adjacency, pivot: DataFrame, wanted: Reach = ~Reach(0)) -> ScratchTable:
-    """``id, flags`` of the vertices with any ``wanted`` flag towards the ``id`` of ``pivot``."""
+def two_way_adjacency(arcs: DataFrame, vertices: DataFrame) -> Adjacency:
+    """The arcs and their reverses, marked as ``forwards`` or not, and the vertices' self arcs."""
+    return Adjacency(with_self_arcs(arcs.selectExpr(_BOTH_WAYS), vertices))
 
+
+def _packed_step(wanted: Reach) -> Step:
+    """One hop of the state ``flags, news``, in which the news are the flags not yet passed on."""
+    ahead, back, upstream, downstream = map(
+        int, (_FORWARDS, _BACKWARDS, Reach.UPSTREAM, Reach.DOWNSTREAM)
+    )
+    # Every vertex reaches itself.
+    implied = {
+        upstream: int(Reach.FROM_UPSTREAM & wanted),
+        downstream: int(Reach.TO_DOWNSTREAM & wanted),
+    }
+
+    def receive(arrived, kept):
+        flags = kept[0] | (arrived[0] & ahead) | (arrived[1] & back)
+        for cause, effect in implied.items():
+            flags |= np.sign(flags & cause) * effect
+        return np.vstack([flags, flags & ~kept[0]])
+
+    return Step(lambda own: (own[1:], own[:1]), receive, combine=np.bitwise_or, both_ways=True)
+
+
+def _search_by_rows(adjacency: Adjacency, start: DataFrame, wanted: Reach) -> ScratchTable:
     def combine(rows: DataFrame) -> DataFrame:
         # Every vertex reaches itself.
         own = F.sign(Reach.UPSTREAM.column()) * int(Reach.FROM_UPSTREAM & wanted)
@@ -74,5 +96,25 @@ def search_from(adjacency: Adjacency, pivot: DataFrame, wanted: Reach = ~Reach(0
         sent = adjacency.send(fresh).select("dst", passed.otherwise(0), told)
         return sent.toDF("id", "flags", "told").where("flags + told > 0")
 
-    news = pivot.selectExpr("id", f"{int(wanted)} AS flags", "0 AS told")
+    news = start.selectExpr("id", "int(flags) AS flags", "int(flags & ~news) AS told")
     return run_until_quiet(adjacency, news, combine, answer)
+
+
+def search_from(
+    arcs: ScratchTable, vertices: DataFrame, pivot: DataFrame, wanted: Reach = ~Reach(0)
+) -> ScratchTable:
+    """``id, flags`` of the ``vertices`` with any ``wanted`` flag towards the ``id`` of ``pivot``.
+
+    A large graph is searched over packed blocks, and by rows only to finish long chains.
+    """
+
+    def finished(state: DataFrame) -> ScratchTable:
+        with two_way_adjacency(arcs.rows, vertices) as adjacency:
+            return _search_by_rows(adjacency, state, wanted)
+
+    start = pivot.selectExpr("id", f"{int(wanted)}L AS flags", f"{int(wanted)}L AS news")
+    if not repays_packing(arcs):
+        return finished(start)
+    with ArcBlocks(arcs, vertices.select("id").union(pivot.select("id"))) as blocks:
+        found = blocks.repeat(start, [_packed_step(wanted)])
+    return found.replace_with(finished(found.rows)) if found.metrics["news"] else found

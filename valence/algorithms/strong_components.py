@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from valence.algorithms.adjacency import Adjacency
 from valence.algorithms.components import complete_components
 from valence.algorithms.frontier import run_until_quiet
-from valence.algorithms.reachability import Reach, search_from, two_way_adjacency
+from valence.algorithms.reachability import Reach, directed_degrees, search_from, two_way_adjacency
 from valence.graph import SignedGraph
+from valence.operators.lookup import sieved
 from valence.operators.skew import HotKeys
 from valence.operators.views import distinct_arcs
 from valence.scratch import ScratchTable
@@ -63,20 +64,24 @@ def _least_labels(adjacency: Adjacency, vertices: DataFrame) -> ScratchTable:
     return run_until_quiet(adjacency, news, combine, answer)
 
 
-def _labels(arcs: DataFrame, is_first_pass: bool) -> tuple[ScratchTable, HotKeys]:
+def _labels(arcs: ScratchTable, is_first_pass: bool) -> tuple[ScratchTable, HotKeys]:
     """``id, above, below`` of the vertices that may lie on a cycle, and the hubs among them."""
-    with two_way_adjacency(arcs) as (adjacency, degrees, busiest):
+    with directed_degrees(arcs.rows) as (degrees, busiest):
+        hubs = HotKeys.by_load(degrees, F.greatest("in_degree", "out_degree"), at_most=arcs.count)
         if not is_first_pass:
-            with _trim(adjacency, degrees) as trimmed:
-                return _least_labels(adjacency, trimmed.rows.where("NOT trimmed")), adjacency.hubs
+            with (
+                two_way_adjacency(arcs.rows, degrees) as adjacency,
+                _trim(adjacency, degrees) as trimmed,
+            ):
+                return _least_labels(adjacency, trimmed.rows.where("NOT trimmed")), hubs
         label = busiest.select(F.xxhash64("id")).first()[0]
         # Outside the busiest vertex's reach, any two labels that differ from all others will do.
         above = F.when(Reach.DOWNSTREAM.all_set(), label).otherwise(label ^ 1).alias("above")
         below = F.when(Reach.UPSTREAM.all_set(), label).otherwise(label ^ 2).alias("below")
-        with search_from(adjacency, busiest, Reach.MUTUAL) as found:
+        with search_from(arcs, degrees, busiest, Reach.MUTUAL) as found:
             passable = degrees.where("in_degree > 0 AND out_degree > 0")
             flagged = passable.join(found.rows, "id", "left")
-            return ScratchTable(flagged.select("id", above, below), "labels"), adjacency.hubs
+            return ScratchTable(flagged.select("id", above, below), "labels"), hubs
 
 
 def strongly_connected_components(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
@@ -88,12 +93,14 @@ def strongly_connected_components(graph: SignedGraph, edges: DataFrame | None =
     members = [ScratchTable(graph.listing.selectExpr("id", "id AS label").limit(0), "members")]
     remaining = ScratchTable(distinct_arcs(graph.edges if edges is None else edges), "open-arcs")
     while remaining.count:
-        spread, hubs = _labels(remaining.rows, is_first_pass=len(members) == 1)
+        spread, hubs = _labels(remaining, is_first_pass=len(members) == 1)
         with spread:
             labels = spread.read_in(spark).select("id", "above", "below")
             done = labels.where("above = below").selectExpr("id", "bigint(above) AS label")
             members.append(ScratchTable(done, "members"))
-            undecided = hubs.join_ends(remaining.rows, labels.where("above <> below"))
+            left, left_count = labels.where("above <> below"), spread.count - members[-1].count
+            nearby = sieved(remaining.rows, left.selectExpr("id AS src"), left_count)
+            undecided = hubs.join_ends(nearby, left)
             alike = undecided.where("src_above = dst_above AND src_below = dst_below")
             next_pass = ScratchTable(alike.select("src", "dst"), "open-arcs")
         remaining = remaining.replace_with(next_pass)
