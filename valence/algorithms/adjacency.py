@@ -76,6 +76,11 @@ class Adjacency:
         finally:
             self._sendable = self._cached
 
+    @property
+    def by_source(self) -> DataFrame:
+        """The cached arcs. Grouping them by ``src`` shuffles at most a row per vertex and slice."""
+        return self._cached.drop(SLICE)
+
     def send(self, state: DataFrame) -> DataFrame:
         """The arcs that leave an ``id`` of ``state``, each with the other columns of its row."""
         senders = state.withColumnRenamed("id", "src")

@@ -1,15 +1,16 @@
 """Two opposing camps that few links contradict.
 
 A link is *frustrated* if it joins friends across the camps or foes within one. Finding the fewest
-is NP-hard, so this is a parallel local search that starts with everyone in camp 0.
+is NP-hard, so this is a parallel local search that starts with everyone in camp 0. Only a
+vertex that changes camp tells its neighbours, who correct their counts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.adjacency import Adjacency, with_self_arcs
+from valence.algorithms.adjacency import Adjacency
 from valence.operators.views import both_directions, signed_links
-from valence.scratch import ScratchTable, materialize
+from valence.scratch import ScratchTable
 
 # The camp in which the sender of a message would like to see its receiver.
 _WANTED_CAMP = "IF(is_friend, camp, 1 - camp)"
@@ -17,27 +18,20 @@ _WANTED_CAMP = "IF(is_friend, camp, 1 - camp)"
 _GAIN = "2 * frustrated_links - link_count"
 
 
-def _assess(adjacency: Adjacency, camps: DataFrame) -> ScratchTable:
-    standing = (
-        adjacency.send(camps)
-        .groupBy("dst")
-        .agg(
-            F.expr("max(IF(src = dst, camp, NULL)) AS camp"),
-            F.expr("count_if(src <> dst) AS link_count"),
-            F.expr(f"count_if(src <> dst AND {_WANTED_CAMP} = 1) AS for_camp_1"),
-        )
-        .selectExpr(
-            "dst AS id",
-            "camp",
-            "link_count",
-            "IF(camp = 0, for_camp_1, link_count - for_camp_1) AS frustrated_links",
-        )
+def _assess(counts: DataFrame) -> ScratchTable:
+    """The standing from rows that add up to each ``id``'s ``camp, link_count, for_camp_1``."""
+    totals = counts.groupBy("id").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    standing = totals.selectExpr(
+        "id",
+        "int(camp) AS camp",
+        "link_count",
+        "IF(camp = 0, for_camp_1, link_count - for_camp_1) AS frustrated_links",
     )
     return ScratchTable(standing, "camps", restless=F.expr(f"count_if({_GAIN} > 0)"))
 
 
-def _switch(adjacency: Adjacency, standing: DataFrame) -> DataFrame:
-    """``id, camp`` after the vertices that gain by it have changed camp.
+def _movers(adjacency: Adjacency, standing: DataFrame) -> DataFrame:
+    """``id, camp`` of the vertices that leave that camp because they gain by it.
 
     If both ends of a frustrated link moved it would stay frustrated, so the end that gains less
     waits. Every pass therefore lowers the total, and the search must end.
@@ -48,12 +42,20 @@ def _switch(adjacency: Adjacency, standing: DataFrame) -> DataFrame:
         adjacency.hubs.join(rivals, restless.toDF("dst", "own_camp", "own_gain"), "dst")
         .where(f"{_WANTED_CAMP} <> own_camp")
         .where("gain > own_gain OR (gain = own_gain AND xxhash64(src) > xxhash64(dst))")
-        .selectExpr("dst AS id", "true AS waits")
+        .selectExpr("dst AS id")
         .distinct()
     )
-    return standing.join(waiting, "id", "left").selectExpr(
-        "id", f"IF({_GAIN} > 0 AND waits IS NULL, 1 - camp, camp) AS camp"
-    )
+    return restless.join(waiting, "id", "left_anti").drop("gain")
+
+
+def _switch(adjacency: Adjacency, standing: DataFrame) -> ScratchTable:
+    """The standing after one pass of moves."""
+    for_camp_1 = "IF(camp = 0, frustrated_links, link_count - frustrated_links) AS for_camp_1"
+    before = standing.selectExpr("id", "camp", "link_count", for_camp_1)
+    with ScratchTable(_movers(adjacency, standing), "movers") as movers:
+        moved = movers.rows.selectExpr("id", "1 - 2 * camp", "0", "0")
+        told = adjacency.send(movers.rows).selectExpr("dst", "0", "0", f"1 - 2 * {_WANTED_CAMP}")
+        return _assess(before.union(moved).union(told))
 
 
 def two_camps(edges: DataFrame, restless_share: float = 0.001) -> DataFrame:
@@ -61,10 +63,11 @@ def two_camps(edges: DataFrame, restless_share: float = 0.001) -> DataFrame:
 
     The search stops when at most ``restless_share`` of the vertices would still gain by moving.
     """
-    links = materialize(signed_links(edges), "links")
-    with Adjacency(with_self_arcs(both_directions(links))) as adjacency:
-        together = adjacency.arcs.where("src = dst").selectExpr("src AS id", "0 AS camp")
-        standing = _assess(adjacency, together)
+    with Adjacency(both_directions(signed_links(edges))) as adjacency:
+        together = adjacency.by_source.selectExpr(
+            "src AS id", "0 AS camp", "1 AS link_count", "IF(is_friend, 0, 1) AS for_camp_1"
+        )
+        standing = _assess(together)
         while standing.metrics["restless"] > restless_share * standing.count:
-            standing = standing.replace_with(_assess(adjacency, _switch(adjacency, standing.rows)))
+            standing = standing.replace_with(_switch(adjacency, standing.rows))
     return standing.read_in(edges.sparkSession)
