@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valence.algorithms.pointers import follow_pointers
+from valence.operators.lookup import sieved
 from valence.operators.numbering import ranked
 from valence.operators.skew import HotKeys
 from valence.operators.triangles import embeddedness
@@ -52,7 +53,8 @@ def spanning_forest(links: DataFrame, order: Sequence[Column | str]) -> ScratchT
             remaining = remaining.replace_with(smaller) if rounds else smaller
             rounds.append(merged)
         chosen = ScratchTable.read_all(spark, rounds).selectExpr("rank", "id AS absorbed")
-        forest = ScratchTable(all_links.rows.join(chosen, "rank").drop("rank"), "forest")
+        likely = sieved(all_links.rows, chosen.select("rank"), sum(part.count for part in rounds))
+        forest = ScratchTable(likely.join(chosen, "rank").drop("rank"), "forest")
     for table in (remaining, *rounds):
         table.discard()
     return forest

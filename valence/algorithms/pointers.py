@@ -8,7 +8,7 @@ rulers go on, as a far smaller problem of the same kind, so the work stays nearl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valence.operators.lookup import can_broadcast
+from valence.operators.lookup import can_broadcast, sieved
 from valence.operators.skew import HotKeys
 from valence.scratch import ScratchTable
 
@@ -31,7 +31,7 @@ def _taken_over(joined: DataFrame, columns: list[str]) -> DataFrame:
     return joined.selectExpr(*(changed.get(name, name) for name in columns))
 
 
-def _jump(pointers: DataFrame, count: int) -> DataFrame:
+def _jump(pointers: DataFrame, count: int, open_count: int) -> DataFrame:
     targets = _as_targets(pointers)
     if can_broadcast(pointers.sparkSession, count):
         for _ in range(_HOPS_PER_BROADCAST):
@@ -39,6 +39,8 @@ def _jump(pointers: DataFrame, count: int) -> DataFrame:
             pointers = _taken_over(joined, pointers.columns)
         return pointers
     moving = pointers.where("open")
+    if 2 * open_count < count:
+        targets = sieved(targets, moving.select("top"), open_count)
     joined = HotKeys.of_groups(moving, "top").join(moving, targets, "top", "left")
     return _taken_over(joined, pointers.columns).union(pointers.where("NOT open"))
 
@@ -57,14 +59,15 @@ def follow_pointers(pointers: DataFrame, seed: int = 0) -> ScratchTable:
     has_rulers = not can_broadcast(pointers.sparkSession, state.count)
     rows = state.rows.withColumn("open", ~is_ruler("top")) if has_rulers else state.rows
     while state.metrics["open"]:
-        jumped = ScratchTable(_jump(rows, state.count), "pointers", open=F.count_if("open"))
-        state = state.replace_with(jumped)
+        jumped = _jump(rows, state.count, state.metrics["open"])
+        state = state.replace_with(ScratchTable(jumped, "pointers", open=F.count_if("open")))
         rows = state.rows
     if not has_rulers:
         return state
     rulers = rows.where(is_ruler("id")).select("id", "top", "distance")
     with state, follow_pointers(rulers, seed + 1) as onward:
-        resumed = rows.withColumn("open", F.lit(True))
-        crowded = HotKeys.of_table(state, "top")
+        resumed = rows.where(is_ruler("top")).withColumn("open", F.lit(True))
+        crowded = HotKeys.of_groups(resumed, "top", at_most=state.count)
         joined = crowded.join(resumed, _as_targets(onward.rows), "top", "left")
-        return ScratchTable(_taken_over(joined, rows.columns), "pointers")
+        ended = rows.where(~is_ruler("top"))
+        return ScratchTable(_taken_over(joined, rows.columns).union(ended), "pointers")
