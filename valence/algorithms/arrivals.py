@@ -63,7 +63,7 @@ def earliest_arrivals(origins: DataFrame, changes: DataFrame) -> DataFrame:
                 )
             )
 
-        heard = run_until_quiet(adjacency, news.rows, _earliest, answer)
+        heard = run_until_quiet(adjacency, news.rows, _earliest, answer, keys=["id", "origin"])
     others = heard.read_in(changes.sparkSession).where("id <> origin")
     return others.selectExpr(
         "origin", "id", "timestamp_micros(arrival.time) AS arrived_at", "arrival.change_id"
