@@ -13,10 +13,11 @@ from valence.operators.degrees import (
     endpoint_degrees,
     per_listed_vertex,
 )
+from valence.operators.lookup import sieved
 from valence.operators.neighbourhoods import overlap_scores
 from valence.operators.skew import HotKeys
 from valence.operators.views import answered_pairs, distinct_arcs, reversed_edges, signed_pairs
-from valence.scratch import materialize
+from valence.scratch import ScratchTable, materialize
 from valence.session import small_tasks
 
 
@@ -81,16 +82,21 @@ def predict_friendships(visits: DataFrame, edges: DataFrame, changes: DataFrame)
     """
     pairs = materialize(signed_pairs(edges), "pairs")
     degrees = materialize(endpoint_degrees(pairs, SIGNED_KINDS), "degrees")
-    befriended = distinct_arcs(usable_changes(changes, (FRIEND,)))
-    open_visits = materialize(
-        distinct_arcs(visits)
-        .join(pairs, list(PAIR), "left_anti")
-        .join(reversed_edges(pairs).withColumnRenamed("is_friend", "answer"), list(PAIR), "left")
-        .join(befriended.withColumn("became_friend", F.lit(True)), list(PAIR), "left")
-        .fillna(False, "became_friend")
-        .withColumn("held_out", is_held_out(*PAIR)),
-        "open-visits",
-    )
+    with ScratchTable(distinct_arcs(visits), "visits") as visited:
+
+        def near(marks: DataFrame) -> DataFrame:
+            return sieved(marks, visited.rows, visited.count)
+
+        answers = near(reversed_edges(pairs)).withColumnRenamed("is_friend", "answer")
+        befriended = distinct_arcs(near(usable_changes(changes, (FRIEND,))))
+        open_visits = materialize(
+            visited.rows.join(near(pairs), list(PAIR), "left_anti")
+            .join(answers, list(PAIR), "left")
+            .join(befriended.withColumn("became_friend", F.lit(True)), list(PAIR), "left")
+            .fillna(False, "became_friend")
+            .withColumn("held_out", is_held_out(*PAIR)),
+            "open-visits",
+        )
     overlaps = overlap_scores(open_visits, pairs)
     rows = HotKeys.of_ends(open_visits).join_ends(overlaps, degrees, "left")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valence.operators.degrees import link_degrees
+from valence.operators.lookup import sieved
 from valence.operators.skew import HotKeys, grid_join
 from valence.operators.views import both_directions, distinct_links, signed_links, undirected
 from valence.scratch import materialize
@@ -18,6 +19,7 @@ def shared_targets(
 
     Only the list of ``src`` is walked; each entry is looked up in the list of ``dst``. Pass the
     vertex with fewer arcs as ``src``, and pairing with a hub costs no more than any other pair.
+    The lists of vertices outside the pairs are sieved out before anything is shuffled.
 
     Args:
         pairs: Distinct ``src, dst``; further columns are kept. Read several times.
@@ -25,10 +27,15 @@ def shared_targets(
         list_sizes: Each vertex and its number of outgoing arcs.
         popular: The vertices with many incoming arcs.
     """
-    walked = grid_join(pairs, arcs.toDF("src", "target"), "src", list_sizes)
+    pair_count = pairs.count()
+
+    def lists(end: str) -> DataFrame:
+        return sieved(arcs.toDF(end, "target"), pairs.select(end), pair_count)
+
+    walked = grid_join(pairs, lists("src"), "src", list_sizes)
     # The same lookup is frequent only for a popular target and a vertex that is in many pairs.
     frequent = popular | HotKeys.of_groups(pairs, "dst") if popular else HotKeys()
-    return frequent.join(walked, arcs.toDF("dst", "target"), ["dst", "target"], "left_semi")
+    return frequent.join(walked, lists("dst"), ["dst", "target"], "left_semi")
 
 
 def overlap_scores(requests: DataFrame, edges: DataFrame) -> DataFrame:
