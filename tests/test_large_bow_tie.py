@@ -16,3 +16,27 @@ def test_rows_take_over_only_at_the_end_of_a_long_chain(strained, written, monke
     expected = brute_force.bow_tie({vertex for arc in arcs for vertex in arc}, set(arcs))
     assert_rows(bow_tie(graph_of(strained, [], [(*arc, True) for arc in arcs])), expected.items())
     assert len(set(expected.values())) == 7 and 0 < len(written["news"]) < 10
+
+
+def _assert_regions(spark, listed, arcs):
+    expected = brute_force.bow_tie(set(listed).union(*arcs), set(arcs))
+    found = bow_tie(graph_of(spark, listed, [(*arc, True) for arc in arcs]))
+    assert_rows(found, expected.items())
+    return expected
+
+
+def test_equal_large_components_are_compared_without_storing_arcs(strained, written):
+    dense = [(a, b) for a, b, _ in random_edges(60, 400)] + [*pairwise([70, 0, 71])]
+    arcs = [(a + shift, b + shift) for shift in (-100, 0, 2**62) for a, b in dense]
+    arcs += [arc for vertex in range(1, 40) for arc in ((0, vertex), (vertex, 0))]
+    regions = _assert_regions(strained, [999, 999], arcs + arcs[::3])
+    assert (regions[-100], regions[0]) == ("core", "apart")
+    assert max(map(max, written.values())) <= len(regions)
+
+
+def test_a_largest_component_without_a_pivot_is_still_the_core(strained, monkeypatch):
+    monkeypatch.setattr("valence.algorithms.largest_component._MOST_PIVOTS", 1)
+    clique = [(a, b) for a in range(20) for b in range(20) if a != b]
+    tree = [(100 + vertex, 100 + vertex // 5) for vertex in range(1, 21)]
+    regions = _assert_regions(strained, [], [*clique, *tree, *((b, a) for a, b in tree), (3, 107)])
+    assert (regions[0], regions[100]) == ("in", "core")

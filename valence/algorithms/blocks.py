@@ -6,18 +6,19 @@ Nor do zeros, and small numbers take only a few bits.
 
 An arc lies in the block of its source, unless that is a hub: then it lies with its target, and the
 hub sends one copy of its value there. No block therefore holds a hub's arcs or hears them singly.
+Arcs and vertices reach their block in compressed *parcels*, so Spark sorts no row per arc.
 """
 
 import struct
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from math import ceil
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from valence.operators.skew import HotKeys, slice_rows
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Larger blocks combine more, but a task holds a block's arcs and about as many values per column.
 _ARCS_PER_BLOCK = 2_000_000
 _VALUES_PER_BLOCK = 8_000_000
+# A task gathers this many rows at a time and makes one parcel of them for each block.
+_GATHERED_ROWS = 1_000_000
 
 # With fewer slices of arcs than this, a row per arc costs less than the stages in Python.
 _FEWEST_SLICES = 10
@@ -37,6 +40,9 @@ _STEPS_PER_QUERY = 8
 # Preparing steps that read only around their news costs about as much as this many rounds.
 _MOST_ROUNDS = 120
 
+# A parcel of vertices has only ``near``, the gaps between their ids. One of arcs also has their
+# ends in other blocks and their bundles: twice that block, plus one if the arc leaves a hub.
+_PARCELS = "block int, near binary, far binary, bundle binary, weight binary"
 # A row with ``ids`` lists vertices of its block: all of them if it has no ``peer``, else those with
 # a place in the array exchanged with that peer. The other rows hold arcs, each as the number of its
 # end in this block, its place in that array and its weight.
@@ -76,9 +82,14 @@ class Step(NamedTuple):
         return (False, True) if self.both_ways else (self.backwards,)
 
 
-def repays_packing(arcs: ScratchTable) -> bool:
+def enough_to_pack(spark: SparkSession, arc_count: int) -> bool:
     """Whether there are so many arcs that blocks beat rows even if most steps have little news."""
-    return arcs.count > _FEWEST_SLICES * slice_rows(arcs.rows.sparkSession)
+    return arc_count > _FEWEST_SLICES * slice_rows(spark)
+
+
+def repays_packing(arcs: ScratchTable) -> bool:
+    """Like :func:`enough_to_pack`, for stored arcs."""
+    return enough_to_pack(arcs.rows.sparkSession, arcs.count)
 
 
 def _table(rows: list[dict], schema: str) -> pa.Table:
@@ -111,22 +122,73 @@ def _inflate(data: pa.Buffer, kind: type) -> np.ndarray:
     return values
 
 
-def _pack(rows: pa.Table) -> pa.Table:
-    """The layout that follows from one block's arcs and vertices, which have no ``peer``."""
-    block, is_arc = rows["block"][0].as_py(), rows["peer"].is_valid().to_numpy()
-    ids, arcs = np.unique(rows["near"].to_numpy()[~is_arc]), rows.filter(is_arc)
-    column = {name: arcs[name].to_numpy() for name in arcs.column_names}
+def _runs(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of each distinct key, in their order."""
+    order = np.argsort(keys, kind="stable")
+    return filter(len, np.split(order, np.flatnonzero(np.diff(keys[order])) + 1))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= _GATHERED_ROWS:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def _kind_of(name: str) -> type:
+    return np.float64 if name == "weight" else np.int64
+
+
+def _parcels(rows: DataFrame, distinct: bool) -> DataFrame:
+    """The columns of ``rows`` as arrays by ``block``, if ``distinct`` without repeats in each."""
+
+    def wrap(batches):
+        for table in _gathered(batches):
+            if distinct:
+                table = table.group_by(table.column_names, use_threads=False).aggregate([])
+            table = table.take(np.argsort(table["near"].to_numpy()))
+            column = {name: table[name].to_numpy() for name in table.column_names}
+            blocks, parcels = column.pop("block"), []
+            for some in _runs(blocks):
+                arrays = {name: values[some] for name, values in column.items()}
+                arrays["near"] = np.diff(arrays["near"].astype(np.int64), prepend=0)
+                content = {name: _deflate(array, _kind_of(name)) for name, array in arrays.items()}
+                parcels.append({"block": int(blocks[some[0]])} | content)
+            yield from _table(parcels, _PARCELS).to_batches()
+
+    return rows.mapInArrow(wrap, _PARCELS)
+
+
+def _unwrap(parcels: pa.Table, name: str) -> np.ndarray:
+    arrays = [_inflate(data.as_buffer(), _kind_of(name)) for data in parcels[name].drop_null()]
+    restored = map(np.cumsum, arrays) if name == "near" else arrays
+    return np.concatenate([np.zeros(0, _kind_of(name)), *restored])
+
+
+def _pack(parcels: pa.Table, distinct: bool) -> pa.Table:
+    """The layout that follows from the parcels of one block's arcs and vertices."""
+    block, arcs = parcels["block"][0].as_py(), parcels.filter(parcels["far"].is_valid())
+    ids = np.sort(_unwrap(parcels, "near"))
+    ids = ids[np.append(True, ids[1:] != ids[:-1])]
+    column = {name: _unwrap(arcs, name) for name in arcs.column_names[1:]}
     ends = np.searchsorted(ids, column["near"]).astype(np.int32)
-    bundles = column["peer"] * 2 + column["of_hubs"]
-    order = np.argsort(bundles)
     layout = [{"block": block, "ids": ids.tobytes()}]
-    for some in filter(len, np.split(order, np.flatnonzero(np.diff(bundles[order])) + 1)):
-        peer, of_hubs = int(column["peer"][some[0]]), bool(column["of_hubs"][some[0]])
+    for some in _runs(column["bundle"]):
+        bundle = int(column["bundle"][some[0]])
+        peer, of_hubs = bundle // 2, bundle % 2 == 1
         far, places = np.unique(column["far"][some], return_inverse=True)
         # A fixed order makes sums repeatable.
-        fixed = np.argsort(places * len(ids) + ends[some])
+        pairs = places * len(ids) + ends[some]
+        fixed = np.argsort(pairs)
+        if distinct:
+            fixed = fixed[np.diff(pairs[fixed], prepend=-1) > 0]
         here = {"ends": ends[some[fixed]], "places": places[fixed].astype(np.int32)}
-        if "weight" in column:
+        if len(column["weight"]):
             here["weights"] = column["weight"][some[fixed]]
         for own, other, arrays in ((block, peer, here), (peer, block, {"ids": far})):
             role = {"of_hubs": of_hubs, "at_source": (arrays is here) != of_hubs, "size": len(far)}
@@ -254,29 +316,41 @@ class ArcBlocks:
     """
 
     def __init__(self, arcs: ScratchTable, vertices: DataFrame, width: int = 1):
-        size = max(1, arcs.count + vertices.count())
-        session = loop_session(arcs.rows.sparkSession, size)
+        session = self._divide(arcs.rows.sparkSession, arcs.count + vertices.count(), width)
+        self._lay_out(arcs.read_in(session), vertices, HotKeys.of_table(arcs, "src"))
+
+    def _divide(self, spark: SparkSession, size: int, width: int) -> SparkSession:
+        """Choose the number of blocks for ``size`` arcs and vertices, and a session for them."""
+        size = max(1, size)
+        session = loop_session(spark, size)
         cores = min(session.sparkContext.defaultParallelism, partitions_for(session, size))
         self._count = max(cores, ceil(size / min(_ARCS_PER_BLOCK, _VALUES_PER_BLOCK / width)))
         self.width = max(width, _VALUES_PER_BLOCK * self._count // size)
+        return session
 
+    def _lay_out(
+        self, arcs: DataFrame, vertices: DataFrame, hubs: HotKeys, distinct: bool = False
+    ) -> None:
         def at(part: DataFrame, near: str, far: str) -> DataFrame:
-            named = part.withColumnsRenamed({near: "near", far: "far"})
-            return named.withColumns({"peer": self._block("far"), "of_hubs": F.lit(near == "dst")})
-
-        needed = [name for name in arcs.rows.columns if name in ("src", "dst", "weight")]
-        stored = arcs.read_in(session).select(needed)
-        if hubs := HotKeys.of_table(arcs, "src"):
-            ordinary, of_hubs = hubs.split(stored, ["src"])
-            placed = at(ordinary, "src", "dst").unionByName(at(of_hubs, "dst", "src"))
+            return part.select(
+                self._block(near).alias("block"),
+                F.col(near).alias("near"),
+                F.col(far).alias("far"),
+                (2 * self._block(far) + int(near == "dst")).alias("bundle"),
+                *(["weight"] if "weight" in part.columns else []),
+            )
+
+        if hubs:
+            ordinary, of_hubs = hubs.split(arcs, ["src"])
+            placed = at(ordinary, "src", "dst").union(at(of_hubs, "dst", "src"))
         else:
-            placed = at(stored, "src", "dst")
-        rows = placed.unionByName(vertices.selectExpr("id AS near"), allowMissingColumns=True)
-        blocks = self._grouped(rows.withColumn("block", self._block("near")))
-        layout = blocks.applyInArrow(_pack, _LAYOUT)
+            placed = at(arcs, "src", "dst")
+        listed = vertices.select(self._block("id").alias("block"), F.col("id").alias("near"))
+        parcels = _parcels(placed, distinct).union(_parcels(listed, distinct))
+        layout = self._grouped(parcels).applyInArrow(lambda rows: _pack(rows, distinct), _LAYOUT)
         self._layout = layout.repartitionById(self._count, F.col("block")).persist()
 
-    def __enter__(self) -> "ArcBlocks":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception: object) -> None:
@@ -329,3 +403,28 @@ class ArcBlocks:
             if not saved.metrics["news"]:
                 break
         return saved
+
+
+class EdgeBlocks(ArcBlocks):
+    """The distinct arcs among ``count`` rows of ``src, dst``, packed as they are read.
+
+    Repeated arcs and vertices are dropped inside their block. That spares the aggregations with a
+    group per arc or vertex, which spill on large inputs, and a stored copy of the arcs.
+    """
+
+    def __init__(self, edges: DataFrame, count: int, vertices: DataFrame, width: int = 1):
+        (vertex_count,) = vertices.agg(F.approx_count_distinct("id")).first()
+        self._nobody = self._divide(edges.sparkSession, count + vertex_count, width).range(0)
+        # A union runs in the session of its first part.
+        arcs = self._nobody.selectExpr("id AS src", "id AS dst").union(edges.select("src", "dst"))
+        self._lay_out(arcs, vertices, HotKeys.of_groups(edges, "src", at_most=count), distinct=True)
+
+    def degrees(self) -> DataFrame:
+        """``id, in_degree, out_degree`` of all vertices, also those without an arc."""
+        step = Step(
+            lambda zeros: (zeros + 1, zeros + 1),
+            lambda arrived, kept: np.vstack([arrived, kept]),
+            both_ways=True,
+        )
+        start = self._nobody.selectExpr("id", "0L AS zero")
+        return self.spread([start], [step], ["in_degree", "out_degree", "one"]).drop("one")

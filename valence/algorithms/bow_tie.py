@@ -2,17 +2,25 @@
 
 All regions follow from how a vertex is connected to any one vertex of the core. The busiest vertex
 is tried first. The search itself usually proves that no strong component can be larger than that
-vertex's, and only otherwise are all strong components computed.
+vertex's, and only otherwise are other strong components computed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.reachability import Reach, directed_degrees, search_from
+from valence.algorithms.blocks import EdgeBlocks, enough_to_pack
+from valence.algorithms.largest_component import least_id_of_largest
+from valence.algorithms.reachability import (
+    Reach,
+    busiest_vertex,
+    directed_degrees,
+    search_blocks,
+    search_from,
+)
 from valence.algorithms.strong_components import strongly_connected_components
 from valence.graph import SignedGraph
 from valence.operators.degrees import per_listed_vertex
-from valence.operators.views import distinct_arcs
+from valence.operators.views import distinct_arcs, without_loops
 from valence.scratch import ScratchTable
 
 # A vertex lies in the first region all of whose flags it has.
@@ -23,6 +31,10 @@ _REGIONS = {
     "tube": Reach.FROM_UPSTREAM | Reach.TO_DOWNSTREAM,
 }
 
+_IS_PASSABLE = "in_degree > 0 AND out_degree > 0"
+# Every vertex takes one of these further flags through a packed search, which spares later joins.
+_PASSABLE, _IMPASSABLE = 1 << len(Reach), 2 << len(Reach)
+
 
 def _region() -> Column:
     return F.coalesce(
@@ -33,32 +45,56 @@ def _region() -> Column:
     ).alias("region")
 
 
-def _core_is_largest(found: DataFrame, degrees: DataFrame) -> bool:
+def _core_is_largest(passable: DataFrame) -> bool:
     """Members of a strong component share their flags, so none outgrows its class of flags."""
-    passable = degrees.where("in_degree > 0 AND out_degree > 0").join(found, "id", "left")
     classes = passable.groupBy("flags", _region()).count().collect()
     core = sum(row["count"] for row in classes if row["region"] == "core")
     return core > max([1, *(row["count"] for row in classes if row["region"] != "core")])
 
 
-def bow_tie(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
-    """``id, region`` of listed vertices and endpoints, along ``edges`` or by default all edges.
-
-    The ``core`` is the largest strong component, and of equals that with the least id. ``in``
-    reaches it and ``out`` is reached from it. A ``tube`` is reached from ``in`` and reaches
-    ``out``, and for a ``tendril`` just one of the two holds. The rest is ``attached`` to the core
-    if directions are ignored, or else ``apart``.
-    """
-    edges = graph.edges if edges is None else edges
+def _flags_by_rows(graph: SignedGraph, edges: DataFrame) -> DataFrame:
     with (
         ScratchTable(distinct_arcs(edges), "arcs") as arcs,
         directed_degrees(arcs.rows) as (degrees, busiest),
     ):
         found = search_from(arcs, degrees, busiest)
-        if not _core_is_largest(found.rows, degrees):
+        if not _core_is_largest(degrees.where(_IS_PASSABLE).join(found.rows, "id", "left")):
             components = strongly_connected_components(graph, edges)
             pivot = components.orderBy(F.desc("component_size"), "id").limit(1)
             found = found.replace_with(search_from(arcs, degrees, pivot))
     everyone, flags = graph.with_endpoints_listed().listing, F.max("flags").alias("flags")
-    flagged = per_listed_vertex(found.read_in(edges.sparkSession), everyone, flags)
-    return flagged.select("id", _region())
+    return per_listed_vertex(found.read_in(edges.sparkSession), everyone, flags)
+
+
+def _flags_by_blocks(graph: SignedGraph, edges: DataFrame, count: int) -> DataFrame:
+    """One packing gives the vertices and their degrees, and serves all searches."""
+    spark, arcs = edges.sparkSession, distinct_arcs(edges)
+    everyone = graph.with_endpoints_listed().listing
+    with (
+        EdgeBlocks(edges, count, everyone.where("id IS NOT NULL"), 2) as blocks,
+        ScratchTable(blocks.degrees(), "degrees", busiest=busiest_vertex()) as stored,
+    ):
+        degrees = stored.read_in(spark)
+        own = degrees.selectExpr("id", f"IF({_IS_PASSABLE}, {_PASSABLE}, {_IMPASSABLE}) AS flags")
+        found = search_blocks(blocks, arcs, own, stored.metrics["busiest"])
+        if not _core_is_largest(found.rows.where(f"flags & {_PASSABLE} > 0")):
+            pivot = least_id_of_largest(blocks, edges, degrees)
+            if found.rows.where((F.col("id") == pivot) & Reach.MUTUAL.all_set()).isEmpty():
+                found = found.replace_with(search_blocks(blocks, arcs, own, pivot))
+    nameless = everyone.where("id IS NULL").distinct()
+    return found.read_in(spark).unionByName(nameless, allowMissingColumns=True)
+
+
+def bow_tie(graph: SignedGraph, edges: DataFrame | None = None) -> DataFrame:
+    """``id, region`` of listed vertices and endpoints, along ``edges`` or by default all edges.
+
+    The ``core`` is the largest strong component, and of equals that with the least id. ``in``
+    reaches it and ``out`` is reached from it. A ``tube`` is reached from ``in`` and reaches
+    ``out``, and for a ``tendril`` just one of the two holds. The rest is ``attached`` to the core
+    if directions are ignored, or else ``apart``. Given ``edges`` are a subset of the graph's.
+    """
+    edges = without_loops(graph.edges if edges is None else edges)
+    count = edges.count()
+    if enough_to_pack(edges.sparkSession, count):
+        return _flags_by_blocks(graph, edges, count).select("id", _region())
+    return _flags_by_rows(graph, edges).select("id", _region())

@@ -43,15 +43,16 @@ _FORWARDS = Reach.DOWNSTREAM | Reach.FROM_UPSTREAM | Reach.CONNECTED
 _BACKWARDS = Reach.UPSTREAM | Reach.TO_DOWNSTREAM | Reach.CONNECTED
 
 
+def busiest_vertex() -> Column:
+    """The ``id`` with most ways both in and out. It lies in the giant component if there is one."""
+    return F.expr("max_by(id, struct(least(in_degree, out_degree), ~id))")
+
+
 @contextmanager
 def directed_degrees(arcs: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The in- and out-degrees, and the busiest vertex.
-
-    That vertex has many ways both in and out, and so lies in the giant component if there is one.
-    """
+    """The in- and out-degrees, and the busiest vertex."""
     counted = endpoint_degrees(arcs, ["in", "out"])
-    busiest = F.expr("max_by(id, struct(least(in_degree, out_degree), ~id))")
-    with ScratchTable(counted, "degrees", busiest=busiest) as degrees:
+    with ScratchTable(counted, "degrees", busiest=busiest_vertex()) as degrees:
         yield degrees.rows, degrees.rows.where(F.col("id") == degrees.metrics["busiest"])
 
 
@@ -80,7 +81,9 @@ def _packed_step(wanted: Reach) -> Step:
     return Step(lambda own: (own[1:], own[:1]), receive, combine=np.bitwise_or, both_ways=True)
 
 
-def _search_by_rows(adjacency: Adjacency, start: DataFrame, wanted: Reach) -> ScratchTable:
+def _search_by_rows(
+    arcs: DataFrame, vertices: DataFrame, start: DataFrame, wanted: Reach
+) -> ScratchTable:
     def combine(rows: DataFrame) -> DataFrame:
         # Every vertex reaches itself.
         own = F.sign(Reach.UPSTREAM.column()) * int(Reach.FROM_UPSTREAM & wanted)
@@ -97,7 +100,29 @@ def _search_by_rows(adjacency: Adjacency, start: DataFrame, wanted: Reach) -> Sc
         return sent.toDF("id", "flags", "told").where("flags + told > 0")
 
     news = start.selectExpr("id", "int(flags) AS flags", "int(flags & ~news) AS told")
-    return run_until_quiet(adjacency, news, combine, answer)
+    with two_way_adjacency(arcs, vertices) as adjacency:
+        return run_until_quiet(adjacency, news, combine, answer)
+
+
+def search_blocks(
+    blocks: ArcBlocks, arcs: DataFrame, vertices: DataFrame, pivot: int
+) -> ScratchTable:
+    """The ``id, flags`` of all ``vertices``, with the flags of :class:`Reach` added to their own.
+
+    ``blocks`` holds the ``arcs``, which are read as rows only to finish long chains.
+    """
+    wanted = ~Reach(0)
+    news = F.when(F.col("id") == pivot, int(wanted)).otherwise(0).cast("long")
+    start = vertices.select("id", news.bitwiseOR(F.col("flags")), news).toDF("id", "flags", "news")
+    return _finished(blocks.repeat(start, [_packed_step(wanted)]), arcs, vertices, wanted)
+
+
+def _finished(
+    found: ScratchTable, arcs: DataFrame, vertices: DataFrame, wanted: Reach
+) -> ScratchTable:
+    if not found.metrics["news"]:
+        return found
+    return found.replace_with(_search_by_rows(arcs, vertices, found.rows, wanted))
 
 
 def search_from(
@@ -107,14 +132,9 @@ def search_from(
 
     A large graph is searched over packed blocks, and by rows only to finish long chains.
     """
-
-    def finished(state: DataFrame) -> ScratchTable:
-        with two_way_adjacency(arcs.rows, vertices) as adjacency:
-            return _search_by_rows(adjacency, state, wanted)
-
     start = pivot.selectExpr("id", f"{int(wanted)}L AS flags", f"{int(wanted)}L AS news")
     if not repays_packing(arcs):
-        return finished(start)
+        return _search_by_rows(arcs.rows, vertices, start, wanted)
     with ArcBlocks(arcs, vertices.select("id").union(pivot.select("id"))) as blocks:
         found = blocks.repeat(start, [_packed_step(wanted)])
-    return found.replace_with(finished(found.rows)) if found.metrics["news"] else found
+    return _finished(found, arcs.rows, vertices, wanted)
