@@ -35,3 +35,13 @@ def test_cut_vertices_are_found_without_a_tour_of_the_giant_block(spark, written
     found = biconnectivity.articulation_points(_as_large(spark, EDGES))
     assert_rows(found, brute_force.cut_vertices(EDGES))
     assert written["trees"][0] < 50
+
+
+def test_every_large_block_is_reduced_without_storing_its_links(spark, written):
+    dense = [(a, b) for a, b, _ in random_edges(60, 500)] + [(n % 5, n) for n in range(70, 85)]
+    links = [(a + shift, b + shift) for shift in (-100, 0, 100, 2**62) for a, b in dense]
+    links += pairwise([7, *range(200, 216), 107])
+    edges = [(*link, True) for link in links] + [(b, a, False) for a, b in links[::3]]
+    found = biconnectivity.articulation_points(_as_large(spark, edges))
+    assert_rows(found, brute_force.cut_vertices(edges))
+    assert written["ranked-links"][0] < 100 and max(map(max, written.values())) < len(dense)

@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.blocks import repays_packing
+from valence.algorithms.blocks import enough_to_pack
 from valence.algorithms.components import component_labels
 from valence.algorithms.forests import spanning_forest
 from valence.algorithms.skeleton import Skeleton
@@ -26,7 +26,7 @@ from valence.algorithms.tours import rooted_trees, subtree_size
 from valence.operators.degrees import link_degrees
 from valence.operators.ranges import range_extremes
 from valence.operators.skew import HotKeys
-from valence.operators.views import distinct_links, undirected
+from valence.operators.views import undirected, without_loops
 from valence.scratch import ScratchTable, materialize
 
 
@@ -94,18 +94,20 @@ def _blocks(edges: DataFrame) -> Iterator[DataFrame]:
     ``below`` counts the vertices that hang from the top by the block, and ``size`` all those of
     the component. Of the members that a skeleton hides, only one is counted.
     """
-    links = ScratchTable(distinct_links(edges), "links")
-    if not repays_packing(links):
-        with _blocks_of_links(links) as (blocks, _):
+    pairs = undirected(without_loops(edges)).select("src", "dst")
+    count = pairs.count()
+    if not enough_to_pack(edges.sparkSession, count):
+        with _blocks_of_links(ScratchTable(pairs.distinct(), "links")) as (blocks, _):
             yield blocks
         return
-    with Skeleton(links) as skeleton:
-        links = links.replace_with(ScratchTable(skeleton.links, "links"))
+    with Skeleton(pairs, count) as skeleton:
+        links = ScratchTable(skeleton.links, "links")
         with _blocks_of_links(links, skeleton.weights) as (blocks, sizes):
-            # If the proxy is a root, those behind it still belong to the block that hangs from it.
-            behind = F.when(F.col("top") == skeleton.proxy, skeleton.behind_proxy).otherwise(0)
+            # If a proxy is a root, those behind it still belong to the block that hangs from it.
+            blocks = blocks.join(skeleton.proxies.selectExpr("id AS top", "behind"), "top", "left")
+            blocks = blocks.withColumn("below", F.expr("below + coalesce(behind, 0)"))
             leaves = skeleton.leaves(sizes).withColumns({"below": F.lit(1), "members": F.lit(1)})
-            yield blocks.withColumn("below", F.col("below") + behind).unionByName(leaves)
+            yield blocks.drop("behind").unionByName(leaves)
 
 
 def articulation_points(edges: DataFrame) -> DataFrame:

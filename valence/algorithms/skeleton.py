@@ -1,134 +1,180 @@
-"""A much smaller graph with the same cuts, for a network that is mostly one block and its leaves.
+"""A much smaller graph with the same cuts, for a network that is mostly large blocks and leaves.
 
-The two ends of a busy link, the *poles*, get different colours, and all other vertices a random
-one. Each pole then reaches out through vertices of its own colour. Whoever is next to both regions
-lies on a cycle with the link, and so does whoever has two neighbours that do. These vertices are
-*inside*: they share a block, so the links among them can give way to one link to each pole.
+Some links drawn at random compete for the vertices around them, and the busiest wins a *district*.
+So every large part of the graph gets a link of its own. Its two ends, the *poles*, have different
+colours, and all other vertices a random one. Each pole then reaches out through the district's
+vertices of its own colour. Whoever is next to both regions lies on a cycle with the link, and so
+does whoever has two neighbours that do. These vertices are *inside*: they share a block, so the
+links among them can give way to one link to each pole.
 
-Leaves are then counted with their neighbour, and the inside vertices that have no other link left
-are *hidden* behind one of them. What the few steps miss just stays in the graph.
+Leaves are then counted with their neighbour, and a district's inside vertices that have no other
+link left are *hidden* behind one of them. What the draw or the few steps miss stays in the graph.
 """
 
+from math import ceil
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from valence.algorithms.blocks import ArcBlocks, Step
-from valence.operators.degrees import link_degrees
+from valence.algorithms.blocks import EdgeBlocks, Step
+from valence.graph import endpoints
 from valence.operators.lookup import sieved
 from valence.operators.skew import HotKeys
 from valence.operators.views import both_directions, distinct_links, undirected
 from valence.scratch import ScratchTable
 
+_MOST_DISTRICTS = 4096
+_COMPETING_STEPS = 7
 _REACHING_STEPS = 6
 _CLOSING_STEPS = 4
+_NORTH, _SOUTH = 1, 2
 
 
-def _poles(links: DataFrame, degrees: DataFrame) -> list[int]:
-    """The busiest vertex and its busiest neighbour."""
-    busiest = F.expr("max_by(id, struct(degree, id))")
-    (hub,) = degrees.agg(busiest).first()
-    around = both_directions(links).where(F.col("src") == hub).selectExpr("dst AS id")
-    return [hub, *around.join(degrees, "id").agg(busiest).first()]
+def _poles(edges: DataFrame, count: int, degrees: DataFrame) -> DataFrame:
+    """``id, district, colour`` of the ends of some disjoint links. Busier ones number higher."""
+    drawn = edges.where(F.xxhash64("src", "dst") % ceil(count / _MOST_DISTRICTS) == 0).distinct()
+    for end in ("src", "dst"):
+        drawn = degrees.toDF(end, f"{end}_degree").join(F.broadcast(drawn), end)
+    busy = [extreme("src_degree", "dst_degree").desc() for extreme in (F.least, F.greatest)]
+    ends = {}
+    for link in drawn.orderBy(*busy, "src", "dst").limit(_MOST_DISTRICTS).collect():
+        if link.src not in ends and link.dst not in ends:
+            ends |= {link.src: _NORTH, link.dst: _SOUTH}
+    districts = [(len(ends) + 1 - place) // 2 for place in range(len(ends))]
+    columns = [pa.array(values, pa.int64()) for values in ([*ends], districts, [*ends.values()])]
+    return edges.sparkSession.createDataFrame(pa.table(columns, ["id", "district", "colour"]))
 
 
 def _steps() -> list[Step]:
-    """From being in either region, of either colour, a pole, and the degree, to a vertex's role."""
+    """From the news, district, district as a pole, colour and having one link, to a vertex's role.
+
+    The first ``width`` values of a state are sent, and the others kept.
+    """
 
-    def step(width, update):
+    def step(combine, update, width=1):
         def receive(arrived, kept):
-            return np.vstack(update(np.add(*np.split(arrived, 2)), kept))
+            return np.vstack(update(*combine(*np.split(arrived, 2)), *kept))
+
+        return Step(lambda own: np.split(own, [width]), receive, combine=combine, both_ways=True)
 
-        return Step(lambda state: (state[:width], state), receive, both_ways=True)
+    def compete(heard, district, *rest):
+        return heard * (heard > district), np.maximum(heard, district), *rest
 
-    def reach(heard, state):
-        return state[:2] | ((heard > 0) & state[2:4]), state[2:]
+    def settle(heard, district, own, colour, is_single):
+        # Whoever still hears of a better district joins none, so no link runs between two of them.
+        district = district * (heard <= district)
+        is_pole = (district > 0) & (district == own)
+        first = is_pole * colour
+        return first, first, colour * (district > 0), district, is_pole, is_single & ~is_pole
 
-    def meet(heard, state):
-        is_pole, degree = state[4:]
-        return is_pole | heard.all(axis=0), (degree == 1) & (is_pole == 0), degree
+    def reach(heard, seen, colour, *rest):
+        return heard & colour & ~seen, heard | seen, colour, *rest
 
-    def close(heard, state):
-        return state[0] | (heard[0] > 1), state[1:]
+    def meet(heard, seen, colour, district, is_pole, is_dead_end):
+        inside = is_pole | (((heard | seen) == _NORTH | _SOUTH) & (district > 0))
+        return inside, inside, np.zeros_like(inside), district, is_pole, is_dead_end
 
-    def assign(heard, state):
-        (inner, dead_ends), (inside, is_dead_end, degree) = heard, state
+    def close(heard, inside, inner, district, *rest):
+        inner = (inner + heard) * (1 - inside)
+        joins = (inner > 1) & (district > 0)
+        return joins, inside | joins, inner, district, *rest
+
+    def finish(*state):
+        _, inside, _, district, is_pole, is_dead_end = close(*state)
+        return 1 - (inside | is_dead_end), is_dead_end, district * inside, is_pole, is_dead_end
+
+    def assign(outer, dead_ends, district, is_pole, is_dead_end):
         # A link that is a whole component stays as it is.
         is_leaf, leaves = is_dead_end & (dead_ends == 0), dead_ends * (1 - is_dead_end)
-        return inside, inside & (inner + dead_ends == degree), is_leaf, 1 + leaves
-
-    growing = [step(2, reach)] * _REACHING_STEPS + [step(2, meet)]
-    return growing + [step(1, close)] * _CLOSING_STEPS + [step(2, assign)]
-
-
-def _roles(links: ScratchTable, degrees: DataFrame, poles: list[int]) -> ScratchTable:
-    """``id, inside, hidden, is_leaf`` and the ``weight``, which counts a vertex and its leaves."""
-    north, south = (F.col("id") == pole for pole in poles)
-    northern = north | (~south & (F.xxhash64(F.lit("colour"), "id") > 0))
-    values = enumerate([north, south, northern, ~northern, north | south, F.col("degree")])
-    start = degrees.select("id", *(value.cast("long").alias(f"v{n}") for n, value in values))
-    with ArcBlocks(links, degrees, 2) as blocks:
-        roles = blocks.spread([start], _steps(), ["inside", "hidden", "is_leaf", "weight"])
-        flags = {name: F.col(name) > 0 for name in ("inside", "hidden", "is_leaf")}
-        flags["hidden"] &= ~(north | south)
-        return ScratchTable(
-            roles.withColumns(flags),
-            "roles",
-            outside=F.expr("count_if(NOT inside)"),
-            proxy=F.expr("min(IF(hidden, id, NULL))"),
-            proxy_weight=F.expr("coalesce(min_by(weight, IF(hidden, id, NULL)), 0)"),
-            hidden_weight=F.expr("sum(IF(hidden, weight, 0))"),
-        )
+        hidden = (district > 0) & (outer == 0) & (is_pole == 0)
+        return district, is_pole, hidden, is_leaf, 1 + leaves
+
+    return [
+        *[step(np.maximum, compete)] * _COMPETING_STEPS,
+        step(np.maximum, settle),
+        *[step(np.bitwise_or, reach)] * _REACHING_STEPS,
+        step(np.bitwise_or, meet),
+        *[step(np.add, close)] * (_CLOSING_STEPS - 1),
+        step(np.add, finish),
+        step(np.add, assign, 2),
+    ]
+
+
+def _roles(blocks: EdgeBlocks, degrees: DataFrame, poles: DataFrame) -> ScratchTable:
+    """``id, is_pole, hidden, is_leaf`` and the ``weight``, which counts a vertex and its leaves.
+
+    The ``district`` is 0 unless the vertex is inside.
+    """
+    own = F.coalesce("district", F.lit(0))
+    drawn = F.when(F.xxhash64(F.lit("colour"), "id") > 0, _NORTH).otherwise(_SOUTH)
+    values = enumerate([own, own, own, F.coalesce("colour", drawn), F.col("degree") == 1])
+    start = degrees.join(F.broadcast(poles), "id", "left").select(
+        "id", *(value.cast("long").alias(f"v{n}") for n, value in values)
+    )
+    flags = ["is_pole", "hidden", "is_leaf"]
+    roles = blocks.spread([start], _steps(), ["district", *flags, "weight"])
+    roles = roles.withColumns({name: F.col(name) > 0 for name in flags})
+    return ScratchTable(roles, "roles", outside=F.expr("count_if(district = 0)"))
 
 
 class Skeleton:
-    """What is left of some links, at least one. Use it in a ``with`` block.
+    """What is left of ``count`` rows of ``src < dst``, at least one. Use it in a ``with`` block.
 
     Attributes:
-        links: ``src, dst`` of the smaller graph.
+        links: ``src, dst`` of the smaller graph, without the repeats that the rows may have.
         weights: ``id, weight`` of its vertices that stand for more than themselves.
-        proxy: The id that stands for the hidden vertices, if there are any.
-        behind_proxy: How many it stands for beyond itself and its own leaves.
+        proxies: Per ``district`` with hidden vertices, the ``id`` that stands for them, and how
+            many are ``behind`` it beyond itself and its own leaves.
     """
 
-    def __init__(self, links: ScratchTable):
-        degrees, self._hubs = HotKeys.with_table(link_degrees(links.rows), "degree")
-        self._poles = _poles(links.rows, degrees)
-        self._stored = _roles(links, degrees, self._poles)
-        self._roles, totals = self._stored.read_in(links.rows.sparkSession), self._stored.metrics
-        self.proxy = totals["proxy"]
-        self.behind_proxy = totals["hidden_weight"] - totals["proxy_weight"]
+    def __init__(self, edges: DataFrame, count: int):
+        with EdgeBlocks(edges, count, endpoints(edges), 2) as blocks:
+            counted = blocks.degrees().selectExpr("id", "in_degree + out_degree AS degree")
+            with ScratchTable(counted, "degrees", peak=F.max("degree")) as stored:
+                degrees = stored.read_in(edges.sparkSession)
+                self._hubs = HotKeys.by_load(degrees, "degree", at_most=stored.metrics["peak"])
+                self._stored = _roles(blocks, degrees, _poles(edges, count, degrees))
+        self._roles = self._stored.read_in(edges.sparkSession)
 
-        outside = self._roles.where("NOT inside")
+        outside, outside_count = self._roles.where("district = 0"), self._stored.metrics["outside"]
         outside = outside.selectExpr("id AS src", "IF(is_leaf, id, NULL) AS leaf")
-        nearby = sieved(both_directions(links.rows), outside.select("src"), totals["outside"])
+        nearby = sieved(both_directions(edges), outside.select("src"), outside_count).distinct()
         outer = undirected(self._hubs.join(nearby, outside, "src")).groupBy("src", "dst")
         self._outer = ScratchTable(outer.agg(F.max("leaf").alias("leaf")), "outer-links")
 
-        is_proxy = F.col("id").eqNullSafe(self.proxy)
-        shown = self._roles.where(~F.col("hidden") | is_proxy)
-        pole = F.explode(F.lit(self._poles)).alias("dst")
-        spokes = distinct_links(shown.where("inside").select(F.col("id").alias("src"), pole))
-        self.links = self._outer.rows.where("leaf IS NULL").drop("leaf").union(spokes)
-        weight = F.col("weight") + F.when(is_proxy, self.behind_proxy).otherwise(0)
-        self.weights = shown.select("id", weight.alias("weight")).where("weight > 1")
+        behind = F.expr("sum(weight) - min_by(weight, id) AS behind")
+        hidden = self._roles.where("hidden").groupBy("district")
+        self._proxies = ScratchTable(hidden.agg(F.min("id").alias("id"), behind), "proxies")
+        self.proxies = F.broadcast(self._proxies.rows)
+
+        shown = self._roles.join(self.proxies.drop("district"), "id", "left")
+        shown = shown.where("NOT hidden OR behind IS NOT NULL")
+        poles = self._roles.where("is_pole").selectExpr("district", "id AS dst")
+        spokes = shown.selectExpr("district", "id AS src").join(F.broadcast(poles), "district")
+        kept = self._outer.rows.where("leaf IS NULL").drop("leaf")
+        self.links = kept.union(distinct_links(spokes))
+        weights = shown.selectExpr("id", "weight + coalesce(behind, 0) AS weight")
+        self.weights = weights.where("weight > 1")
 
     def __enter__(self) -> "Skeleton":
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._stored.discard()
-        self._outer.discard()
+        for table in (self._stored, self._outer, self._proxies):
+            table.discard()
 
     def leaves(self, sizes: DataFrame) -> DataFrame:
         """``top, child, size``: each leaf's neighbour, the leaf, and the size of their component.
 
         ``sizes`` holds that ``size`` for every ``id`` of the smaller graph.
         """
-        (giant,) = sizes.where(F.col("id") == self._poles[0]).select("size").first()
+        around = sizes.join(self.proxies, "id").selectExpr("district", "size AS around_proxy")
+        tops = self._roles.where("weight > 1").join(sizes, "id", "left")
         # The centre of a mere star has no link left.
-        size = F.coalesce("size", F.when(F.col("hidden"), giant), "weight")
-        tops = self._roles.where("weight > 1").join(sizes, "id", "left").select("id", size)
+        size = F.coalesce("size", "around_proxy", "weight")
+        tops = tops.join(F.broadcast(around), "district", "left").select("id", size)
         hanging = self._outer.rows.where("leaf IS NOT NULL").selectExpr(
             "IF(leaf = src, dst, src) AS top", "leaf AS child"
         )
